@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dealwake.catalog import TableSpec
+from dealwake.catalog import TableSpec, struct_type
 
 CREATE = "c"
 UPDATE = "u"
@@ -38,26 +40,34 @@ def complete_value(parsed: Column) -> Column:
     return F.when(parsed["complete"], parsed["value"])
 
 
-def parse_envelope(text: Column, image_type: str, *, before: bool = False) -> Column:
-    """Parse an envelope as :func:`parse_json` does. ``before`` is skipped unless asked for."""
-    images = ["before", "after"] if before else ["after"]
-    fields = ", ".join(f"{image}: {image_type}" for image in images)
-    return parse_json(text, f"struct<{fields}, op: string, ts_ms: bigint>")
-
-
-def envelope_fault(parsed: Column) -> Column:
-    """Why a parsed envelope cannot be applied to a table; null if it can."""
-    envelope = parsed["value"]
-    op = envelope["op"]
-    return (
-        F.when(parsed["complete"].isNull(), "incomplete_json")
-        .when(envelope["ts_ms"].isNull(), "missing_stamp")
-        .when(op.isNull(), "missing_op")
-        .when(op == DELETE, None)
-        .when(~op.isin(*UPSERT_OPS), "unknown_op")
-        .when(envelope["after"].isNull(), "missing_image")
-        .when(parsed["mismatch"].isNotNull(), "wrong_type")
-    )
+def key_id(text: Column) -> Column:
+    """The ``id`` in a message key. Keys in the usual compact form do not need the JSON parser."""
+    digits = F.substring_index(F.substring_index(text, ":", -1), "}", 1).try_cast("bigint")
+    is_compact = F.concat(F.lit('{"id":'), digits, F.lit("}")) == text
+    return F.when(is_compact, digits).otherwise(complete_value(parse_json(text, "struct<id: bigint>"))["id"])
+
+
+def parse_envelope(text: Column, image_type: str, images: Sequence[str] = ("after",)) -> Column:
+    """Parse an envelope as :func:`parse_json` does. Images that are not asked for are skipped."""
+    return parse_json(text, struct_type({"op": "string", "ts_ms": "bigint"} | dict.fromkeys(images, image_type)))
+
+
+def judge_envelope(parsed: str, images: Sequence[str] = ("after",)) -> Column:
+    """Turn the column named ``parsed`` into a struct of ``op``, ``ts_ms``, the images and ``fault``.
+
+    ``fault`` says why the envelope cannot be applied to a table, and is null if it can. The other fields
+    are null unless the text was complete JSON.
+    """
+    fields = (f"if({parsed}.complete, {parsed}.value.{name}, NULL) AS {name}" for name in ("op", "ts_ms", *images))
+    return F.expr(f"""
+        struct({", ".join(fields)},
+               CASE WHEN {parsed}.complete IS NULL THEN 'incomplete_json'
+                    WHEN {parsed}.value.ts_ms IS NULL THEN 'missing_stamp'
+                    WHEN {parsed}.value.op IS NULL THEN 'missing_op'
+                    WHEN {parsed}.value.op = '{DELETE}' THEN NULL
+                    WHEN {parsed}.value.op NOT IN {UPSERT_OPS} THEN 'unknown_op'
+                    WHEN {parsed}.value.after IS NULL THEN 'missing_image'
+                    WHEN {parsed}.mismatch IS NOT NULL THEN 'wrong_type' END AS fault)""")
 
 
 def key_json() -> Column:

@@ -13,9 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealwake.catalog import TableSpec, struct_type
+from dealwake.catalog import TableSpec
 from dealwake.functions.arrays import once
-from dealwake.functions.envelopes import DELETE, complete_value, envelope_fault, parse_envelope, parse_json
+from dealwake.functions.envelopes import DELETE, complete_value, judge_envelope, parse_envelope, parse_json
 from dealwake.functions.keys import (
     MARK_KEY,
     batch_time,
@@ -74,24 +74,28 @@ def history_entries(objects: DataFrame, tables: Sequence[TableSpec]) -> DataFram
 
     A body that is not a complete JSON object gives one row, with ``readable`` false and no entry.
     """
-    bodies = regular_objects(objects, tables).withColumn(
-        "_body", once(parse_json(F.col("body"), "map<string, string>"))
-    )
-    history = complete_value(F.col("_body"))
+    history = F.col("_history")
     return (
-        bodies.where(history.isNull() | (F.size(history) > 0))
-        .select("object_path", "batch", *ROW_KEY, history.isNotNull().alias("readable"), history.alias("_history"))
-        .select("*", F.explode_outer("_history").alias("ts_ms", "envelope"))
-        .drop("_history")
+        regular_objects(objects, tables)
+        .withColumn("_body", parse_json(F.col("body"), "map<string, string>"))
+        .withColumn("_history", once(complete_value(F.col("_body"))))
+        .where(history.isNull() | (F.size(history) > 0))
+        .withColumn("readable", history.isNotNull())
+        .select("object_path", "batch", *ROW_KEY, "readable", F.explode_outer(history).alias("ts_ms", "envelope"))
     )
 
 
+def _with_parsed(entries: DataFrame, image_type: str) -> DataFrame:
+    raw = entries.withColumn("_raw", parse_envelope(F.col("envelope"), image_type))
+    return raw.withColumn("_parsed", once(judge_envelope("_raw"))).drop("_raw")
+
+
 def inspect_envelopes(entries: DataFrame) -> DataFrame:
     """Add ``fault``, why an entry's envelope cannot be applied, and for the others ``op`` and ``stamp``."""
-    parsed = entries.withColumn("_parsed", once(parse_envelope(F.col("envelope"), struct_type({"id": "bigint"}))))
-    judged = parsed.withColumn("fault", envelope_fault(F.col("_parsed")))
-    usable = F.when(F.col("fault").isNull(), F.col("_parsed.value"))
-    return judged.withColumns({"op": usable["op"], "stamp": usable["ts_ms"]}).drop("_parsed")
+    parsed = _with_parsed(entries, "struct<id: bigint>")
+    usable = F.when(F.col("_parsed.fault").isNull(), F.col("_parsed"))
+    judged = {"fault": F.col("_parsed.fault"), "op": usable["op"], "stamp": usable["ts_ms"]}
+    return parsed.withColumns(judged).drop("_parsed")
 
 
 def open_objects(objects: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
@@ -141,9 +145,8 @@ def drop_superseded(opened: DataFrame) -> DataFrame:
 
 def _with_image(events: DataFrame, table: TableSpec) -> DataFrame:
     """Replace ``envelope`` by the typed image ``after``, which is null for a delete."""
-    parsed = events.withColumn("_parsed", once(parse_envelope(F.col("envelope"), table.image_type)))
-    usable = parsed.where(envelope_fault(F.col("_parsed")).isNull())
-    after = F.when(F.col("op") != DELETE, F.col("_parsed.value.after"))
+    usable = _with_parsed(events, table.image_type).where(F.col("_parsed.fault").isNull())
+    after = F.when(F.col("op") != DELETE, F.col("_parsed.after"))
     return usable.withColumn("after", after).drop("_parsed", "envelope")
 
 

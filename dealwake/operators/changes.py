@@ -13,17 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealwake.catalog import TableSpec
-from dealwake.functions.arrays import once
 from dealwake.functions.dates import calendar_dates
 from dealwake.functions.envelopes import (
     DELETE,
     UPSERT_OPS,
-    complete_value,
-    envelope_fault,
     envelope_json,
+    judge_envelope,
+    key_id,
     key_json,
     parse_envelope,
-    parse_json,
 )
 
 MESSAGE_ID = ("topic", "msg_partition", "msg_offset")
@@ -57,51 +55,39 @@ def route_messages(
     * ``ignored``: a readable event of another kind, such as a truncate.
     * ``rejected``: anything else. ``reason`` says what is wrong with it.
     """
-    envelopes = (
-        F.when(
-            F.col("topic") == table.topic,
-            parse_envelope(F.col("msg_value"), image_type or table.image_type, before=before),
-        ).alias(table.name)
-        for table in tables
+    topic, value = F.col("topic"), F.col("msg_value")
+    images = ("after", "before") if before else ("after",)
+    parsed = {"_id": key_id(F.col("msg_key"))}
+    judged = {}
+    for table in tables:
+        is_own = topic == table.topic
+        parsed[f"_parsed_{table.name}"] = F.when(is_own, parse_envelope(value, image_type or table.image_type, images))
+        judged[f"_{table.name}"] = F.when(is_own, judge_envelope(f"_parsed_{table.name}", images))
+    header = {f"_{name}": F.coalesce(*(f"{own}.{name}" for own in judged)) for name in ("op", "ts_ms", "fault")}
+
+    # The results come out of a generator, so that filters on them do not each get a copy of the parsing.
+    decision = f"""
+        inline(array(struct(
+            _id AS id, _op AS op, _ts_ms AS ts_ms,
+            struct({", ".join(f"_{table.name} AS {table.name}" for table in tables)}) AS envelopes,
+            CASE WHEN {" AND ".join(f"{own} IS NULL" for own in judged)} THEN 'foreign'
+                 WHEN _is_tombstone THEN 'tombstone'
+                 WHEN _fault IS NULL AND _id IS NOT NULL THEN if(_op = '{DELETE}', 'delete', 'upsert')
+                 WHEN _op NOT IN {(*UPSERT_OPS, DELETE)} THEN 'ignored'
+                 ELSE 'rejected' END AS action,
+            coalesce(_fault, if(_id IS NULL, 'missing_key', NULL)) AS reason)))"""
+    return (
+        messages.withColumns(parsed | {"_is_tombstone": value.isNull()})
+        .withColumns(judged)
+        .withColumns(header)
+        .selectExpr(*messages.columns, "substring_index(topic, '.', -1) AS table_name", decision)
     )
-    key = parse_json(F.col("msg_key"), "struct<id: bigint>").alias("key")
-    parsed = messages.withColumn("_parsed", once(F.struct(key, F.struct(*envelopes).alias("envelopes"))))
-
-    header = F.coalesce(*(_header(F.col("_parsed.envelopes")[table.name]) for table in tables))
-    read = parsed.select(
-        *messages.columns,
-        F.substring_index("topic", ".", -1).alias("table_name"),
-        complete_value(F.col("_parsed.key"))["id"].alias("id"),
-        header.alias("_header"),
-        "_parsed.envelopes",
-    )
-
-    op = F.col("_header.op")
-    reason = F.coalesce("_header.fault", F.when(F.col("id").isNull(), "missing_key"))
-    action = (
-        F.when(~F.col("topic").isin([table.topic for table in tables]), "foreign")
-        .when(F.col("_header").isNull(), "tombstone")
-        .when(reason.isNull(), F.when(op == DELETE, "delete").otherwise("upsert"))
-        .when(~op.isin(*UPSERT_OPS, DELETE), "ignored")
-        .otherwise("rejected")
-    )
-    decided = {"op": op, "ts_ms": F.col("_header.ts_ms"), "action": action, "reason": reason}
-    return read.withColumns(decided).drop("_header")
-
-
-def _header(parsed: Column) -> Column:
-    """The part of a parsed envelope that has the same type for every table."""
-    envelope = complete_value(parsed)
-    header = F.struct(
-        envelope["op"].alias("op"), envelope["ts_ms"].alias("ts_ms"), envelope_fault(parsed).alias("fault")
-    )
-    return F.when(parsed.isNotNull(), header)
 
 
 def changes_to(routed: DataFrame, table: TableSpec) -> DataFrame:
     """One table's changes among routed messages, with ``op``, ``ts_ms`` and the parsed images as columns."""
     own = routed.where((F.col("topic") == table.topic) & is_change())
-    return own.select("msg_partition", "msg_offset", "msg_time", "id", f"envelopes.{table.name}.value.*")
+    return own.select("msg_partition", "msg_offset", "msg_time", "id", f"envelopes.{table.name}.*").drop("fault")
 
 
 def table_changes(messages: DataFrame, table: TableSpec, *, before: bool = False) -> DataFrame:

@@ -67,7 +67,7 @@ def infer_columns(messages: DataFrame, tables: Sequence[TableSpec]) -> DataFrame
     one is the key.
     """
     routed = route_messages(on_topics(messages, tables), tables, before=True, image_type=UNTYPED_IMAGE)
-    envelope = F.coalesce(*(F.col("envelopes")[table.name]["value"] for table in tables))
+    envelope = F.coalesce(*(F.col("envelopes")[table.name] for table in tables))
     changes = routed.where(is_change()).select("table_name", *ARRIVAL_ORDER, F.inline(F.array(envelope)))
     fields = changes.select(
         "table_name", *ARRIVAL_ORDER, F.posexplode(affected_image()).alias("place", "column_name", "value")

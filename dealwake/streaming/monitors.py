@@ -214,7 +214,7 @@ class EarlyReferenceMonitor(Consumer):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         tables = [self._child, self._parent]
-        names = (F.col(f"envelopes.{table.name}.value.after")[name] for table in tables for name in table.columns)
+        names = (F.col(f"envelopes.{table.name}.after")[name] for table in tables for name in table.columns)
         upserts = route_messages(on_topics(stream, tables), tables).where(F.col("action") == "upsert")
         return upserts.select("table_name", *ARRIVAL_ORDER, "msg_time", F.coalesce(*names).alias("name")).dropna()
 
