@@ -10,12 +10,20 @@ TOPIC_PREFIX = "crm.raw."
 # The type of a column that has held nothing but nulls so far. It is not written, and reads as text.
 UNDECIDED = "void"
 
+# What a replica adds to a source row: the stamps of its last streamed and its last reconciled change.
+STAMP_COLUMNS = {"stream_ts": "bigint", "batch_ts": "bigint"}
+
 
 def quoted(name: str) -> str:
     """Quote a column name, so that dots, spaces and keywords in it are taken literally."""
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """Spell a text as a Spark SQL string."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def schema_ddl(columns: Mapping[str, str]) -> str:
     """Spell a mapping from column names to SQL types as a reader's schema."""
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())

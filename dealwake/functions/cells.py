@@ -1,7 +1,7 @@
 """Splitting CSV lines and typing their cells as strictly as a relational database would.
 
 Spark's own CSV parser closes an open quote by itself and accepts ``" 1"`` or ``1e3`` as numbers, so it
-cannot tell which lines a load must turn down.
+cannot tell which lines a load must turn down. Arguments are column names or SQL expressions.
 """
 
 from __future__ import annotations
@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NULL_CELLS = ("", "NaN")
 MAX_TEXT_LENGTH = 255
 
+# The cells that stand for null, bare and quoted.
+_NULL_CELLS = ("", "NaN", '""', '"NaN"')
+
 _CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 # How a value of each type must be spelt.
@@ -23,30 +25,26 @@ _SPELLINGS = {
 }
 
 
-def split_cells(line: Column, width: int) -> Column:
+def split_cells(line: str, width: int) -> Column:
     """The cells of a line, still quoted; null unless its quotes close and it has exactly ``width`` cells."""
-    around_quotes = F.when(
-        line.rlike(rf"\A{_CELL}(?:,{_CELL}){{{width - 1}}}\z"),
-        F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),")),
-    )
-    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
-    return F.when(line.contains('"'), around_quotes).when(commas == width - 1, F.split(line, ","))
-
-
-def unquote(cell: Column) -> Column:
-    inside = F.substring(cell, 2, F.length(cell) - 2)
-    return F.when(cell.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
+    return F.expr(rf"""
+        CASE WHEN NOT contains({line}, '"')
+             THEN if(octet_length({line}) - octet_length(replace({line}, ',')) = {width - 1}, split({line}, ','), NULL)
+             WHEN {line} RLIKE r'\A{_CELL}(?:,{_CELL}){{{width - 1}}}\z'
+             THEN regexp_extract_all({line} || ',', r'({_CELL}),') END""")
 
 
-def cell_text(cell: Column) -> Column:
+def cell_text(cell: str) -> Column:
     """The text that a cell from :func:`split_cells` stands for. Empty and ``NaN`` cells are null."""
-    null_spellings = [*NULL_CELLS, *(f'"{text}"' for text in NULL_CELLS)]
-    return F.when(~cell.isin(null_spellings), unquote(cell))
+    return F.expr(f"""
+        CASE WHEN {cell} IN {_NULL_CELLS} THEN NULL
+             WHEN startswith({cell}, '"') THEN replace(substring({cell}, 2, length({cell}) - 2), '""', '"')
+             ELSE {cell} END""")
 
 
-def typed_cell(text: Column, kind: str) -> Column:
+def typed_cell(text: str, kind: str) -> Column:
     """The text as a value of SQL type ``kind``; null if it is misspelt, too long or out of range."""
     if kind == "string":
-        return F.when(F.length(text) <= MAX_TEXT_LENGTH, text)
+        return F.expr(f"if(length({text}) <= {MAX_TEXT_LENGTH}, {text}, NULL)")
     spelling = _SPELLINGS.get(kind.partition("(")[0], r"\S+")
-    return F.when(text.rlike(rf"\A{spelling}\z"), text.try_cast(kind))
+    return F.expr(rf"if({text} RLIKE r'\A{spelling}\z', try_cast({text} AS {kind}), NULL)")

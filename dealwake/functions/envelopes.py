@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dealwake.catalog import TableSpec, struct_type
+from dealwake.catalog import TableSpec, literal, quoted, struct_type
 
 CREATE = "c"
 UPDATE = "u"
@@ -76,17 +76,15 @@ def key_json() -> Column:
 
 def envelope_json(table: TableSpec, op: str, stamp: int) -> Column:
     """The envelope that announces the current row. Nulls are written out and decimals are quoted."""
-    image = [
-        F.col(name).cast("string" if kind.startswith("decimal") else kind).alias(name)
+    image = ", ".join(
+        f"CAST({quoted(name)} AS {'string' if kind.startswith('decimal') else kind}) AS {quoted(name)}"
         for name, kind in table.wire_columns.items()
-    ]
-    ts_ms = F.lit(stamp).cast("bigint").alias("ts_ms")
-    database = table.topic_prefix.rstrip(".").rpartition(".")[2]
-    envelope = F.struct(
-        F.lit(None).cast("string").alias("before"),
-        F.struct("id", *image).alias("after"),
-        F.struct(ts_ms, F.lit(database).alias("db"), F.lit(table.name).alias("table")).alias("source"),
-        F.lit(op).alias("op"),
-        ts_ms,
     )
+    database = table.topic_prefix.rstrip(".").rpartition(".")[2]
+    envelope = F.expr(f"""
+        struct(CAST(NULL AS string) AS before,
+               struct(id, {image}) AS after,
+               struct({stamp}L AS ts_ms, {literal(database)} AS db, {literal(table.name)} AS `table`) AS source,
+               {literal(op)} AS op,
+               {stamp}L AS ts_ms)""")
     return F.to_json(envelope, {"ignoreNullFields": "false"})

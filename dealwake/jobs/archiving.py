@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,8 @@ from dealwake.operators.archive import (
     sound_events,
     without_archived,
 )
-from dealwake.stores.table import Snapshot
+from dealwake.session import shuffle_partitions
+from dealwake.stores.table import CommitConflict, Snapshot
 from dealwake.stores.warehouse import Warehouse
 from dealwake.workspace import cached
 
@@ -29,14 +31,15 @@ def archive_due_entries(warehouse: Warehouse, run_time: datetime, pinned: Snapsh
     write, and a rerun that finds the batch written purges just what the batch holds.
     """
     buffer, archive, label = warehouse.buffer, warehouse.archive, batch_label(run_time)
-    if archive.has_batch(label):
-        purge_buffer(warehouse, archive.entries(label))
-        return label
-
-    pinned = pinned or buffer.snapshot()
-    due, remaining = cut_at_mark(buffer.read(pinned), warehouse.tables, buffer.mark(pinned))
-    archive.write(inspect_envelopes(due).withColumn("batch", F.lit(label)))
-    buffer.keep_only(remaining, of=pinned)
+    if not archive.has_batch(label):
+        pinned = pinned or buffer.snapshot()
+        due, remaining = cut_at_mark(buffer.read(pinned), warehouse.tables, buffer.mark(pinned))
+        archive.write(inspect_envelopes(due).withColumn("batch", F.lit(label)))
+        # If the stream has merged the pinned files meanwhile, purge the way a rerun does.
+        with suppress(CommitConflict):
+            buffer.keep_only(remaining, of=pinned)
+            return label
+    purge_buffer(warehouse, archive.entries(label))
     return label
 
 
@@ -48,7 +51,11 @@ def purge_buffer(warehouse: Warehouse, archived: DataFrame) -> None:
 
 
 def import_objects(warehouse: Warehouse, objects: DataFrame) -> None:
-    """Flatten per-row JSON histories into the archive, and quarantine the bodies and envelopes that are unreadable."""
-    with cached(open_objects(objects, warehouse.tables)) as opened:
+    """Flatten per-row JSON histories into the archive, and quarantine unreadable bodies and envelopes.
+
+    Ranges of paths keep a small batch in one file and spread a large one over many tasks.
+    """
+    clustered = objects.repartitionByRange(shuffle_partitions(warehouse.spark), "object_path")
+    with cached(open_objects(clustered, warehouse.tables)) as opened:
         warehouse.unreadable_objects.upsert(faulty_entries(opened))
         warehouse.archive.write(sound_events(opened))

@@ -15,7 +15,7 @@ from dealwake.functions.dates import calendar_dates, day_numbers
 from dealwake.functions.envelopes import CREATE, SNAPSHOT_READ
 from dealwake.operators.changes import as_messages
 from dealwake.operators.timeline import number_rows
-from dealwake.operators.validation import Repairs, check_lines, is_accepted, parse_lines, rejected_lines, repair_values
+from dealwake.operators.validation import MALFORMED, Repairs, check_lines, parse_lines, rejected_lines, repair_values
 from dealwake.session import run_together
 from dealwake.sources.exports import write_csv
 from dealwake.stores.table import Snapshot
@@ -104,8 +104,8 @@ def _check_file(
     if last_line is None:
         return None
     checked = check_lines(unread, table, loaded, repairs)
-    accepted = checked.where(is_accepted()).select("line_no", *table.columns).withColumns(day_numbers(table))
-    return _CheckedFile(table, snapshot, accepted, rejected_lines(checked), last_line)
+    accepted = checked.where("accepted").select("line_no", *table.columns).withColumns(day_numbers(table))
+    return _CheckedFile(table, snapshot, accepted, rejected_lines(checked, table), last_line)
 
 
 def _store_file(warehouse: Warehouse, export: str, file: _CheckedFile) -> None:
@@ -133,7 +133,7 @@ def repair_export(
     """Write a table's file out again with ``repairs`` made and nothing else touched. Malformed lines are set aside."""
     parsed = parse_lines(lines, table)
     repaired = repair_values(parsed.where("well_formed").select(*table.columns), repairs)
-    malformed = parsed.where(~F.col("well_formed")).withColumns({"export": F.lit(export), "reason": F.lit("malformed")})
+    malformed = parsed.where(~F.col("well_formed")).withColumns({"export": F.lit(export), "reason": F.lit(MALFORMED)})
     quarantine = warehouse.rejected_lines(table)
     run_together(warehouse.spark, [partial(write_csv, repaired, destination), partial(quarantine.upsert, malformed)])
 

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dealwake.catalog import ACCOUNTS, PRODUCTS, SALES_TEAMS
 from dealwake.operators import revenue, star
-from dealwake.operators.joins import stack
 from dealwake.operators.quality import DataTest, run_data_tests
 from dealwake.operators.star import Replicas
+from dealwake.stores.table import Snapshot
+from dealwake.stores.warehouse import Warehouse
 
 # Every model by its view name: dimensions first, then the fact, then the reports.
 MODELS: dict[str, Callable[[Replicas], DataFrame]] = {
@@ -36,6 +36,8 @@ MODELS: dict[str, Callable[[Replicas], DataFrame]] = {
     "revenue_by_time": revenue.grand_total,
 }
 
+_MEASURES = ("total_revenue", "close_value")
+
 DATA_TESTS = (
     DataTest("dim_account", "account", "unique"),
     DataTest("dim_account", "account", "not_null"),
@@ -48,22 +50,36 @@ def publish_views(replicas: Replicas) -> None:
     """Create or replace one view per model in the replicas' session. Nothing is computed or copied.
 
     A view shows the version of the replicas that it was published from, so all views agree with each
-    other. To have them follow the stream, publish from the replica consumer's ``after_batch``.
+    other. :class:`LiveViews` moves them on to later versions.
     """
     for name, build in MODELS.items():
         build(replicas).createOrReplaceTempView(name)
 
 
+class LiveViews:
+    """The views over a warehouse's replicas. Give :meth:`refresh` to the replica consumer to have them follow it."""
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        self._replicas = warehouse.replicas
+        self._published: dict[str, Snapshot] = {}
+
+    def refresh(self) -> None:
+        """Publish the views again if any replica has a version that they do not show yet."""
+        latest = {name: replica.snapshot() for name, replica in self._replicas.items()}
+        if latest != self._published:
+            publish_views({name: replica.rows(latest[name]) for name, replica in self._replicas.items()})
+            self._published = latest
+
+
 def summarize_views(spark: SparkSession) -> DataFrame:
     """Each published view's row count, and the total of its measure if it has one."""
 
-    def summary(name: str) -> DataFrame:
-        view = spark.table(name)
-        measure = next((column for column in ("total_revenue", "close_value") if column in view.columns), None)
-        total = F.sum(measure) if measure else F.lit(None)
-        return view.agg(F.lit(name).alias("model"), F.count("*").alias("row_count"), total.cast("decimal(38,2)").alias("total"))
+    def summary(name: str) -> str:
+        measure = next((column for column in spark.table(name).columns if column in _MEASURES), "NULL")
+        total = f"CAST(sum({measure}) AS decimal(38,2))"
+        return f"SELECT '{name}' AS model, count(*) AS row_count, {total} AS total FROM {name}"
 
-    return stack(map(summary, MODELS))
+    return spark.sql(" UNION ALL ".join(map(summary, MODELS)))
 
 
 def check_models(replicas: Replicas) -> DataFrame:

@@ -13,7 +13,7 @@ from dealwake.functions.keys import batch_label
 from dealwake.jobs.archiving import archive_due_entries
 from dealwake.operators.archive import drop_superseded, faulty_entries, latest_states, open_objects, sound_events
 from dealwake.operators.joins import stack_tables
-from dealwake.operators.reconcile import dirty_rows, is_rewritten, reconcile_rows, repair_records
+from dealwake.operators.reconcile import IS_REWRITTEN, dirty_rows, reconcile_rows, repair_records
 from dealwake.operators.replication import DELETED, is_live
 from dealwake.session import run_together
 from dealwake.stores.replica import Replica
@@ -82,7 +82,7 @@ def _reconcile_table(
     waiting = dirty_rows(replica.read(snapshot).where(is_live()))
     decided = materialize(reconcile_rows(waiting, latest_states(events, table), table))
     is_removed = F.lit(remove_deleted) & (F.col("outcome") == "deleted")
-    corrections = decided.where(is_rewritten() | is_removed).withColumn(DELETED, is_removed)
+    corrections = decided.where(F.expr(IS_REWRITTEN) | is_removed).withColumn(DELETED, is_removed)
     run_together(replica.spark, [partial(replica.correct, corrections), partial(report.replace, decided)])
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealwake.catalog import TableSpec
@@ -31,6 +31,9 @@ from dealwake.operators.timeline import Timeline, key_total, sum_before
 
 ROW_KEY = ("table_name", "id")
 
+# Of a row's events, the one with the greatest stamp is the latest. Ties go to the buffer, then to the newest batch.
+_RECENCY = ("ts_ms", "batch IS NULL", "batch")
+
 
 def stored_mark(buffer: DataFrame) -> int | None:
     """The buffer's high-water mark; None if it is missing or not an integer."""
@@ -132,15 +135,10 @@ def buffered_events(buffer: DataFrame, tables: Sequence[TableSpec]) -> DataFrame
     return sound_events(inspect_envelopes(entries))
 
 
-def _recency() -> list[Column]:
-    """The greatest stamp is the latest. Ties go to the buffer, then to the newest batch."""
-    return [F.col("ts_ms"), F.col("batch").isNull().alias("buffered"), F.col("batch")]
-
-
 def drop_superseded(opened: DataFrame) -> DataFrame:
     """Keep each row's latest event and every fault, so that a single pass over the objects yields both."""
     own_group = F.when(F.col("fault").isNotNull(), F.struct("object_path", "ts_ms"))
-    return last_per_key(opened.withColumn("_own", own_group), [*ROW_KEY, "_own"], _recency()).drop("_own")
+    return last_per_key(opened.withColumn("_own", own_group), [*ROW_KEY, "_own"], _RECENCY).drop("_own")
 
 
 def _with_image(events: DataFrame, table: TableSpec) -> DataFrame:
@@ -153,14 +151,14 @@ def _with_image(events: DataFrame, table: TableSpec) -> DataFrame:
 def latest_states(events: DataFrame, table: TableSpec) -> DataFrame:
     """Each id's latest event: ``id``, ``batch``, ``ts_ms``, ``op`` and ``after``. Only these are typed."""
     own = events.where(F.col("table_name") == table.name).drop("table_name")
-    return _with_image(last_per_key(own, ["id"], _recency()), table)
+    return _with_image(last_per_key(own, ["id"], _RECENCY), table)
 
 
 def last_known_rows(events: DataFrame, table: TableSpec) -> DataFrame:
     """Each id's latest event as flat columns, with the number of distinct stamps in its history."""
     own = events.where(F.col("table_name") == table.name).drop("table_name")
     winners = own.groupBy("id").agg(
-        F.max_by(F.struct("batch", "ts_ms", "op", "envelope"), F.struct(*_recency())).alias("latest"),
+        F.max_by(F.struct("batch", "ts_ms", "op", "envelope"), F.struct(*map(F.expr, _RECENCY))).alias("latest"),
         F.count_distinct("ts_ms").alias("event_count"),
     )
     typed = _with_image(winners.select("id", "latest.*", "event_count"), table)

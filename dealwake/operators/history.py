@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealwake.catalog import TableSpec
+from dealwake.catalog import TableSpec, literal, quoted
 from dealwake.functions.dates import DAY_MS, calendar_dates
 from dealwake.functions.envelopes import CREATE, DELETE, UPDATE
 from dealwake.operators.changes import ARRIVAL_ORDER
@@ -28,7 +28,7 @@ def _versions(changes: DataFrame) -> DataFrame:
     """
     stamped = last_per_key(changes.select("id", "ts_ms", *ARRIVAL_ORDER, _state()), ["id", "ts_ms"], ARRIVAL_ORDER)
     runs = (
-        Timeline.of(stamped.drop(*ARRIVAL_ORDER), ["id"], ["ts_ms"])
+        Timeline.of(materialize(stamped.drop(*ARRIVAL_ORDER)), ["id"], ["ts_ms"])
         .scan(last=previous(F.struct("state")))
         .where(~F.col("state").eqNullSafe(F.col("last.state")))
         .scan(successor=following(F.struct("ts_ms", "state")))
@@ -78,27 +78,24 @@ def rows_as_of(replica: DataFrame, changes: DataFrame, table: TableSpec, moment:
 def column_changes(changes: DataFrame, table: TableSpec) -> DataFrame:
     """One row per update and column that it altered, with both values as text."""
 
-    def as_text(image: str, name: str) -> Column:
-        value = F.col(image)[name]
-        return (F.date_from_unix_date(value) if name in table.date_columns else value).cast("string")
+    def as_text(image: str, name: str) -> str:
+        value = f"{image}.{quoted(name)}"
+        return f"string(date_from_unix_date({value}))" if name in table.date_columns else f"string({value})"
 
-    def alteration(name: str) -> Column:
-        described = F.struct(
-            F.lit(name).alias("column_name"),
-            as_text("before", name).alias("old_value"),
-            as_text("after", name).alias("new_value"),
-        )
-        return F.when(~F.col("before")[name].eqNullSafe(F.col("after")[name]), described)
+    def pick(image: str) -> str:
+        cases = (f"WHEN {literal(name)} THEN {as_text(image, name)}" for name in table.columns)
+        return f"CASE column_name {' '.join(cases)} END"
 
-    updates = changes.where((F.col("op") == UPDATE) & F.col("before").isNotNull())
-    cells = updates.select("msg_partition", "msg_offset", "id", "ts_ms", F.inline(F.array(*map(alteration, table.columns))))
-    altered = cells.where(F.col("column_name").isNotNull())
-    return altered.select("msg_partition", "msg_offset", "column_name", "id", "ts_ms", "old_value", "new_value").distinct()
+    names = (f"if(before.{quoted(name)} <=> after.{quoted(name)}, NULL, {literal(name)})" for name in table.columns)
+    updates = changes.where((F.col("op") == UPDATE) & F.isnotnull("before"))
+    cells = updates.withColumn("column_name", F.explode(F.array(*map(F.expr, names)))).dropna(subset="column_name")
+    values = (f"{pick('before')} AS old_value", f"{pick('after')} AS new_value")
+    return cells.selectExpr("msg_partition", "msg_offset", "column_name", "id", "ts_ms", *values).distinct()
 
 
 def chain_gaps(changes: DataFrame) -> DataFrame:
     """Changes that do not continue from their row's previous arrival: signs of lost or resent events."""
-    line = Timeline.of(changes.drop("msg_time").distinct(), ["id"], ARRIVAL_ORDER)
+    line = Timeline.of(materialize(changes.drop("msg_time").distinct()), ["id"], ARRIVAL_ORDER)
     linked = line.scan(last=previous(F.struct("op", "after", "msg_offset"))).rows
     edits_row = F.col("op").isin(UPDATE, DELETE)
     kind = (
@@ -120,7 +117,7 @@ def chain_gaps(changes: DataFrame) -> DataFrame:
 def late_changes(headers: DataFrame) -> DataFrame:
     """Changes that arrived after a change to the same row with a greater stamp, and by how much."""
     columns = ("table_name", "msg_partition", "msg_offset", "id", "ts_ms")
-    line = Timeline.of(headers.select(*columns).distinct(), ["id", "table_name"], ARRIVAL_ORDER)
+    line = Timeline.of(materialize(headers.select(*columns).distinct()), ["id", "table_name"], ARRIVAL_ORDER)
     late = line.scan(peak=max_before(F.col("ts_ms"))).rows.where(F.col("peak") > F.col("ts_ms"))
     return late.select(*columns, (F.col("peak") - F.col("ts_ms")).alias("behind_ms"))
 

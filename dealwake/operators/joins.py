@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealwake.catalog import quoted
+from dealwake.catalog import literal, quoted
 from dealwake.functions.arrays import count_below
 from dealwake.operators.timeline import Timeline, previous
 from dealwake.workspace import materialize
@@ -23,25 +23,29 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def stack_tables(tables: Mapping[str, DataFrame], last: Sequence[str] = ()) -> DataFrame:
+def stack_tables(tables: Mapping[str, DataFrame], last: Collection[str] = ()) -> DataFrame:
     """Union tables under a leading ``table_name`` column, moving the columns in ``last`` to the end."""
-    rows = stack(frame.select(F.lit(name).alias("table_name"), "*") for name, frame in tables.items())
-    return rows.select(*(name for name in rows.columns if name not in last), *last)
+    rows = stack(frame.selectExpr(f"{literal(name)} AS table_name", "*") for name, frame in tables.items())
+    moved = ", ".join(map(quoted, last))
+    return rows.selectExpr(f"* EXCEPT ({moved})", *map(quoted, last)) if moved else rows
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The row of each key that sorts last. As an aggregate, it collapses a hot key before the shuffle."""
-    others = [quoted(name) for name in rows.columns if name not in keys]
-    winners = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_last"))
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row of each key that sorts last by the SQL expressions in ``order``.
+
+    As an aggregate, it collapses a hot key before the shuffle.
+    """
+    others = ", ".join(quoted(name) for name in rows.columns if name not in keys)
+    winners = rows.groupBy(*keys).agg(F.expr(f"max_by(struct({others}), struct({', '.join(order)})) AS _last"))
     return winners.select(*keys, "_last.*")
 
 
 def by_name(table: DataFrame, name: str, *attributes: str) -> DataFrame:
     """One row per non-null name. Of rows that share a name, the greatest id gives the attributes."""
-    named = table.where(F.col(name).isNotNull())
+    named = table.where(f"{quoted(name)} IS NOT NULL")
     if not attributes:
         return named.select(name).distinct()
-    return named.groupBy(name).agg(*(F.max_by(column, "id").alias(column) for column in attributes))
+    return named.groupBy(name).agg(*(F.expr(f"max_by({column}, id) AS {column}") for column in map(quoted, attributes)))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -77,7 +81,7 @@ def as_of_join(
             ),
         ]
     )
-    line = Timeline.of(merged, keys, [time, "_turn", "_tie"]).scan(_latest=previous(F.col("_state")))
+    line = Timeline.of(materialize(merged), keys, [time, "_turn", "_tie"]).scan(_latest=previous(F.col("_state")))
     return line.rows.where(F.col("_turn") == row_turn).select(*rows.columns, f"_latest.{value}")
 
 

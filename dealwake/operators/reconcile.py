@@ -9,49 +9,45 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealwake.catalog import TableSpec, quoted
+from dealwake.catalog import TableSpec, literal, quoted
 from dealwake.functions.envelopes import DELETE
 from dealwake.operators.replication import DELETED, is_live
 
-_EVENT_COLUMNS = ("batch", "ts_ms", "op", "after")
+# A row awaits reconciliation if it has changed since it was last reconciled, or never was.
+IS_DIRTY = "(batch_ts IS NULL OR batch_ts < stream_ts)"
 
+IS_REWRITTEN = "outcome IN ('confirmed', 'repaired')"
 
-def is_dirty() -> Column:
-    """Whether a row has changed since it was last reconciled, or never was."""
-    return F.col("batch_ts").isNull() | (F.col("batch_ts") < F.col("stream_ts"))
+_EVENT_COLUMNS = ("batch", "ts_ms", "op", "after")
 
 
 def dirty_rows(replica: DataFrame, limit: int | None = None) -> DataFrame:
     """The rows that await reconciliation. A ``limit`` keeps the lowest ids, so that it is repeatable."""
-    dirty = replica.where(is_dirty())
+    dirty = replica.where(IS_DIRTY)
     return dirty if limit is None else dirty.orderBy("id").limit(limit)
 
 
 def backlog(replica: DataFrame) -> DataFrame:
     """One row with the replica's size and how much of it awaits reconciliation."""
-    return replica.agg(
-        F.count("*").alias("row_count"),
-        F.count_if(is_dirty()).alias("dirty_count"),
-        F.count_if(F.col("batch_ts").isNull()).alias("never_reconciled"),
-        F.min(F.when(is_dirty(), F.col("stream_ts"))).alias("oldest_dirty_ts"),
+    return replica.selectExpr(
+        "count(*) AS row_count",
+        f"count_if({IS_DIRTY}) AS dirty_count",
+        "count_if(batch_ts IS NULL) AS never_reconciled",
+        f"min(stream_ts) FILTER (WHERE {IS_DIRTY}) AS oldest_dirty_ts",
     )
 
 
-def _take_event(rows: DataFrame, table: TableSpec, condition: Column) -> DataFrame:
+def _take_event(rows: DataFrame, table: TableSpec, condition: str = "true") -> DataFrame:
     """Where ``condition`` holds, take all data columns from the event, nulls too, and its stamp."""
-    taken = {name: F.col("after")[name] for name in table.columns} | {"batch_ts": F.col("ts_ms")}
-    chosen = {name: F.when(condition, new).otherwise(F.col(quoted(name))) for name, new in taken.items()}
+    taken = {name: f"after.{quoted(name)}" for name in table.columns} | {"batch_ts": "ts_ms"}
+    chosen = {name: F.expr(f"if({condition}, {new}, {quoted(name)})") for name, new in taken.items()}
     return rows.withColumns(chosen).drop(*_EVENT_COLUMNS)
 
 
 def _differing_columns(table: TableSpec) -> Column:
     """The names, in table order and joined by commas, of the columns in which row and event differ."""
-    names = (F.when(~F.col(quoted(name)).eqNullSafe(F.col("after")[name]), name) for name in table.columns)
-    return F.concat_ws(",", *names)
-
-
-def is_rewritten() -> Column:
-    return F.col("outcome").isin("confirmed", "repaired")
+    names = (f"if({quoted(name)} <=> after.{quoted(name)}, NULL, {literal(name)})" for name in table.columns)
+    return F.concat_ws(",", *map(F.expr, names))
 
 
 def reconcile_rows(replica: DataFrame, latest: DataFrame, table: TableSpec) -> DataFrame:
@@ -65,15 +61,14 @@ def reconcile_rows(replica: DataFrame, latest: DataFrame, table: TableSpec) -> D
 
     No row is added or removed, and ``stream_ts`` never changes.
     """
-    outcome = (
-        F.when(~is_dirty(), "clean")
-        .when(F.col("ts_ms").isNull(), "no_archive")
-        .when(F.col("stream_ts") > F.col("ts_ms"), "stale")
-        .when(F.col("op") == DELETE, "deleted")
-        .when(F.col("stream_ts") == F.col("ts_ms"), "confirmed")
-        .otherwise("repaired")
-    )
-    return _take_event(replica.join(latest, "id", "left").withColumn("outcome", outcome), table, is_rewritten())
+    outcome = F.expr(f"""
+        CASE WHEN NOT {IS_DIRTY} THEN 'clean'
+             WHEN ts_ms IS NULL THEN 'no_archive'
+             WHEN stream_ts > ts_ms THEN 'stale'
+             WHEN op = '{DELETE}' THEN 'deleted'
+             WHEN stream_ts = ts_ms THEN 'confirmed'
+             ELSE 'repaired' END""")
+    return _take_event(replica.join(latest, "id", "left").withColumn("outcome", outcome), table, IS_REWRITTEN)
 
 
 def unmatched_keys(replica_keys: DataFrame, events: DataFrame) -> DataFrame:
@@ -83,7 +78,7 @@ def unmatched_keys(replica_keys: DataFrame, events: DataFrame) -> DataFrame:
     """
     latest = events.groupBy("table_name", "id").agg(F.max(F.struct("ts_ms", "batch", "op")).alias("event"))
     has_row = F.col("stream_ts").isNotNull()
-    reason = F.when(has_row & is_dirty() & F.col("event").isNull(), "no_archive").when(
+    reason = F.when(has_row & F.expr(IS_DIRTY) & F.col("event").isNull(), "no_archive").when(
         ~has_row & (F.col("event.op") != DELETE), "no_replica_row"
     )
     gaps = replica_keys.join(latest, ["table_name", "id"], "full").select(
@@ -128,4 +123,4 @@ def repair_records(records: DataFrame, latest: DataFrame, table: TableSpec) -> D
         DELETED: is_delete,
     }
     affected = latest.join(records, "id", "left").where(overruled & (has_row | ~is_delete))
-    return _take_event(affected.withColumns(decided), table, F.lit(True))
+    return _take_event(affected.withColumns(decided), table)

@@ -29,7 +29,7 @@ BOOKKEEPING_COLUMNS = {DELETED: "boolean", VERSION: _VERSION_TYPE, BATCH_VERSION
 
 
 def is_live() -> Column:
-    return ~F.col(DELETED).eqNullSafe(True)
+    return F.expr(f"{DELETED} IS NOT TRUE")
 
 
 def live_rows(records: DataFrame) -> DataFrame:
@@ -39,38 +39,33 @@ def live_rows(records: DataFrame) -> DataFrame:
 
 def change_records(changes: DataFrame) -> DataFrame:
     """One record per change: an upsert replaces all data columns, a delete also clears ``batch_ts``."""
-    version = F.struct("msg_offset", "msg_partition", F.lit(0).alias("revision"))
-    deleted = F.col("op") == DELETE
-    return changes.select(
+    version = "struct(msg_offset, msg_partition, 0 AS revision)"
+    return changes.selectExpr(
         "id",
         "after.*",
-        F.col("ts_ms").alias("stream_ts"),
-        F.lit(None).cast("bigint").alias("batch_ts"),
-        deleted.alias(DELETED),
-        version.alias(VERSION),
-        F.when(deleted, version).alias(BATCH_VERSION),
+        "ts_ms AS stream_ts",
+        "CAST(NULL AS bigint) AS batch_ts",
+        f"op = '{DELETE}' AS {DELETED}",
+        f"{version} AS {VERSION}",
+        f"if(op = '{DELETE}', {version}, NULL) AS {BATCH_VERSION}",
     )
 
 
 def correction_records(corrected: DataFrame) -> DataFrame:
     """Give corrected records the next revision of the version they were read at."""
-    read_at = F.col(VERSION)
-    revised = F.struct(
-        read_at["msg_offset"].alias("msg_offset"),
-        read_at["msg_partition"].alias("msg_partition"),
-        (F.coalesce(read_at["revision"], F.lit(0)) + 1).alias("revision"),
-    )
+    revision = f"coalesce({VERSION}.revision, 0) + 1 AS revision"
+    revised = F.expr(f"struct({VERSION}.msg_offset, {VERSION}.msg_partition, {revision})")
     return corrected.withColumns({VERSION: revised, BATCH_VERSION: revised})
 
 
 def merge_records(records: DataFrame) -> DataFrame:
     """Reduce records to one per id. A hot id is collapsed on the map side, before the shuffle."""
-    row = [quoted(name) for name in records.columns if name not in ("id", "batch_ts", BATCH_VERSION)]
+    row = ", ".join(quoted(name) for name in records.columns if name not in ("id", "batch_ts", BATCH_VERSION))
     merged = records.groupBy("id").agg(
-        F.max_by(F.struct(*row), F.struct(VERSION, "batch_ts")).alias("_row"),
-        F.max(F.struct(BATCH_VERSION, "batch_ts")).alias("_batch"),
+        F.expr(f"max_by(struct({row}), struct({VERSION}, batch_ts)) AS _row"),
+        F.expr(f"max(struct({BATCH_VERSION}, batch_ts)) AS _batch"),
     )
-    return merged.select("id", "_row.*", "_batch.*").select(*map(quoted, records.columns))
+    return merged.selectExpr("id", "_row.*", "_batch.*").selectExpr(*map(quoted, records.columns))
 
 
 def records_worth_keeping(records: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from dealwake.functions.money import TOTAL_TYPE, money_sum, or_zero
 from dealwake.operators.joins import by_name, lookup
 from dealwake.operators.star import closed
 from dealwake.operators.timeline import Timeline, previous, sum_before
+from dealwake.workspace import materialize
 
 
 def open_deals_by_day(deals: DataFrame) -> DataFrame:
@@ -52,8 +53,9 @@ def agent_scorecard(deals: DataFrame, sales_teams: DataFrame) -> DataFrame:
     # ties with the one before takes over the place at which that run of equal revenues began.
     opens_run = ~F.col("revenue_above").eqNullSafe(F.col("total_revenue"))
     run_start = F.when(opens_run, F.col("agents_above") + 1)
+    best_first = materialize(cards).withColumn("shortfall", -F.col("total_revenue"))
     ranked = (
-        Timeline.of(cards.withColumn("shortfall", -F.col("total_revenue")), ["regional_office"], ["shortfall", "sales_agent"])
+        Timeline.of(best_first, ["regional_office"], ["shortfall", "sales_agent"])
         .scan(agents_above=sum_before(F.lit(1)), revenue_above=previous(F.col("total_revenue")))
         .scan(shared_place=previous(run_start))
     )

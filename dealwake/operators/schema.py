@@ -7,9 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealwake.catalog import UNDECIDED, TableSpec
+from dealwake.catalog import STAMP_COLUMNS, UNDECIDED, TableSpec, literal, quoted
 from dealwake.operators.changes import ARRIVAL_ORDER, affected_image, is_change, on_topics, route_messages
-from dealwake.sources.tables import STAMP_COLUMNS
 
 # An image read without a schema. The map keeps the fields in order, and each variant its JSON type.
 UNTYPED_IMAGE = "map<string, variant>"
@@ -25,38 +24,34 @@ INFERRED_TYPES = {
     "VARCHAR(255)": "string",
 }
 
-# The type that a new column gets from the kind of its first value.
-_TYPE_OF_KIND = {
-    "integer": "bigint",
-    "fraction": "double",
-    "boolean": "boolean",
-    "text": "string",
-    "nested": "string",
-    None: UNDECIDED,
+# The kinds of JSON value, each as a pattern for the names that Spark gives the types of such variants.
+_KINDS = {
+    "integer": "BIGINT|DECIMAL[(](19|[23][0-9]),0[)]",
+    "fraction": "DECIMAL|DOUBLE",
+    "boolean": "BOOLEAN",
+    "text": "STRING|OBJECT|ARRAY",
 }
 
-# The kinds of JSON value that each column type takes. Decimals travel as quoted text.
+# The type that a new column gets from the kind of its first value. Nested values are kept as JSON text.
+_TYPE_OF_KIND = {"integer": "bigint", "fraction": "double", "boolean": "boolean", "text": "string", None: UNDECIDED}
+
+# The kinds of value that each column type takes. Decimals travel as quoted text.
 _KINDS_OF_TYPE = {
     "int": ("integer",),
     "bigint": ("integer",),
     "double": ("integer", "fraction"),
     "decimal": ("integer", "fraction", "text"),
     "boolean": ("boolean",),
-    "string": ("text", "nested"),
 }
 
 
-def _kind(variant_type: Column) -> Column:
+def _is_of_kind(variant_type: str, *kinds: str) -> str:
+    return f"{variant_type} RLIKE '^({'|'.join(_KINDS[kind] for kind in kinds)})'"
+
+
+def _kind(variant_type: str) -> Column:
     """The kind of JSON value behind a variant's type name; null for a JSON null."""
-    return (
-        F.when(variant_type == "STRING", "text")
-        .when(variant_type == "BIGINT", "integer")
-        .when(variant_type.isNull() | (variant_type == "VOID"), None)
-        .when(variant_type == "BOOLEAN", "boolean")
-        .when(variant_type.rlike(r"^DECIMAL\((19|[23][0-9]),0\)"), "integer")
-        .when(variant_type.startswith("DECIMAL") | (variant_type == "DOUBLE"), "fraction")
-        .otherwise("nested")
-    )
+    return F.expr(f"CASE {' '.join(f'WHEN {_is_of_kind(variant_type, kind)} THEN {kind!r}' for kind in _KINDS)} END")
 
 
 def infer_columns(messages: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
@@ -77,8 +72,10 @@ def infer_columns(messages: DataFrame, tables: Sequence[TableSpec]) -> DataFrame
     sightings = fields.groupBy("table_name", "column_name", "variant_type", "msg_partition", "place").agg(
         F.min("msg_offset").alias("msg_offset"), F.bool_and(integer.between(-(2**31), 2**31 - 1)).alias("is_small")
     )
-    kind = _kind(F.col("variant_type"))
-    width = F.when(F.col("is_small"), 0).when(kind == "integer", 1).when(kind == "fraction", 2).when(kind.isNotNull(), 3)
+    width = F.expr("""
+        CASE WHEN is_small THEN 0 WHEN kind = 'integer' THEN 1 WHEN kind = 'fraction' THEN 2
+             WHEN kind IS NOT NULL THEN 3 END""")
+    sightings = sightings.withColumn("kind", _kind("variant_type"))
     columns = sightings.groupBy("table_name", "column_name").agg(
         F.get(F.lit(list(INFERRED_TYPES)), F.coalesce(F.max(width), F.lit(3))).alias("column_type"),
         F.min(F.struct(*ARRIVAL_ORDER, "place")).alias("first_seen"),
@@ -111,7 +108,8 @@ def discover_columns(upserts: DataFrame, known: Sequence[str]) -> dict[str, str]
     seen = F.struct(*ARRIVAL_ORDER, "place")
     added = (
         fields.where(~F.col("name").isin(*known))
-        .withColumn("kind", _kind(F.schema_of_variant("value")))
+        .withColumn("variant_type", F.schema_of_variant("value"))
+        .withColumn("kind", _kind("variant_type"))
         .groupBy("name")
         .agg(F.min(seen).alias("seen"), F.min_by("kind", F.when(F.col("kind").isNotNull(), seen)).alias("kind"))
         .orderBy("seen")
@@ -126,10 +124,13 @@ def type_images(changes: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Type the untyped ``after`` images, and name in ``mistyped`` the first column that a value does not fit."""
     values, misfits = [], []
     for name, column_type in columns.items():
-        variant = F.col("after")[name]
-        typed = variant.try_cast("string" if column_type == UNDECIDED else column_type)
-        kind = _kind(F.schema_of_variant(variant))
-        fits = kind.isin(*_KINDS_OF_TYPE.get(column_type.partition("(")[0], ("text",))) & typed.isNotNull()
-        values.append(typed.alias(name))
-        misfits.append(F.when(kind.isNotNull() & ~fits, name))
-    return changes.withColumns({"after": F.struct(*values), "mistyped": F.coalesce(*misfits)})
+        variant, target = f"after[{literal(name)}]", "string" if column_type == UNDECIDED else column_type
+        fits = _is_of_kind(f"schema_of_variant({variant})", *_KINDS_OF_TYPE.get(target.partition("(")[0], ["text"]))
+        values.append(f"if({fits}, try_cast({variant} AS {target}), NULL) AS {quoted(name)}")
+        is_lost = f"image.{quoted(name)} IS NULL AND {variant} IS NOT NULL AND NOT is_variant_null({variant})"
+        misfits.append(f"if({is_lost}, {literal(name)}, NULL)")
+    # Spark generates no code for a lambda, which for a wide table would be more than the JVM compiles.
+    judged = f"""
+        inline(transform(array(struct({", ".join(values)})),
+                         image -> struct(image AS after, coalesce({", ".join(misfits)}) AS mistyped)))"""
+    return changes.selectExpr("* EXCEPT (after)", judged)

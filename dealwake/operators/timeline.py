@@ -18,7 +18,6 @@ from pyspark.sql.types import ArrayType
 
 from dealwake.functions.arrays import count_below
 from dealwake.session import shuffle_partitions
-from dealwake.workspace import materialize
 
 MIN_SLICE_ROWS_SETTING = "spark.dealwake.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 20_000
@@ -26,6 +25,8 @@ _DEFAULT_MIN_SLICE_ROWS = 20_000
 # Bounds the cut points, and so the only data that is collected or broadcast here.
 _MAX_CUTS = 32_768
 _PROBES_PER_SLICE = 32
+
+_IS_CUT = "_is_cut"
 _SLICE = "_slice"
 
 
@@ -108,16 +109,17 @@ class Timeline:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
-        """Materialize ``rows`` and find where to cut them. Without keys, all rows form one sequence."""
-        rows = materialize(rows)
-        slice_number = _slice_number(rows, keys, order)
-        has_cuts = slice_number is not None
-        sliced = rows.withColumn(_SLICE, slice_number if has_cuts else F.lit(None).cast("int"))
-        return cls(sliced, tuple(keys), tuple(order), has_cuts)
+        """Find where to cut ``rows``. Without keys, all rows form one sequence.
+
+        The rows are read more than once, so materialize them first if they are costly to compute.
+        """
+        slicing = _slicing(rows, keys, order)
+        sliced = rows.withColumns(slicing or {_IS_CUT: F.lit(False), _SLICE: F.lit(0)})
+        return cls(sliced, tuple(keys), tuple(order), has_cuts=bool(slicing))
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop(_SLICE)
+        return self.sliced.drop(_IS_CUT, _SLICE)
 
     def where(self, condition: Column) -> Timeline:
         """Filter between scans. The next scan reuses the shuffle of the last one."""
@@ -129,7 +131,7 @@ class Timeline:
         rows = self.sliced.withColumns({name: scan.over(scan.value, window) for name, scan in scans.items()})
         if self.has_cuts:
             carried = F.broadcast(self._carried(scans))
-            is_cut = F.col(_SLICE).isNotNull()
+            is_cut = F.col(_IS_CUT)
             rows = rows.join(carried, F.struct(*self.keys, _SLICE) == F.col("_into"), "left")
             answers = {
                 name: F.when(is_cut, scan.combine(F.col(name), F.col("_carried")[name])).otherwise(F.col(name))
@@ -142,7 +144,7 @@ class Timeline:
         """What each slice of a cut key takes over from the others: at most two rows per cut."""
         position = F.struct(*self.order)
         summaries = (
-            self.sliced.where(F.col(_SLICE).isNotNull())
+            self.sliced.where(_IS_CUT)
             .groupBy(*self.keys, _SLICE)
             .agg(*(scan.summarise(scan.value, position).alias(name) for name, scan in scans.items()))
         )
@@ -153,8 +155,8 @@ class Timeline:
         )
 
 
-def _slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """Number the slices of oversized keys in order, and give other keys null. None if no key is oversized.
+def _slicing(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> dict[str, Column] | None:
+    """Columns that tell oversized keys from others and number their slices in order; None if there are none.
 
     As in Spark's range partitioning, a few probes per slice choose the cut points. They decide only how
     the work is divided, and are fixed in the plan as a literal so that every stage agrees on them.
@@ -183,7 +185,7 @@ def _slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     as_json = "[" + ",".join(cut.text for cut in found) + "]"
     ascending = F.sort_array(F.from_json(F.lit(as_json), ArrayType(cuts.schema["cut"].dataType)))
     is_cut = key_hash.isin({cut.key_hash for cut in found})
-    return F.when(is_cut, count_below(ascending, len(found), point))
+    return {_IS_CUT: is_cut, _SLICE: F.when(is_cut, count_below(ascending, len(found), point))}
 
 
 def number_rows(rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[str], first: int = 1) -> DataFrame:

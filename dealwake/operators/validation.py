@@ -19,7 +19,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealwake.catalog import TableSpec
+from dealwake.catalog import TableSpec, literal, quoted
 from dealwake.functions.arrays import once
 from dealwake.functions.cells import cell_text, split_cells, typed_cell
 from dealwake.operators.joins import by_name, lookup
@@ -28,19 +28,32 @@ from dealwake.workspace import materialize
 # Column name, then wrong value to right value.
 Repairs = Mapping[str, Mapping[str, str]]
 
+MALFORMED = "malformed"
+
 _LINE_COLUMNS = ("file_name", "line_no", "line_text")
 
+# Rows that are in the table already claim their keys from a line before all others.
+_LOADED_LINE = -(2**63)
+
 
 def parse_lines(lines: DataFrame, table: TableSpec) -> DataFrame:
     """Split the data lines of a table's file into text cells, and tell whether each is ``well_formed``.
 
     Blank lines and headers are skipped wherever they stand.
     """
-    text = F.col("line_text")
-    data = lines.where((F.col("file_name") == table.file_name) & ~text.isin("", ",".join(table.columns)))
-    split = data.withColumn("_cells", once(split_cells(text, len(table.columns))))
-    cells = (cell_text(F.get("_cells", place)).alias(name) for place, name in enumerate(table.columns))
-    return split.select(*_LINE_COLUMNS, F.col("_cells").isNotNull().alias("well_formed"), *cells)
+    is_data = (F.col("file_name") == table.file_name) & ~F.col("line_text").isin("", ",".join(table.columns))
+    cells = {name: cell_text(f"_cells[{place}]") for place, name in enumerate(table.columns)}
+    return (
+        lines.where(is_data)
+        .withColumn("_cells", once(split_cells("line_text", len(table.columns))))
+        .withColumns({"well_formed": F.isnotnull("_cells"), **cells})
+        .drop("_cells")
+    )
+
+
+def typed_cells(table: TableSpec) -> dict[str, Column]:
+    """For ``withColumns``: turn a table's text cells into values, and those of the wrong type into null."""
+    return {name: typed_cell(quoted(name), kind) for name, kind in table.columns.items()}
 
 
 def repair_values(rows: DataFrame, repairs: Repairs) -> DataFrame:
@@ -53,77 +66,73 @@ def repair_values(rows: DataFrame, repairs: Repairs) -> DataFrame:
 def check_lines(
     lines: DataFrame, table: TableSpec, loaded: Mapping[str, DataFrame], repairs: Repairs | None = None
 ) -> DataFrame:
-    """Every data line of a table's file with its typed cells and its ``breaches``; none means accepted.
+    """Every data line of a table's file with its typed cells, and whether it is ``accepted``.
 
-    ``loaded`` gives the rows already in the table and in its parents. The lines are screened once and
-    materialized, because uniqueness among them depends on which are valid otherwise.
+    ``broken`` has a field per column with the rule that its cell breaks, if any. ``loaded`` gives the rows
+    already in the table and in its parents. The lines are screened once and materialized, because
+    uniqueness among them depends on which are valid otherwise. The result is cheap to read again.
     """
     parsed = repair_values(parse_lines(lines, table), repairs or {})
-    screened = materialize(_screen(parsed, table, loaded))
-    key = table.natural_key
-    if key is None:
+    screened = _with_verdict(materialize(_screen(parsed, table, loaded)))
+    if table.natural_key is None:
         return screened
-
-    candidates = screened.where(is_accepted() & F.col(key).isNotNull())
-    winners = candidates.groupBy(key).agg(F.min("line_no").alias("_first_line"))
-    key_is_sound = ~F.array_contains("breaches.column_name", key)
-    repeats_winner = key_is_sound & (F.col("line_no") > F.col("_first_line"))
-    with_repeat = F.array_prepend("breaches", _breach(key, F.lit("unique")))
-    return (
-        lookup(screened, winners, key, "left")
-        .withColumn("breaches", F.when(repeats_winner, with_repeat).otherwise(F.col("breaches")))
-        .select(*screened.columns)
-    )
+    return _with_verdict(_flag_repeats(screened, loaded[table.name], table.natural_key))
 
 
-def _screen(parsed: DataFrame, table: TableSpec, loaded: Mapping[str, DataFrame]) -> DataFrame:
-    """Apply every rule that does not depend on other lines."""
-    targets = dict(table.parents) | ({table.natural_key: table} if table.natural_key else {})
-    for column, target in targets.items():
-        names = by_name(loaded[target.name], target.natural_key).select(
-            F.col(target.natural_key).cast("string").alias(column), F.lit(True).alias(f"_found_{column}")
-        )
-        parsed = lookup(parsed, names, column, "left")
-
-    typed = parsed.withColumns(
-        {f"_typed_{name}": typed_cell(F.col(name), kind) for name, kind in table.columns.items()}
-    )
-    per_cell = F.array(*(_breach(name, _broken_rule(table, name)) for name in table.columns))
-    judged = typed.select(
-        *_LINE_COLUMNS,
-        *(F.col(f"_typed_{name}").alias(name) for name in table.columns),
-        once(F.when(F.col("well_formed"), per_cell).otherwise(F.array(_breach(None, F.lit("malformed"))))).alias("breaches"),
-    )
-    return judged.withColumn("breaches", F.filter("breaches", lambda breach: breach["rule"].isNotNull()))
+def _with_verdict(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("accepted", F.expr("well_formed AND coalesce(broken.*) IS NULL"))
 
 
-def _broken_rule(table: TableSpec, name: str) -> Column:
-    text, found = F.col(name), F.col(f"_found_{name}")
-    rule = F.when(text.isNull(), "required" if name in table.required else F.lit(None).cast("string"))
-    rule = rule.when(F.col(f"_typed_{name}").isNull(), "type")
+def _screen(parsed: DataFrame, table: TableSpec, loaded: Mapping[str, DataFrame]) -> DataFrame:
+    """Apply every rule but ``unique``."""
+    lines = parsed.withColumns({"_text": F.struct(*map(quoted, table.columns)), **typed_cells(table)})
+    for column, parent in table.parents.items():
+        names = by_name(loaded[parent.name], parent.natural_key).select("*", F.lit(True))
+        lines = lookup(lines, names.toDF(column, f"_found_{column}"), column, "left")
+    rules = ", ".join(f"{_broken_rule(table, name)} AS {quoted(name)}" for name in table.columns)
+    return lines.selectExpr(*_LINE_COLUMNS, "well_formed", *map(quoted, table.columns), f"struct({rules}) AS broken")
+
+
+def _broken_rule(table: TableSpec, name: str) -> str:
+    """SQL for the first rule that a cell breaks."""
+    value = quoted(name)
+    breaches = {"type": f"{value} IS NULL AND _text.{value} IS NOT NULL"}
+    if name in table.required:
+        breaches["required"] = f"{value} IS NULL AND well_formed"
     if choice := table.choices.get(name):
-        rule = rule.when(~text.isin(*choice.values), choice.rule)
+        breaches[choice.rule] = f"{value} NOT IN ({', '.join(map(literal, choice.values))})"
     if name in table.parents:
-        rule = rule.when(found.isNull(), "parent")
-    if name == table.natural_key:
-        rule = rule.when(found, "unique")
-    return rule
-
-
-def _breach(column: str | None, rule: Column) -> Column:
-    return F.struct(F.lit(column).cast("string").alias("column_name"), rule.alias("rule"))
-
-
-def is_accepted() -> Column:
-    return F.size("breaches") == 0
+        breaches["parent"] = f"{value} IS NOT NULL AND {quoted('_found_' + name)} IS NULL"
+    return "CASE " + " ".join(f"WHEN {test} THEN {literal(rule)}" for rule, test in breaches.items()) + " END"
+
+
+def _flag_repeats(screened: DataFrame, existing: DataFrame, key: str) -> DataFrame:
+    """Apply ``unique``. Only the keys are shuffled, and only those that some line loses are joined back."""
+    claims = screened.select(key, "line_no", F.when(F.col("accepted"), F.col("line_no")).alias("claim"))
+    held = existing.select(key, F.lit(_LOADED_LINE), F.lit(_LOADED_LINE))
+    contested = (
+        claims.union(held)
+        .where(F.isnotnull(key))
+        .groupBy(key)
+        .agg(F.min("claim").alias("_winner"), F.max("line_no").alias("_last"))
+        .where("_last > _winner")
+        .drop("_last")
+    )
+    rule = F.expr(f"coalesce(broken.{quoted(key)}, if(line_no > _winner, 'unique', NULL))")
+    judged = lookup(screened, materialize(contested), key, "left")
+    return judged.withColumn("broken", F.col("broken").withField(quoted(key), rule)).drop("_winner")
 
 
-def list_breaches(checked: DataFrame) -> DataFrame:
+def list_breaches(checked: DataFrame, table: TableSpec) -> DataFrame:
     """One row per breach: ``file_name``, ``line_no``, ``column_name`` and ``rule``."""
-    return checked.select("file_name", "line_no", F.inline("breaches"))
+    breaches = [f"NULL, if(well_formed, NULL, '{MALFORMED}')"]
+    breaches += [f"{literal(name)}, broken.{quoted(name)}" for name in table.columns]
+    stacked = f"stack({len(breaches)}, {', '.join(breaches)}) AS (column_name, rule)"
+    return checked.where("NOT accepted").selectExpr("file_name", "line_no", stacked).where("rule IS NOT NULL")
 
 
-def rejected_lines(checked: DataFrame) -> DataFrame:
-    """The lines that were turned down, unchanged, with a ``reason`` such as ``type:employees, unique:account``."""
-    reasons = F.transform("breaches", lambda breach: F.concat_ws(":", breach["rule"], breach["column_name"]))
-    return checked.where(~is_accepted()).select(*_LINE_COLUMNS, F.array_join(reasons, ", ").alias("reason"))
+def rejected_lines(checked: DataFrame, table: TableSpec) -> DataFrame:
+    """The lines that were turned down, unchanged, with a ``reason`` such as ``unique:account, type:employees``."""
+    reasons = ", ".join(f"broken.{quoted(name)} || {literal(':' + name)}" for name in table.columns)
+    reason = f"if(well_formed, concat_ws(', ', {reasons}), '{MALFORMED}') AS reason"
+    return checked.where("NOT accepted").selectExpr(*_LINE_COLUMNS, reason)

@@ -8,12 +8,12 @@ from dealwake.catalog import CRM_TABLES, DEALS
 from dealwake.jobs.archiving import archive_due_entries, import_objects, purge_buffer
 from dealwake.operators import archive
 from dealwake.plans.run_time import RUN_TIME
-from dealwake.sources.tables import read_table
+from dealwake.sources.tables import read_for_parsing, read_table
 from dealwake.stores.warehouse import Warehouse
 
 
 def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "archive_objects")
+    return read_for_parsing(spark, data_dir, "archive_objects")
 
 
 def _new_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def purge_archived(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the per-row histories into an archive partitioned by batch and table, and return its events."""
     warehouse = Warehouse.in_scratch(spark)
-    import_objects(warehouse, _objects(spark, data_dir))
+    import_objects(warehouse, read_table(spark, data_dir, "archive_objects"))
     return warehouse.archive.events()
 
 
@@ -52,13 +52,14 @@ def unreadable_archive_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's batches with their times and sizes, ranked from the newest."""
-    return archive.list_batches(_objects(spark, data_dir), CRM_TABLES)
+    return archive.list_batches(read_table(spark, data_dir, "archive_objects"), CRM_TABLES)
 
 
 def batch_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each deal, the latest batch taken strictly before its last streamed change."""
     deals = read_table(spark, data_dir, "deals").select("id", "stream_ts")
-    return archive.batch_before(deals, "stream_ts", archive.regular_objects(_objects(spark, data_dir), CRM_TABLES))
+    histories = archive.regular_objects(read_table(spark, data_dir, "archive_objects"), CRM_TABLES)
+    return archive.batch_before(deals, "stream_ts", histories)
 
 
 def latest_archived_deals(spark: SparkSession, data_dir: str) -> DataFrame:

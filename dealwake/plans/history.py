@@ -11,7 +11,7 @@ from dealwake.catalog import ACCOUNTS, DEALS, TableSpec
 from dealwake.functions.dates import epoch_millis
 from dealwake.operators import history
 from dealwake.operators.changes import table_changes
-from dealwake.sources.tables import read_table
+from dealwake.sources.tables import read_for_parsing, read_table
 from dealwake.stores.table import StoredTable
 from dealwake.stores.warehouse import Warehouse
 
@@ -19,7 +19,7 @@ MID_2024 = datetime(2024, 7, 1, tzinfo=UTC)
 
 
 def _changes(spark: SparkSession, data_dir: str, table: TableSpec, *, before: bool = False) -> DataFrame:
-    return table_changes(read_table(spark, data_dir, "change_messages"), table, before=before)
+    return table_changes(read_for_parsing(spark, data_dir, "change_messages"), table, before=before)
 
 
 def deal_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,19 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealwake.catalog import CRM_TABLES, DEALS
+from dealwake.catalog import CRM_TABLES, DEALS, STAMP_COLUMNS
 from dealwake.jobs.reconciliation import DailyRun, reconcile, reconciled_rows, repair_fully
 from dealwake.operators import archive
 from dealwake.operators import reconcile as checks
 from dealwake.operators.joins import stack_tables
 from dealwake.plans.run_time import RUN_TIME
-from dealwake.sources.tables import STAMP_COLUMNS, read_replicas, read_table, stream_table
+from dealwake.sources.tables import read_for_parsing, read_replicas, read_table, stream_backlog
 from dealwake.stores.warehouse import Warehouse
 from dealwake.streaming.replication import fan_out
 
 
 def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "archive_objects")
+    return read_for_parsing(spark, data_dir, "archive_objects")
 
 
 def _replica_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,8 @@ def replica_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def newest_batch_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every dirty row, the newest batch that holds its history."""
-    return archive.newest_histories(dirty_rows(spark, data_dir), _objects(spark, data_dir), CRM_TABLES)
+    objects = read_table(spark, data_dir, "archive_objects")
+    return archive.newest_histories(dirty_rows(spark, data_dir), objects, CRM_TABLES)
 
 
 def unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,7 @@ def reconcile_while_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.in_scratch(spark).adopt_replicas(data_dir).adopt_buffer(data_dir)
     run = DailyRun(warehouse, RUN_TIME)
-    with fan_out(warehouse, stream_table(spark, data_dir, "change_messages")) as queries:
+    with fan_out(warehouse, stream_backlog(spark, data_dir)) as queries:
         run.execute(_objects(spark, data_dir))
         for query in queries.values():
             query.awaitTermination()

@@ -5,26 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealwake.catalog import DEALS, SALES_TEAMS
+from dealwake.catalog import DEALS, SALES_TEAMS, STAMP_COLUMNS
 from dealwake.jobs.bootstrap import create_inferred_replicas
-from dealwake.jobs.publishing import publish_views
+from dealwake.jobs.publishing import LiveViews
 from dealwake.operators.changes import table_changes, unwrap_changes
 from dealwake.operators.joins import by_name, stack_tables
 from dealwake.sources.avro import decode_topic
-from dealwake.sources.tables import STAMP_COLUMNS, read_table, stream_table, table_path
+from dealwake.sources.tables import read_for_parsing, read_table, stream_backlog, stream_table, table_path
 from dealwake.stores.warehouse import Warehouse
 from dealwake.streaming.replication import BufferConsumer, ReplicaConsumer, TruncatingConsumer, WideningConsumer, fan_out
-from dealwake.streaming.reports import LiveRevenue, stalled_deals
+from dealwake.streaming.reports import LiveRevenue, StalledDeals
 from dealwake.streaming.routing import MessageRouter, OutboxConsumer
 
 
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "change_messages")
-
-
 def unwrap_deal_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deals topic as one typed row per change. A delete shows the row as it was."""
-    return unwrap_changes(read_table(spark, data_dir, "change_messages"), DEALS)
+    return unwrap_changes(read_for_parsing(spark, data_dir, "change_messages"), DEALS)
 
 
 def decode_avro_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,32 +31,32 @@ def decode_avro_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_replica_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create empty replicas from nothing but the change events, and return their columns, types and keys."""
-    return create_inferred_replicas(Warehouse.in_scratch(spark), read_table(spark, data_dir, "change_messages"))
+    return create_inferred_replicas(Warehouse.in_scratch(spark), read_for_parsing(spark, data_dir, "change_messages"))
 
 
 def replicate_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the change stream to the four replicas by upsert and delete, and return all their rows."""
     warehouse = Warehouse.in_scratch(spark).adopt_replicas(data_dir)
-    ReplicaConsumer(warehouse).catch_up(_messages(spark, data_dir))
+    ReplicaConsumer(warehouse).catch_up(stream_backlog(spark, data_dir))
     return stack_tables(warehouse.replica_rows(), last=list(STAMP_COLUMNS))
 
 
 def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that replication could not apply, unchanged and each with the reason."""
-    return ReplicaConsumer(Warehouse.in_scratch(spark)).catch_up(_messages(spark, data_dir)).dead_letters.read()
+    return ReplicaConsumer(Warehouse.in_scratch(spark)).catch_up(stream_backlog(spark, data_dir)).dead_letters.read()
 
 
 def buffer_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every event of the change stream in an empty buffer, and return them with the high-water mark."""
     warehouse = Warehouse.in_scratch(spark)
-    BufferConsumer(warehouse).catch_up(_messages(spark, data_dir))
+    BufferConsumer(warehouse).catch_up(stream_backlog(spark, data_dir))
     return warehouse.buffer.streamed_events().withColumn("high_water_mark", F.lit(warehouse.buffer.mark()).cast("bigint"))
 
 
 def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed empty replicas and an empty buffer from the same topics, and count what each holds per table."""
     warehouse = Warehouse.in_scratch(spark)
-    with fan_out(warehouse, _messages(spark, data_dir)) as queries:
+    with fan_out(warehouse, stream_backlog(spark, data_dir)) as queries:
         for query in queries.values():
             query.awaitTermination()
 
@@ -77,27 +73,26 @@ def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
 def changes_to_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replicate the change stream, publish the star schema, and report revenue by product and sector."""
     warehouse = Warehouse.in_scratch(spark).adopt_replicas(data_dir)
-    ReplicaConsumer(warehouse).catch_up(_messages(spark, data_dir))
-    publish_views(warehouse.replica_rows())
+    ReplicaConsumer(warehouse, [LiveViews(warehouse).refresh]).catch_up(stream_backlog(spark, data_dir))
     return spark.table("revenue_by_product_and_sector")
 
 
 def stream_route_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the change stream into one output per table and dead letters, and return what became of each message."""
-    return MessageRouter(Warehouse.in_scratch(spark)).catch_up(_messages(spark, data_dir)).routes.read()
+    return MessageRouter(Warehouse.in_scratch(spark)).catch_up(stream_backlog(spark, data_dir)).routes.read()
 
 
 def replicate_added_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replicate deals, widening the replica by any field that the source adds on the way."""
     warehouse = Warehouse.in_scratch(spark, [DEALS]).adopt_replicas(data_dir)
-    return WideningConsumer(warehouse, DEALS).catch_up(_messages(spark, data_dir)).replica.rows()
+    return WideningConsumer(warehouse, DEALS).catch_up(stream_backlog(spark, data_dir)).replica.rows()
 
 
 def replicate_with_truncates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replicate the sales teams, letting a truncate void every row and change stamped before it."""
     consumer = TruncatingConsumer(Warehouse.in_scratch(spark), SALES_TEAMS)
     consumer.replica.create(table_path(data_dir, SALES_TEAMS.name))
-    return consumer.catch_up(_messages(spark, data_dir)).replica.rows().drop("batch_ts")
+    return consumer.catch_up(stream_backlog(spark, data_dir)).replica.rows().drop("batch_ts")
 
 
 def outbox_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +108,7 @@ def incremental_revenue_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     revenue.refresh()
     old = revenue.report().toDF("account", "old_deals", "old_revenue")
 
-    warehouse.replicas[deals.name].apply(table_changes(read_table(spark, data_dir, "change_messages"), deals))
+    warehouse.replicas[deals.name].apply(table_changes(read_for_parsing(spark, data_dir, "change_messages"), deals))
     revenue.refresh()
     new = revenue.report().toDF("account", "new_deals", "new_revenue")
 
@@ -127,8 +122,7 @@ def stream_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     deals = DEALS.only("engage_date", "close_date", "close_value")
     warehouse = Warehouse.in_scratch(spark, [deals]).adopt_replicas(data_dir)
     revenue = LiveRevenue.by_month(warehouse)
-    revenue.refresh()
-    ReplicaConsumer(warehouse, after_batch=revenue.refresh).catch_up(_messages(spark, data_dir))
+    ReplicaConsumer(warehouse, [revenue.refresh]).catch_up(stream_backlog(spark, data_dir))
     return revenue.report()
 
 
@@ -136,5 +130,6 @@ def stream_stalled_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the deals stream, and list the open deals that have gone untouched for over 90 days."""
     deals = DEALS.only("sales_agent", "deal_stage")
     warehouse = Warehouse.in_scratch(spark, [deals]).adopt_replicas(data_dir)
-    ReplicaConsumer(warehouse).catch_up(_messages(spark, data_dir))
-    return stalled_deals(warehouse.replicas[deals.name])
+    stalled = StalledDeals(warehouse)
+    ReplicaConsumer(warehouse, [stalled.refresh]).catch_up(stream_backlog(spark, data_dir))
+    return stalled.table.read()

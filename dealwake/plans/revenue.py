@@ -10,67 +10,67 @@ from dealwake.sources.tables import read_replicas
 
 def revenue_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed revenue per account."""
-    return revenue.by_account(read_replicas(spark, data_dir))
+    return revenue.by_account(read_replicas(spark, data_dir, "deals", "accounts"))
 
 
 def revenue_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed revenue per sector of the account."""
-    return revenue.by_sector(read_replicas(spark, data_dir))
+    return revenue.by_sector(read_replicas(spark, data_dir, "deals", "accounts"))
 
 
 def revenue_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed revenue per product."""
-    return revenue.by_product(read_replicas(spark, data_dir))
+    return revenue.by_product(read_replicas(spark, data_dir, "deals", "products"))
 
 
 def revenue_by_product_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed revenue per product series."""
-    return revenue.by_product_series(read_replicas(spark, data_dir))
+    return revenue.by_product_series(read_replicas(spark, data_dir, "deals", "products"))
 
 
 def revenue_by_sales_agent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed revenue per sales agent."""
-    return revenue.by_sales_agent(read_replicas(spark, data_dir))
+    return revenue.by_sales_agent(read_replicas(spark, data_dir, "deals", "sales_teams"))
 
 
 def revenue_by_manager(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed revenue per manager that the agent has now."""
-    return revenue.by_manager(read_replicas(spark, data_dir))
+    return revenue.by_manager(read_replicas(spark, data_dir, "deals", "sales_teams"))
 
 
 def revenue_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed revenue per day on which the deals were engaged."""
-    return revenue.by_day(read_replicas(spark, data_dir))
+    return revenue.by_day(read_replicas(spark, data_dir, "deals"))
 
 
 def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed revenue per month in which the deals were engaged."""
-    return revenue.by_month(read_replicas(spark, data_dir))
+    return revenue.by_month(read_replicas(spark, data_dir, "deals"))
 
 
 def revenue_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed revenue per quarter in which the deals were engaged."""
-    return revenue.by_quarter(read_replicas(spark, data_dir))
+    return revenue.by_quarter(read_replicas(spark, data_dir, "deals"))
 
 
 def revenue_by_product_and_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed revenue per product and sector of the account."""
-    return revenue.by_product_and_sector(read_replicas(spark, data_dir))
+    return revenue.by_product_and_sector(read_replicas(spark, data_dir, "deals", "products", "accounts"))
 
 
 def revenue_by_sales_agent_and_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed revenue per sales agent and day on which the deals were engaged."""
-    return revenue.by_sales_agent_and_day(read_replicas(spark, data_dir))
+    return revenue.by_sales_agent_and_day(read_replicas(spark, data_dir, "deals", "sales_teams"))
 
 
 def revenue_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value of all deals over all time, open ones included."""
-    return revenue.grand_total(read_replicas(spark, data_dir))
+    return revenue.grand_total(read_replicas(spark, data_dir, "deals"))
 
 
 def revenue_by_account_collated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed revenue per account, with names matched regardless of case and accents."""
-    return revenue.by_account_collated(read_replicas(spark, data_dir))
+    return revenue.by_account_collated(read_replicas(spark, data_dir, "deals", "accounts"))
 
 
 def revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:

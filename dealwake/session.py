@@ -13,11 +13,17 @@ T = TypeVar("T")
 
 _MAX_CONCURRENT_JOBS = 8
 
+_DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording the call site of every column operation makes each micro-batch take much longer to plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session in UTC and without the web UI. Leave ``master`` unset under ``spark-submit``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    builder = SparkSession.builder.appName("dealwake").config(map={**defaults, **(settings or {})})
+    builder = SparkSession.builder.appName("dealwake").config(map={**_DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from dealwake.catalog import CRM_TABLES, TableSpec, schema_ddl
-
-STAMP_COLUMNS = {"stream_ts": "bigint", "batch_ts": "bigint"}
+from dealwake.catalog import CRM_TABLES, STAMP_COLUMNS, quoted, schema_ddl
+from dealwake.sources.files import Folder
 
 MESSAGE_COLUMNS = {
     "topic": "string",
@@ -43,6 +41,15 @@ INPUT_TABLES = {
     },
 }
 
+# The tables of JSON text, and columns by which their rows can be dealt out evenly.
+_EVEN_KEYS = {"change_messages": ("msg_offset", "msg_partition"), "archive_objects": ("object_path",)}
+
+# So much compressed JSON takes about as long to parse as a task takes to start.
+_MIN_BYTES_PER_TASK = 256 << 10
+
+# From this many bytes per core, Spark's own splits keep all cores busy.
+_AMPLE_BYTES_PER_CORE = 4 << 20
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -52,16 +59,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema_ddl(INPUT_TABLES[name])).parquet(table_path(data_dir, name))
 
 
-def read_replicas(
-    spark: SparkSession, data_dir: str, tables: Sequence[TableSpec] = CRM_TABLES
-) -> dict[str, DataFrame]:
-    return {table.name: read_table(spark, data_dir, table.name) for table in tables}
+def read_replicas(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+    """The named replica tables, or all of them."""
+    return {name: read_table(spark, data_dir, name) for name in names or [table.name for table in CRM_TABLES]}
+
+
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table whose JSON is about to be parsed, on all cores even if it is small."""
+    return _on_all_cores(read_table(spark, data_dir, name), data_dir, name)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table as a stream. Files added to it later arrive as further micro-batches."""
+    if not Folder(spark, table_path(data_dir, name)).exists():
+        raise FileNotFoundError(table_path(data_dir, name))
     reader = spark.readStream.schema(schema_ddl(INPUT_TABLES[name]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -69,7 +80,25 @@ def stream_table(
     return reader.parquet(table_path(data_dir, "{" + name + "}"))
 
 
+def stream_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change messages as a stream, divided among the cores for a consumer that stops once caught up."""
+    return _on_all_cores(stream_table(spark, data_dir, "change_messages"), data_dir, "change_messages")
+
+
+def _on_all_cores(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Deal out a table that Spark, going by its compressed size, would leave to a task or two.
+
+    A large table is never shuffled for this.
+    """
+    spark = rows.sparkSession
+    size, cores = Folder(spark, table_path(data_dir, name)).size(), spark.sparkContext.defaultParallelism
+    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
+    if tasks < 2 or size >= cores * _AMPLE_BYTES_PER_CORE:
+        return rows
+    return rows.repartition(tasks, *_EVEN_KEYS[name])
+
+
 def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """A table without rows, in a form that lets the optimizer drop joins and unions with it."""
-    nulls = (F.lit(None).cast(kind).alias(name) for name, kind in columns.items())
-    return spark.range(0).where(F.lit(False)).select(*nulls)
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in columns.items())
+    return spark.sql(f"SELECT {nulls} WHERE false")

@@ -34,11 +34,13 @@ class ChangeArchive:
         return self._folder.exists(f"batch={label}")
 
     def write(self, entries: DataFrame) -> None:
-        """Store the batches in ``entries``, but for those that the archive has already."""
+        """Store the batches in ``entries``, but for those that the archive has already.
+
+        Each task writes one file per batch and table that it holds, so many batches should come clustered.
+        """
         staged = hidden_name()
-        # Rebalancing gathers small partitions into one file each and spreads large ones over many tasks.
-        spread = entries.select(*_COLUMNS).hint("rebalance", *_PARTITIONS)
-        spread.sortWithinPartitions(*_PARTITIONS, "id").write.partitionBy(*_PARTITIONS).parquet(self._folder.path_of(staged))
+        in_order = entries.select(*_COLUMNS).sortWithinPartitions(*_PARTITIONS, "id")
+        in_order.write.partitionBy(*_PARTITIONS).parquet(self._folder.path_of(staged))
         for batch in self._folder.children(staged):
             self._folder.publish(f"{staged}/{batch}", batch)
 

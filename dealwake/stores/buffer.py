@@ -23,6 +23,9 @@ def _last_arrivals(entries: DataFrame) -> DataFrame:
 class ChangeBuffer(StoredTable):
     """One envelope per table, id and stamp, and the greatest stamp ever stored, which no purge lowers."""
 
+    # Every purge rewrites the buffer as one part, so merging in between is seldom worth its cost.
+    max_parts = 1024
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, _COLUMNS, ["entry_key"], _last_arrivals)
 
@@ -34,13 +37,10 @@ class ChangeBuffer(StoredTable):
         return (snapshot or self.snapshot()).marks.get(HIGH_WATER_MARK)
 
     def add(self, messages: DataFrame, latest_stamp: int) -> None:
-        """Store routed messages and raise the mark, both in one commit.
-
-        Parts are left for the archive job to merge when it purges, so that it never races the stream.
-        """
+        """Store routed messages and raise the mark, both in one commit."""
         key = event_key(F.col("table_name"), F.col("id"), F.col("ts_ms"))
-        entries = messages.select(key.alias("entry_key"), F.col("msg_value").alias("entry_value"), *ARRIVAL_ORDER)
-        self.commit(self.stage(_last_arrivals(entries)), marks={HIGH_WATER_MARK: latest_stamp})
+        entries = messages.withColumns({"entry_key": key, "entry_value": F.col("msg_value")})
+        self.upsert(entries, marks={HIGH_WATER_MARK: latest_stamp})
 
     def entries(self) -> DataFrame:
         """The buffer as a key-value table, the mark's own entry included."""

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealwake.catalog import UNDECIDED, TableSpec, quoted
+from dealwake.catalog import STAMP_COLUMNS, UNDECIDED, TableSpec, quoted
 from dealwake.operators.replication import (
     BOOKKEEPING_COLUMNS,
     change_records,
@@ -16,7 +16,6 @@ from dealwake.operators.replication import (
     merge_records,
     records_worth_keeping,
 )
-from dealwake.sources.tables import STAMP_COLUMNS
 from dealwake.stores.table import Snapshot, StoredTable
 from dealwake.workspace import materialize
 

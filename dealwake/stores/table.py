@@ -27,9 +27,6 @@ from dealwake.sources.tables import empty_table
 # Paths of Parquet folders, oldest first, and their sizes in bytes.
 Parts = dict[str, int]
 
-# Parts are merged once there are more than this many.
-MAX_PARTS = 16
-
 # The keys of recent parts are broadcast only while those parts, with all their columns, stay under this size.
 _MAX_BROADCAST_BYTES = 64 << 20
 
@@ -56,6 +53,9 @@ class StoredTable:
     must already hold one row per key.
     """
 
+    # Parts are merged once there are more than this many.
+    max_parts = 16
+
     def __init__(
         self,
         spark: SparkSession,
@@ -166,9 +166,9 @@ class StoredTable:
         self.commit(self.stage(self._merge(_conform(rows, columns)), columns), **commit_options)
         self._merge_small_parts()
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, marks: Mapping[str, int | None] | None = None) -> None:
         """Publish ``rows`` as the table's whole content. Earlier versions stay readable."""
-        self.commit(self.stage(rows), replacing=self.snapshot().parts)
+        self.commit(self.stage(rows), replacing=self.snapshot().parts, marks=marks)
 
     def compact(self) -> None:
         """Rewrite the table as one part, which makes reading it a plain scan."""
@@ -182,11 +182,11 @@ class StoredTable:
         A large part is thus rewritten only when the table has about doubled.
         """
         snapshot = self.snapshot()
-        if len(snapshot.parts) <= MAX_PARTS:
+        if len(snapshot.parts) <= self.max_parts:
             return
         chosen: Parts = {}
         for path, size in sorted(snapshot.parts.items(), key=lambda part: part[1]):
-            if len(chosen) > MAX_PARTS // 2 and size > sum(chosen.values()):
+            if len(chosen) > self.max_parts // 2 and size > sum(chosen.values()):
                 break
             chosen[path] = size
         self._rewrite(self._merge(self.scan(chosen, snapshot.columns)), chosen, snapshot.columns)

@@ -16,7 +16,17 @@ from dealwake.stores.table import Snapshot, StoredTable
 from dealwake.stores.warehouse import Warehouse
 from dealwake.workspace import scratch_scope
 
+# Marks: the version of the replica that a report shows, and the greatest stamp up to that version.
 _REPLICA_VERSION = "replica_version"
+_CLOCK = "clock"
+
+_STALLED_COLUMNS = {
+    "id": "bigint",
+    "sales_agent": "string",
+    "deal_stage": "string",
+    "stream_ts": "bigint",
+    "idle_days": "bigint",
+}
 
 
 class LiveRevenue:
@@ -79,16 +89,28 @@ class LiveRevenue:
         )
 
 
-def stalled_deals(deals: Replica, idle_days: int = 90) -> DataFrame:
-    """The open deals that nobody has touched for more than ``idle_days``, as of the replica's last commit.
+class StalledDeals:
+    """A stored list of the open deals that nobody has touched for more than ``idle_days``.
 
-    The clock is the greatest stamp the replica has seen, never wall time. A deal leaves the list with the
-    commit that changes or deletes it, and joins it as soon as the clock has moved far enough.
+    The clock is the greatest stamp that the replica has seen, never wall time. A refresh withdraws the
+    deals that have changed or gone since the last one, and lists those that the clock has now left behind.
     """
-    snapshot = deals.snapshot()
-    adopted = deals.scan(deals.snapshot(min(snapshot.version, 0)).parts)
-    streamed = F.lit(snapshot.marks.get(LATEST_CHANGE)).cast("bigint")
-    clock = adopted.agg(F.greatest(F.max("stream_ts"), streamed)).first()[0]
-    idle = F.lit(clock).cast("bigint") - F.col("stream_ts")
-    stalled = deals.rows(snapshot).where(F.col("deal_stage").isin(*OPEN_STAGES) & (idle > idle_days * DAY_MS))
-    return stalled.select("id", "sales_agent", "deal_stage", "stream_ts", period_number(idle, DAY_MS).alias("idle_days"))
+
+    def __init__(self, warehouse: Warehouse, idle_days: int = 90) -> None:
+        self._deals = warehouse.replicas["deals"]
+        self._idle_ms = idle_days * DAY_MS
+        self.table = StoredTable(warehouse.spark, warehouse.path("derived", "stalled_deals"), _STALLED_COLUMNS)
+
+    def refresh(self) -> None:
+        stored, deals = self.table.snapshot(), self._deals.snapshot()
+        if stored.marks.get(_REPLICA_VERSION, -1) == deals.version:
+            return
+        earlier = stored.marks.get(_CLOCK) if self.table.exists() else self._latest_adopted_stamp()
+        clock = max((stamp for stamp in (earlier, deals.marks.get(LATEST_CHANGE)) if stamp is not None), default=None)
+        idle = F.lit(clock).cast("bigint") - F.col("stream_ts")
+        stalled = self._deals.rows(deals).where(F.col("deal_stage").isin(*OPEN_STAGES) & (idle > self._idle_ms))
+        listed = stalled.withColumn("idle_days", period_number(idle, DAY_MS))
+        self.table.replace(listed, marks={_REPLICA_VERSION: deals.version, _CLOCK: clock})
+
+    def _latest_adopted_stamp(self) -> int | None:
+        return self._deals.scan(self._deals.snapshot(0).parts).agg(F.max("stream_ts")).first()[0]
