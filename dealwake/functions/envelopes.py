@@ -36,8 +36,8 @@ def parse_json(text: Column, value_type: str) -> Column:
 
 
 def complete_value(parsed: Column) -> Column:
-    """The value from :func:`parse_json`, or null unless the text was complete."""
-    return F.when(parsed["complete"], parsed["value"])
+    """The value from :func:`parse_json`, or null unless the text was complete. The text is parsed only once."""
+    return F.get(F.filter(F.array(parsed), lambda result: result["complete"]), 0)["value"]
 
 
 def key_id(text: Column) -> Column:

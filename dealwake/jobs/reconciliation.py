@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from dealwake.functions.keys import batch_label
 from dealwake.jobs.archiving import archive_due_entries
-from dealwake.operators.archive import drop_superseded, faulty_entries, latest_states, open_objects, sound_events
+from dealwake.operators.archive import (
+    buffered_events,
+    drop_superseded,
+    faulty_entries,
+    latest_states,
+    open_objects,
+    sound_events,
+)
 from dealwake.operators.joins import stack_tables
 from dealwake.operators.reconcile import IS_REWRITTEN, dirty_rows, reconcile_rows, repair_records
 from dealwake.operators.replication import DELETED, is_live
@@ -36,10 +43,12 @@ class DailyRun:
         self._replicas = {name: replica.snapshot() for name, replica in warehouse.replicas.items()}
         self._buffer = warehouse.buffer.snapshot()
 
-    def execute(self, objects: DataFrame | None = None, *, remove_deleted: bool = False) -> None:
-        """``objects`` and ``remove_deleted`` are as for :func:`reconcile`."""
+    def execute(
+        self, objects: DataFrame | None = None, *, since: datetime | None = None, remove_deleted: bool = False
+    ) -> None:
+        """The arguments are those of :func:`reconcile`, which runs only if archiving has succeeded."""
         archive_due_entries(self._warehouse, self._run_time, self._buffer)
-        reconcile(self._warehouse, objects, remove_deleted=remove_deleted, pinned=self._replicas)
+        reconcile(self._warehouse, objects, since=since, remove_deleted=remove_deleted, pinned=self._replicas)
 
 
 def reconcile(
@@ -66,7 +75,8 @@ def reconcile(
             tasks.append(partial(warehouse.unreadable_objects.upsert, faulty_entries(digest)))
         for name, replica in warehouse.replicas.items():
             snapshot = pinned[name] if pinned else replica.snapshot()
-            tasks.append(partial(_reconcile_table, replica, snapshot, events, outcomes(warehouse, name), remove_deleted))
+            report = outcomes(warehouse, name)
+            tasks.append(partial(_reconcile_table, replica, snapshot, events, report, remove_deleted))
         run_together(warehouse.spark, tasks)
 
 
@@ -92,6 +102,12 @@ def outcomes(warehouse: Warehouse, table_name: str) -> StoredTable:
     return StoredTable(warehouse.spark, path, {"id": "bigint", "outcome": "string"})
 
 
+def outcome_counts(warehouse: Warehouse) -> DataFrame:
+    """How many dirty rows of each table had each outcome in the latest reconciliation."""
+    reports = stack_tables({name: outcomes(warehouse, name).read() for name in warehouse.replicas})
+    return reports.groupBy("table_name", "outcome").count().orderBy("table_name", "outcome")
+
+
 def reconciled_rows(warehouse: Warehouse) -> DataFrame:
     """All rows of all replicas, each with its outcome in the latest reconciliation."""
     with_outcome = {
@@ -101,6 +117,12 @@ def reconciled_rows(warehouse: Warehouse) -> DataFrame:
     return stack_tables(with_outcome, last=["stream_ts", "batch_ts", "outcome"])
 
 
+def recorded_events(warehouse: Warehouse) -> DataFrame:
+    """All events in the buffer and the archive. The buffer is read first, so a purge meanwhile hides none."""
+    buffered = buffered_events(warehouse.buffer.read(), warehouse.tables)
+    return warehouse.archive.events().unionByName(buffered)
+
+
 def repair_fully(replica: Replica, events: DataFrame) -> DataFrame:
     """Restore missed inserts, apply missed deletes and correct rows thought clean, all in one commit.
 

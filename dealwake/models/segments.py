@@ -37,4 +37,5 @@ def segment_accounts(accounts: DataFrame, segments: int = 5) -> DataFrame:
 
 def describe_segments(segmented: DataFrame) -> DataFrame:
     """Each segment's ``size`` and centre, in the features' own units."""
-    return segmented.groupBy("segment").agg(F.count("*").alias("size"), *(F.avg(name).alias(name) for name in _FEATURES))
+    centre = (F.avg(name).alias(name) for name in _FEATURES)
+    return segmented.groupBy("segment").agg(F.count("*").alias("size"), *centre)

@@ -47,7 +47,7 @@ def train(deals: DataFrame, path: str) -> None:
     """
     counts = _with_predictors(deals).groupBy(*_PREDICTORS, _label()).agg(F.count("*").alias("weight"))
     # One win and one loss with no predictors keep the fit defined on any history, even an empty one.
-    even_odds = deals.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"), F.lit(1).alias("weight"))
+    even_odds = deals.sparkSession.sql("VALUES (0D, 1), (1D, 1) AS even_odds(label, weight)")
     examples = materialize(counts.unionByName(even_odds, allowMissingColumns=True))
     deal_count = examples.agg(F.sum("weight")).first()[0]
 

@@ -80,8 +80,7 @@ def history_entries(objects: DataFrame, tables: Sequence[TableSpec]) -> DataFram
     history = F.col("_history")
     return (
         regular_objects(objects, tables)
-        .withColumn("_body", parse_json(F.col("body"), "map<string, string>"))
-        .withColumn("_history", once(complete_value(F.col("_body"))))
+        .withColumn("_history", once(complete_value(parse_json(F.col("body"), "map<string, string>"))))
         .where(history.isNull() | (F.size(history) > 0))
         .withColumn("readable", history.isNotNull())
         .select("object_path", "batch", *ROW_KEY, "readable", F.explode_outer(history).alias("ts_ms", "envelope"))

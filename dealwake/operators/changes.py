@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealwake.catalog import TableSpec
+from dealwake.catalog import TableSpec, literal, quoted
 from dealwake.functions.dates import calendar_dates
 from dealwake.functions.envelopes import (
     DELETE,
@@ -38,7 +38,7 @@ def on_topics(messages: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
 
 
 def is_change() -> Column:
-    return F.col("action").isin("upsert", "delete")
+    return F.expr("action IN ('upsert', 'delete')")
 
 
 def route_messages(
@@ -55,29 +55,29 @@ def route_messages(
     * ``ignored``: a readable event of another kind, such as a truncate.
     * ``rejected``: anything else. ``reason`` says what is wrong with it.
     """
-    topic, value = F.col("topic"), F.col("msg_value")
+    value = F.col("msg_value")
     images = ("after", "before") if before else ("after",)
-    parsed = {"_id": key_id(F.col("msg_key"))}
-    judged = {}
-    for table in tables:
-        is_own = topic == table.topic
-        parsed[f"_parsed_{table.name}"] = F.when(is_own, parse_envelope(value, image_type or table.image_type, images))
-        judged[f"_{table.name}"] = F.when(is_own, judge_envelope(f"_parsed_{table.name}", images))
-    header = {f"_{name}": F.coalesce(*(f"{own}.{name}" for own in judged)) for name in ("op", "ts_ms", "fault")}
+    slots = {f"_envelope_{place}": table for place, table in enumerate(tables)}
+    parsed, judged = {"_id": key_id(F.col("msg_key")), "_is_tombstone": F.isnull(value)}, {}
+    for slot, table in slots.items():
+        is_own = F.expr(f"topic = {literal(table.topic)}")
+        parsed[slot] = F.when(is_own, parse_envelope(value, image_type or table.image_type, images))
+        judged[slot] = F.when(is_own, judge_envelope(slot, images))
+    header = {f"_{name}": F.coalesce(*(f"{slot}.{name}" for slot in slots)) for name in ("op", "ts_ms", "fault")}
 
     # The results come out of a generator, so that filters on them do not each get a copy of the parsing.
     decision = f"""
         inline(array(struct(
             _id AS id, _op AS op, _ts_ms AS ts_ms,
-            struct({", ".join(f"_{table.name} AS {table.name}" for table in tables)}) AS envelopes,
-            CASE WHEN {" AND ".join(f"{own} IS NULL" for own in judged)} THEN 'foreign'
+            struct({", ".join(f"{slot} AS {quoted(table.name)}" for slot, table in slots.items())}) AS envelopes,
+            CASE WHEN {" AND ".join(f"{slot} IS NULL" for slot in slots)} THEN 'foreign'
                  WHEN _is_tombstone THEN 'tombstone'
                  WHEN _fault IS NULL AND _id IS NOT NULL THEN if(_op = '{DELETE}', 'delete', 'upsert')
                  WHEN _op NOT IN {(*UPSERT_OPS, DELETE)} THEN 'ignored'
                  ELSE 'rejected' END AS action,
             coalesce(_fault, if(_id IS NULL, 'missing_key', NULL)) AS reason)))"""
     return (
-        messages.withColumns(parsed | {"_is_tombstone": value.isNull()})
+        messages.withColumns(parsed)
         .withColumns(judged)
         .withColumns(header)
         .selectExpr(*messages.columns, "substring_index(topic, '.', -1) AS table_name", decision)
@@ -86,8 +86,9 @@ def route_messages(
 
 def changes_to(routed: DataFrame, table: TableSpec) -> DataFrame:
     """One table's changes among routed messages, with ``op``, ``ts_ms`` and the parsed images as columns."""
-    own = routed.where((F.col("topic") == table.topic) & is_change())
-    return own.select("msg_partition", "msg_offset", "msg_time", "id", f"envelopes.{table.name}.*").drop("fault")
+    own = routed.where(f"topic = {literal(table.topic)}").where(is_change())
+    envelope = f"envelopes.{quoted(table.name)}.*"
+    return own.selectExpr("msg_partition", "msg_offset", "msg_time", "id", envelope).drop("fault")
 
 
 def table_changes(messages: DataFrame, table: TableSpec, *, before: bool = False) -> DataFrame:

@@ -15,6 +15,9 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 1000
 
+# Amounts in cents up to this size come back unchanged from a double.
+_EXACT_AS_DOUBLE = 10**13
+
 # 2^14 registers give a standard error of 0.8 percent.
 _HLL_REGISTER_BITS = 14
 
@@ -46,9 +49,23 @@ def active_accounts(deals: DataFrame) -> DataFrame:
 
 
 def won_value_quantiles(deals: DataFrame) -> DataFrame:
-    """The typical and the large values of won deals, per product."""
-    won = deals.where((F.col("deal_stage") == WON) & F.col("close_value").isNotNull())
-    return won.groupBy("product").agg(F.count("*").alias("deal_count"), *_quantiles("close_value"))
+    """The typical and the large values of won deals, per product. Each estimate is the value of some deal.
+
+    The sketch holds doubles, so an amount with too many digits for one is looked up again. Parquet's
+    statistics let that second scan skip every row group without such an amount.
+    """
+    value, value_type = F.col("close_value"), deals.schema["close_value"].dataType
+    won = deals.where((F.col("deal_stage") == WON) & value.isNotNull()).withColumn("rounded", value.cast("double"))
+    estimated = won.groupBy("product").agg(F.count("*").alias("deal_count"), *_quantiles("rounded"))
+
+    huge = won.where(~value.between(-_EXACT_AS_DOUBLE, _EXACT_AS_DOUBLE))
+    huge = huge.groupBy(F.col("product").alias("_product"), "rounded").agg(F.max(value).alias("exact"))
+    is_estimate = F.col("product").eqNullSafe(F.col("_product")) & F.col("rounded").isin(*map(F.col, QUANTILES))
+    restored = (
+        F.coalesce(F.max(F.expr(f"if(rounded = {name}, exact, NULL)")), F.max(name).try_cast(value_type)).alias(name)
+        for name in QUANTILES
+    )
+    return estimated.join(huge, is_estimate, "left").groupBy("product", "deal_count").agg(*restored)
 
 
 def delivery_lag(headers: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from dealwake.workspace import materialize
 def ownership_links(accounts: DataFrame) -> DataFrame:
     """One node per account name, with ``subsidiary_of`` and ``parent``, the same name if it is a node too."""
     nodes = by_name(accounts, "account", "subsidiary_of")
-    parents = by_name(accounts, "account").select(F.col("account").alias("subsidiary_of"), F.col("account").alias("parent"))
+    parents = by_name(accounts, "account").selectExpr("account AS subsidiary_of", "account AS parent")
     return lookup(nodes, parents, "subsidiary_of", "left")
 
 

@@ -36,7 +36,7 @@ _KEEP, _INSERT, _DELETE, _SUBSTITUTE = (0, 0), (0, 1), (1, 0), (1, 1)
 def suggest_repairs(replicas: Replicas, table: TableSpec) -> DataFrame:
     """For every foreign key value that names no parent row: its row count and the nearest parent name."""
     names = stack(
-        by_name(replicas[parent.name], parent.natural_key).select(F.lit(column), parent.natural_key).toDF("scope", "text")
+        by_name(replicas[parent.name], parent.natural_key).toDF("text").withColumn("scope", F.lit(column))
         for column, parent in table.parents.items()
     )
     used = replicas[table.name].unpivot([], list(table.parents), "scope", "text").dropna()
@@ -130,7 +130,8 @@ def _edit_patterns(texts: DataFrame, edits: list[tuple[int, int]]) -> DataFrame:
         taken, blanks = F.col(f"{edit}_taken"), F.col(f"{edit}_blanks")
         return F.when(taken + blanks == 0, at == idle_place).otherwise(at + taken <= length)
 
-    kept = F.concat(_between(F.lit(0), first), _between(resumed, second), _between(second + F.col("second_taken"), length))
+    tail = _between(second + F.col("second_taken"), length)
+    kept = F.concat(_between(F.lit(0), first), _between(resumed, second), tail)
     blanks = F.concat_ws(
         ",",
         F.when(F.col("first_blanks") == 1, first),

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealwake.functions.dates import calendar_parts
 from dealwake.functions.money import money_sum
 from dealwake.functions.text import fold_case_and_accents
 from dealwake.operators.joins import by_name, lookup
@@ -21,12 +22,14 @@ from dealwake.operators.star import Replicas, closed
 
 def _closed_amounts(replicas: Replicas) -> DataFrame:
     """Closed deals as one-deal totals, ready to be summed in as many steps as a report takes."""
-    return closed(replicas["deals"]).withColumns({"total_revenue": F.col("close_value"), "closed_deals": F.lit(1)})
+    return closed(replicas["deals"]).selectExpr("*", "close_value AS total_revenue", "1 AS closed_deals")
 
 
 def _engaged_amounts(replicas: Replicas) -> DataFrame:
-    engaged = _closed_amounts(replicas).where(F.col("engage_date").isNotNull())
-    return engaged.withColumn("engage_date", F.date_from_unix_date("engage_date"))
+    """The calendar is computed from each deal's own date, which saves a join with the date dimension."""
+    engaged = _closed_amounts(replicas).where("engage_date IS NOT NULL")
+    day = F.date_from_unix_date("engage_date")
+    return engaged.withColumns({"engage_date": day, **calendar_parts(day)})
 
 
 def _revenue() -> Column:
@@ -74,13 +77,11 @@ def by_day(replicas: Replicas) -> DataFrame:
 
 
 def by_month(replicas: Replicas) -> DataFrame:
-    return _total(_engaged_amounts(replicas), F.year("engage_date").alias("year"), F.month("engage_date").alias("month"))
+    return _total(_engaged_amounts(replicas), "year", "month")
 
 
 def by_quarter(replicas: Replicas) -> DataFrame:
-    return _total(
-        _engaged_amounts(replicas), F.year("engage_date").alias("year"), F.quarter("engage_date").alias("quarter")
-    )
+    return _total(_engaged_amounts(replicas), "year", "quarter")
 
 
 def by_product_and_sector(replicas: Replicas) -> DataFrame:

@@ -98,8 +98,8 @@ def _with_stamps(columns: DataFrame) -> DataFrame:
         )
         for step, name in enumerate(STAMP_COLUMNS, start=1)
     )
-    listed = placed.select("table_name", F.inline(F.when(F.col("is_last"), F.array(own, *stamps)).otherwise(F.array(own))))
-    return listed.withColumn("is_key", F.col("position") == 1)
+    listed = F.when(F.col("is_last"), F.array(own, *stamps)).otherwise(F.array(own))
+    return placed.select("table_name", F.inline(listed)).withColumn("is_key", F.col("position") == 1)
 
 
 def discover_columns(upserts: DataFrame, known: Sequence[str]) -> dict[str, str]:

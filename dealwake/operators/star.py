@@ -42,7 +42,7 @@ def date_dimension(deals: DataFrame, column: str) -> DataFrame:
 
 def closed(deals: DataFrame) -> DataFrame:
     """Deals with a close date, whatever their stage: lost deals are closed too."""
-    return deals.where(F.col("close_date").isNotNull())
+    return deals.where("close_date IS NOT NULL")
 
 
 def ambiguous_names(replicas: Replicas) -> DataFrame:

@@ -1,6 +1,8 @@
 """Ready-made queries over a folder of input tables.
 
-Every public function takes ``(spark, data_dir)`` and returns a DataFrame. Those that run a job give it
-a new warehouse under ``spark.checkpoint.dir``, so the input folder is only ever read. Each ``*_sql``
-module states the results of the module beside it in DuckDB SQL, and the tests compare the two.
+Every query takes ``(spark, data_dir)`` and returns a DataFrame; the input folder is only ever read. Those
+that run a job keep what it stores in a new warehouse under ``spark.checkpoint.dir``. Give such a query a
+``root`` of its own instead, and each call resumes where the last one ended or was stopped.
+
+Each ``*_sql`` module states the results of the module beside it in DuckDB SQL, and the tests compare the two.
 """

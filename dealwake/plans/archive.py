@@ -16,31 +16,31 @@ def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_for_parsing(spark, data_dir, "archive_objects")
 
 
-def _new_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    warehouse = Warehouse.in_scratch(spark).adopt_buffer(data_dir)
+def _new_batch(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    warehouse = Warehouse(spark, root).adopt_buffer(data_dir)
     return warehouse.archive.entries(archive_due_entries(warehouse, RUN_TIME))
 
 
-def archive_buffer(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_buffer(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Archive and purge the buffer up to its mark, and return each archived entry with its place in its history."""
-    return archive.number_histories(_new_batch(spark, data_dir))
+    return archive.number_histories(_new_batch(spark, data_dir, root))
 
 
-def key_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Archive the buffer, and pack the new batch into per-row JSON histories for readers of the object layout."""
-    return archive.history_bodies(_new_batch(spark, data_dir))
+    return archive.history_bodies(_new_batch(spark, data_dir, root))
 
 
-def purge_archived(spark: SparkSession, data_dir: str) -> DataFrame:
+def purge_archived(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Clear the buffer of the events that the archive already holds, and return what remains."""
-    warehouse = Warehouse.in_scratch(spark).adopt_buffer(data_dir)
+    warehouse = Warehouse(spark, root).adopt_buffer(data_dir)
     purge_buffer(warehouse, archive.history_entries(_objects(spark, data_dir), CRM_TABLES))
     return warehouse.buffer.entries()
 
 
-def archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_scan(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Flatten the per-row histories into an archive partitioned by batch and table, and return its events."""
-    warehouse = Warehouse.in_scratch(spark)
+    warehouse = Warehouse(spark, root)
     import_objects(warehouse, read_table(spark, data_dir, "archive_objects"))
     return warehouse.archive.events()
 

@@ -22,10 +22,10 @@ def _changes(spark: SparkSession, data_dir: str, table: TableSpec, *, before: bo
     return table_changes(read_for_parsing(spark, data_dir, "change_messages"), table, before=before)
 
 
-def deal_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def deal_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store every version of every deal with the interval in which it was valid, and return that table."""
     versions = history.row_history(_changes(spark, data_dir, DEALS), DEALS)
-    stored = StoredTable(spark, Warehouse.in_scratch(spark).path("derived", "deal_history"), dict(versions.dtypes))
+    stored = StoredTable(spark, Warehouse(spark, root).path("derived", "deal_history"), dict(versions.dtypes))
     stored.replace(versions)
     return stored.read()
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dealwake.catalog import ACCOUNTS, CRM_TABLES, DEALS, SEED_TABLES, TableSpec
-from dealwake.plans.shared_sql import ALL_DATA_COLUMNS, TOTAL_REVENUE, for_each
+from dealwake.plans.shared_sql import ALL_DATA_COLUMNS, TOTAL_REVENUE, for_each, stacked
 
 _CELL = '("([^"]|"")*"|[^",]*)'
 
@@ -29,7 +29,8 @@ def _typed(table: TableSpec, name: str) -> str:
     kind = table.columns[name]
     if kind == "string":
         return f"CASE WHEN length({name}) <= 255 THEN {name} END"
-    return f"CASE WHEN regexp_full_match({name}, '{_SPELLINGS[kind.partition('(')[0]]}') THEN TRY_CAST({name} AS {kind}) END"
+    spelling = _SPELLINGS[kind.partition("(")[0]]
+    return f"CASE WHEN regexp_full_match({name}, '{spelling}') THEN TRY_CAST({name} AS {kind}) END"
 
 
 def _typed_cells(table: TableSpec) -> str:
@@ -75,13 +76,13 @@ _GROWN_PARENTS = ",\n".join(
 
 CSV_SCAN = f"""
 SELECT table_name, line_no, {ALL_DATA_COLUMNS}
-FROM ({for_each(lambda t: f"SELECT '{t.name}' AS table_name, line_no, {_typed_cells(t)} FROM ({_cells(t)}) WHERE well_formed")})"""
+FROM ({stacked(lambda table: f"SELECT line_no, {_typed_cells(table)} FROM ({_cells(table)}) WHERE well_formed")})"""
 
 VALIDATE_LOAD = for_each(
     lambda table: f"SELECT file_name, line_no, unnest(breaches, recursive := true) FROM ({_checked(table)})"
 )
 
-SEED_TABLES_LOAD = for_each(lambda table: f"SELECT '{table.name}' AS table_name, * FROM ({_loaded(table)})", SEED_TABLES)
+SEED_TABLES_LOAD = stacked(_loaded, SEED_TABLES)
 
 DEALS_CSV_REPAIR = f"SELECT {', '.join(DEALS.columns)} FROM ({_cells(DEALS, repaired=True)}) WHERE well_formed"
 

@@ -10,35 +10,41 @@ from dealwake.operators.archive import stored_mark
 from dealwake.operators.changes import change_headers
 from dealwake.sources.tables import read_for_parsing, read_table, stream_backlog
 from dealwake.stores.warehouse import Warehouse
-from dealwake.streaming.monitors import BurstMonitor, ChangeRateMonitor, EarlyReferenceMonitor, LatenessMonitor, ProgressMonitor
+from dealwake.streaming.monitors import (
+    BurstMonitor,
+    ChangeRateMonitor,
+    EarlyReferenceMonitor,
+    LatenessMonitor,
+    ProgressMonitor,
+)
 
 
-def stream_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_high_water_mark(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """How far each partition has been consumed, and the high-water mark, starting from the buffer's."""
-    monitor = ProgressMonitor(Warehouse.in_scratch(spark), stored_mark(read_table(spark, data_dir, "change_buffer")))
+    monitor = ProgressMonitor(Warehouse(spark, root), stored_mark(read_table(spark, data_dir, "change_buffer")))
     return monitor.catch_up(stream_backlog(spark, data_dir)).progress()
 
 
-def stream_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_change_rates(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Creates, updates, deletes and snapshot reads per table and hour of event time."""
-    return ChangeRateMonitor(Warehouse.in_scratch(spark)).catch_up(stream_backlog(spark, data_dir)).rates()
+    return ChangeRateMonitor(Warehouse(spark, root)).catch_up(stream_backlog(spark, data_dir)).rates()
 
 
-def stream_late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_changes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The changes that arrived after a newer change to the same row."""
-    return LatenessMonitor(Warehouse.in_scratch(spark)).catch_up(stream_backlog(spark, data_dir)).late_changes()
+    return LatenessMonitor(Warehouse(spark, root)).catch_up(stream_backlog(spark, data_dir)).late_changes()
 
 
-def stream_deals_before_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_deals_before_accounts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The accounts that deals named before the account itself had arrived, and how long those deals waited."""
-    monitor = EarlyReferenceMonitor(Warehouse.in_scratch(spark), DEALS, "account", read_table(spark, data_dir, "accounts"))
+    monitor = EarlyReferenceMonitor(Warehouse(spark, root), DEALS, "account", read_table(spark, data_dir, "accounts"))
     waits = monitor.catch_up(stream_backlog(spark, data_dir)).waits()
     return waits.withColumnsRenamed({"name": "account", "first_time": "first_deal_time", "parent_time": "account_time"})
 
 
-def stream_edit_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_edit_bursts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Runs of changes to one deal with no pause above 30 minutes, which expose runaway integrations."""
-    return BurstMonitor(Warehouse.in_scratch(spark), DEALS).catch_up(stream_backlog(spark, data_dir)).bursts()
+    return BurstMonitor(Warehouse(spark, root), DEALS).catch_up(stream_backlog(spark, data_dir)).bursts()
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:

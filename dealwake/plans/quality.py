@@ -14,7 +14,8 @@ from dealwake.sources.tables import read_replicas, read_table
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The natural keys that more than one row of a replica holds."""
     replicas = read_replicas(spark, data_dir)
-    return stack_tables({table.name: quality.repeated_values(replicas[table.name], table.natural_key) for table in CRM_TABLES})
+    repeats = {table.name: quality.repeated_values(replicas[table.name], table.natural_key) for table in CRM_TABLES}
+    return stack_tables(repeats)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from dealwake.operators.joins import stack_tables
 from dealwake.plans.run_time import RUN_TIME
 from dealwake.sources.tables import read_for_parsing, read_replicas, read_table, stream_backlog
 from dealwake.stores.warehouse import Warehouse
+from dealwake.streaming.consumer import await_all
 from dealwake.streaming.replication import fan_out
 
 
@@ -19,9 +20,8 @@ def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_for_parsing(spark, data_dir, "archive_objects")
 
 
-def _replica_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    replicas = read_replicas(spark, data_dir)
-    return stack_tables({name: rows.select("id", *STAMP_COLUMNS) for name, rows in replicas.items()})
+def _stamps(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {name: rows.select("id", *STAMP_COLUMNS) for name, rows in read_replicas(spark, data_dir).items()}
 
 
 def _recorded_deal_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +31,7 @@ def _recorded_deal_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dirty_rows(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
     """The replica rows that await reconciliation; with ``limit``, only that many lowest ids per table."""
-    replicas = read_replicas(spark, data_dir)
-    return stack_tables({name: checks.dirty_rows(rows, limit).select("id", *STAMP_COLUMNS) for name, rows in replicas.items()})
+    return stack_tables({name: checks.dirty_rows(rows, limit) for name, rows in _stamps(spark, data_dir).items()})
 
 
 def replica_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,34 +48,33 @@ def newest_batch_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dirty rows that the archive knows nothing of, and archived rows that their replica lacks."""
     events = archive.archived_events(_objects(spark, data_dir), CRM_TABLES)
-    return checks.unmatched_keys(_replica_keys(spark, data_dir), events)
+    return checks.unmatched_keys(stack_tables(_stamps(spark, data_dir)), events)
 
 
-def reconcile_replicas(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_replicas(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Repair the dirty rows from the batches before the run time, and return every row with its outcome."""
-    warehouse = Warehouse.in_scratch(spark).adopt_replicas(data_dir)
+    warehouse = Warehouse(spark, root).adopt_replicas(data_dir)
     reconcile(warehouse, _objects(spark, data_dir), before=RUN_TIME)
     return reconciled_rows(warehouse)
 
 
-def archive_then_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_then_reconcile(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run the daily job, which archives the buffer and then reconciles, and return every row with its outcome."""
-    warehouse = Warehouse.in_scratch(spark).adopt_replicas(data_dir).adopt_buffer(data_dir)
+    warehouse = Warehouse(spark, root).adopt_replicas(data_dir).adopt_buffer(data_dir)
     DailyRun(warehouse, RUN_TIME).execute(_objects(spark, data_dir))
     return reconciled_rows(warehouse)
 
 
-def reconcile_while_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_while_streaming(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run the daily job while both consumers write the same replicas and buffer, and return the replicas.
 
     However the writes interleave, the rows are those that the job followed by the stream would give.
     """
-    warehouse = Warehouse.in_scratch(spark).adopt_replicas(data_dir).adopt_buffer(data_dir)
+    warehouse = Warehouse(spark, root).adopt_replicas(data_dir).adopt_buffer(data_dir)
     run = DailyRun(warehouse, RUN_TIME)
     with fan_out(warehouse, stream_backlog(spark, data_dir)) as queries:
         run.execute(_objects(spark, data_dir))
-        for query in queries.values():
-            query.awaitTermination()
+        await_all(queries.values())
     return stack_tables(warehouse.replica_rows(), last=list(STAMP_COLUMNS))
 
 
@@ -86,8 +84,8 @@ def replica_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.audit_drift(read_table(spark, data_dir, "deals"), latest, DEALS)
 
 
-def replica_full_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def replica_full_repair(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Make the deals replica agree with all recorded history, and return each deal with what was done to it."""
-    replica = Warehouse.in_scratch(spark, [DEALS]).adopt_replicas(data_dir).replicas[DEALS.name]
+    replica = Warehouse(spark, root, [DEALS]).adopt_replicas(data_dir).replicas[DEALS.name]
     actions = repair_fully(replica, _recorded_deal_events(spark, data_dir))
     return replica.rows().join(actions, "id", "left").fillna({"action": "kept"})

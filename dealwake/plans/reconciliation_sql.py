@@ -15,6 +15,7 @@ from dealwake.plans.shared_sql import (
     fields,
     for_each,
     replicated,
+    stacked,
 )
 
 _RUN_LABEL = batch_label(RUN_TIME)
@@ -47,13 +48,12 @@ def _reconciled(table: TableSpec) -> str:
 
 
 def _reconciled_then_replicated(table: TableSpec) -> str:
-    start = f"(SELECT * EXCLUDE (outcome) FROM {_reconciled(table)})"
-    return f"SELECT '{table.name}' AS table_name, * FROM {replicated(table, start)}"
+    return replicated(table, start=f"(SELECT * EXCLUDE (outcome) FROM {_reconciled(table)})")
 
 
 _RECONCILED_ROWS = f"""
 SELECT table_name, id, {ALL_DATA_COLUMNS}, stream_ts, batch_ts, outcome
-FROM ({for_each(lambda table: f"SELECT '{table.name}' AS table_name, * FROM {_reconciled(table)}")})"""
+FROM ({stacked(_reconciled)})"""
 
 _UP_TO_THE_MARK = "stamp <= (FROM mark)"
 
@@ -85,7 +85,7 @@ ARCHIVE_THEN_RECONCILE = "WITH " + _latest(buffered=_UP_TO_THE_MARK) + _RECONCIL
 
 RECONCILE_WHILE_STREAMING = f"""
 WITH {_latest(buffered=_UP_TO_THE_MARK)}, {MESSAGES}
-SELECT table_name, id, {ALL_DATA_COLUMNS}, stream_ts, batch_ts FROM ({for_each(_reconciled_then_replicated)})"""
+SELECT table_name, id, {ALL_DATA_COLUMNS}, stream_ts, batch_ts FROM ({stacked(_reconciled_then_replicated)})"""
 
 _DEAL_EVENTS = "(SELECT * FROM latest WHERE table_name = 'deals')"
 

@@ -9,14 +9,24 @@ from dealwake.catalog import DEALS, SALES_TEAMS, STAMP_COLUMNS
 from dealwake.jobs.bootstrap import create_inferred_replicas
 from dealwake.jobs.publishing import LiveViews
 from dealwake.operators.changes import table_changes, unwrap_changes
-from dealwake.operators.joins import by_name, stack_tables
+from dealwake.operators.joins import by_name, stack, stack_tables
 from dealwake.sources.avro import decode_topic
-from dealwake.sources.tables import read_for_parsing, read_table, stream_backlog, stream_table, table_path
+from dealwake.sources.tables import empty_table, read_for_parsing, read_table, stream_backlog, stream_table, table_path
 from dealwake.stores.warehouse import Warehouse
-from dealwake.streaming.replication import BufferConsumer, ReplicaConsumer, TruncatingConsumer, WideningConsumer, fan_out
+from dealwake.streaming.consumer import await_all
+from dealwake.streaming.replication import (
+    BufferConsumer,
+    ReplicaConsumer,
+    TruncatingConsumer,
+    WideningConsumer,
+    fan_out,
+)
 from dealwake.streaming.reports import LiveRevenue, StalledDeals
 from dealwake.streaming.routing import MessageRouter, OutboxConsumer
 
+# The data columns of a deal since the source began to record where each lead came from.
+_WIDER_DEAL = DEALS.wire_columns | {"lead_source": "string"}
+
 
 def unwrap_deal_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deals topic as one typed row per change. A delete shows the row as it was."""
@@ -26,39 +36,39 @@ def unwrap_deal_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_avro_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """A branch office's Avro deals topic, written under several schema versions, as typed rows with a status."""
     messages, registry = read_table(spark, data_dir, "avro_messages"), read_table(spark, data_dir, "avro_schemas")
-    return decode_topic(messages, registry, DEALS.wire_columns | {"lead_source": "string"})
+    return decode_topic(messages, registry, _WIDER_DEAL)
 
 
-def infer_replica_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_replica_schema(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Create empty replicas from nothing but the change events, and return their columns, types and keys."""
-    return create_inferred_replicas(Warehouse.in_scratch(spark), read_for_parsing(spark, data_dir, "change_messages"))
+    return create_inferred_replicas(Warehouse(spark, root), read_for_parsing(spark, data_dir, "change_messages"))
 
 
-def replicate_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def replicate_change_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Apply the change stream to the four replicas by upsert and delete, and return all their rows."""
-    warehouse = Warehouse.in_scratch(spark).adopt_replicas(data_dir)
+    warehouse = Warehouse(spark, root).adopt_replicas(data_dir)
     ReplicaConsumer(warehouse).catch_up(stream_backlog(spark, data_dir))
     return stack_tables(warehouse.replica_rows(), last=list(STAMP_COLUMNS))
 
 
-def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_letters(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The messages that replication could not apply, unchanged and each with the reason."""
-    return ReplicaConsumer(Warehouse.in_scratch(spark)).catch_up(stream_backlog(spark, data_dir)).dead_letters.read()
+    return ReplicaConsumer(Warehouse(spark, root)).catch_up(stream_backlog(spark, data_dir)).dead_letters.read()
 
 
-def buffer_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def buffer_change_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store every event of the change stream in an empty buffer, and return them with the high-water mark."""
-    warehouse = Warehouse.in_scratch(spark)
+    warehouse = Warehouse(spark, root)
     BufferConsumer(warehouse).catch_up(stream_backlog(spark, data_dir))
-    return warehouse.buffer.streamed_events().withColumn("high_water_mark", F.lit(warehouse.buffer.mark()).cast("bigint"))
+    mark = F.lit(warehouse.buffer.mark()).cast("bigint")
+    return warehouse.buffer.streamed_events().withColumn("high_water_mark", mark)
 
 
-def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fan_out(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Feed empty replicas and an empty buffer from the same topics, and count what each holds per table."""
-    warehouse = Warehouse.in_scratch(spark)
+    warehouse = Warehouse(spark, root)
     with fan_out(warehouse, stream_backlog(spark, data_dir)) as queries:
-        for query in queries.values():
-            query.awaitTermination()
+        await_all(queries.values())
 
     sizes = (F.count("*").alias("replica_rows"), F.max("stream_ts").alias("max_stream_ts"))
     replicated = stack_tables({name: rows.agg(*sizes) for name, rows in warehouse.replica_rows().items()})
@@ -70,40 +80,44 @@ def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     return replicated.join(buffered, "table_name", "left").fillna(0, ["buffered_events", "buffered_keys"])
 
 
-def changes_to_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def changes_to_revenue(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Replicate the change stream, publish the star schema, and report revenue by product and sector."""
-    warehouse = Warehouse.in_scratch(spark).adopt_replicas(data_dir)
+    warehouse = Warehouse(spark, root).adopt_replicas(data_dir)
     ReplicaConsumer(warehouse, [LiveViews(warehouse).refresh]).catch_up(stream_backlog(spark, data_dir))
     return spark.table("revenue_by_product_and_sector")
 
 
-def stream_route_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_route_messages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Split the change stream into one output per table and dead letters, and return what became of each message."""
-    return MessageRouter(Warehouse.in_scratch(spark)).catch_up(stream_backlog(spark, data_dir)).routes.read()
+    return MessageRouter(Warehouse(spark, root)).catch_up(stream_backlog(spark, data_dir)).routes.read()
+
 
+def replicate_added_columns(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Replicate deals, widening the replica by any field that the source adds on the way.
 
-def replicate_added_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replicate deals, widening the replica by any field that the source adds on the way."""
-    warehouse = Warehouse.in_scratch(spark, [DEALS]).adopt_replicas(data_dir)
-    return WideningConsumer(warehouse, DEALS).catch_up(stream_backlog(spark, data_dir)).replica.rows()
+    The consumer is told of no such field. Until it has met ``lead_source``, the result shows that as null.
+    """
+    warehouse = Warehouse(spark, root, [DEALS]).adopt_replicas(data_dir)
+    rows = WideningConsumer(warehouse, DEALS).catch_up(stream_backlog(spark, data_dir)).replica.rows()
+    return stack([empty_table(spark, {"id": "bigint", **_WIDER_DEAL, **STAMP_COLUMNS}), rows])
 
 
-def replicate_with_truncates(spark: SparkSession, data_dir: str) -> DataFrame:
+def replicate_with_truncates(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Replicate the sales teams, letting a truncate void every row and change stamped before it."""
-    consumer = TruncatingConsumer(Warehouse.in_scratch(spark), SALES_TEAMS)
+    consumer = TruncatingConsumer(Warehouse(spark, root), SALES_TEAMS)
     consumer.replica.create(table_path(data_dir, SALES_TEAMS.name))
     return consumer.catch_up(stream_backlog(spark, data_dir)).replica.rows().drop("batch_ts")
 
 
-def outbox_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def outbox_replay(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild the current state of every aggregate from the outbox table."""
-    return OutboxConsumer(Warehouse.in_scratch(spark)).catch_up(stream_table(spark, data_dir, "outbox")).aggregates()
+    return OutboxConsumer(Warehouse(spark, root)).catch_up(stream_table(spark, data_dir, "outbox")).aggregates()
 
 
-def incremental_revenue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_revenue_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store revenue by account, refresh it from a batch of changes, and set the old figures beside the new."""
     deals = DEALS.only("account", "close_date", "close_value")
-    warehouse = Warehouse.in_scratch(spark, [deals]).adopt_replicas(data_dir)
+    warehouse = Warehouse(spark, root, [deals]).adopt_replicas(data_dir)
     revenue = LiveRevenue.by_account(warehouse)
     revenue.refresh()
     old = revenue.report().toDF("account", "old_deals", "old_revenue")
@@ -117,19 +131,19 @@ def incremental_revenue_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     return compared.select("account", "old_deals", "new_deals", "old_revenue", "new_revenue")
 
 
-def stream_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_revenue_by_month(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep revenue by month of engagement current after every batch of the stream, and return the last report."""
     deals = DEALS.only("engage_date", "close_date", "close_value")
-    warehouse = Warehouse.in_scratch(spark, [deals]).adopt_replicas(data_dir)
+    warehouse = Warehouse(spark, root, [deals]).adopt_replicas(data_dir)
     revenue = LiveRevenue.by_month(warehouse)
     ReplicaConsumer(warehouse, [revenue.refresh]).catch_up(stream_backlog(spark, data_dir))
     return revenue.report()
 
 
-def stream_stalled_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stalled_deals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Follow the deals stream, and list the open deals that have gone untouched for over 90 days."""
     deals = DEALS.only("sales_agent", "deal_stage")
-    warehouse = Warehouse.in_scratch(spark, [deals]).adopt_replicas(data_dir)
+    warehouse = Warehouse(spark, root, [deals]).adopt_replicas(data_dir)
     stalled = StalledDeals(warehouse)
     ReplicaConsumer(warehouse, [stalled.refresh]).catch_up(stream_backlog(spark, data_dir))
     return stalled.table.read()

@@ -9,9 +9,9 @@ from dealwake.plans.shared_sql import (
     TOTAL_REVENUE,
     as_date,
     fields,
-    for_each,
     named,
     replicated,
+    stacked,
 )
 
 UNWRAP_DEAL_CHANGES = f"""
@@ -45,7 +45,7 @@ SELECT * REPLACE (CAST(position AS INTEGER) AS position), position = 1 AS is_key
 REPLICATE_CHANGE_STREAM = f"""
 WITH {MESSAGES}
 SELECT table_name, id, {ALL_DATA_COLUMNS}, stream_ts, batch_ts
-FROM ({for_each(lambda table: f"SELECT '{table.name}' AS table_name, * FROM {replicated(table)}")})"""
+FROM ({stacked(replicated)})"""
 
 _ROUTES = """
 routes AS (

@@ -32,6 +32,11 @@ def for_each(statement: Callable[[TableSpec], str], tables: Sequence[TableSpec]
     return "\nUNION ALL BY NAME\n".join(f"({statement(table)})" for table in tables)
 
 
+def stacked(statement: Callable[[TableSpec], str], tables: Sequence[TableSpec] = CRM_TABLES) -> str:
+    """As :func:`for_each`, under a leading ``table_name`` column."""
+    return for_each(lambda table: f"SELECT '{table.name}' AS table_name, * FROM ({statement(table)})", tables)
+
+
 def opened(source: str, text: str) -> str:
     """``source`` with the parts of the envelope in its column ``text``, and whether that is ``usable``."""
     return f"""
@@ -104,4 +109,4 @@ def replicated(table: TableSpec, start: str | None = None) -> str:
 REPLICA_KEYS = f"""
 replica_keys AS (
     SELECT *, batch_ts IS NULL OR batch_ts < stream_ts AS dirty
-    FROM ({for_each(lambda table: f"SELECT '{table.name}' AS table_name, id, stream_ts, batch_ts FROM {table.name}")}))"""
+    FROM ({stacked(lambda table: f"SELECT id, stream_ts, batch_ts FROM {table.name}")}))"""

@@ -31,21 +31,20 @@ class Database:
         self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, connections: int = 8
     ) -> None:
         self._spark = spark
-        self._url = url
+        self.url = url
         self._properties = dict(properties or {})
         self._connections = connections
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> Database:
-        """The database that the session's settings name.
+    def from_settings(cls, spark: SparkSession) -> Database | None:
+        """The database that the session's settings name, if any."""
+        own = {key: value for key, value in spark.conf.getAll.items() if key.startswith(SETTINGS_PREFIX)}
+        properties = {key.removeprefix(SETTINGS_PREFIX): value for key, value in own.items()}
+        return cls(spark, properties.pop("url"), properties) if "url" in properties else None
 
-        Without one, a session on a single machine gets a new embedded Derby database. It runs inside
-        Spark's own process and no other process can see it, so it serves for trials only.
-        """
-        settings = spark.conf.getAll.items()
-        properties = {key.removeprefix(SETTINGS_PREFIX): value for key, value in settings if key.startswith(SETTINGS_PREFIX)}
-        if "url" in properties:
-            return cls(spark, properties.pop("url"), properties)
+    @classmethod
+    def embedded(cls, spark: SparkSession) -> Database:
+        """A new Derby database inside Spark's own process. No other process can see it, so it serves for trials."""
         if not on_one_machine(spark):
             raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that every executor can reach")
         folder = Folder(spark, scratch_path(spark, "database").removeprefix("file:"))
@@ -60,7 +59,7 @@ class Database:
             bounds.next()
             lowest, highest = bounds.getLong(1), bounds.getLong(2)
         properties = _TRANSFER_SIZES | self._properties
-        return self._spark.read.jdbc(self._url, table, "id", lowest, highest, self._connections, properties=properties)
+        return self._spark.read.jdbc(self.url, table, "id", lowest, highest, self._connections, properties=properties)
 
     def write(self, rows: DataFrame, table: str) -> None:
         """Make a table hold exactly ``rows``, creating it if it is absent.
@@ -88,7 +87,7 @@ class Database:
 
     def _insert(self, rows: DataFrame, table: str) -> None:
         properties = _TRANSFER_SIZES | {"numPartitions": str(self._connections)} | self._properties
-        rows.write.jdbc(self._url, table, "append", properties)
+        rows.write.jdbc(self.url, table, "append", properties)
 
     def _delete(self, ids: DataFrame, table: str) -> None:
         if ids.isEmpty():
@@ -116,7 +115,7 @@ class Database:
         properties = java.util.Properties()
         for name, value in self._properties.items():
             properties.setProperty(name, value)
-        with closing(java.sql.DriverManager.getConnection(self._url, properties)) as connection:
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
             quote = connection.getMetaData().getIdentifierQuoteString()
             with closing(connection.createStatement()) as statement:
                 yield statement, f"{quote}id{quote}"

@@ -25,6 +25,10 @@ class Folder:
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}" if name else self.path
 
+    def qualified(self) -> str:
+        """The folder's full address, which means the same whatever the working directory."""
+        return self._system.makeQualified(self._at("")).toString()
+
     def _at(self, name: str):
         return self._new_path(self.path_of(name))
 

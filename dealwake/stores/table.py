@@ -76,7 +76,8 @@ class StoredTable:
     def create(self, adopt: str | None = None, marks: Mapping[str, int | None] | None = None) -> None:
         """Create the table unless it exists. ``adopt`` names Parquet files to start from, without copying them."""
         if not self.exists():
-            parts = {adopt: Folder(self.spark, adopt).size()} if adopt else {}
+            adopted = Folder(self.spark, adopt) if adopt else None
+            parts = {adopted.qualified(): adopted.size()} if adopted else {}
             self._publish(Snapshot(0, self._absent.columns, parts, _raised({}, marks), {}))
 
     def snapshot(self, version: int | None = None) -> Snapshot:
@@ -176,6 +177,13 @@ class StoredTable:
         if len(snapshot.parts) > 1:
             self._rewrite(self.read(snapshot), snapshot.parts, snapshot.columns)
 
+    def superseded(self) -> list[str]:
+        """The table's own folders that earlier versions list and the latest does not. Adopted files never count."""
+        latest = self.snapshot()
+        ever_listed = {path for version in range(latest.version) for path in self.snapshot(version).parts}
+        present = (self._folder.path_of(f"data/{name}") for name in self._folder.children("data"))
+        return [path for path in present if path in ever_listed and path not in latest.parts]
+
     def _merge_small_parts(self) -> None:
         """Merge the smallest parts, and each next one that is no larger than they are together.
 

@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from dealwake.catalog import CRM_TABLES, TableSpec
+from dealwake.sources.files import Folder
 from dealwake.sources.tables import MESSAGE_COLUMNS, table_path
 from dealwake.sources.topics import FileTopics
 from dealwake.stores.archive import ChangeArchive
@@ -32,27 +33,24 @@ class Warehouse:
     ==============  ==========================================================
     """
 
-    def __init__(self, spark: SparkSession, root: str, tables: Sequence[TableSpec] = CRM_TABLES) -> None:
+    def __init__(self, spark: SparkSession, root: str | None = None, tables: Sequence[TableSpec] = CRM_TABLES) -> None:
+        """Without a ``root``, this is a new, empty warehouse under ``spark.checkpoint.dir``."""
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = Folder(spark, root).qualified() if root else scratch_path(spark, "warehouse")
         self.tables = tuple(tables)
 
-    @classmethod
-    def in_scratch(cls, spark: SparkSession, tables: Sequence[TableSpec] = CRM_TABLES) -> Warehouse:
-        """A new, empty warehouse under ``spark.checkpoint.dir``."""
-        return cls(spark, scratch_path(spark, "warehouse"), tables)
-
     def path(self, *names: str) -> str:
         return "/".join((self.root, *names))
 
     @cached_property
     def source_tables(self) -> dict[str, StoredTable]:
         """Each loaded row remembers the ``export`` and ``line_no`` that it came from."""
-        origin = {"export": "string", "line_no": "bigint"}
-        return {
-            table.name: StoredTable(self.spark, self.path("source", table.name), {"id": "bigint", **table.wire_columns, **origin})
-            for table in self.tables
-        }
+
+        def stored(table: TableSpec) -> StoredTable:
+            columns = {"id": "bigint", **table.wire_columns, "export": "string", "line_no": "bigint"}
+            return StoredTable(self.spark, self.path("source", table.name), columns)
+
+        return {table.name: stored(table) for table in self.tables}
 
     @cached_property
     def topics(self) -> FileTopics:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from typing import Self
 
@@ -21,6 +21,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_POLL_SECONDS = 1
+
 
 class Consumer(ABC):
     """A streaming job that writes into a warehouse and resumes where it stopped.
@@ -68,7 +70,9 @@ class Consumer(ABC):
 
 
 @contextmanager
-def running(consumers: Sequence[Consumer], stream: DataFrame, every: str | None = None) -> Iterator[dict[str, StreamingQuery]]:
+def running(
+    consumers: Sequence[Consumer], stream: DataFrame, every: str | None = None
+) -> Iterator[dict[str, StreamingQuery]]:
     """Start several consumers of one stream, and stop those still running when the block ends.
 
     Yields their queries by name. Each can be stopped, or fail, without disturbing the others.
@@ -81,6 +85,13 @@ def running(consumers: Sequence[Consumer], stream: DataFrame, every: str | None
         yield queries
 
 
+def await_all(queries: Iterable[StreamingQuery]) -> None:
+    """Wait until every query has ended, and raise as soon as any of them fails."""
+    waiting = list(queries)
+    while waiting:
+        waiting = [query for query in waiting if not query.awaitTermination(_POLL_SECONDS)]
+
+
 def distinct(rows: DataFrame) -> DataFrame:
     """The merge for tables whose rows with the same key are copies."""
     return rows.distinct()

@@ -161,11 +161,13 @@ class LatenessMonitor(Consumer):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        change = {"table_name": "string", "msg_partition": "int", "msg_offset": "bigint", "id": "bigint", "ts_ms": "bigint"}
-        peak = {"table_name": "string", "id": "bigint", "ts_ms": "bigint", "arrival": "struct<msg_offset: bigint, msg_partition: int>"}
+        stamped = {"table_name": "string", "id": "bigint", "ts_ms": "bigint"}
+        change = {"table_name": "string", "msg_partition": "int", "msg_offset": "bigint"} | stamped
+        peak = stamped | {"arrival": "struct<msg_offset: bigint, msg_partition: int>"}
+        finding = change | {"behind_ms": "bigint"}
         self._history = self._table("history", change, _CHANGE_ID, distinct)
         self._peaks = self._table("peaks", peak, self._ROW, partial(_greatest, key=self._ROW))
-        self._late = self._table("late", change | {"behind_ms": "bigint"}, _CHANGE_ID, partial(_greatest, key=_CHANGE_ID))
+        self._late = self._table("late", finding, _CHANGE_ID, partial(_greatest, key=_CHANGE_ID))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return change_headers(stream, self.warehouse.tables).drop("msg_time", "op")

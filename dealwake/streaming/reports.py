@@ -43,12 +43,14 @@ class LiveRevenue:
         self._groups = {column: value for column, (_, value) in groups.items()}
         columns = {column: kind for column, (kind, _) in groups.items()}
         figures = {"closed_deals": "bigint", "valued_deals": "bigint", "revenue": TOTAL_TYPE}
-        self.table = StoredTable(warehouse.spark, warehouse.path("derived", name), columns | figures, list(groups), self._add_up)
+        path = warehouse.path("derived", name)
+        self.table = StoredTable(warehouse.spark, path, columns | figures, list(groups), self._add_up)
 
     @classmethod
     def by_month(cls, warehouse: Warehouse) -> LiveRevenue:
         engaged = F.date_from_unix_date("engage_date")
-        return cls(warehouse, "revenue_by_month", {"year": ("int", F.year(engaged)), "month": ("int", F.month(engaged))})
+        groups = {"year": ("int", F.year(engaged)), "month": ("int", F.month(engaged))}
+        return cls(warehouse, "revenue_by_month", groups)
 
     @classmethod
     def by_account(cls, warehouse: Warehouse) -> LiveRevenue:
@@ -74,12 +76,13 @@ class LiveRevenue:
 
     def _contributions(self, deals: DataFrame, sign: int) -> DataFrame:
         value = F.col("close_value")
-        return closed(deals).select(
+        contributions = closed(deals).select(
             *(group.alias(name) for name, group in self._groups.items()),
             F.lit(sign).alias("closed_deals"),
             F.when(value.isNotNull(), sign).otherwise(0).alias("valued_deals"),
             (value * sign).alias("revenue"),
-        ).dropna(subset=list(self._groups))
+        )
+        return contributions.dropna(subset=list(self._groups))
 
     def _add_up(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self._groups).agg(

@@ -32,8 +32,8 @@ class MessageRouter(Consumer):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        identity = {name: MESSAGE_COLUMNS[name] for name in MESSAGE_ID}
-        self.routes = self._table("routes", identity | {"table_name": "string", "action": "string"}, MESSAGE_ID, distinct)
+        route = {name: MESSAGE_COLUMNS[name] for name in MESSAGE_ID} | {"table_name": "string", "action": "string"}
+        self.routes = self._table("routes", route, MESSAGE_ID, distinct)
         self.outputs = {table.name: self._output(table) for table in warehouse.tables}
         self.dead_letters = warehouse.dead_letters(self.name)
 
@@ -47,9 +47,9 @@ class MessageRouter(Consumer):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            self.routes.upsert(batch)
-            writes = [partial(self.outputs[table.name].upsert, changes_to(batch, table)) for table in self.warehouse.tables]
-            run_together(self.spark, [*writes, partial(self.dead_letters.upsert, batch.where(is_rejected()))])
+            writes = {self.routes: batch, self.dead_letters: batch.where(is_rejected())}
+            writes |= {self.outputs[table.name]: changes_to(batch, table) for table in self.warehouse.tables}
+            run_together(self.spark, [partial(output.upsert, rows) for output, rows in writes.items()])
 
 
 _AGGREGATE_COLUMNS = {
