@@ -14,4 +14,5 @@ def fold_case_and_accents(name: Column) -> Column:
     """
     normalizer = F.lit("com.ibm.icu.text.Normalizer")
     decomposed = F.reflect(normalizer, F.lit("decompose"), name, F.lit(False))
-    return F.when(name.isNotNull(), F.lower(F.regexp_replace(decomposed, r"\p{M}+", "")))
+    is_beyond_ascii = F.octet_length(name) > F.length(name)
+    return F.lower(F.when(is_beyond_ascii, F.regexp_replace(decomposed, r"\p{M}+", "")).otherwise(name))

@@ -14,11 +14,12 @@ from dealwake.catalog import KNOWN_REPAIRS, TableSpec
 from dealwake.functions.dates import calendar_dates, day_numbers
 from dealwake.functions.envelopes import CREATE, SNAPSHOT_READ
 from dealwake.operators.changes import as_messages
+from dealwake.operators.joins import stack
 from dealwake.operators.timeline import number_rows
 from dealwake.operators.validation import MALFORMED, Repairs, check_lines, parse_lines, rejected_lines, repair_values
 from dealwake.session import run_together
 from dealwake.sources.exports import write_csv
-from dealwake.stores.table import Snapshot
+from dealwake.stores.table import Parts, Snapshot
 from dealwake.stores.warehouse import Warehouse
 from dealwake.workspace import scratch_scope
 
@@ -31,10 +32,17 @@ class RejectedLinesError(ValueError):
 class _CheckedFile:
     table: TableSpec
     checked_against: Snapshot
-    accepted: DataFrame
-    rejected: DataFrame
+    lines: DataFrame
     last_line: int
 
+    @property
+    def accepted(self) -> DataFrame:
+        return self.lines.where("accepted").select("line_no", *self.table.columns).withColumns(day_numbers(self.table))
+
+    @property
+    def rejected(self) -> DataFrame:
+        return rejected_lines(self.lines, self.table)
+
 
 def load_export(
     warehouse: Warehouse,
@@ -52,22 +60,29 @@ def load_export(
     ``export`` has been read: running again loads only lines added since. With ``strict``, any rejected
     line raises :class:`RejectedLinesError` before a single table is written.
     """
-    spark = warehouse.spark
+    spark, tables = warehouse.spark, tables or warehouse.tables
     snapshots = {name: source.snapshot() for name, source in warehouse.source_tables.items()}
     loaded = {name: source.read(snapshots[name]) for name, source in warehouse.source_tables.items()}
+    last_lines = _last_lines(lines, tables)
+
+    def check(table: TableSpec) -> _CheckedFile | None:
+        """Validate the lines of a table's file that no earlier run has read; None if there are none."""
+        snapshot, last_line = snapshots[table.name], last_lines.get(table.file_name)
+        read_so_far = snapshot.marks.get(_progress_mark(export))
+        if last_line is None or (read_so_far is not None and last_line <= read_so_far):
+            return None
+        unread = lines if read_so_far is None else lines.where(F.col("line_no") > read_so_far)
+        return _CheckedFile(table, snapshot, check_lines(unread, table, loaded, repairs.get(table.name)), last_line)
+
     with scratch_scope(spark):
         generations: list[list[_CheckedFile]] = []
-        for generation in _parents_first(tables or warehouse.tables):
-            checks = (
-                partial(_check_file, lines, export, table, snapshots[table.name], loaded, repairs.get(table.name))
-                for table in generation
-            )
-            generations.append([file for file in run_together(spark, checks) if file])
-            for file in generations[-1]:
+        for generation in _parents_first(tables):
+            files = list(filter(None, run_together(spark, [partial(check, table) for table in generation])))
+            for file in files:
                 if strict and (line := file.rejected.orderBy("line_no").first()):
                     raise RejectedLinesError(f"{line.file_name}, line {line.line_no}: {line.reason}")
-                name = file.table.name
-                loaded[name] = loaded[name].unionByName(file.accepted, allowMissingColumns=True)
+                loaded[file.table.name] = stack([loaded[file.table.name], file.accepted])
+            generations.append(files)
         for files in generations:
             run_together(spark, [partial(_store_file, warehouse, export, file) for file in files])
 
@@ -84,41 +99,28 @@ def _parents_first(tables: Sequence[TableSpec]) -> Iterator[list[TableSpec]]:
         order.done(*ready)
 
 
-def _read_so_far(export: str) -> str:
-    return f"last_line:{export}"
+def _last_lines(lines: DataFrame, tables: Sequence[TableSpec]) -> dict[str, int]:
+    """The greatest line number of each table's file."""
+    own = lines.where(F.col("file_name").isin([table.file_name for table in tables]))
+    return dict(own.groupBy("file_name").max("line_no").collect())
 
 
-def _check_file(
-    lines: DataFrame,
-    export: str,
-    table: TableSpec,
-    snapshot: Snapshot,
-    loaded: Mapping[str, DataFrame],
-    repairs: Repairs | None,
-) -> _CheckedFile | None:
-    """Validate the lines of a table's file that no earlier run has read; None if there are none."""
-    unread = lines.where(F.col("file_name") == table.file_name)
-    if _read_so_far(export) in snapshot.marks:
-        unread = unread.where(F.col("line_no") > snapshot.marks[_read_so_far(export)])
-    last_line = unread.agg(F.max("line_no")).first()[0]
-    if last_line is None:
-        return None
-    checked = check_lines(unread, table, loaded, repairs)
-    accepted = checked.where("accepted").select("line_no", *table.columns).withColumns(day_numbers(table))
-    return _CheckedFile(table, snapshot, accepted, rejected_lines(checked, table), last_line)
+def _progress_mark(export: str) -> str:
+    return f"last_line:{export}"
 
 
 def _store_file(warehouse: Warehouse, export: str, file: _CheckedFile) -> None:
-    source = warehouse.source_tables[file.table.name]
+    """The quarantine is written before the commit, so every line that counts as read is in one of the two."""
+    source, quarantine = warehouse.source_tables[file.table.name], warehouse.rejected_lines(file.table)
 
-    def stage_accepted() -> dict:
-        greatest_id = source.read(file.checked_against).agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-        numbered = number_rows(file.accepted, "id", [], ["line_no"], first=greatest_id + 1)
-        return source.stage(numbered.withColumn("export", F.lit(export)))
+    def stage_accepted() -> Parts:
+        greatest_id = source.read(file.checked_against).selectExpr("coalesce(max(id), 0)").scalar()
+        numbered = number_rows(file.accepted, "place", [], ["line_no"])
+        return source.stage(numbered.withColumns({"id": greatest_id + F.col("place"), "export": F.lit(export)}))
 
-    quarantine = partial(warehouse.rejected_lines(file.table).upsert, file.rejected.withColumn("export", F.lit(export)))
-    staged, _ = run_together(warehouse.spark, [stage_accepted, quarantine])
-    source.commit(staged, marks={_read_so_far(export): file.last_line}, only_after=file.checked_against)
+    set_aside = partial(quarantine.upsert, file.rejected.withColumn("export", F.lit(export)))
+    staged, _ = run_together(warehouse.spark, [stage_accepted, set_aside])
+    source.commit(staged, marks={_progress_mark(export): file.last_line}, only_after=file.checked_against)
 
 
 def loaded_rows(warehouse: Warehouse, table: TableSpec, export: str) -> DataFrame:

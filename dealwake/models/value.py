@@ -1,7 +1,10 @@
 """What a deal would be worth if won.
 
 Values differ between products by orders of magnitude, so each deal starts from its product's *anchor*
-value. A random forest then learns the factor by which the buyer's size and age move a deal away from it.
+value. A regression tree then learns the factor by which the buyer's size moves a deal away from it.
+
+The tree is fitted on classes of deals with the same rounded features. Their number does not grow with the
+deals, and their figures are exact, so the same history gives the same model however it is partitioned.
 """
 
 from __future__ import annotations
@@ -9,21 +12,27 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealwake.catalog import WON
 from dealwake.models.features import closed_before, log_size
 from dealwake.operators.joins import lookup
+from dealwake.workspace import cached
 
-# A value further than this from its anchor, in natural logarithms, is learnt as if it were this far.
+# A value further than this from its product's median, in natural logarithms, is learnt as if it were this far.
 _MAX_DEVIATION = 1.5
 
+# Logarithms are counted in whole steps of one part in this many, which sum exactly and take few distinct values.
+_STEPS = 1000
+
 # Stands in for a missing feature. It lies below every real value, so a tree can split it off.
-_MISSING = -100.0
+_MISSING = -1000
 
-_PRODUCTS_SCHEMA = "product string, is_overall boolean, median_value double, markup double"
+_TRAINING_TASKS = 4
+
+_MEDIANS_SCHEMA = "product string, is_overall boolean, log_median double"
 
 
 def has_won_value() -> Column:
@@ -34,50 +43,48 @@ def is_training_deal(cutoff: date) -> Column:
     return has_won_value() & closed_before(cutoff)
 
 
-def _list_price() -> Column:
-    return F.when(F.col("sales_price") > 0, F.col("sales_price").cast("double"))
-
-
 def _with_features(deals: DataFrame, path: str) -> DataFrame:
-    """The anchor is the list price at the usual markup, else the product's median, else the overall one."""
-    products = deals.sparkSession.read.schema(_PRODUCTS_SCHEMA).parquet(f"{path}/products")
-    overall_median, markup = products.where("is_overall").agg(F.max("median_value"), F.max("markup")).first()
-    medians = products.where(~F.col("is_overall")).select("product", "median_value")
-    anchor = F.coalesce(_list_price() * (markup or 1.0), "median_value", F.lit(overall_median or 0.0))
-    features = (
-        log_size("employees"),
-        log_size("revenue"),
-        F.col("year_established").cast("double"),
-        F.log(F.try_divide("median_value", anchor)),
+    """The anchor is the list price, else the product's median value, else the overall one."""
+    medians = deals.sparkSession.read.schema(_MEDIANS_SCHEMA).parquet(f"{path}/medians")
+    overall = medians.where("is_overall").agg(F.max("log_median")).scalar()
+    typical, log_price = F.coalesce("log_median", overall), F.log("sales_price")
+    classes = (log_size("employees") * 16, log_size("revenue"), (F.col("log_median") - log_price) * 10)
+    return (
+        lookup(deals, medians.where("NOT is_overall"), "product", "left")
+        .withColumn("log_median", typical)
+        .withColumn("log_anchor", F.coalesce(log_price, "log_median"))
+        .withColumn("features", F.array(*(F.coalesce(F.floor(value), F.lit(_MISSING)) for value in classes)))
     )
-    vector = array_to_vector(F.array(*(F.coalesce(feature, F.lit(_MISSING)) for feature in features)))
-    return lookup(deals, medians, "product", "left").withColumns({"anchor": anchor, "features": vector})
+
+
+def _as_vectors(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.col("features")))
 
 
 def train(deals: DataFrame, path: str) -> None:
     """Fit the model on described deals that were won for a positive value, and save it at ``path``."""
-    value = F.col("close_value").cast("double")
+    log_value, log_median = F.log("close_value"), F.col("log_median")
     deals.rollup("product").agg(
         (F.grouping("product") == 1).alias("is_overall"),
-        F.percentile_approx(value, 0.5, 1000).alias("median_value"),
-        F.percentile_approx(value / _list_price(), 0.5, 1000).alias("markup"),
-    ).write.parquet(f"{path}/products")
+        (F.median(F.rint(log_value * _STEPS)) / _STEPS).alias("log_median"),
+    ).write.parquet(f"{path}/medians")
 
-    deviation = F.greatest(F.least(F.log(value / F.col("anchor")), F.lit(_MAX_DEVIATION)), F.lit(-_MAX_DEVIATION))
-    examples = _with_features(deals, path).select("features", deviation.alias("label"))
+    tamed = F.greatest(F.least(log_value, log_median + _MAX_DEVIATION), log_median - _MAX_DEVIATION)
+    label = F.avg(F.rint((tamed - F.col("log_anchor")) * _STEPS)) / _STEPS
+    classes = _with_features(deals, path).groupBy("features").agg(label.alias("label"), F.count("*").alias("weight"))
     # One featureless deal at its anchor keeps the fit defined on any history, even an empty one.
-    at_anchor = deals.sparkSession.range(1, numPartitions=1).select(array_to_vector(F.lit([_MISSING] * 4)), F.lit(0.0))
-    forest = RandomForestRegressor(
-        numTrees=8, maxDepth=4, maxBins=128, minInstancesPerNode=10, featureSubsetStrategy="all", seed=0
-    )
-    forest.fit(examples.union(at_anchor)).save(f"{path}/forest")
+    at_anchor = deals.sparkSession.sql(f"SELECT array_repeat({_MISSING}L, 3), 0D, 1L")
+    examples = classes.union(at_anchor).repartition(_TRAINING_TASKS, "features").sortWithinPartitions("features")
+    tree = DecisionTreeRegressor(weightCol="weight", maxDepth=5, maxBins=256, minWeightFractionPerNode=0.005, seed=0)
+    with cached(examples):
+        tree.fit(_as_vectors(examples)).save(f"{path}/tree")
 
 
 def score(deals: DataFrame, path: str) -> DataFrame:
     """Each described deal's ``predicted_value`` beside its outcome, from the model saved at ``path``."""
-    scored = RandomForestRegressionModel.load(f"{path}/forest").transform(_with_features(deals, path))
-    predicted = F.col("anchor") * F.exp("prediction")
-    return scored.select("id", "deal_stage", "close_value", predicted.alias("predicted_value"))
+    scored = DecisionTreeRegressionModel.load(f"{path}/tree").transform(_as_vectors(_with_features(deals, path)))
+    predicted = "coalesce(exp(log_anchor + prediction), 0) AS predicted_value"
+    return scored.selectExpr("id", "deal_stage", "close_value", predicted)
 
 
 def quality(scored: DataFrame) -> dict[str, float | int | None]:

@@ -188,7 +188,7 @@ def _slicing(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> dict
     return {_IS_CUT: is_cut, _SLICE: F.when(is_cut, count_below(ascending, len(found), point))}
 
 
-def number_rows(rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[str], first: int = 1) -> DataFrame:
-    """Add consecutive numbers per key in the given order, like ``row_number`` but without a lone task."""
+def number_rows(rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Number each key's rows from 1 in the given order, like ``row_number`` but without a lone task."""
     counted = Timeline.of(rows, keys, order).scan(**{name: sum_before(F.lit(1))})
-    return counted.rows.withColumn(name, F.col(name) + first)
+    return counted.rows.withColumn(name, F.col(name) + 1)

@@ -13,6 +13,8 @@ T = TypeVar("T")
 
 _MAX_CONCURRENT_JOBS = 8
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -24,7 +26,10 @@ _DEFAULT_SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session in UTC and without the web UI. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName("dealwake").config(map={**_DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if on_one_machine(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def on_one_machine(spark: SparkSession) -> bool:
@@ -32,7 +37,7 @@ def on_one_machine(spark: SparkSession) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 def run_together(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:

@@ -3,7 +3,8 @@
 ``from_avro`` needs a package that PySpark does not ship with, and does not notice bytes left over after
 a record. This reader keeps one position per record and advances all of them together, so Python runs
 once per field and Arrow batch rather than once per row. It reads the types that images of relational
-rows are made of: records, nullable unions, enums, decimals and the primitives.
+rows are made of: records, nullable unions, enums, decimals and the primitives. Arrays, maps and unions of
+several types are stepped over and read as null.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ class _Reader:
     def read(self, schema: dict | list | str, wanted: np.ndarray) -> pa.Array:
         if isinstance(schema, list):
             return self._union(schema, wanted)
+        if schema == "null":
+            return pa.nulls(len(wanted))
         if isinstance(schema, str):
             schema = self._named.get(schema.rpartition(".")[2], {"type": schema})
         values = self._value(schema, wanted)
@@ -67,14 +70,31 @@ class _Reader:
             case "bytes" | "fixed":
                 span = self._span(wanted, schema["size"] if "size" in schema else self._varint(wanted))
                 return self._decimal(*span, schema) if schema.get("logicalType") == "decimal" else self._binary(*span)
+            case "array":
+                return self._skip_blocks([schema["items"]], wanted)
+            case "map":
+                return self._skip_blocks(["string", schema["values"]], wanted)
         raise ValueError(f"Unsupported Avro type: {schema['type']}")
 
     def _union(self, branches: list, wanted: np.ndarray) -> pa.Array:
-        valued = [place for place, branch in enumerate(branches) if branch != "null"]
-        if len(valued) != 1:
-            raise ValueError(f"Unsupported Avro union: {branches}")
         chosen = self._bounded(wanted, 0, len(branches))
-        return self.read(branches[valued[0]], wanted & (chosen == valued[0]))
+        values = [self.read(kind, wanted & (chosen == place)) for place, kind in enumerate(branches) if kind != "null"]
+        return values[0] if len(values) == 1 else pa.nulls(len(wanted))
+
+    def _skip_blocks(self, item_parts: list, wanted: np.ndarray) -> pa.Array:
+        """Step over blocks of items up to an empty one. A negative count is followed by the block's size."""
+        items_left = np.zeros(len(wanted), np.int64)
+        while True:
+            count = self._varint(wanted & (items_left == 0))
+            self._varint(count < 0)
+            items_left += np.abs(count)
+            self.sound &= (items_left >= 0) & (items_left <= self.end - self.position)
+            wanted = wanted & self.sound & (items_left > 0)
+            for part in item_parts:
+                self.read(part, wanted)
+            if not wanted.any():
+                return pa.nulls(len(wanted))
+            items_left -= wanted
 
     def _span(self, wanted: np.ndarray, sizes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         """Step over ``sizes`` bytes, and return where they start and how many there are."""

@@ -81,6 +81,14 @@ def test_records_round_trip_and_every_cut_or_padded_one_is_refused():
     assert read_records(pa.array(damaged + whole), schema).to_pylist() == [None] * len(damaged) + rows
 
 
+def test_arrays_maps_and_mixed_unions_are_stepped_over():
+    tags, notes = {"type": "array", "items": "string"}, {"type": "map", "values": "long"}
+    schema = record("Row", tags=tags, notes=notes, either=["long", "string"], last="long")
+    two_blocks, sized_block = b"\4\2a\2b" + b"\2\2c" + b"\0", b"\1\6\2k\2" + b"\0"
+    bodies = [two_blocks + sized_block + b"\2\2x" + b"\x0e", b"\0\0\0\2\x10", encode(2**40, "long")]
+    assert read_records(pa.array(bodies), schema).flatten()[-1].to_pylist() == [7, 8, None]
+
+
 def test_random_bytes_never_stop_the_reader():
     random = Random(0)
     bodies = [bytes(random.choices([0, 0, 2, 2, 4, 0x80, 0xFF], k=random.randrange(24))) for _ in range(20_000)]

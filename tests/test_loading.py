@@ -11,7 +11,7 @@ from dealwake.jobs import load
 from dealwake.operators.validation import check_lines, list_breaches
 from dealwake.plans.loading import snapshot_capture
 from dealwake.plans.run_time import RUN_STAMP
-from dealwake.sources.exports import read_csv, read_export_lines
+from dealwake.sources.exports import read_csv, read_export_lines, write_csv
 from dealwake.sources.tables import read_replicas
 from dealwake.stores.table import StoredTable
 from tests.builders import csv_file, row
@@ -125,6 +125,13 @@ def test_repair_changes_whole_values_only_and_never_overwrites(spark, inputs, wa
         load.repair_export(warehouse, *arguments, warehouse.path("fixed"))
 
 
+def test_any_text_survives_being_written_as_csv(spark, tmp_path):
+    texts = ["#a", "\0a", "\ufeffa", " ", "a\rb", "a\nb", '"', "\\", "null", "x" * 100_000]
+    rows = [(text, text, None) for text in texts] + [(None, None, text) for text in texts] + [tuple(PRODUCTS.columns)]
+    write_csv(spark.createDataFrame(rows, list(PRODUCTS.columns)), str(tmp_path / "written"))
+    assert_same_rows(read_csv(spark, str(tmp_path / "written"), PRODUCTS), rows)
+
+
 def test_snapshot_messages_read_back_as_the_source_rows(spark, awkward_dir):
     messages = {(sent.topic, sent.id): sent for sent in snapshot_capture(spark, awkward_dir).collect()}
     replicas = read_replicas(spark, awkward_dir)

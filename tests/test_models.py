@@ -119,6 +119,13 @@ def test_later_outcomes_change_no_prediction(spark, tmp_path, model):
     assert predictions("altered", other_outcome) == pytest.approx(original)
 
 
+def test_predicted_values_do_not_depend_on_the_partitioning(spark, sample_dir, configure):
+    whole = dict(deal_value_model(spark, sample_dir).collect())
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    assert dict(deal_value_model(spark, sample_dir).collect()) == pytest.approx(whole)
+
+
 @pytest.mark.parametrize(("model", "neutral"), [(deal_win_model, 0.5), (deal_value_model, 0.0)])
 def test_without_any_history_a_deal_still_gets_a_prediction(spark, inputs, model, neutral):
     inputs.add("deals", [row(1)])

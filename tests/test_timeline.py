@@ -58,8 +58,8 @@ def test_no_slice_holds_much_of_a_hot_key(skewed):
 
 
 def test_rows_are_numbered_consecutively_without_keys(spark):
-    numbered = number_rows(spark.range(0, 3000, 3), "number", [], ["id"], first=41)
-    assert_same_rows(numbered, [(3 * place, 41 + place) for place in range(1000)])
+    numbered = number_rows(spark.range(0, 3000, 3), "number", [], ["id"])
+    assert_same_rows(numbered, [(3 * place, place + 1) for place in range(1000)])
 
 
 @pytest.mark.parametrize("strict", [False, True])
