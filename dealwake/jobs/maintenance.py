@@ -14,7 +14,7 @@ def compact_replicas(warehouse: Warehouse) -> None:
 def superseded_folders(warehouse: Warehouse) -> list[str]:
     """The folders of the replicas and the buffer that only earlier versions use.
 
-    Nothing is removed here. Hand the list to the storage's own clean-up once no job that began before this
-    call is still running.
+    Nothing is removed here. Hand the list to the storage's own clean-up once every batch and query that began
+    before this call has ended, and every live report has been refreshed.
     """
     return [path for table in (*warehouse.replicas.values(), warehouse.buffer) for path in table.superseded()]

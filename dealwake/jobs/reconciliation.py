@@ -9,9 +9,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealwake.catalog import STAMP_COLUMNS
 from dealwake.functions.keys import batch_label
 from dealwake.jobs.archiving import archive_due_entries
 from dealwake.operators.archive import (
+    ROW_KEY,
     buffered_events,
     drop_superseded,
     faulty_entries,
@@ -19,9 +21,9 @@ from dealwake.operators.archive import (
     open_objects,
     sound_events,
 )
-from dealwake.operators.joins import stack_tables
-from dealwake.operators.reconcile import IS_REWRITTEN, dirty_rows, reconcile_rows, repair_records
-from dealwake.operators.replication import DELETED, is_live
+from dealwake.operators.joins import narrow_to, stack, stack_tables
+from dealwake.operators.reconcile import corrected_records, dirty_rows, reconcile_rows, repair_records
+from dealwake.operators.replication import is_live
 from dealwake.session import run_together
 from dealwake.stores.replica import Replica
 from dealwake.stores.table import Snapshot, StoredTable
@@ -67,17 +69,42 @@ def reconcile(
     is reported, and with ``remove_deleted`` removed. :func:`outcomes` tells what became of each dirty row.
     """
     in_range = _batches_between(since, before)
+    snapshots = pinned or {name: replica.snapshot() for name, replica in warehouse.replicas.items()}
+    waiting = {
+        name: dirty_rows(replica.read(snapshots[name]).where(is_live())) for name, replica in warehouse.replicas.items()
+    }
     with scratch_scope(warehouse.spark):
-        events, tasks = warehouse.archive.events().where(in_range), []
+        sources = [partial(_stored_events, warehouse, in_range, waiting)]
         if objects is not None:
-            digest = materialize(drop_superseded(open_objects(objects, warehouse.tables).where(in_range)))
-            events = events.unionByName(sound_events(digest))
-            tasks.append(partial(warehouse.unreadable_objects.upsert, faulty_entries(digest)))
-        for name, replica in warehouse.replicas.items():
-            snapshot = pinned[name] if pinned else replica.snapshot()
-            report = outcomes(warehouse, name)
-            tasks.append(partial(_reconcile_table, replica, snapshot, events, report, remove_deleted))
-        run_together(warehouse.spark, tasks)
+            sources.append(partial(_object_events, warehouse, in_range, objects))
+        events = stack(run_together(warehouse.spark, sources))
+
+        def reconcile_table(name: str) -> None:
+            replica = warehouse.replicas[name]
+            table = replica.stored_spec(snapshots[name])
+            decided = materialize(reconcile_rows(waiting[name], latest_states(events, table), table))
+            writes = [
+                partial(replica.correct, corrected_records(decided, remove_deleted=remove_deleted)),
+                partial(outcomes(warehouse, name).overwrite, decided),
+            ]
+            run_together(warehouse.spark, writes)
+
+        run_together(warehouse.spark, [partial(reconcile_table, name) for name in waiting])
+
+
+def _stored_events(warehouse: Warehouse, in_range: Column, waiting: Mapping[str, DataFrame]) -> DataFrame:
+    """The archive holds all history while few rows are dirty, so the events of other rows are dropped early."""
+    events = warehouse.archive.events().where(in_range)
+    if warehouse.archive.is_empty():
+        return events
+    return narrow_to(events, stack_tables({name: rows.select("id") for name, rows in waiting.items()}))
+
+
+def _object_events(warehouse: Warehouse, in_range: Column, objects: DataFrame) -> DataFrame:
+    """Open the histories once, quarantine what is unreadable, and return each row's latest event."""
+    digest = materialize(drop_superseded(open_objects(objects, warehouse.tables).where(in_range)))
+    warehouse.unreadable_objects.append(faulty_entries(digest))
+    return sound_events(digest)
 
 
 def _batches_between(since: datetime | None, before: datetime | None) -> Column:
@@ -85,36 +112,25 @@ def _batches_between(since: datetime | None, before: datetime | None) -> Column:
     return from_start & (F.col("batch") < batch_label(before)) if before else from_start
 
 
-def _reconcile_table(
-    replica: Replica, snapshot: Snapshot, events: DataFrame, report: StoredTable, remove_deleted: bool
-) -> None:
-    table = replica.stored_spec(snapshot)
-    waiting = dirty_rows(replica.read(snapshot).where(is_live()))
-    decided = materialize(reconcile_rows(waiting, latest_states(events, table), table))
-    is_removed = F.lit(remove_deleted) & (F.col("outcome") == "deleted")
-    corrections = decided.where(F.expr(IS_REWRITTEN) | is_removed).withColumn(DELETED, is_removed)
-    run_together(replica.spark, [partial(replica.correct, corrections), partial(report.replace, decided)])
-
-
 def outcomes(warehouse: Warehouse, table_name: str) -> StoredTable:
     """The ``id`` and ``outcome`` of each row that the latest reconciliation found dirty."""
     path = warehouse.path("derived", "reconciliation", table_name)
     return StoredTable(warehouse.spark, path, {"id": "bigint", "outcome": "string"})
 
 
+def _all_outcomes(warehouse: Warehouse) -> DataFrame:
+    return stack_tables({name: outcomes(warehouse, name).read() for name in warehouse.replicas})
+
+
 def outcome_counts(warehouse: Warehouse) -> DataFrame:
     """How many dirty rows of each table had each outcome in the latest reconciliation."""
-    reports = stack_tables({name: outcomes(warehouse, name).read() for name in warehouse.replicas})
-    return reports.groupBy("table_name", "outcome").count().orderBy("table_name", "outcome")
+    return _all_outcomes(warehouse).groupBy("table_name", "outcome").count().orderBy("table_name", "outcome")
 
 
 def reconciled_rows(warehouse: Warehouse) -> DataFrame:
     """All rows of all replicas, each with its outcome in the latest reconciliation."""
-    with_outcome = {
-        name: rows.join(outcomes(warehouse, name).read(), "id", "left").fillna({"outcome": "clean"})
-        for name, rows in warehouse.replica_rows().items()
-    }
-    return stack_tables(with_outcome, last=["stream_ts", "batch_ts", "outcome"])
+    rows = stack_tables(warehouse.replica_rows(), last=STAMP_COLUMNS)
+    return rows.join(_all_outcomes(warehouse), list(ROW_KEY), "left").fillna({"outcome": "clean"})
 
 
 def recorded_events(warehouse: Warehouse) -> DataFrame:

@@ -57,13 +57,17 @@ def cut_at_mark(buffer: DataFrame, tables: Sequence[TableSpec], mark: int | None
 
 
 def without_archived(buffer: DataFrame, archived: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
-    """The buffer less those entries that ``archived`` holds under the same key with the very same text."""
-    held = archived.select(
-        event_key(F.col("table_name"), F.col("id"), F.col("ts_ms")).alias("_key"),
-        F.col("envelope").alias("_value"),
-    ).where(is_event_key(F.col("_key"), tables))
-    same = (F.col("entry_key") == F.col("_key")) & (F.col("entry_value") == F.col("_value"))
-    return buffer.join(held, same, "left_anti")
+    """The buffer less those entries that ``archived`` holds under the same key with the very same text.
+
+    The archive is much the larger side, so only a SHA-256 digest of each of its envelopes is shuffled.
+    """
+
+    def digest(text: str) -> Column:
+        return F.unhex(F.sha2(text, 256))
+
+    key = event_key(F.col("table_name"), F.col("id"), F.col("ts_ms"))
+    held = archived.where(is_event_key(key, tables)).select(key, digest("envelope")).toDF("entry_key", "_digest")
+    return buffer.withColumn("_digest", digest("entry_value")).join(held, held.columns, "left_anti").drop("_digest")
 
 
 def regular_objects(objects: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:

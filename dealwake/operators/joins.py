@@ -17,6 +17,9 @@ from dealwake.workspace import materialize
 # The most moments that latest_before searches in place; at about 50 bytes each they fit in a plan.
 MAX_INLINE_MOMENTS = 20_000
 
+# The most keys that narrow_to broadcasts; short ones take about 300 MB in a hash table.
+MAX_BROADCAST_KEYS = 3_000_000
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by column name. Columns that a frame lacks are null in its rows."""
@@ -62,6 +65,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     return joined.drop("_hash")
 
 
+def narrow_to(rows: DataFrame, wanted: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Drop the rows whose key is not in ``wanted`` while they are scanned, if the keys are few enough to broadcast.
+
+    Otherwise all rows stay. This only spares work, so the caller still has to join on the key.
+    """
+    wanted = materialize(wanted)
+    if wanted.count() > max_keys:
+        return rows
+    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+
+
 def as_of_join(
     rows: DataFrame, states: DataFrame, keys: Sequence[str], time: str, value: str, *, strict: bool = False
 ) -> DataFrame:

@@ -14,16 +14,16 @@ from dealwake.functions.envelopes import DELETE
 from dealwake.operators.replication import DELETED, is_live
 
 # A row awaits reconciliation if it has changed since it was last reconciled, or never was.
-IS_DIRTY = "(batch_ts IS NULL OR batch_ts < stream_ts)"
+_IS_DIRTY = "(batch_ts IS NULL OR batch_ts < stream_ts)"
 
-IS_REWRITTEN = "outcome IN ('confirmed', 'repaired')"
+_IS_REWRITTEN = "outcome IN ('confirmed', 'repaired')"
 
 _EVENT_COLUMNS = ("batch", "ts_ms", "op", "after")
 
 
 def dirty_rows(replica: DataFrame, limit: int | None = None) -> DataFrame:
     """The rows that await reconciliation. A ``limit`` keeps the lowest ids, so that it is repeatable."""
-    dirty = replica.where(IS_DIRTY)
+    dirty = replica.where(_IS_DIRTY)
     return dirty if limit is None else dirty.orderBy("id").limit(limit)
 
 
@@ -31,9 +31,9 @@ def backlog(replica: DataFrame) -> DataFrame:
     """One row with the replica's size and how much of it awaits reconciliation."""
     return replica.selectExpr(
         "count(*) AS row_count",
-        f"count_if({IS_DIRTY}) AS dirty_count",
+        f"count_if({_IS_DIRTY}) AS dirty_count",
         "count_if(batch_ts IS NULL) AS never_reconciled",
-        f"min(stream_ts) FILTER (WHERE {IS_DIRTY}) AS oldest_dirty_ts",
+        f"min(stream_ts) FILTER (WHERE {_IS_DIRTY}) AS oldest_dirty_ts",
     )
 
 
@@ -62,13 +62,19 @@ def reconcile_rows(replica: DataFrame, latest: DataFrame, table: TableSpec) -> D
     No row is added or removed, and ``stream_ts`` never changes.
     """
     outcome = F.expr(f"""
-        CASE WHEN NOT {IS_DIRTY} THEN 'clean'
+        CASE WHEN NOT {_IS_DIRTY} THEN 'clean'
              WHEN ts_ms IS NULL THEN 'no_archive'
              WHEN stream_ts > ts_ms THEN 'stale'
              WHEN op = '{DELETE}' THEN 'deleted'
              WHEN stream_ts = ts_ms THEN 'confirmed'
              ELSE 'repaired' END""")
-    return _take_event(replica.join(latest, "id", "left").withColumn("outcome", outcome), table, IS_REWRITTEN)
+    return _take_event(replica.join(latest, "id", "left").withColumn("outcome", outcome), table, _IS_REWRITTEN)
+
+
+def corrected_records(reconciled: DataFrame, *, remove_deleted: bool) -> DataFrame:
+    """What to write back: the rewritten rows and, with ``remove_deleted``, a tombstone for each missed delete."""
+    marked = reconciled.withColumn(DELETED, F.lit(remove_deleted) & (F.col("outcome") == "deleted"))
+    return marked.where(f"{_IS_REWRITTEN} OR {DELETED}")
 
 
 def unmatched_keys(replica_keys: DataFrame, events: DataFrame) -> DataFrame:
@@ -78,7 +84,7 @@ def unmatched_keys(replica_keys: DataFrame, events: DataFrame) -> DataFrame:
     """
     latest = events.groupBy("table_name", "id").agg(F.max(F.struct("ts_ms", "batch", "op")).alias("event"))
     has_row = F.col("stream_ts").isNotNull()
-    reason = F.when(has_row & F.expr(IS_DIRTY) & F.col("event").isNull(), "no_archive").when(
+    reason = F.when(has_row & F.expr(_IS_DIRTY) & F.col("event").isNull(), "no_archive").when(
         ~has_row & (F.col("event.op") != DELETE), "no_replica_row"
     )
     gaps = replica_keys.join(latest, ["table_name", "id"], "full").select(

@@ -27,6 +27,8 @@ BATCH_VERSION = "_batch_version"
 _VERSION_TYPE = "struct<msg_offset: bigint, msg_partition: int, revision: int>"
 BOOKKEEPING_COLUMNS = {DELETED: "boolean", VERSION: _VERSION_TYPE, BATCH_VERSION: _VERSION_TYPE}
 
+_LATEST_BATCH_TS = f"max(struct({BATCH_VERSION}, batch_ts))"
+
 
 def is_live() -> Column:
     return F.expr(f"{DELETED} IS NOT TRUE")
@@ -62,12 +64,26 @@ def merge_records(records: DataFrame) -> DataFrame:
     """Reduce records to one per id. A hot id is collapsed on the map side, before the shuffle."""
     row = ", ".join(quoted(name) for name in records.columns if name not in ("id", "batch_ts", BATCH_VERSION))
     merged = records.groupBy("id").agg(
-        F.expr(f"max_by(struct({row}), struct({VERSION}, batch_ts)) AS _row"),
-        F.expr(f"max(struct({BATCH_VERSION}, batch_ts)) AS _batch"),
+        F.expr(f"max_by(struct({row}), struct({VERSION}, batch_ts)) AS _row"), F.expr(f"{_LATEST_BATCH_TS} AS _batch")
     )
     return merged.selectExpr("id", "_row.*", "_batch.*").selectExpr(*map(quoted, records.columns))
 
 
+def merge_few_records(records: DataFrame) -> DataFrame:
+    """The same as :func:`merge_records` where no id has many records, as in a union of merged batches.
+
+    A window has nothing to collapse before the shuffle, but it lets Spark prune columns: a report shuffles
+    only those that it reads.
+    """
+    newest_first = f"PARTITION BY id ORDER BY {VERSION} DESC, batch_ts DESC"
+    ranked = records.selectExpr(
+        f"* EXCEPT ({BATCH_VERSION}, batch_ts)",
+        f"lag(id) OVER ({newest_first}) IS NULL AS _is_newest",
+        f"{_LATEST_BATCH_TS} OVER ({newest_first} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS _batch",
+    )
+    return ranked.where("_is_newest").selectExpr("*", "_batch.*").selectExpr(*map(quoted, records.columns))
+
+
 def records_worth_keeping(records: DataFrame) -> DataFrame:
     """Thin out records without merging them, for a table that may yet be truncated.
 

@@ -26,7 +26,7 @@ def deal_history(spark: SparkSession, data_dir: str, root: str | None = None) ->
     """Store every version of every deal with the interval in which it was valid, and return that table."""
     versions = history.row_history(_changes(spark, data_dir, DEALS), DEALS)
     stored = StoredTable(spark, Warehouse(spark, root).path("derived", "deal_history"), dict(versions.dtypes))
-    stored.replace(versions)
+    stored.overwrite(versions)
     return stored.read()
 
 

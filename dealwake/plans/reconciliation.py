@@ -75,7 +75,7 @@ def reconcile_while_streaming(spark: SparkSession, data_dir: str, root: str | No
     with fan_out(warehouse, stream_backlog(spark, data_dir)) as queries:
         run.execute(_objects(spark, data_dir))
         await_all(queries.values())
-    return stack_tables(warehouse.replica_rows(), last=list(STAMP_COLUMNS))
+    return stack_tables(warehouse.replica_rows(), last=STAMP_COLUMNS)
 
 
 def replica_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,7 @@ def replicate_change_stream(spark: SparkSession, data_dir: str, root: str | None
     """Apply the change stream to the four replicas by upsert and delete, and return all their rows."""
     warehouse = Warehouse(spark, root).adopt_replicas(data_dir)
     ReplicaConsumer(warehouse).catch_up(stream_backlog(spark, data_dir))
-    return stack_tables(warehouse.replica_rows(), last=list(STAMP_COLUMNS))
+    return stack_tables(warehouse.replica_rows(), last=STAMP_COLUMNS)
 
 
 def dead_letters(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

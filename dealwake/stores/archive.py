@@ -30,6 +30,9 @@ class ChangeArchive:
         self._spark = spark
         self._folder = Folder(spark, path)
 
+    def is_empty(self) -> bool:
+        return not self._folder.children()
+
     def has_batch(self, label: str) -> bool:
         return self._folder.exists(f"batch={label}")
 
@@ -46,13 +49,11 @@ class ChangeArchive:
 
     def entries(self, batch: str | None = None) -> DataFrame:
         """All entries, or those of one batch, for which no other folder is even listed."""
-        self._folder.create()
-        reader = self._spark.read.schema(schema_ddl(_COLUMNS)).option("basePath", self._folder.path)
-        if batch is None:
-            return reader.parquet(self._folder.path).select(*_COLUMNS)
-        if not self.has_batch(batch):
+        folder = f"batch={batch}" if batch else ""
+        if not self._folder.children(folder):
             return empty_table(self._spark, _COLUMNS)
-        return reader.parquet(self._folder.path_of(f"batch={batch}")).select(*_COLUMNS)
+        reader = self._spark.read.schema(schema_ddl(_COLUMNS)).option("basePath", self._folder.path)
+        return reader.parquet(self._folder.path_of(folder)).select(*_COLUMNS)
 
     def events(self) -> DataFrame:
         return self.entries().where(F.col("op").isNotNull())

@@ -13,6 +13,7 @@ from dealwake.operators.replication import (
     change_records,
     correction_records,
     live_rows,
+    merge_few_records,
     merge_records,
     records_worth_keeping,
 )
@@ -38,7 +39,7 @@ class Replica(StoredTable):
     """The current state of a source table. The stream and the daily job may write it at the same time."""
 
     def __init__(self, spark: SparkSession, path: str, table: TableSpec) -> None:
-        super().__init__(spark, path, _record_columns(table), ["id"], merge_records)
+        super().__init__(spark, path, _record_columns(table), ["id"], merge_few_records)
         self.table = table
 
     def stored_spec(self, snapshot: Snapshot) -> TableSpec:
@@ -53,7 +54,7 @@ class Replica(StoredTable):
 
     def apply(self, changes: DataFrame, **commit_options) -> None:
         """Upsert and delete by arrival order. The stored rows are not read."""
-        self.upsert(change_records(changes), **commit_options)
+        self.append(merge_records(change_records(changes)), **commit_options)
 
     def correct(self, records: DataFrame) -> None:
         """Write back edited records, one per id. Changes streamed since they were read still win."""

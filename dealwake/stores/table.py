@@ -14,7 +14,7 @@ import json
 from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -163,11 +163,15 @@ class StoredTable:
 
     def upsert(self, rows: DataFrame, **commit_options) -> None:
         """Merge rows into the table. Takes the options of :meth:`commit`."""
-        columns = self.snapshot().columns | dict(commit_options.get("columns") or {})
-        self.commit(self.stage(self._merge(_conform(rows, columns)), columns), **commit_options)
+        self.append(self._merge(_conform(rows, self.snapshot().columns)), **commit_options)
+
+    def append(self, rows: DataFrame, *, columns: Mapping[str, str] | None = None, **commit_options) -> None:
+        """Add rows that are one per key already. ``columns`` names any that the table is to gain."""
+        widened = self.snapshot().columns | dict(columns or {})
+        self.commit(self.stage(rows, widened), columns=columns, **commit_options)
         self._merge_small_parts()
 
-    def replace(self, rows: DataFrame, marks: Mapping[str, int | None] | None = None) -> None:
+    def overwrite(self, rows: DataFrame, marks: Mapping[str, int | None] | None = None) -> None:
         """Publish ``rows`` as the table's whole content. Earlier versions stay readable."""
         self.commit(self.stage(rows), replacing=self.snapshot().parts, marks=marks)
 
@@ -175,7 +179,7 @@ class StoredTable:
         """Rewrite the table as one part, which makes reading it a plain scan."""
         snapshot = self.snapshot()
         if len(snapshot.parts) > 1:
-            self._rewrite(self.read(snapshot), snapshot.parts, snapshot.columns)
+            self._rewrite(snapshot)
 
     def superseded(self) -> list[str]:
         """The table's own folders that earlier versions list and the latest does not. Adopted files never count."""
@@ -197,12 +201,12 @@ class StoredTable:
             if len(chosen) > self.max_parts // 2 and size > sum(chosen.values()):
                 break
             chosen[path] = size
-        self._rewrite(self._merge(self.scan(chosen, snapshot.columns)), chosen, snapshot.columns)
+        self._rewrite(replace(snapshot, parts=chosen))
 
-    def _rewrite(self, rows: DataFrame, parts: Parts, columns: Mapping[str, str]) -> None:
-        """Replace parts by the same rows. If another writer has just merged some of them, that will do."""
+    def _rewrite(self, chosen: Snapshot) -> None:
+        """Replace some parts by one with the same rows. If another writer has just merged them, that will do."""
         with suppress(CommitConflict):
-            self.commit(self.stage(rows, columns), replacing=parts)
+            self.commit(self.stage(self.read(chosen), chosen.columns), replacing=chosen.parts)
 
     def _publish(self, snapshot: Snapshot) -> bool:
         staged = f"versions/{hidden_name()}"

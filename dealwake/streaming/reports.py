@@ -113,7 +113,7 @@ class StalledDeals:
         idle = F.lit(clock).cast("bigint") - F.col("stream_ts")
         stalled = self._deals.rows(deals).where(F.col("deal_stage").isin(*OPEN_STAGES) & (idle > self._idle_ms))
         listed = stalled.withColumn("idle_days", period_number(idle, DAY_MS))
-        self.table.replace(listed, marks={_REPLICA_VERSION: deals.version, _CLOCK: clock})
+        self.table.overwrite(listed, marks={_REPLICA_VERSION: deals.version, _CLOCK: clock})
 
     def _latest_adopted_stamp(self) -> int | None:
         return self._deals.scan(self._deals.snapshot(0).parts).agg(F.max("stream_ts")).first()[0]

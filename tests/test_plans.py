@@ -5,9 +5,11 @@ import pytest
 from dealwake.catalog import CRM_TABLES, DEALS
 from dealwake.operators.archive import archived_events
 from dealwake.operators.changes import table_changes
-from dealwake.operators.joins import by_name, lookup
+from dealwake.operators.joins import by_name, lookup, narrow_to
+from dealwake.operators.revenue import grand_total
 from dealwake.plans import analytics, archive, revenue
 from dealwake.sources.tables import read_table
+from tests.builders import change
 
 
 def plan_of(frame):
@@ -32,6 +34,22 @@ def test_deals_are_summed_before_they_meet_a_dimension_and_share_its_shuffle(spa
     assert plan.count("Exchange") == 2
 
 
+def test_a_report_over_an_uncompacted_replica_still_skips_other_columns(inputs, warehouse):
+    inputs.send(change(1, 1, "c", 10))
+    deals = warehouse.adopt_replicas(inputs.path).replicas["deals"]
+    deals.apply(table_changes(inputs.read("change_messages"), DEALS))
+    plan = plan_of(grand_total({"deals": deals.rows()}))
+    assert "close_value" in plan
+    assert "opportunity_id" not in plan
+
+
+@pytest.mark.parametrize(("max_keys", "kept"), [(3, 3), (2, 10)])
+def test_keys_are_broadcast_only_while_they_are_few(spark, max_keys, kept):
+    narrowed = narrow_to(spark.range(10), spark.range(3), max_keys)
+    assert narrowed.count() == kept
+    assert ("Broadcast" in plan_of(narrowed)) == (kept < 10)
+
+
 def test_listing_batches_never_reads_the_bodies(spark, sample_dir):
     assert "ReadSchema: struct<object_path:string>" in plan_of(archive.archive_batches(spark, sample_dir))
 

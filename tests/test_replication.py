@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from dealwake.catalog import DEALS, PRODUCTS, SALES_TEAMS, TableSpec
 from dealwake.jobs.bootstrap import create_inferred_replicas
 from dealwake.operators.joins import stack
-from dealwake.operators.replication import change_records, live_rows, merge_records
+from dealwake.operators.replication import change_records, live_rows, merge_few_records, merge_records
 from dealwake.sources.tables import stream_table
 from dealwake.sources.topics import from_kafka_records
 from dealwake.stores.warehouse import Warehouse
@@ -73,7 +73,7 @@ def test_any_split_into_batches_with_any_copies_gives_the_same_replica(spark, ev
 
     schema = "msg_partition int, msg_offset bigint, id bigint, op string, ts_ms bigint, after struct<value: int>"
     reduced = (merge_records(change_records(spark.createDataFrame(batch, schema).coalesce(1))) for batch in batches)
-    assert_same_rows(live_rows(merge_records(stack(reduced))), [state for state in expected.values() if state])
+    assert_same_rows(live_rows(merge_few_records(stack(reduced))), [state for state in expected.values() if state])
 
 
 def test_unreadable_messages_are_set_aside_unchanged(inputs, warehouse):

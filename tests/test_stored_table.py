@@ -77,7 +77,7 @@ def test_parts_cannot_be_replaced_twice(open_table, amounts):
     table = open_table()
     table.upsert(amounts(("a", 1)))
     seen = table.snapshot()
-    open_table().replace(amounts(("b", 2)))
+    open_table().overwrite(amounts(("b", 2)))
     with pytest.raises(CommitConflict):
         table.commit({}, replacing=seen.parts)
 
