@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealwake.catalog import CRM_TABLES, TableSpec
 from dealwake.functions.dates import epoch_millis
-from dealwake.jobs import archiving, load, maintenance, publishing, reconciliation
+from dealwake.jobs import archiving, capture, load, maintenance, publishing, reconciliation
 from dealwake.plans.index import ready_made_queries
 from dealwake.session import build_session
+from dealwake.sources.avro import as_json_messages
 from dealwake.sources.database import Database
 from dealwake.sources.exports import read_export_lines
 from dealwake.sources.objects import read_objects
@@ -49,23 +50,30 @@ def _load(spark: SparkSession, options: Namespace) -> None:
         load.load_export(warehouse, lines, options.name or options.exports.rstrip("/"), strict=options.strict)
     except load.RejectedLinesError as error:
         raise SystemExit(f"Nothing was loaded. {error}") from error
-    load.publish_loaded_rows(warehouse, epoch_millis(datetime.now(UTC)))
+    capture.publish_loaded_rows(warehouse, epoch_millis(datetime.now(UTC)))
 
 
 def _snapshot(spark: SparkSession, options: Namespace) -> None:
     """Announce every row of the source tables on the topics, to start replication."""
-    load.publish_snapshot(Warehouse(spark, options.warehouse), epoch_millis(options.run_time), _tables(options))
+    database = _named_database(spark) if options.from_database else None
+    warehouse = Warehouse(spark, options.warehouse)
+    capture.publish_snapshot(warehouse, epoch_millis(options.run_time), _tables(options), database)
 
 
 def _consume(spark: SparkSession, options: Namespace) -> None:
     """Feed the replicas and the buffer from Kafka, from a folder of messages, or from the warehouse's topics."""
     warehouse = Warehouse(spark, options.warehouse)
     if options.kafka:
-        stream = stream_kafka(spark, options.kafka, warehouse.tables)
+        stream = stream_kafka(spark, options.kafka, warehouse.tables, "binary" if options.registry else "string")
     elif options.data:
-        stream = stream_table(spark, options.data, "change_messages", options.files_per_batch)
+        name = "avro_messages" if options.registry else "change_messages"
+        stream = stream_table(spark, options.data, name, options.files_per_batch)
+    elif options.registry:
+        raise SystemExit("The warehouse's own topics hold JSON; --registry needs --kafka or --data")
     else:
         stream = warehouse.topics.stream()
+    if options.registry:
+        stream = as_json_messages(stream, spark.read.parquet(options.registry))
     with fan_out(warehouse, stream, options.every) as queries:
         await_all(queries.values())
 
@@ -114,13 +122,17 @@ def _test(spark: SparkSession, options: Namespace) -> None:
 
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Make tables in the database at spark.dealwake.jdbc.url equal to the replicas."""
-    database = Database.from_settings(spark)
-    if database is None:
-        raise SystemExit("Name the database with --conf spark.dealwake.jdbc.url=URL")
+    database = _named_database(spark)
     for name, rows in Warehouse(spark, options.warehouse, _tables(options)).replica_rows().items():
         database.write(rows, name)
 
 
+def _named_database(spark: SparkSession) -> Database:
+    if database := Database.from_settings(spark):
+        return database
+    raise SystemExit("Name the database with --conf spark.dealwake.jdbc.url=URL")
+
+
 def _tables(options: Namespace) -> list[TableSpec]:
     return [_TABLES[name] for name in options.tables]
 
@@ -172,12 +184,14 @@ def _parser() -> ArgumentParser:
     loading.add_argument("--name", help="identifies the export, so that no line loads twice; the folder by default")
     loading.add_argument("--strict", action="store_true", help="load nothing if any line is rejected")
 
-    command("snapshot", _snapshot, warehouse, tables, timed)
+    snapshot = command("snapshot", _snapshot, warehouse, tables, timed)
+    snapshot.add_argument("--from-database", action="store_true", help="read the rows at spark.dealwake.jdbc.url")
 
     consume = command("consume", _consume, warehouse)
     source = consume.add_mutually_exclusive_group()
     source.add_argument("--kafka", metavar="SERVERS", help="the brokers to subscribe at")
     source.add_argument("--data", help="a folder with change_messages.parquet")
+    consume.add_argument("--registry", help="for Avro topics, a Parquet table of schema_id and schema_text")
     consume.add_argument("--files-per-batch", type=int, help="with --data, the most files in one micro-batch")
     consume.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'; without it, stop once caught up")
 

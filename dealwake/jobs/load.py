@@ -1,4 +1,4 @@
-"""Loading CSV exports into the source tables, and announcing their rows on the change topics."""
+"""Loading CSV exports into the source tables, and repairing them."""
 
 from __future__ import annotations
 
@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from dealwake.catalog import KNOWN_REPAIRS, TableSpec
 from dealwake.functions.dates import calendar_dates, day_numbers
-from dealwake.functions.envelopes import CREATE, SNAPSHOT_READ
-from dealwake.operators.changes import as_messages
 from dealwake.operators.joins import stack
 from dealwake.operators.timeline import number_rows
 from dealwake.operators.validation import MALFORMED, Repairs, check_lines, parse_lines, rejected_lines, repair_values
@@ -138,25 +136,3 @@ def repair_export(
     malformed = parsed.where(~F.col("well_formed")).withColumns({"export": F.lit(export), "reason": F.lit(MALFORMED)})
     quarantine = warehouse.rejected_lines(table)
     run_together(warehouse.spark, [partial(write_csv, repaired, destination), partial(quarantine.upsert, malformed)])
-
-
-def publish_snapshot(warehouse: Warehouse, stamp: int, tables: Sequence[TableSpec] | None = None) -> None:
-    """Start replication: announce every row of the source tables as a snapshot read at ``stamp``."""
-
-    def publish(table: TableSpec) -> None:
-        messages = as_messages(warehouse.source_tables[table.name].read(), table, SNAPSHOT_READ, stamp)
-        warehouse.topics.publish(table.topic, f"snapshot-{stamp}", messages, stamp)
-
-    run_together(warehouse.spark, [partial(publish, table) for table in tables or warehouse.tables])
-
-
-def publish_loaded_rows(warehouse: Warehouse, stamp: int) -> None:
-    """Announce as creates the rows of every load that has not been announced yet."""
-
-    def publish(table: TableSpec) -> None:
-        source = warehouse.source_tables[table.name]
-        for path, size in source.appended_since(-1, source.snapshot()).items():
-            messages = as_messages(source.scan({path: size}), table, CREATE, stamp)
-            warehouse.topics.publish(table.topic, f"load-{path.rpartition('/')[2]}", messages, stamp)
-
-    run_together(warehouse.spark, [partial(publish, table) for table in warehouse.tables])

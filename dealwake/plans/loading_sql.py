@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dealwake.catalog import ACCOUNTS, CRM_TABLES, DEALS, SEED_TABLES, TableSpec
+from dealwake.catalog import CRM_TABLES, DEALS, SEED_TABLES, TableSpec
 from dealwake.plans.shared_sql import ALL_DATA_COLUMNS, TOTAL_REVENUE, for_each, stacked
 
 _CELL = '("([^"]|"")*"|[^",]*)'

@@ -13,7 +13,7 @@ from dealwake.stores.warehouse import Warehouse
 from dealwake.streaming.monitors import (
     BurstMonitor,
     ChangeRateMonitor,
-    EarlyReferenceMonitor,
+    EarlyArrivalMonitor,
     LatenessMonitor,
     ProgressMonitor,
 )
@@ -37,7 +37,7 @@ def stream_late_changes(spark: SparkSession, data_dir: str, root: str | None = N
 
 def stream_deals_before_accounts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The accounts that deals named before the account itself had arrived, and how long those deals waited."""
-    monitor = EarlyReferenceMonitor(Warehouse(spark, root), DEALS, "account", read_table(spark, data_dir, "accounts"))
+    monitor = EarlyArrivalMonitor(Warehouse(spark, root), DEALS, "account", read_table(spark, data_dir, "accounts"))
     waits = monitor.catch_up(stream_backlog(spark, data_dir)).waits()
     return waits.withColumnsRenamed({"name": "account", "first_time": "first_deal_time", "parent_time": "account_time"})
 

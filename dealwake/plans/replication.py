@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from dealwake.jobs.bootstrap import create_inferred_replicas
 from dealwake.jobs.publishing import LiveViews
 from dealwake.operators.changes import table_changes, unwrap_changes
 from dealwake.operators.joins import by_name, stack, stack_tables
-from dealwake.sources.avro import decode_topic
+from dealwake.sources.avro import as_json_messages, decode_topic
 from dealwake.sources.tables import empty_table, read_for_parsing, read_table, stream_backlog, stream_table, table_path
 from dealwake.stores.warehouse import Warehouse
 from dealwake.streaming.consumer import await_all
@@ -27,6 +29,8 @@ from dealwake.streaming.routing import MessageRouter, OutboxConsumer
 # The data columns of a deal since the source began to record where each lead came from.
 _WIDER_DEAL = DEALS.wire_columns | {"lead_source": "string"}
 
+BRANCH_DEALS = replace(DEALS, columns=_WIDER_DEAL, topic_prefix="crm.branch.")
+
 
 def unwrap_deal_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deals topic as one typed row per change. A delete shows the row as it was."""
@@ -39,6 +43,14 @@ def decode_avro_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_topic(messages, registry, _WIDER_DEAL)
 
 
+def replicate_avro_topic(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Build the branch office's deals replica from its Avro topic, read as a stream, and return its rows."""
+    warehouse = Warehouse(spark, root, [BRANCH_DEALS])
+    frames, registry = stream_table(spark, data_dir, "avro_messages"), read_table(spark, data_dir, "avro_schemas")
+    ReplicaConsumer(warehouse).catch_up(as_json_messages(frames, registry))
+    return warehouse.replicas[BRANCH_DEALS.name].rows()
+
+
 def infer_replica_schema(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Create empty replicas from nothing but the change events, and return their columns, types and keys."""
     return create_inferred_replicas(Warehouse(spark, root), read_for_parsing(spark, data_dir, "change_messages"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,32 +26,80 @@ _HEADER_BYTES = 5
 MAX_SCHEMAS = 10_000
 
 
-def frame_schema_id(frame: Column) -> Column:
+def decode_topic(messages: DataFrame, registry: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """One typed row per message, copies once, with the image ``columns`` of the row that it affects.
+
+    Fields are matched by name, and those that a writer schema lacks are null. ``status`` is ``tombstone``,
+    ``bad_frame``, ``unknown_schema``, ``undecodable`` or ``ok``; a bad message never stops the job. ``id``
+    comes from the key whatever the status.
+    """
+    schemas = _writer_schemas(registry)
+    image = struct_type(columns)
+    envelope_type = struct_type({"before": image, "after": image, "op": "string", "ts_ms": "bigint"})
+    key, value = F.col("msg_key"), F.col("msg_value")
+    originals = messages.select(*MESSAGE_ID, key, value).distinct()
+    decoded = originals.select(
+        *MESSAGE_ID,
+        value.isNull().alias("is_tombstone"),
+        _schema_id(value).alias("schema_id"),
+        _decode(key, _having(schemas, "id"), "struct<id: bigint>")["id"].alias("id"),
+        _decode(value, _having(schemas, "op"), envelope_type).alias("envelope"),
+    )
+    status = (
+        F.when(F.col("is_tombstone"), "tombstone")
+        .when(F.col("schema_id").isNull(), "bad_frame")
+        .when(~F.col("schema_id").isin(list(schemas)), "unknown_schema")
+        .when(F.col("envelope").isNull(), "undecodable")
+        .otherwise("ok")
+    )
+    opened = decoded.select(*MESSAGE_ID, status.alias("status"), "schema_id", "id", "envelope.*")
+    return opened.withColumn("image", affected_image()).select(
+        *MESSAGE_ID, "status", "schema_id", "id", "op", "ts_ms", "image.*"
+    )
+
+
+def as_json_messages(messages: DataFrame, registry: DataFrame) -> DataFrame:
+    """Spell Avro keys and values as JSON, with all their fields, so that any consumer can take the topic.
+
+    Works on streams too. A frame that cannot be read goes on as ``avro:`` and its bytes in hex, and so ends
+    up whole among the dead letters. The registry is read once: restart a consumer before a new schema is used.
+    """
+    schemas = _writer_schemas(registry)
+
+    def as_json(name: str) -> Column:
+        text = _decode(F.col(name), schemas, "string", avro_records.read_as_json)
+        return F.coalesce(text, F.concat(F.lit("avro:"), F.hex(name)))
+
+    return messages.withColumns({name: as_json(name) for name in ("msg_key", "msg_value")})
+
+
+def _schema_id(frame: Column) -> Column:
     """The writer schema that a frame names; null if the frame is too short or does not begin with zero."""
     is_framed = (F.length(frame) >= _HEADER_BYTES) & (F.hex(F.substring(frame, 1, 1)) == "00")
     return F.when(is_framed, F.conv(F.hex(F.substring(frame, 2, 4)), 16, 10).cast("bigint"))
 
 
-def decode_frames(frame: Column, schemas: Mapping[int, dict], record_type: str) -> Column:
-    """Read each frame under the schema it names, into ``record_type``; null if that fails.
-
-    Fields are matched by name, and those that a writer schema lacks are null.
-    """
-    spark_type = DataType.fromDDL(record_type)
+def _decode(
+    frame: Column,
+    schemas: Mapping[int, dict],
+    result_type: str,
+    read: Callable[[pa.Array, dict], pa.Array] = avro_records.read_records,
+) -> Column:
+    """Read each frame under the schema that it names; null if that fails."""
+    spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
-    read_records = avro_records.read_records
 
     def decode(schema_ids: pa.Array, bodies: pa.Array) -> pa.Array:
         decoded = pa.nulls(len(bodies), arrow_type)
         for schema_id in schemas.keys() & set(schema_ids.unique().to_pylist()):
             is_own = pc.equal(schema_ids, schema_id).fill_null(False)
-            records = read_records(bodies.filter(is_own), schemas[schema_id]).cast(arrow_type)
+            records = read(bodies.filter(is_own), schemas[schema_id]).cast(arrow_type)
             places = pc.subtract(pc.cumulative_sum(is_own.cast(pa.int64())), 1)
             decoded = pc.if_else(is_own, records.take(pc.if_else(is_own, places, None)), decoded)
         return decoded
 
     body = F.substring(frame, _HEADER_BYTES + 1, F.length(frame))
-    return F.arrow_udf(decode, spark_type)(frame_schema_id(frame), body)
+    return F.arrow_udf(decode, spark_type)(_schema_id(frame), body)
 
 
 def _writer_schemas(registry: DataFrame) -> dict[int, dict]:
@@ -67,33 +115,3 @@ def _having(schemas: Mapping[int, dict], field_name: str) -> dict[int, dict]:
         for schema_id, schema in schemas.items()
         if isinstance(schema, dict) and any(field["name"] == field_name for field in schema.get("fields", ()))
     }
-
-
-def decode_topic(messages: DataFrame, registry: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """One typed row per message, copies once, with the image ``columns`` of the row that it affects.
-
-    ``status`` is ``tombstone``, ``bad_frame``, ``unknown_schema``, ``undecodable`` or ``ok``; a bad message
-    never stops the job. ``id`` comes from the key whatever the status.
-    """
-    schemas = _writer_schemas(registry)
-    image = struct_type(columns)
-    envelope_type = struct_type({"before": image, "after": image, "op": "string", "ts_ms": "bigint"})
-    key, value = F.col("msg_key"), F.col("msg_value")
-    decoded = messages.select(*MESSAGE_ID, key, value).distinct().select(
-        *MESSAGE_ID,
-        value.isNull().alias("is_tombstone"),
-        frame_schema_id(value).alias("schema_id"),
-        decode_frames(key, _having(schemas, "id"), "struct<id: bigint>")["id"].alias("id"),
-        decode_frames(value, _having(schemas, "op"), envelope_type).alias("envelope"),
-    )
-    status = (
-        F.when(F.col("is_tombstone"), "tombstone")
-        .when(F.col("schema_id").isNull(), "bad_frame")
-        .when(~F.col("schema_id").isin(list(schemas)), "unknown_schema")
-        .when(F.col("envelope").isNull(), "undecodable")
-        .otherwise("ok")
-    )
-    opened = decoded.select(*MESSAGE_ID, status.alias("status"), "schema_id", "id", "envelope.*")
-    return opened.withColumn("image", affected_image()).select(
-        *MESSAGE_ID, "status", "schema_id", "id", "op", "ts_ms", "image.*"
-    )

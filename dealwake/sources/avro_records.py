@@ -9,6 +9,8 @@ several types are stepped over and read as null.
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,6 +27,13 @@ def read_records(bodies: pa.Array, schema: dict) -> pa.StructArray:
     return pc.if_else(whole, records, None)
 
 
+def read_as_json(bodies: pa.Array, schema: dict) -> pa.StringArray:
+    """The results of :func:`read_records` as compact JSON, with decimals quoted."""
+    spell = json.JSONEncoder(ensure_ascii=False, separators=(",", ":"), default=str).encode
+    records = read_records(bodies, schema).to_pylist()
+    return pa.array([None if record is None else spell(record) for record in records], pa.string())
+
+
 class _Reader:
     """Each method reads one value from the records marked ``wanted`` and leaves the others where they are."""
 

@@ -27,7 +27,9 @@ def from_kafka_records(records: DataFrame, payload_type: str = "string") -> Data
     )
 
 
-def stream_kafka(spark: SparkSession, servers: str, tables: Sequence[TableSpec], **options: str) -> DataFrame:
+def stream_kafka(
+    spark: SparkSession, servers: str, tables: Sequence[TableSpec], payload_type: str = "string", **options: str
+) -> DataFrame:
     """Subscribe to the tables' topics, from the earliest offset unless the consumer has stored one.
 
     Needs the ``spark-sql-kafka`` package on the cluster.
@@ -36,8 +38,10 @@ def stream_kafka(spark: SparkSession, servers: str, tables: Sequence[TableSpec],
         "kafka.bootstrap.servers": servers,
         "subscribe": ",".join(table.topic for table in tables),
         "startingOffsets": "earliest",
+        # A hot key fills one partition of its topic; this lets Spark read that with several tasks.
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
     }
-    return from_kafka_records(spark.readStream.format("kafka").options(**subscription | options).load())
+    return from_kafka_records(spark.readStream.format("kafka").options(**subscription | options).load(), payload_type)
 
 
 class FileTopics:

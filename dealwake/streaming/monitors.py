@@ -1,4 +1,4 @@
-"""Consumers that watch the change stream itself: progress, rates, bursts, lateness and early references.
+"""Consumers that watch the change stream itself: progress, rates, bursts, lateness and early arrivals.
 
 None of them drops a change for being late, and none relies on the order in which batches come.
 """
@@ -196,7 +196,7 @@ class LatenessMonitor(Consumer):
         return self._late.read()
 
 
-class EarlyReferenceMonitor(Consumer):
+class EarlyArrivalMonitor(Consumer):
     """Finds changes of ``table`` that reached the broker before the parent row which their ``column`` names.
 
     Topics are not ordered against each other, so a deal can overtake its account. Names in ``known_parents``

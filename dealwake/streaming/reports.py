@@ -11,7 +11,7 @@ from dealwake.catalog import OPEN_STAGES
 from dealwake.functions.dates import DAY_MS, period_number
 from dealwake.functions.money import TOTAL_TYPE, money_sum
 from dealwake.operators.star import closed
-from dealwake.stores.replica import LATEST_CHANGE, Replica
+from dealwake.stores.replica import LATEST_CHANGE
 from dealwake.stores.table import Snapshot, StoredTable
 from dealwake.stores.warehouse import Warehouse
 from dealwake.workspace import scratch_scope

@@ -8,9 +8,11 @@ from random import Random
 import pyarrow as pa
 import pytest
 
-from dealwake.plans.replication import decode_avro_topic
+from dealwake.plans.replication import BRANCH_DEALS, decode_avro_topic, replicate_avro_topic
+from dealwake.sources.avro import as_json_messages
 from dealwake.sources.avro_records import read_records
 from dealwake.sources.tables import read_table
+from dealwake.streaming.replication import BufferConsumer
 from tests.builders import message
 from tests.comparison import assert_same_rows
 
@@ -32,6 +34,7 @@ SCHEMAS = {
     2: envelope_schema(account="string", close_value=MONEY),
     2**31 + 3: envelope_schema(lead_source="string", close_value=MONEY, retired="int", account="string"),
 }
+REGISTRY = [{"schema_id": schema_id, "schema_text": json.dumps(schema)} for schema_id, schema in SCHEMAS.items()]
 
 
 def encode(value, schema, named=None):
@@ -103,7 +106,7 @@ def test_each_message_gets_a_status_and_fields_match_by_name(spark, inputs):
     values = [create, delete, None, b"\0\0\0\2", b"\1" + create[1:], b"\0\0\0\0\x09", create[:-1], key]
     sent = [message(offset, None, value, msg_key=key) for offset, value in enumerate(values)]
     inputs.add("avro_messages", [*sent, sent[0], message(8, None, create, msg_key=key[:5])])
-    inputs.add("avro_schemas", [{"schema_id": n, "schema_text": json.dumps(text)} for n, text in SCHEMAS.items()])
+    inputs.add("avro_schemas", REGISTRY)
 
     decoded = decode_avro_topic(spark, inputs.path)
     nothing = (None,) * 5
@@ -133,3 +136,24 @@ def test_the_sample_topic_decodes_to_what_its_frames_hold(spark, sample_dir):
     for found in readable:
         before = next(field for field in json.loads(registry[found.schema_id])["fields"] if field["name"] == "before")
         assert encode(found.asDict(), before["type"]) in found.msg_value
+
+
+def test_a_consumer_takes_avro_as_json_and_keeps_unreadable_frames_whole(inputs, warehouse):
+    create = frame(2, {"after": {"id": 7, "close_value": Decimal("5.00")}, "op": "c", "ts_ms": 10})
+    sent = [message(n, None, value, msg_key=frame(1, {"id": 7})) for n, value in enumerate([create, b"\1\xff", None])]
+    inputs.add("avro_messages", sent)
+    inputs.add("avro_schemas", REGISTRY)
+    stream = as_json_messages(inputs.stream("avro_messages"), inputs.read("avro_schemas"))
+    consumer = BufferConsumer(warehouse).catch_up(stream)
+
+    stored = '{"before":null,"after":{"id":7,"account":null,"close_value":"5.00"},"op":"c","ts_ms":10}'
+    assert_same_rows(warehouse.buffer.streamed_events().select("id", "entry_value"), [(7, stored)])
+    assert_same_rows(consumer.dead_letters.read().select("msg_value"), [("avro:01FF",)])
+
+
+def test_the_sample_topic_replicates_to_each_rows_last_decoded_change(spark, sample_dir):
+    decoded = decode_avro_topic(spark, sample_dir).dropna(subset=["id", "ts_ms"]).orderBy("msg_offset", "msg_partition")
+    last = {found.id: found for found in decoded.collect() if found.op in ("c", "u", "r", "d")}
+    columns = ("id", *BRANCH_DEALS.columns, "ts_ms")
+    expected = [(*(found[name] for name in columns), None) for found in last.values() if found.op != "d"]
+    assert_same_rows(replicate_avro_topic(spark, sample_dir), expected)

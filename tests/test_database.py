@@ -3,6 +3,9 @@
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from dealwake.catalog import TableSpec
+from dealwake.jobs.capture import publish_snapshot
+from dealwake.operators.changes import table_changes
 from dealwake.sources.database import SETTINGS_PREFIX, Database
 from dealwake.sources.tables import read_table
 from tests.comparison import assert_same_rows, rows_of
@@ -33,3 +36,10 @@ def test_the_settings_name_the_database_and_its_properties(spark, database, conf
     named = Database.from_settings(spark)
     named.write(spark.range(3), "ids")
     assert_same_rows(named.read("ids"), [(0,), (1,), (2,)])
+
+
+def test_a_snapshot_of_a_database_table_carries_dates_as_day_numbers(spark, database, warehouse):
+    visits = TableSpec("visits", {"day": "date"})
+    database.write(spark.sql("SELECT 7L AS id, DATE '1970-01-04' AS day"), visits.name)
+    publish_snapshot(warehouse, 10, [visits], database)
+    assert_same_rows(table_changes(warehouse.topics.read(), visits).select("id", "op", "after.day"), [(7, "r", 3)])

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from dealwake.catalog import ACCOUNTS, CRM_TABLES, DEALS, PRODUCTS
-from dealwake.jobs import load
+from dealwake.jobs import capture, load
 from dealwake.operators.validation import check_lines, list_breaches
 from dealwake.plans.loading import snapshot_capture
 from dealwake.plans.run_time import RUN_STAMP
@@ -153,11 +153,11 @@ def test_publications_follow_each_other_and_are_made_once(inputs, warehouse):
     inputs.add("products", [row(1, product="Old")])
     inputs.add("accounts", [row(1, account="Not captured")])
     inputs.add("csv_lines", csv_file("products", "New,Pump,1"))
-    load.publish_snapshot(warehouse.adopt_source_tables(inputs.path), 10, [PRODUCTS])
+    capture.publish_snapshot(warehouse.adopt_source_tables(inputs.path), 10, [PRODUCTS])
     load.load_export(warehouse, inputs.read("csv_lines"), "monday", [PRODUCTS])
     for stamp in (20, 30):
-        load.publish_snapshot(warehouse, 10, [PRODUCTS])
-        load.publish_loaded_rows(warehouse, stamp)
+        capture.publish_snapshot(warehouse, 10, [PRODUCTS])
+        capture.publish_loaded_rows(warehouse, stamp)
 
     in_order = [json.loads(sent.msg_value) for sent in warehouse.topics.read().orderBy("msg_offset").collect()]
     assert [(value["op"], value["after"]["product"]) for value in in_order] == [("r", "Old"), ("c", "New")]
