@@ -211,6 +211,7 @@ def _parser() -> ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. Its intermediate files are removed when it ends."""
     options = _parser().parse_args(arguments)
     if options.run is None:
         for name, query in ready_made_queries().items():

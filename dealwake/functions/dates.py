@@ -55,6 +55,7 @@ def period_number(stamp: Column, period_ms: int) -> Column:
 
 
 def utc_day(time: Column) -> Column:
+    """The date of a timestamp in UTC."""
     return F.date_from_unix_date(period_number(F.unix_millis(time), DAY_MS).cast("int"))
 
 

@@ -71,6 +71,7 @@ def judge_envelope(parsed: str, images: Sequence[str] = ("after",)) -> Column:
 
 
 def key_json() -> Column:
+    """The message key of the current row."""
     return F.to_json(F.struct("id"))
 
 

@@ -40,6 +40,7 @@ def _any_name(tables: Sequence[TableSpec]) -> str:
 
 
 def event_key(table_name: Column, row_id: Column, stamp: Column) -> Column:
+    """``crm:TABLE:ID:TS_MS``, the key of an event in the buffer."""
     return F.concat_ws(":", F.lit(KEY_PREFIX), table_name, row_id, stamp)
 
 

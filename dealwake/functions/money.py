@@ -14,4 +14,5 @@ def money_sum(amount: Column | str) -> Column:
 
 
 def or_zero(amount: Column | str) -> Column:
+    """An amount as a total, with null counting as 0."""
     return F.coalesce(amount, F.lit(0)).cast(TOTAL_TYPE)

@@ -40,6 +40,7 @@ def has_won_value() -> Column:
 
 
 def is_training_deal(cutoff: date) -> Column:
+    """Whether a deal was won for a positive value before ``cutoff``."""
     return has_won_value() & closed_before(cutoff)
 
 

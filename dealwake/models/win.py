@@ -17,7 +17,7 @@ from dealwake.models.features import closed_before, log_size
 from dealwake.workspace import materialize
 
 _PREDICTORS = ("product", "series", "sector", "regional_office", "size_class")
-_HASHED_FEATURES = 1 << 14
+_HASHED_FEATURES = 1 << 12
 
 # Effects are expected to be about this large, in log odds. That shrinks those of rare names towards zero.
 _EFFECT_SCALE = 0.4
@@ -28,6 +28,7 @@ def _is_decided() -> Column:
 
 
 def is_training_deal(cutoff: date) -> Column:
+    """Whether a deal was won or lost before ``cutoff``."""
     return _is_decided() & closed_before(cutoff)
 
 
@@ -53,7 +54,7 @@ def train(deals: DataFrame, path: str) -> None:
 
     hasher = FeatureHasher(inputCols=list(_PREDICTORS), outputCol="features", numFeatures=_HASHED_FEATURES)
     regression = LogisticRegression(
-        weightCol="weight", regParam=1 / (deal_count * _EFFECT_SCALE**2), standardization=False, maxIter=50, tol=1e-4
+        weightCol="weight", regParam=1 / (deal_count * _EFFECT_SCALE**2), standardization=False, maxIter=50, tol=1e-3
     )
     Pipeline(stages=[hasher, regression]).fit(examples).save(path)
 

@@ -129,6 +129,7 @@ def faulty_entries(opened: DataFrame) -> DataFrame:
 
 
 def archived_events(objects: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
+    """Every usable envelope of every readable history, with its batch, table, id, stamp and op."""
     return sound_events(open_objects(objects, tables))
 
 

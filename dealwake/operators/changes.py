@@ -34,10 +34,12 @@ def headers_only(tables: Sequence[TableSpec]) -> list[TableSpec]:
 
 
 def on_topics(messages: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
+    """The messages on the topics of ``tables``."""
     return messages.where(F.col("topic").isin([table.topic for table in tables]))
 
 
 def is_change() -> Column:
+    """Whether a routed message is an upsert or a delete."""
     return F.expr("action IN ('upsert', 'delete')")
 
 

@@ -81,60 +81,52 @@ def subtree_totals(nodes: DataFrame) -> DataFrame:
     ancestor it points at, so after pass *k* a node has heard of all descendants fewer than 2^k links
     away. A node whose pointer runs past the top drops out, and what it is handed later is added at the end.
     """
-    shares = materialize(
-        nodes.select(
-            "node",
-            "own",
-            F.col("parent").alias("ancestor"),
-            F.col("node").alias("least"),
-            F.lit(1).cast("bigint").alias("members"),
-            F.col("own").alias("amount"),
-        )
-    )
-    has_ancestor = F.col("ancestor").isNotNull()
-    pieces, progress_before = [shares.where(~has_ancestor)], None
+    start = nodes.selectExpr("node", "own", "parent AS ancestor", "node AS least", "1L AS members", "own AS amount")
+    shares, has_ancestor = materialize(start), F.isnotnull("ancestor")
+    dropped_out, progress_before = [shares.where(~has_ancestor)], None
     while True:
         shares = materialize(_hand_up(shares.where(has_ancestor)))
-        pieces.append(shares.where(~has_ancestor))
+        dropped_out.append(shares.where(~has_ancestor))
         circling = shares.where(has_ancestor)
         # These three counts fall, in turn, until every chain has ended, only nodes on cycles are still
         # handed anything, and each cycle has agreed on its least node.
-        progress = circling.agg(
-            F.count("*"), F.count_if("handed"), F.count_distinct(F.when(F.col("handed"), F.col("least")))
-        ).first()
+        counts = ("count(*)", "count_if(handed)", "count(DISTINCT if(handed, least, NULL))")
+        progress = circling.selectExpr(*counts).first()
         if progress[0] == 0 or progress == progress_before:
             break
         progress_before = progress
 
-    # On a cycle the totals have gone around more than once. All that leads to a cycle reaches each node on it.
-    per_cycle = circling.groupBy("cycle").agg(F.count("*").alias("members"), F.sum("own").alias("amount"))
-    on_cycle = lookup(circling.where("handed").select("node", "own", "cycle"), per_cycle, "cycle")
-    everything = stack([*pieces, circling.where(~F.col("handed")), on_cycle])
-    return everything.groupBy("node").agg(
+    totals = stack([*dropped_out, circling.where("NOT handed"), _cycle_totals(circling)])
+    return totals.groupBy("node").agg(
         F.max("own").alias("own"), F.sum("members").alias("members"), F.sum("amount").alias("amount")
     )
 
 
+def _cycle_totals(circling: DataFrame) -> DataFrame:
+    """On a cycle the totals have gone around many times, so count afresh: all that leads to it reaches each node."""
+    per_cycle = circling.groupBy("cycle").agg(F.count("*").alias("members"), F.sum("own").alias("amount"))
+    return lookup(circling.where("handed").select("node", "own", "cycle"), per_cycle, "cycle")
+
+
 def _hand_up(shares: DataFrame) -> DataFrame:
-    """One pass of :func:`subtree_totals`. ``least`` is the least node that a pointer has passed over."""
+    """One pass of :func:`subtree_totals`. Besides the totals, it keeps for each node:
+
+    * ``ancestor``: where its pointer stands, twice as far up as before; null once that is past the top.
+    * ``handed``: whether another pointer stood on it. In the end that is true only on cycles.
+    * ``least``: the least node that its pointer has passed over.
+    * ``cycle``: its ancestor's ``least``, which in the end names the cycle that it leads to.
+    """
     above = shares.select("node", "ancestor", "least").toDF("ancestor", "beyond", "cycle")
-    jumped = lookup(shares.drop("cycle"), above, "ancestor", "left").select(
-        "node",
-        "own",
-        F.struct(F.col("beyond").alias("ancestor"), F.least("least", "cycle").alias("least"), "cycle").alias("pointer"),
-        "members",
-        "amount",
-    )
-    handed = shares.select(F.col("ancestor").alias("node"), "members", "amount")
-    gathered = (
-        stack([jumped, handed])
-        .groupBy("node")
-        .agg(
-            F.max("own").alias("own"),
-            F.max("pointer").alias("pointer"),
-            F.bool_or(F.col("pointer").isNull()).alias("handed"),
-            F.try_sum("members").alias("members"),
-            F.try_sum("amount").alias("amount"),
-        )
+    pointer = "struct(beyond AS ancestor, least(least, cycle) AS least, cycle) AS pointer"
+    jumped = lookup(shares.drop("cycle"), above, "ancestor", "left")
+    kept = jumped.selectExpr("node", "own", pointer, "members", "amount")
+    handed = shares.selectExpr("ancestor AS node", "members", "amount")
+    figures = (
+        "max(own) AS own",
+        "max(pointer) AS pointer",
+        "bool_or(pointer IS NULL) AS handed",
+        "try_sum(members) AS members",
+        "try_sum(amount) AS amount",
     )
+    gathered = stack([kept, handed]).groupBy("node").agg(*map(F.expr, figures))
     return gathered.select("node", "own", "pointer.*", "handed", "members", "amount")

@@ -115,9 +115,12 @@ def chain_gaps(changes: DataFrame) -> DataFrame:
 
 
 def late_changes(headers: DataFrame) -> DataFrame:
-    """Changes that arrived after a change to the same row with a greater stamp, and by how much."""
+    """Changes that arrived after a change to the same row with a greater stamp, and by how much.
+
+    ``headers`` is read more than once. Copies of a late change are each reported.
+    """
     columns = ("table_name", "msg_partition", "msg_offset", "id", "ts_ms")
-    line = Timeline.of(materialize(headers.select(*columns).distinct()), ["id", "table_name"], ARRIVAL_ORDER)
+    line = Timeline.of(headers.select(*columns), ["id", "table_name"], ARRIVAL_ORDER)
     late = line.scan(peak=max_before(F.col("ts_ms"))).rows.where(F.col("peak") > F.col("ts_ms"))
     return late.select(*columns, (F.col("peak") - F.col("ts_ms")).alias("behind_ms"))
 

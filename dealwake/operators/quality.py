@@ -20,6 +20,7 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
 
 
 def null_rows(rows: DataFrame, column: str) -> DataFrame:
+    """The rows in which a column is null."""
     return rows.where(F.col(column).isNull())
 
 
@@ -62,6 +63,7 @@ class DataTest:
     test: str
 
     def failing_rows(self, models: Mapping[str, DataFrame]) -> DataFrame:
+        """The repeated values or null rows that make this test fail."""
         return _CHECKS[self.test](models[self.model], self.column)
 
 

@@ -31,6 +31,7 @@ _LATEST_BATCH_TS = f"max(struct({BATCH_VERSION}, batch_ts))"
 
 
 def is_live() -> Column:
+    """Whether a record is a row rather than the tombstone of one."""
     return F.expr(f"{DELETED} IS NOT TRUE")
 
 

@@ -49,47 +49,58 @@ def _per_name(replicas: Replicas, table: str, name: str, *attributes: str) -> Da
 
 
 def by_account(replicas: Replicas) -> DataFrame:
+    """Revenue per known account."""
     return _per_name(replicas, "accounts", "account")
 
 
 def by_sector(replicas: Replicas) -> DataFrame:
+    """Revenue per sector of the account. A null sector is a group."""
     return _total(_per_name(replicas, "accounts", "account", "sector"), "sector")
 
 
 def by_product(replicas: Replicas) -> DataFrame:
+    """Revenue per known product. Misspelt names are not repaired."""
     return _per_name(replicas, "products", "product")
 
 
 def by_product_series(replicas: Replicas) -> DataFrame:
+    """Revenue per series of the product. A null series is a group."""
     return _total(_per_name(replicas, "products", "product", "series"), F.col("series").alias("product_series"))
 
 
 def by_sales_agent(replicas: Replicas) -> DataFrame:
+    """Revenue per known agent."""
     return _per_name(replicas, "sales_teams", "sales_agent")
 
 
 def by_manager(replicas: Replicas) -> DataFrame:
+    """Revenue per manager that the agent has now, whoever it was when the deal closed."""
     return _total(_per_name(replicas, "sales_teams", "sales_agent", "manager"), "manager")
 
 
 def by_day(replicas: Replicas) -> DataFrame:
+    """Revenue per day of engagement."""
     return _total(_engaged_amounts(replicas), "engage_date")
 
 
 def by_month(replicas: Replicas) -> DataFrame:
+    """Revenue per year and month of engagement."""
     return _total(_engaged_amounts(replicas), "year", "month")
 
 
 def by_quarter(replicas: Replicas) -> DataFrame:
+    """Revenue per year and quarter of engagement."""
     return _total(_engaged_amounts(replicas), "year", "quarter")
 
 
 def by_product_and_sector(replicas: Replicas) -> DataFrame:
+    """Revenue per product and sector, of deals whose product and account are both known."""
     in_sector = lookup(_closed_amounts(replicas), by_name(replicas["accounts"], "account", "sector"), "account")
     return _total(in_sector, "product", "sector").join(by_name(replicas["products"], "product"), "product")
 
 
 def by_sales_agent_and_day(replicas: Replicas) -> DataFrame:
+    """Revenue per known agent and day of engagement."""
     daily = _total(_engaged_amounts(replicas), "sales_agent", "engage_date")
     return daily.join(by_name(replicas["sales_teams"], "sales_agent"), "sales_agent")
 

@@ -119,6 +119,7 @@ class Timeline:
 
     @property
     def rows(self) -> DataFrame:
+        """The rows with the columns that the scans have added."""
         return self.sliced.drop(_IS_CUT, _SLICE)
 
     def where(self, condition: Column) -> Timeline:

@@ -9,11 +9,6 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
-def hidden_name() -> str:
-    """A new folder name that Spark's file readers skip."""
-    return f"_staged-{uuid4().hex}"
-
-
 class Folder:
     """A folder on a Hadoop file system. Methods take names relative to it."""
 
@@ -72,11 +67,14 @@ class Folder:
         raise OSError(f"Could not publish {self.path_of(staged)} as {self.path_of(name)}")
 
     @contextmanager
-    def temporary_child(self) -> Iterator[str]:
-        """Make a folder with a new name, yield its path, then remove it again."""
-        own_name = f"scratch-{uuid4().hex}"
+    def staging(self) -> Iterator[str]:
+        """Make a folder under a new name that Spark's listings skip, and yield that name.
+
+        Whatever the block has not published out of that folder is removed with it.
+        """
+        own_name = f"_staged-{uuid4().hex}"
         self.create(own_name)
         try:
-            yield self.path_of(own_name)
+            yield own_name
         finally:
             self._system.delete(self._at(own_name), True)

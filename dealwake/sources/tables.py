@@ -56,6 +56,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one of ``INPUT_TABLES``. With the schema declared, no file is opened until the rows are needed."""
     return spark.read.schema(schema_ddl(INPUT_TABLES[name])).parquet(table_path(data_dir, name))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealwake.catalog import TableSpec, schema_ddl
-from dealwake.sources.files import Folder, hidden_name
+from dealwake.sources.files import Folder
 from dealwake.sources.tables import MESSAGE_COLUMNS
 
 # monotonically_increasing_id counts the rows of a partition in this many low bits.
@@ -61,22 +61,25 @@ class FileTopics:
         if publication in earlier:
             return
         row_number = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
-        staged = hidden_name()
-        messages.select(
+        numbered = messages.select(
             F.lit(topic).alias("topic"),
             F.spark_partition_id().alias("msg_partition"),
             (row_number + (len(earlier) << _ROW_BITS)).alias("msg_offset"),
             F.timestamp_millis(F.lit(stamp)).alias("msg_time"),
             "msg_key",
             "msg_value",
-        ).write.parquet(self._folder.path_of(staged))
+        )
         self._folder.create(topic)
-        self._folder.publish(staged, f"{topic}/{publication}")
+        with self._folder.staging() as staged:
+            numbered.write.parquet(self._folder.path_of(staged), mode="append")
+            self._folder.publish(staged, f"{topic}/{publication}")
 
     def read(self) -> DataFrame:
+        """The messages of all topics."""
         return self._load(self._spark.read)
 
     def stream(self) -> DataFrame:
+        """The messages of all topics, and those of every later publication."""
         return self._load(self._spark.readStream)
 
     def _load(self, reader) -> DataFrame:

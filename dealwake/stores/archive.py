@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealwake.catalog import schema_ddl
-from dealwake.sources.files import Folder, hidden_name
+from dealwake.sources.files import Folder
 from dealwake.sources.tables import empty_table
 
 _COLUMNS = {
@@ -41,11 +41,11 @@ class ChangeArchive:
 
         Each task writes one file per batch and table that it holds, so many batches should come clustered.
         """
-        staged = hidden_name()
         in_order = entries.select(*_COLUMNS).sortWithinPartitions(*_PARTITIONS, "id")
-        in_order.write.partitionBy(*_PARTITIONS).parquet(self._folder.path_of(staged))
-        for batch in self._folder.children(staged):
-            self._folder.publish(f"{staged}/{batch}", batch)
+        with self._folder.staging() as staged:
+            in_order.write.partitionBy(*_PARTITIONS).parquet(self._folder.path_of(staged), mode="append")
+            for batch in self._folder.children(staged):
+                self._folder.publish(f"{staged}/{batch}", batch)
 
     def entries(self, batch: str | None = None) -> DataFrame:
         """All entries, or those of one batch, for which no other folder is even listed."""
@@ -56,4 +56,5 @@ class ChangeArchive:
         return reader.parquet(self._folder.path_of(folder)).select(*_COLUMNS)
 
     def events(self) -> DataFrame:
+        """The entries whose envelopes can be applied."""
         return self.entries().where(F.col("op").isNotNull())

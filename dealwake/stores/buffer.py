@@ -34,6 +34,7 @@ class ChangeBuffer(StoredTable):
         self.create(path, {HIGH_WATER_MARK: stored_mark(self.scan({path: 0}))})
 
     def mark(self, snapshot: Snapshot | None = None) -> int | None:
+        """The high-water mark; None until the buffer has one."""
         return (snapshot or self.snapshot()).marks.get(HIGH_WATER_MARK)
 
     def add(self, messages: DataFrame, latest_stamp: int) -> None:

@@ -32,6 +32,7 @@ def _record_columns(table: TableSpec) -> dict[str, str]:
 
 
 def data_columns(snapshot: Snapshot) -> dict[str, str]:
+    """A replica's columns without its id, stamps and versions."""
     return {name: kind for name, kind in snapshot.columns.items() if name not in RESERVED_COLUMNS}
 
 
@@ -82,8 +83,10 @@ class TruncatableReplica(StoredTable):
         return records_worth_keeping(self._not_void(records, self.snapshot()))
 
     def rows(self) -> DataFrame:
+        """The rows that the changes since the last truncate leave."""
         snapshot = self.snapshot()
         return live_rows(merge_records(self._not_void(self.scan(snapshot.parts), snapshot)))
 
     def apply(self, changes: DataFrame, truncated_at: int | None) -> None:
+        """Store changes, and the stamp of the latest truncate that came with them, in one commit."""
         self.upsert(change_records(changes), marks={LAST_TRUNCATE: truncated_at})

@@ -21,12 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealwake.catalog import UNDECIDED, quoted, schema_ddl
-from dealwake.sources.files import Folder, hidden_name
+from dealwake.sources.files import Folder
 from dealwake.sources.tables import empty_table
 
 # Paths of Parquet folders, oldest first, and their sizes in bytes.
 Parts = dict[str, int]
 
+_MANIFEST = "manifest.json"
+
 # The keys of recent parts are broadcast only while those parts, with all their columns, stay under this size.
 _MAX_BROADCAST_BYTES = 64 << 20
 
@@ -65,13 +67,13 @@ class StoredTable:
         merge: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         self.spark = spark
-        self._folder = Folder(spark, path)
+        self._data, self._versions = Folder(spark, f"{path}/data"), Folder(spark, f"{path}/versions")
         self._key = list(key)
         self._merge = merge
         self._absent = self._latest = Snapshot(-1, dict(columns), {}, {}, {})
 
     def exists(self) -> bool:
-        return self._folder.exists(_manifest(0))
+        return self._has_version(0)
 
     def create(self, adopt: str | None = None, marks: Mapping[str, int | None] | None = None) -> None:
         """Create the table unless it exists. ``adopt`` names Parquet files to start from, without copying them."""
@@ -81,18 +83,13 @@ class StoredTable:
             self._publish(Snapshot(0, self._absent.columns, parts, _raised({}, marks), {}))
 
     def snapshot(self, version: int | None = None) -> Snapshot:
-        """The given version, or the latest. That is found by bisection, as the list of versions only grows."""
+        """The given version, or the latest. A table that does not exist yet is at version -1."""
         known = self._latest
-        if version is None:
-            reach = 1
-            while self._folder.exists(_manifest(known.version + reach)):
-                reach *= 2
-            unseen = range(known.version + 1, known.version + reach)
-            version = known.version + bisect_left(unseen, True, key=lambda v: not self._folder.exists(_manifest(v)))
-        if version in (known.version, self._absent.version):
-            return known if version == known.version else self._absent
-        found = Snapshot(**json.loads(self._folder.read_text(f"{_manifest(version)}/manifest.json")))
-        self._latest = max(known, found, key=lambda snapshot: snapshot.version)
+        version = self._latest_version(known.version) if version is None else version
+        if version == known.version:
+            return known
+        found = Snapshot(**json.loads(self._versions.read_text(f"{_version_name(version)}/{_MANIFEST}")))
+        self._latest = found if version > known.version else known
         return found
 
     def scan(self, parts: Parts, columns: Mapping[str, str] | None = None) -> DataFrame:
@@ -127,9 +124,9 @@ class StoredTable:
 
     def stage(self, rows: DataFrame, columns: Mapping[str, str] | None = None) -> Parts:
         """Write a part that no reader sees until it is committed."""
-        name = f"data/{uuid4().hex}"
-        _conform(rows, columns or self.snapshot().columns).write.parquet(self._folder.path_of(name))
-        return {self._folder.path_of(name): self._folder.size(name)}
+        name = uuid4().hex
+        _conform(rows, columns or self.snapshot().columns).write.parquet(self._data.path_of(name))
+        return {self._data.path_of(name): self._data.size(name)}
 
     def commit(
         self,
@@ -149,7 +146,7 @@ class StoredTable:
         while True:
             current = self.snapshot()
             if replacing.keys() - current.parts.keys() or (only_after and only_after.version != current.version):
-                raise CommitConflict(f"{self._folder.path} was changed by another writer")
+                raise CommitConflict(f"{self._data.path} was changed by another writer")
             kept = {path: size for path, size in current.parts.items() if path not in replacing}
             successor = Snapshot(
                 current.version + 1,
@@ -169,7 +166,7 @@ class StoredTable:
         """Add rows that are one per key already. ``columns`` names any that the table is to gain."""
         widened = self.snapshot().columns | dict(columns or {})
         self.commit(self.stage(rows, widened), columns=columns, **commit_options)
-        self._merge_small_parts()
+        self.merge_small_parts()
 
     def overwrite(self, rows: DataFrame, marks: Mapping[str, int | None] | None = None) -> None:
         """Publish ``rows`` as the table's whole content. Earlier versions stay readable."""
@@ -181,14 +178,7 @@ class StoredTable:
         if len(snapshot.parts) > 1:
             self._rewrite(snapshot)
 
-    def superseded(self) -> list[str]:
-        """The table's own folders that earlier versions list and the latest does not. Adopted files never count."""
-        latest = self.snapshot()
-        ever_listed = {path for version in range(latest.version) for path in self.snapshot(version).parts}
-        present = (self._folder.path_of(f"data/{name}") for name in self._folder.children("data"))
-        return [path for path in present if path in ever_listed and path not in latest.parts]
-
-    def _merge_small_parts(self) -> None:
+    def merge_small_parts(self) -> None:
         """Merge the smallest parts, and each next one that is no larger than they are together.
 
         A large part is thus rewritten only when the table has about doubled.
@@ -203,15 +193,33 @@ class StoredTable:
             chosen[path] = size
         self._rewrite(replace(snapshot, parts=chosen))
 
+    def superseded(self) -> list[str]:
+        """The table's own folders that earlier versions list and the latest does not. Adopted files never count."""
+        latest = self.snapshot()
+        ever_listed = {path for version in range(latest.version) for path in self.snapshot(version).parts}
+        present = map(self._data.path_of, self._data.children())
+        return [path for path in present if path in ever_listed and path not in latest.parts]
+
+    def _has_version(self, version: int) -> bool:
+        return self._versions.exists(_version_name(version))
+
+    def _latest_version(self, known: int) -> int:
+        """Versions are numbered without gaps, so bisection finds the last without listing them all."""
+        reach = 1
+        while self._has_version(known + reach):
+            reach *= 2
+        unseen = range(known + 1, known + reach)
+        return known + bisect_left(unseen, True, key=lambda version: not self._has_version(version))
+
     def _rewrite(self, chosen: Snapshot) -> None:
         """Replace some parts by one with the same rows. If another writer has just merged them, that will do."""
         with suppress(CommitConflict):
             self.commit(self.stage(self.read(chosen), chosen.columns), replacing=chosen.parts)
 
     def _publish(self, snapshot: Snapshot) -> bool:
-        staged = f"versions/{hidden_name()}"
-        self._folder.write_text(f"{staged}/manifest.json", json.dumps(vars(snapshot), indent=1))
-        return self._folder.publish(staged, _manifest(snapshot.version))
+        with self._versions.staging() as staged:
+            self._versions.write_text(f"{staged}/{_MANIFEST}", json.dumps(vars(snapshot), indent=1))
+            return self._versions.publish(staged, _version_name(snapshot.version))
 
 
 def _conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -221,8 +229,8 @@ def _conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in stored.items()))
 
 
-def _manifest(version: int) -> str:
-    return f"versions/{version:012d}"
+def _version_name(version: int) -> str:
+    return f"{version:012d}"
 
 
 def _raised(marks: Mapping[str, int], offered: Mapping[str, int | None] | None) -> dict[str, int]:

@@ -69,17 +69,21 @@ class Warehouse:
         return ChangeArchive(self.spark, self.path("archive"))
 
     def replica_rows(self) -> dict[str, DataFrame]:
+        """The current rows of each replica, as the reports take them."""
         return {name: replica.rows() for name, replica in self.replicas.items()}
 
     def rejected_lines(self, table: TableSpec) -> StoredTable:
+        """The export lines that a table has turned down."""
         columns = {"export": "string", "file_name": "string", "line_no": "bigint", "line_text": "string"}
         return self._quarantine(f"lines/{table.name}", columns, ["export", "line_no"])
 
     def dead_letters(self, consumer: str) -> StoredTable:
+        """The messages that a consumer could not use."""
         return self._quarantine(f"messages/{consumer}", MESSAGE_COLUMNS, ["msg_partition", "msg_offset"])
 
     @cached_property
     def unreadable_objects(self) -> StoredTable:
+        """The archived bodies and envelopes that could not be read."""
         columns = {"object_path": "string", "ts_ms": "bigint", "envelope": "string"}
         return self._quarantine("objects", columns, ["object_path"])
 
@@ -95,10 +99,12 @@ class Warehouse:
         return self
 
     def adopt_replicas(self, data_dir: str) -> Warehouse:
+        """Start the replicas from ``data_dir``, but for those that exist."""
         for name, replica in self.replicas.items():
             replica.create(table_path(data_dir, name))
         return self
 
     def adopt_buffer(self, data_dir: str) -> Warehouse:
+        """Start the buffer and its mark from ``data_dir``, unless it exists."""
         self.buffer.adopt(table_path(data_dir, "change_buffer"))
         return self

@@ -16,12 +16,11 @@ from dealwake.functions.dates import MINUTE_MS, hour_start, period_number
 from dealwake.functions.envelopes import CREATE, DELETE, SNAPSHOT_READ, UPDATE
 from dealwake.operators.changes import ARRIVAL_ORDER, change_headers, headers_only, on_topics, route_messages
 from dealwake.operators.history import late_changes
-from dealwake.operators.joins import by_name, lookup, stack
-from dealwake.session import run_together
+from dealwake.operators.joins import by_name, lookup, narrow_to, stack
 from dealwake.stores.buffer import HIGH_WATER_MARK
 from dealwake.stores.warehouse import Warehouse
 from dealwake.streaming.consumer import Consumer, distinct
-from dealwake.workspace import cached, scratch_scope
+from dealwake.workspace import cached, materialize, scratch_scope
 
 _CHANGE_ID = ("table_name", "msg_partition", "msg_offset")
 
@@ -70,6 +69,7 @@ class ProgressMonitor(Consumer):
             self._partitions.upsert(partitions, marks={HIGH_WATER_MARK: latest})
 
     def progress(self) -> DataFrame:
+        """One row per partition, each with the high-water mark."""
         snapshot = self._partitions.snapshot()
         mark = F.lit(snapshot.marks.get(HIGH_WATER_MARK)).cast("bigint")
         return self._partitions.read(snapshot).withColumn("high_water_mark", mark)
@@ -99,6 +99,7 @@ class ChangeRateMonitor(Consumer):
         self._hours.upsert(batch)
 
     def rates(self) -> DataFrame:
+        """One row per table and hour that has had a change."""
         return self._hours.read()
 
 
@@ -132,6 +133,7 @@ class BurstMonitor(Consumer):
         self._cells.upsert(batch)
 
     def bursts(self, min_changes: int = 2) -> DataFrame:
+        """One row per burst: ``id``, its first and last stamp, and its number of changes."""
         in_order = Window.partitionBy("id").orderBy("cell")
         pause = F.col("first_ts") - F.lag("last_ts").over(in_order)
         cells = self._cells.read().withColumn("opens", pause > self._gap_ms)
@@ -173,26 +175,29 @@ class LatenessMonitor(Consumer):
         return change_headers(stream, self.warehouse.tables).drop("msg_time", "op")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch), scratch_scope(self.spark):
-            placed = batch.withColumn("arrival", F.struct(*ARRIVAL_ORDER))
-            late = late_changes(stack([batch, self._context(placed)]))
-            run_together(self.spark, [partial(self._late.upsert, late), partial(self._history.upsert, batch)])
-            # The peaks come last: once a peak counts a change, the history must hold it.
-            self._peaks.upsert(placed)
-
-    def _context(self, placed: DataFrame) -> DataFrame:
-        """The earlier changes that a batch has to be judged with."""
-        starts = placed.groupBy(*self._ROW).agg(F.min("arrival").alias("start"))
-        known = self._peaks.read().join(starts, list(self._ROW))
-        continues = F.col("arrival") < F.col("start")
-        context = known.where(continues).select(*self._ROW, "ts_ms", "arrival.*")
-        revisited = known.where(~continues).select(*self._ROW)
+        staged = self._history.stage(batch.distinct())
+        changes = self._history.scan(staged).withColumn("arrival", F.struct(*ARRIVAL_ORDER))
+        with scratch_scope(self.spark):
+            context = [materialize(self._context(changes))] if self._peaks.exists() else []
+            self._late.upsert(late_changes(stack([changes, *context])))
+        # The peaks come last: once a peak counts a change, the history must hold it.
+        self._history.commit(staged)
+        self._history.merge_small_parts()
+        self._peaks.upsert(changes)
+
+    def _context(self, changes: DataFrame) -> DataFrame:
+        """The earlier changes that a batch has to be compared with."""
+        starts = changes.groupBy(*self._ROW).agg(F.min("arrival").alias("start"))
+        known = materialize(narrow_to(self._peaks.read(), starts.drop("start")).join(starts, list(self._ROW)))
+        context = known.where("arrival < start").select(*self._ROW, "ts_ms", "arrival.*")
+        revisited = known.where("arrival >= start").select(*self._ROW)
         if revisited.isEmpty():
             return context
         recorded = self._history.scan(self._history.snapshot().parts)
         return stack([context, lookup(recorded, revisited, self._ROW, "left_semi")])
 
     def late_changes(self) -> DataFrame:
+        """The late changes so far. ``behind_ms`` is how far each lies behind the greatest stamp before it."""
         return self._late.read()
 
 

@@ -48,15 +48,18 @@ class LiveRevenue:
 
     @classmethod
     def by_month(cls, warehouse: Warehouse) -> LiveRevenue:
+        """The report per year and month of engagement."""
         engaged = F.date_from_unix_date("engage_date")
         groups = {"year": ("int", F.year(engaged)), "month": ("int", F.month(engaged))}
         return cls(warehouse, "revenue_by_month", groups)
 
     @classmethod
     def by_account(cls, warehouse: Warehouse) -> LiveRevenue:
+        """The report per account name, known or not."""
         return cls(warehouse, "revenue_by_account", {"account": ("string", F.col("account"))})
 
     def refresh(self) -> None:
+        """Catch up with the replica's latest version, in one commit."""
         stored, deals = self.table.snapshot(), self._deals.snapshot()
         reached = stored.marks.get(_REPLICA_VERSION, -1)
         if reached == deals.version:
@@ -105,6 +108,7 @@ class StalledDeals:
         self.table = StoredTable(warehouse.spark, warehouse.path("derived", "stalled_deals"), _STALLED_COLUMNS)
 
     def refresh(self) -> None:
+        """Catch up with the replica's latest version, in one commit."""
         stored, deals = self.table.snapshot(), self._deals.snapshot()
         if stored.marks.get(_REPLICA_VERSION, -1) == deals.version:
             return

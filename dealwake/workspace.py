@@ -46,8 +46,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """
     context = spark.sparkContext
     outer = context.getLocalProperty(_SCOPE_PROPERTY)
-    with Folder(spark, _shared_folder(spark)).temporary_child() as own_folder:
-        context.setLocalProperty(_SCOPE_PROPERTY, own_folder)
+    shared = Folder(spark, _shared_folder(spark))
+    with shared.staging() as own_name:
+        context.setLocalProperty(_SCOPE_PROPERTY, shared.path_of(own_name))
         try:
             yield
         finally:
