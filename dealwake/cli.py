@@ -107,8 +107,10 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
-    """Run Spark SQL on the dimensions, the fact and the revenue reports over the current replicas."""
-    publishing.LiveViews(Warehouse(spark, options.warehouse)).refresh()
+    """Run Spark SQL on the star schema and its reports, or on the replicas, buffer, archive and quarantine."""
+    warehouse = Warehouse(spark, options.warehouse)
+    publishing.publish_stores(warehouse)
+    publishing.publish_views(warehouse.replica_rows())
     _deliver(spark.sql(options.statement), options)
 
 

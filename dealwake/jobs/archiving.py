@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from contextlib import suppress
 from datetime import datetime
 
@@ -22,6 +23,8 @@ from dealwake.stores.table import CommitConflict, Snapshot
 from dealwake.stores.warehouse import Warehouse
 from dealwake.workspace import cached
 
+logger = logging.getLogger(__name__)
+
 
 def archive_due_entries(warehouse: Warehouse, run_time: datetime, pinned: Snapshot | None = None) -> str:
     """Move the buffered events up to the high-water mark into a new batch, and return its label.
@@ -35,6 +38,7 @@ def archive_due_entries(warehouse: Warehouse, run_time: datetime, pinned: Snapsh
         pinned = pinned or buffer.snapshot()
         due, remaining = cut_at_mark(buffer.read(pinned), warehouse.tables, buffer.mark(pinned))
         archive.write(inspect_envelopes(due).withColumn("batch", F.lit(label)))
+        logger.info("Archived the events up to %s as batch %s", buffer.mark(pinned), label)
         # If the stream has merged the pinned files meanwhile, purge the way a rerun does.
         with suppress(CommitConflict):
             buffer.keep_only(remaining, of=pinned)

@@ -71,6 +71,19 @@ class LiveViews:
             self._published = latest
 
 
+def publish_stores(warehouse: Warehouse) -> None:
+    """Create or replace views of the replicas, the buffer, the archive and the quarantine as they are now."""
+    stores = warehouse.replica_rows() | {
+        "buffer": warehouse.buffer.entries(),
+        "archive": warehouse.archive.entries(),
+        "rejected_lines": warehouse.all_rejected_lines(),
+        "dead_letters": warehouse.all_dead_letters(),
+        "unreadable_objects": warehouse.unreadable_objects.read(),
+    }
+    for name, rows in stores.items():
+        rows.createOrReplaceTempView(name)
+
+
 def summarize_views(spark: SparkSession) -> DataFrame:
     """Each published view's row count, and the total of its measure if it has one."""
 

@@ -11,6 +11,7 @@ Like a streaming checkpoint, this needs a file system that renames folders atomi
 from __future__ import annotations
 
 import json
+import logging
 from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
@@ -32,6 +33,8 @@ _MANIFEST = "manifest.json"
 # The keys of recent parts are broadcast only while those parts, with all their columns, stay under this size.
 _MAX_BROADCAST_BYTES = 64 << 20
 
+logger = logging.getLogger(__name__)
+
 
 class CommitConflict(RuntimeError):
     """Another writer changed what this write was computed from. Running the job again is safe."""
@@ -67,6 +70,7 @@ class StoredTable:
         merge: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         self.spark = spark
+        self.path = path
         self._data, self._versions = Folder(spark, f"{path}/data"), Folder(spark, f"{path}/versions")
         self._key = list(key)
         self._merge = merge
@@ -146,7 +150,7 @@ class StoredTable:
         while True:
             current = self.snapshot()
             if replacing.keys() - current.parts.keys() or (only_after and only_after.version != current.version):
-                raise CommitConflict(f"{self._data.path} was changed by another writer")
+                raise CommitConflict(f"{self.path} was changed by another writer")
             kept = {path: size for path, size in current.parts.items() if path not in replacing}
             successor = Snapshot(
                 current.version + 1,
@@ -156,6 +160,7 @@ class StoredTable:
                 {} if replacing else staged,
             )
             if self._publish(successor):
+                logger.info("Wrote %d bytes to %s as version %d", sum(staged.values()), self.path, successor.version)
                 return
 
     def upsert(self, rows: DataFrame, **commit_options) -> None:

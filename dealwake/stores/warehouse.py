@@ -6,10 +6,13 @@ from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dealwake.catalog import CRM_TABLES, TableSpec
+from dealwake.operators.changes import MESSAGE_ID
+from dealwake.operators.joins import stack
 from dealwake.sources.files import Folder
-from dealwake.sources.tables import MESSAGE_COLUMNS, table_path
+from dealwake.sources.tables import MESSAGE_COLUMNS, empty_table, table_path
 from dealwake.sources.topics import FileTopics
 from dealwake.stores.archive import ChangeArchive
 from dealwake.stores.buffer import ChangeBuffer
@@ -77,9 +80,19 @@ class Warehouse:
         columns = {"export": "string", "file_name": "string", "line_no": "bigint", "line_text": "string"}
         return self._quarantine(f"lines/{table.name}", columns, ["export", "line_no"])
 
+    def all_rejected_lines(self) -> DataFrame:
+        """The rejected lines of every table."""
+        return stack(self.rejected_lines(table).read() for table in self.tables)
+
     def dead_letters(self, consumer: str) -> StoredTable:
         """The messages that a consumer could not use."""
-        return self._quarantine(f"messages/{consumer}", MESSAGE_COLUMNS, ["msg_partition", "msg_offset"])
+        return self._quarantine(f"messages/{consumer}", MESSAGE_COLUMNS, MESSAGE_ID)
+
+    def all_dead_letters(self) -> DataFrame:
+        """The dead letters of every consumer, each with that ``consumer``'s name."""
+        consumers = Folder(self.spark, self.path("quarantine", "messages")).children()
+        letters = (self.dead_letters(name).read().withColumn("consumer", F.lit(name)) for name in consumers)
+        return stack([empty_table(self.spark, {"consumer": "string", **MESSAGE_COLUMNS, "reason": "string"}), *letters])
 
     @cached_property
     def unreadable_objects(self) -> StoredTable:

@@ -51,6 +51,7 @@ class Consumer(ABC):
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
+            .queryName(f"{self.name} in {self.warehouse.root}")
             .foreachBatch(self.process)
             .option("checkpointLocation", self.warehouse.path("positions", self.name))
             .trigger(**trigger)

@@ -3,10 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable
 from datetime import UTC, datetime
-from importlib import import_module
-from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
@@ -26,12 +23,6 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def statement_of(query: Callable) -> str | None:
-    """The SQL that states a ready-made query's result: its name in capitals, in the module beside its own."""
-    module = f"{query.__module__}_sql"
-    return getattr(import_module(module), query.__name__.upper(), None) if find_spec(module) else None
-
-
 def _comparable(value: object) -> object:
     if isinstance(value, float):
         return float(f"{value:.10g}")

@@ -34,8 +34,10 @@ def test_from_csv_files_to_a_reconciled_report(spark, run, tmp_path, capsys):
     assert "/replicas/deals/data/" in capsys.readouterr().out
     run("test")
     run("sql", "SELECT * FROM revenue_by_product_series")
-
     assert "Pump|       500.10|" in capsys.readouterr().out
+    run("sql", "SELECT reason FROM rejected_lines UNION ALL SELECT reason FROM dead_letters")
+    assert "|parent:product|" in capsys.readouterr().out
+
     outcomes = spark.read.parquet(str(tmp_path / "outcomes"))
     assert_same_rows(outcomes, [("deals", "confirmed", 1), ("products", "confirmed", 1)])
 
