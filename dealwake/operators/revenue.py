@@ -4,8 +4,8 @@ Revenue is the exact sum of ``close_value`` over closed deals. Reports over time
 deal was *engaged*. A deal whose name its dimension lacks drops out of the reports on that dimension only,
 so totals differ between reports.
 
-Deals are summed per name before they meet a dimension. However many deals an account has, it reaches the
-join as one row, and only the columns that a report needs are ever read.
+Deals are summed per name before they meet a dimension, so a hot account reaches the join as a row or a
+few. Only :func:`subtotals`, which needs all three dimensions at once, looks up each deal.
 """
 
 from __future__ import annotations
@@ -95,7 +95,8 @@ def by_quarter(replicas: Replicas) -> DataFrame:
 
 def by_product_and_sector(replicas: Replicas) -> DataFrame:
     """Revenue per product and sector, of deals whose product and account are both known."""
-    in_sector = lookup(_closed_amounts(replicas), by_name(replicas["accounts"], "account", "sector"), "account")
+    purchases = _total(_closed_amounts(replicas), "account", "product")
+    in_sector = purchases.join(by_name(replicas["accounts"], "account", "sector"), "account")
     return _total(in_sector, "product", "sector").join(by_name(replicas["products"], "product"), "product")
 
 

@@ -35,7 +35,7 @@ def purge_archived(spark: SparkSession, data_dir: str, root: str | None = None)
     """Clear the buffer of the events that the archive already holds, and return what remains."""
     warehouse = Warehouse(spark, root).adopt_buffer(data_dir)
     purge_buffer(warehouse, archive.history_entries(_objects(spark, data_dir), CRM_TABLES))
-    return warehouse.buffer.entries()
+    return warehouse.buffer.read().select("entry_key", "entry_value")
 
 
 def archive_scan(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
