@@ -20,6 +20,9 @@ _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the call site of every column operation makes each micro-batch take much longer to plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch generates more classes than Spark keeps by default. Keep them, and let consumers share them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

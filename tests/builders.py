@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -11,6 +11,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
 from dealwake.catalog import TOPIC_PREFIX
 from dealwake.sources.tables import INPUT_TABLES, read_table, stream_table
@@ -60,6 +62,13 @@ class Inputs:
         return stream_table(self.spark, self.path, name)
 
 
+def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A DataFrame of tuples. Going through Arrow spares every scan of it a trip to Python workers."""
+    arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
+    records = [dict(zip(arrow_schema.names, cells, strict=True)) for cells in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
+
+
 def row(row_id: int, stream_ts: int = 10, batch_ts: int | None = None, **columns: object) -> dict:
     """A replica row."""
     return {"id": row_id, "stream_ts": stream_ts, "batch_ts": batch_ts, **columns}

@@ -9,6 +9,7 @@ from dealwake.catalog import DEALS
 from dealwake.operators.names import nearest_names
 from dealwake.plans.quality import suggest_name_repairs
 from dealwake.sources.tables import read_replicas
+from tests.builders import local_rows
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -42,7 +43,7 @@ def test_no_near_name_is_missed(spark, max_compared):
     values = {misspell(random, name) for name in sorted(names) for _ in range(2)}
 
     def frame(texts):
-        return spark.createDataFrame([("x", text) for text in texts], "scope string, text string")
+        return local_rows(spark, [("x", text) for text in texts], "scope string, text string")
 
     found = nearest_names(frame(values), frame(names), max_compared).drop("scope")
     expected = [(value, *nearest(value, names)) for value in values]

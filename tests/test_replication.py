@@ -23,7 +23,7 @@ from dealwake.streaming.replication import (
     fan_out,
 )
 from dealwake.streaming.routing import MessageRouter, OutboxConsumer
-from tests.builders import NEW_YEAR, change, envelope, message, row
+from tests.builders import NEW_YEAR, change, envelope, local_rows, message, row
 from tests.comparison import assert_same_rows
 
 # A row's id, an op, and the batches that the change turns up in.
@@ -72,7 +72,7 @@ def test_any_split_into_batches_with_any_copies_gives_the_same_replica(spark, ev
             batches[place].append((0, offset, row_id, op, -offset, (offset,)))
 
     schema = "msg_partition int, msg_offset bigint, id bigint, op string, ts_ms bigint, after struct<value: int>"
-    reduced = (merge_records(change_records(spark.createDataFrame(batch, schema).coalesce(1))) for batch in batches)
+    reduced = (merge_records(change_records(local_rows(spark, batch, schema))) for batch in batches)
     assert_same_rows(live_rows(merge_few_records(stack(reduced))), [state for state in expected.values() if state])
 
 
@@ -191,7 +191,7 @@ def test_the_outbox_fills_one_table_per_aggregate_type(inputs, warehouse):
 
 def test_kafka_records_take_the_shape_of_messages(spark, inputs):
     schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
-    records = from_kafka_records(spark.createDataFrame([(b'{"id":1}', None, "t", 2, 3, NEW_YEAR)], schema))
+    records = from_kafka_records(local_rows(spark, [(b'{"id":1}', None, "t", 2, 3, NEW_YEAR)], schema))
     assert records.dtypes == inputs.read("change_messages").dtypes
     assert_same_rows(records, [("t", 2, 3, NEW_YEAR, '{"id":1}', None)])
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from dealwake.sources.files import Folder
 from dealwake.stores.table import CommitConflict, StoredTable
 from dealwake.workspace import materialize, scratch_path, scratch_scope
+from tests.builders import local_rows
 from tests.comparison import assert_same_rows
 
 
@@ -24,7 +25,7 @@ def open_table(spark, tmp_path):
 
 @pytest.fixture
 def amounts(spark):
-    return lambda *rows: spark.createDataFrame(rows, "key string, amount bigint")
+    return lambda *rows: local_rows(spark, rows, "key string, amount bigint")
 
 
 def test_an_absent_table_reads_as_empty(open_table):

@@ -18,6 +18,7 @@ from dealwake.operators.timeline import (
     previous,
     sum_before,
 )
+from tests.builders import local_rows
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -72,15 +73,15 @@ def test_as_of_join_equals_a_search_of_all_states(spark, strict):
         earlier = [state for state in states if key and state[0] == key and state[1] + strict <= time]
         return earlier[-1][2] if earlier else None
 
-    left = spark.createDataFrame(rows, "n int, key string, time int")
-    right = spark.createDataFrame(states, "key string, time int, value int")
+    left = local_rows(spark, rows, "n int, key string, time int")
+    right = local_rows(spark, states, "key string, time int, value int")
     joined = as_of_join(left, right, ["key"], "time", "value", strict=strict)
     assert_same_rows(joined, [(n, key, time, latest(key, time)) for n, key, time in rows])
 
 
 @pytest.mark.parametrize("max_inline", [1, 100], ids=["joined", "inline"])
 def test_a_moment_counts_only_strictly_before(spark, max_inline):
-    moments = spark.createDataFrame([(20, "second"), (10, "first")], "id bigint, label string")
+    moments = local_rows(spark, [(20, "second"), (10, "first")], "id bigint, label string")
     found = latest_before(spark.range(9, 22), moments, "id", "label", max_inline)
     assert_same_rows(found, [(time, "first") for time in range(11, 21)] + [(21, "second")])
 
@@ -90,7 +91,7 @@ def test_the_greatest_holder_wins_while_tenures_overlap(spark):
     starts = [random.randrange(-40, 40) for _ in range(30)]
     tenures = [("contested", start, start + random.randrange(1, 9), (n,)) for n, start in enumerate(starts)]
     tenures += [("contested", 30, None, (-1,)), ("sole", 0, 5, (1,)), ("sole", 5, 7, (1,)), ("sole", 9, None, (1,))]
-    frame = spark.createDataFrame(tenures, "name string, start bigint, end bigint, holder struct<id: bigint>")
+    frame = local_rows(spark, tenures, "name string, start bigint, end bigint, holder struct<id: bigint>")
     steps = sorted(rows_of(holder_changes(frame, "name").select("name", "since", "holder.id")))
 
     for name in ("contested", "sole"):
