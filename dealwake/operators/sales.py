@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dealwake.catalog import LOST, WON
 from dealwake.functions.money import TOTAL_TYPE, money_sum, or_zero
-from dealwake.operators.joins import by_name, lookup
+from dealwake.operators.joins import by_name, stack
 from dealwake.operators.star import closed
 from dealwake.operators.timeline import Timeline, previous, sum_before
 from dealwake.workspace import materialize
@@ -83,23 +83,28 @@ def top_accounts_by_sector(deals: DataFrame, accounts: DataFrame, places: int =
 def running_revenue(deals: DataFrame, trailing_days: int = 90) -> DataFrame:
     """Each closed deal with its account's revenue so far, over the trailing days, and the gap to the last deal.
 
-    The trailing sum is taken over daily totals, so its window holds at most ``trailing_days`` rows.
+    The trailing sum is taken over daily totals, so its window holds at most ``trailing_days`` rows. Each day's
+    figure then enters the timeline just ahead of that day's deals, which saves a join.
     """
-    amounts = closed(deals).where(F.col("account").isNotNull())
+    amounts = closed(deals).where("account IS NOT NULL")
     amounts = amounts.select("id", "account", "close_date", or_zero("close_value").alias("amount"))
 
-    day = F.col("close_date").cast("bigint")
-    trailing = Window.partitionBy("account").orderBy(day).rangeBetween(1 - trailing_days, 0)
-    daily = amounts.groupBy("account", "close_date").agg(F.sum("amount").alias("amount"))
-    daily = daily.select("account", "close_date", F.sum("amount").over(trailing).alias("trailing_revenue"))
+    day = F.col("close_date")
+    trailing = Window.partitionBy("account").orderBy(day.cast("bigint")).rangeBetween(1 - trailing_days, 0)
+    daily = amounts.groupBy("account", day).agg(F.sum("amount").alias("amount"))
+    daily = materialize(daily.select("account", day, F.sum("amount").over(trailing).alias("recent")))
 
-    line = Timeline.of(amounts, ["account"], ["close_date", "id"])
-    in_order = line.scan(earlier=sum_before(F.col("amount")), last_close=previous(F.col("close_date"))).rows
-    return lookup(in_order, daily, ["account", "close_date"]).select(
+    is_deal = F.isnotnull("id")
+    line = Timeline.of(stack([amounts, daily]), ["account"], ["close_date", "id"]).scan(
+        earlier=sum_before(F.col("amount")),
+        trailing_revenue=previous(F.col("recent")),
+        last_close=previous(F.when(is_deal, day)),
+    )
+    return line.rows.where(is_deal).select(
         "id",
         "account",
-        F.date_from_unix_date("close_date").alias("close_date"),
+        F.date_from_unix_date(day).alias("close_date"),
         (F.col("earlier") + F.col("amount")).cast(TOTAL_TYPE).alias("running_revenue"),
         F.col("trailing_revenue").cast(TOTAL_TYPE),
-        (F.col("close_date") - F.col("last_close")).alias("days_since_previous"),
+        (day - F.col("last_close")).alias("days_since_previous"),
     )

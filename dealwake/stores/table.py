@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import logging
 from bisect import bisect_left
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import suppress
 from dataclasses import dataclass, replace
 from uuid import uuid4
@@ -28,6 +28,9 @@ from dealwake.sources.tables import empty_table
 # Paths of Parquet folders, oldest first, and their sizes in bytes.
 Parts = dict[str, int]
 
+# Reduces rows to one per key, whatever their order and however they were grouped before.
+Merge = Callable[[DataFrame], DataFrame]
+
 _MANIFEST = "manifest.json"
 
 # The keys of recent parts are broadcast only while those parts, with all their columns, stay under this size.
@@ -52,11 +55,7 @@ class Snapshot:
 
 
 class StoredTable:
-    """A table at ``path``. Without a ``merge`` it only ever grows.
-
-    ``merge`` reduces rows to one per ``key`` and must not care about their order or grouping. Each part
-    must already hold one row per key.
-    """
+    """A table at ``path`` in which each part holds one row per ``key``. Without a ``merge``, parts simply add up."""
 
     # Parts are merged once there are more than this many.
     max_parts = 16
@@ -66,8 +65,8 @@ class StoredTable:
         spark: SparkSession,
         path: str,
         columns: Mapping[str, str],
-        key: Sequence[str] = (),
-        merge: Callable[[DataFrame], DataFrame] | None = None,
+        key: Iterable[str] = (),
+        merge: Merge | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
@@ -227,6 +226,11 @@ class StoredTable:
             return self._versions.publish(staged, _version_name(snapshot.version))
 
 
+def distinct(rows: DataFrame) -> DataFrame:
+    """The merge for tables whose rows with the same key are copies."""
+    return rows.distinct()
+
+
 def _conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Those of the table's columns that ``rows`` has, in the table's types."""
     given = set(rows.columns)

@@ -17,7 +17,7 @@ from dealwake.sources.topics import FileTopics
 from dealwake.stores.archive import ChangeArchive
 from dealwake.stores.buffer import ChangeBuffer
 from dealwake.stores.replica import Replica
-from dealwake.stores.table import StoredTable
+from dealwake.stores.table import StoredTable, distinct
 from dealwake.workspace import scratch_path
 
 
@@ -103,7 +103,7 @@ class Warehouse:
     def _quarantine(self, name: str, columns: Mapping[str, str], key: Sequence[str]) -> StoredTable:
         """Whatever is turned down again, by a rerun or as a copy, is still listed once."""
         path = self.path("quarantine", name)
-        return StoredTable(self.spark, path, {**columns, "reason": "string"}, key, lambda rows: rows.distinct())
+        return StoredTable(self.spark, path, {**columns, "reason": "string"}, key, distinct)
 
     def adopt_source_tables(self, data_dir: str) -> Warehouse:
         """Start the source tables from ``data_dir``. Adopted files are read in place and never changed."""

@@ -3,24 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from dealwake.stores.table import StoredTable
+from dealwake.stores.table import Merge, StoredTable
 from dealwake.stores.warehouse import Warehouse
 
-# Keep streaming state on disk rather than on the executors' heaps, unless the session says otherwise.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 _POLL_SECONDS = 1
 
 
@@ -48,16 +40,15 @@ class Consumer(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Consume at intervals of ``every``, such as ``"10 seconds"``; without it, stop once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
+        return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .queryName(f"{self.name} in {self.warehouse.root}")
             .foreachBatch(self.process)
             .option("checkpointLocation", self.warehouse.path("positions", self.name))
             .trigger(**trigger)
+            .start()
         )
-        with _defaults(stream.sparkSession, _STATE_SETTINGS):
-            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> Self:
         """Consume all that the stream holds now."""
@@ -65,7 +56,7 @@ class Consumer(ABC):
         return self
 
     def _table(
-        self, name: str, columns: Mapping[str, str], key: Sequence[str], merge: Callable[[DataFrame], DataFrame]
+        self, name: str, columns: Mapping[str, str], key: Iterable[str] = (), merge: Merge | None = None
     ) -> StoredTable:
         return StoredTable(self.spark, self.warehouse.path("derived", self.name, name), columns, key, merge)
 
@@ -91,21 +82,3 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
     waiting = list(queries)
     while waiting:
         waiting = [query for query in waiting if not query.awaitTermination(_POLL_SECONDS)]
-
-
-def distinct(rows: DataFrame) -> DataFrame:
-    """The merge for tables whose rows with the same key are copies."""
-    return rows.distinct()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings for the block. A query that starts inside it keeps its own copy of them."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)

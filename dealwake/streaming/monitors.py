@@ -1,14 +1,14 @@
 """Consumers that watch the change stream itself: progress, rates, bursts, lateness and early arrivals.
 
-None of them drops a change for being late, and none relies on the order in which batches come.
+None of them drops a change for being late, and none relies on the order in which batches come. So they
+use no watermark, and what would otherwise be ever-growing streaming state is kept in tables.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealwake.catalog import TableSpec
@@ -18,55 +18,52 @@ from dealwake.operators.changes import ARRIVAL_ORDER, change_headers, headers_on
 from dealwake.operators.history import late_changes
 from dealwake.operators.joins import by_name, lookup, narrow_to, stack
 from dealwake.stores.buffer import HIGH_WATER_MARK
+from dealwake.stores.table import Merge, distinct
 from dealwake.stores.warehouse import Warehouse
-from dealwake.streaming.consumer import Consumer, distinct
+from dealwake.streaming.consumer import Consumer
 from dealwake.workspace import cached, materialize, scratch_scope
 
 _CHANGE_ID = ("table_name", "msg_partition", "msg_offset")
 
+# A block is 64 consecutive offsets of a partition.
+_BLOCK = {"msg_partition": "int", "block": "bigint"}
 
-def _greatest(rows: DataFrame, key: Sequence[str], least: Sequence[str] = ()) -> DataFrame:
-    """Merge figures that only ever grow, and those in ``least``, which only ever shrink."""
-    figures = (name for name in rows.columns if name not in key)
-    return rows.groupBy(*key).agg(*((F.min if name in least else F.max)(name).alias(name) for name in figures))
 
+def _with_offset_bit(messages: DataFrame) -> DataFrame:
+    """Add each message's ``block`` and its own ``bit`` in it, so that messages can be counted as set bits.
 
-def _first_deliveries(changes: DataFrame, copy_horizon: str | None) -> DataFrame:
-    """Let each message through once.
-
-    That takes one small state entry per message. With a ``copy_horizon`` such as ``"7 days"``, entries
-    expire that long after the message reached the broker, and anything older counts as a copy. Set it
-    for sources that deliver in about broker order; it has nothing to do with how late a change's own
-    stamp is. Without it, the result is exact for any order.
+    Setting a bit twice changes nothing, so copies count once whenever they come. Unlike ``dropDuplicates``
+    on a stream, this collapses them before the shuffle and remembers a bit per message instead of a row.
     """
-    if copy_horizon is None:
-        return changes.dropDuplicates(list(_CHANGE_ID))
-    return changes.withWatermark("msg_time", copy_horizon).dropDuplicates([*_CHANGE_ID, "msg_time"])
+    return messages.selectExpr("*", "shiftright(msg_offset, 6) AS block", "shiftleft(1L, int(msg_offset & 63)) AS bit")
+
+
+def _fold(key: Iterable[str], **aggregates: Callable[[str], Column]) -> Merge:
+    """The merge that applies an aggregate function to each named column."""
+    return lambda rows: rows.groupBy(*key).agg(*(fold(name).alias(name) for name, fold in aggregates.items()))
 
 
 class ProgressMonitor(Consumer):
     """Tracks the last offset and greatest stamp of each partition, and the high-water mark over them all."""
 
     name = "progress"
+    output_mode = "complete"
 
     def __init__(self, warehouse: Warehouse, initial_mark: int | None = None) -> None:
         super().__init__(warehouse)
-        key = {"topic": "string", "msg_partition": "int"}
-        figures = {"last_offset": "bigint", "max_ts_ms": "bigint"}
-        self._merge = partial(_greatest, key=list(key))
-        self._partitions = self._table("partitions", key | figures, list(key), self._merge)
+        columns = {"topic": "string", "msg_partition": "int", "last_offset": "bigint", "max_ts_ms": "bigint"}
+        self._partitions = self._table("partitions", columns)
         self._partitions.create(marks={HIGH_WATER_MARK: initial_mark})
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         tables = headers_only(self.warehouse.tables)
-        return route_messages(on_topics(stream, tables), tables).select(
-            "topic", "msg_partition", F.col("msg_offset").alias("last_offset"), F.col("ts_ms").alias("max_ts_ms")
-        )
+        partitions = route_messages(on_topics(stream, tables), tables).groupBy("topic", "msg_partition")
+        return partitions.agg(F.max("msg_offset").alias("last_offset"), F.max("ts_ms").alias("max_ts_ms"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self._merge(batch)) as partitions:
+        with cached(batch.repartition("topic")) as partitions:
             latest = partitions.agg(F.max("max_ts_ms")).first()[0]
-            self._partitions.upsert(partitions, marks={HIGH_WATER_MARK: latest})
+            self._partitions.overwrite(partitions, marks={HIGH_WATER_MARK: latest})
 
     def progress(self) -> DataFrame:
         """One row per partition, each with the high-water mark."""
@@ -79,54 +76,49 @@ class ChangeRateMonitor(Consumer):
     """Counts each kind of change per table and hour of event time."""
 
     name = "change_rates"
-    output_mode = "update"
 
     _COUNTERS = (("creates", CREATE), ("updates", UPDATE), ("deletes", DELETE), ("snapshot_reads", SNAPSHOT_READ))
 
-    def __init__(self, warehouse: Warehouse, copy_horizon: str | None = None) -> None:
+    def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        key = {"table_name": "string", "window_start": "timestamp"}
-        counters = {name: "bigint" for name, _ in self._COUNTERS}
-        self._hours = self._table("hours", key | counters, list(key), partial(_greatest, key=list(key)))
-        self._copy_horizon = copy_horizon
+        key = {"table_name": "string", "window_start": "timestamp", **_BLOCK}
+        bitmaps = {name: "bigint" for name, _ in self._COUNTERS}
+        self._blocks = self._table("blocks", key | bitmaps, key, _fold(key, **dict.fromkeys(bitmaps, F.bit_or)))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        changes = _first_deliveries(change_headers(stream, self.warehouse.tables), self._copy_horizon)
-        counts = (F.count_if(F.col("op") == op).alias(name) for name, op in self._COUNTERS)
-        return changes.groupBy("table_name", hour_start(F.col("ts_ms")).alias("window_start")).agg(*counts)
+        changes = _with_offset_bit(change_headers(stream, self.warehouse.tables))
+        bitmaps = {name: F.expr(f"if(op = '{op}', bit, 0)") for name, op in self._COUNTERS}
+        return changes.withColumns({"window_start": hour_start(F.col("ts_ms")), **bitmaps})
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._hours.upsert(batch)
+        self._blocks.upsert(batch)
 
     def rates(self) -> DataFrame:
-        """One row per table and hour that has had a change."""
-        return self._hours.read()
+        """One row per table and hour that has had a change. A filter on the hour reaches the stored files."""
+        counts = (F.sum(F.bit_count(name)).alias(name) for name, _ in self._COUNTERS)
+        return self._blocks.read().groupBy("table_name", "window_start").agg(*counts)
 
 
 class BurstMonitor(Consumer):
     """Groups each row's changes into bursts, in which no two neighbours lie more than ``gap_ms`` apart.
 
-    The stream counts changes per row and cell of ``gap_ms``, since those in one cell are surely in one
+    The stream gathers changes per row and cell of ``gap_ms``, since those in one cell are surely in one
     burst. Bursts are then joined up from cells. A runaway row has at most one cell per period however many
     changes it makes, and a late change only updates its cell, where a session window would have closed.
     """
 
-    output_mode = "update"
-
-    def __init__(
-        self, warehouse: Warehouse, table: TableSpec, gap_ms: int = 30 * MINUTE_MS, copy_horizon: str | None = None
-    ) -> None:
+    def __init__(self, warehouse: Warehouse, table: TableSpec, gap_ms: int = 30 * MINUTE_MS) -> None:
         super().__init__(warehouse)
         self.name = f"bursts_{table.name}"
-        columns = dict.fromkeys(("id", "cell", "first_ts", "last_ts", "change_count"), "bigint")
-        merge = partial(_greatest, key=["id", "cell"], least=["first_ts"])
-        self._cells = self._table("cells", columns, ["id", "cell"], merge)
-        self._spec, self._gap_ms, self._copy_horizon = table, gap_ms, copy_horizon
+        key = {"id": "bigint", "cell": "bigint", **_BLOCK}
+        figures = {"first_ts": F.min, "last_ts": F.max, "bitmap": F.bit_or}
+        self._cells = self._table("cells", key | dict.fromkeys(figures, "bigint"), key, _fold(key, **figures))
+        self._spec, self._gap_ms = table, gap_ms
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        changes = _first_deliveries(change_headers(stream, [self._spec]), self._copy_horizon)
-        return changes.groupBy("id", period_number(F.col("ts_ms"), self._gap_ms).alias("cell")).agg(
-            F.min("ts_ms").alias("first_ts"), F.max("ts_ms").alias("last_ts"), F.count("*").alias("change_count")
+        stamp = F.col("ts_ms")
+        return _with_offset_bit(change_headers(stream, [self._spec])).withColumns(
+            {"cell": period_number(stamp, self._gap_ms), "first_ts": stamp, "last_ts": stamp, "bitmap": F.col("bit")}
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -134,19 +126,14 @@ class BurstMonitor(Consumer):
 
     def bursts(self, min_changes: int = 2) -> DataFrame:
         """One row per burst: ``id``, its first and last stamp, and its number of changes."""
+        add_up = {"first_ts": F.min, "last_ts": F.max, "change_count": F.sum}
+        cells = _fold(["id", "cell"], **add_up)(self._cells.read().withColumn("change_count", F.bit_count("bitmap")))
+
         in_order = Window.partitionBy("id").orderBy("cell")
         pause = F.col("first_ts") - F.lag("last_ts").over(in_order)
-        cells = self._cells.read().withColumn("opens", pause > self._gap_ms)
-        bursts = (
-            cells.withColumn("burst", F.count_if("opens").over(in_order))
-            .groupBy("id", "burst")
-            .agg(
-                F.min("first_ts").alias("first_ts"),
-                F.max("last_ts").alias("last_ts"),
-                F.sum("change_count").alias("change_count"),
-            )
-        )
-        return bursts.where(F.col("change_count") >= min_changes).drop("burst")
+        marked = cells.withColumn("opens", pause > self._gap_ms)
+        numbered = marked.withColumn("burst", F.count_if("opens").over(in_order))
+        return _fold(["id", "burst"], **add_up)(numbered).where(F.col("change_count") >= min_changes).drop("burst")
 
 
 class LatenessMonitor(Consumer):
@@ -168,8 +155,8 @@ class LatenessMonitor(Consumer):
         peak = stamped | {"arrival": "struct<msg_offset: bigint, msg_partition: int>"}
         finding = change | {"behind_ms": "bigint"}
         self._history = self._table("history", change, _CHANGE_ID, distinct)
-        self._peaks = self._table("peaks", peak, self._ROW, partial(_greatest, key=self._ROW))
-        self._late = self._table("late", finding, _CHANGE_ID, partial(_greatest, key=_CHANGE_ID))
+        self._peaks = self._table("peaks", peak, self._ROW, _fold(self._ROW, ts_ms=F.max, arrival=F.max))
+        self._late = self._table("late", finding, _CHANGE_ID, _fold(change, behind_ms=F.max))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return change_headers(stream, self.warehouse.tables).drop("msg_time", "op")
@@ -216,7 +203,7 @@ class EarlyArrivalMonitor(Consumer):
         self._known = by_name(known_parents, parent.natural_key).toDF("name")
         mention = {"msg_offset": "bigint", "msg_partition": "int", "name": "string", "msg_time": "timestamp"}
         self._mentions = self._table("mentions", mention, ARRIVAL_ORDER, distinct)
-        earliest = partial(_greatest, key=["name"], least=["parent_time"])
+        earliest = _fold(["name"], parent_time=F.min)
         self._arrivals = self._table("arrivals", {"name": "string", "parent_time": "timestamp"}, ["name"], earliest)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -227,14 +214,20 @@ class EarlyArrivalMonitor(Consumer):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         is_parent = F.col("table_name") == self._parent.name
-        with cached(lookup(batch, self._known, "name", "left_anti")) as unknown:
-            self._arrivals.upsert(unknown.where(is_parent).withColumnRenamed("msg_time", "parent_time"))
-            # A parent's time can only move earlier, so a mention that is not early now never will be.
-            self._mentions.upsert(self._only_early(unknown.where(~is_parent)))
+        with cached(batch), scratch_scope(self.spark):
+            names = batch.groupBy("name").agg(
+                F.min(F.when(is_parent, F.col("msg_time"))).alias("parent_time"),
+                F.min(F.when(~is_parent, F.col("msg_time"))).alias("msg_time"),
+            )
+            unknown = materialize(names.join(self._known, "name", "left_anti"))
+            self._arrivals.append(unknown.dropna(subset="parent_time"))
+            # A parent's time can only move earlier, so names without an early mention need none of theirs kept.
+            awaited = self._only_early(unknown.select("name", "msg_time").dropna()).select("name")
+            self._mentions.upsert(narrow_to(batch.where(~is_parent), awaited))
 
     def _only_early(self, mentions: DataFrame) -> DataFrame:
         timed = lookup(mentions, self._arrivals.read(), "name", "left")
-        return timed.where(F.col("parent_time").isNull() | (F.col("msg_time") < F.col("parent_time")))
+        return timed.where("parent_time IS NULL OR msg_time < parent_time")
 
     def waits(self) -> DataFrame:
         """Per name: its early changes, when the first came, when the parent came if it did, and the wait."""
@@ -247,5 +240,6 @@ class EarlyArrivalMonitor(Consumer):
                 F.min("msg_time").alias("first_time"),
                 F.min("parent_time").alias("parent_time"),
             )
+            .join(self._known, "name", "left_anti")
             .withColumn("wait_ms", F.call_function("div", waited, F.lit(1000)))
         )

@@ -15,9 +15,9 @@ from dealwake.operators.joins import stack
 from dealwake.session import run_together
 from dealwake.sources.files import Folder
 from dealwake.sources.tables import MESSAGE_COLUMNS, empty_table
-from dealwake.stores.table import StoredTable
+from dealwake.stores.table import StoredTable, distinct
 from dealwake.stores.warehouse import Warehouse
-from dealwake.streaming.consumer import Consumer, distinct
+from dealwake.streaming.consumer import Consumer
 from dealwake.streaming.replication import is_rejected, without_spent_text
 from dealwake.workspace import cached
 

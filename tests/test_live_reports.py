@@ -1,7 +1,5 @@
 """What the streaming reports and monitors show between batches."""
 
-from datetime import timedelta
-
 from dealwake.catalog import DEALS
 from dealwake.functions.dates import DAY_MS, MINUTE_MS
 from dealwake.jobs.reconciliation import recorded_events, repair_fully
@@ -9,7 +7,7 @@ from dealwake.operators.changes import table_changes
 from dealwake.streaming.monitors import BurstMonitor, ChangeRateMonitor, LatenessMonitor, ProgressMonitor
 from dealwake.streaming.replication import ReplicaConsumer
 from dealwake.streaming.reports import LiveRevenue, StalledDeals
-from tests.builders import NEW_YEAR, buffered, change, envelope, row
+from tests.builders import buffered, change, envelope, row
 from tests.comparison import assert_same_rows
 
 
@@ -79,14 +77,9 @@ def test_the_high_water_mark_survives_a_restart_with_older_changes(inputs, wareh
     assert_same_rows(ProgressMonitor(warehouse).catch_up(inputs.stream()).progress(), [(DEALS.topic, 0, 2, 100, 500)])
 
 
-def test_a_copy_horizon_frees_state_but_still_counts_old_stamps_once(inputs, warehouse):
-    monitor = ChangeRateMonitor(warehouse, copy_horizon="1 day")
-    early = [change(offset, 1, "u", 0) for offset in range(5)]
-    inputs.send(*early)
-    monitor.catch_up(inputs.stream())
-    inputs.send(early[0], change(9, 1, "u", 0) | {"msg_time": NEW_YEAR + timedelta(days=30)})
-    query = monitor.start(inputs.stream())
-    query.awaitTermination()
-
-    assert_same_rows(monitor.rates().select("updates"), [(6,)])
-    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1, 1]
+def test_every_offset_counts_once_whichever_batches_bring_it(inputs, warehouse):
+    sent = [change(0, 1, "u", 0) | {"msg_offset": offset} for offset in [*range(130), 2**62, 2**62 + 63]]
+    for batch in (sent[::2], sent[::3], sent + sent + [sent[0] | {"msg_partition": 1}]):
+        inputs.send(*batch)
+        monitor = ChangeRateMonitor(warehouse).catch_up(inputs.stream())
+    assert_same_rows(monitor.rates().select("creates", "updates"), [(0, len(sent) + 1)])
