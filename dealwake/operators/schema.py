@@ -68,17 +68,20 @@ def infer_columns(messages: DataFrame, tables: Sequence[TableSpec]) -> DataFrame
         "table_name", *ARRIVAL_ORDER, F.posexplode(affected_image()).alias("place", "column_name", "value")
     ).withColumn("variant_type", F.schema_of_variant("value"))
 
-    integer = F.when(F.col("variant_type") == "BIGINT", F.col("value").cast("bigint"))
-    sightings = fields.groupBy("table_name", "column_name", "variant_type", "msg_partition", "place").agg(
-        F.min("msg_offset").alias("msg_offset"), F.bool_and(integer.between(-(2**31), 2**31 - 1)).alias("is_small")
+    # Grouping by partition and place first leaves only numbers to aggregate per field, which Spark does by hashing.
+    is_small = F.when(F.col("variant_type") == "BIGINT", F.col("value").cast("bigint").between(-(2**31), 2**31 - 1))
+    sightings = (
+        fields.groupBy("table_name", "column_name", "variant_type", "msg_partition", "place")
+        .agg(F.min("msg_offset").alias("msg_offset"), F.bool_and(is_small).alias("is_small"))
+        .withColumn("kind", _kind("variant_type"))
     )
-    width = F.expr("""
-        CASE WHEN is_small THEN 0 WHEN kind = 'integer' THEN 1 WHEN kind = 'fraction' THEN 2
-             WHEN kind IS NOT NULL THEN 3 END""")
-    sightings = sightings.withColumn("kind", _kind("variant_type"))
+    narrowest = F.expr("""
+        CASE WHEN every(kind = 'integer') AND every(is_small IS TRUE OR kind IS NULL) THEN 'INT'
+             WHEN every(kind = 'integer') THEN 'BIGINT'
+             WHEN every(kind IN ('integer', 'fraction')) THEN 'DECIMAL(10,2)'
+             ELSE 'VARCHAR(255)' END""")
     columns = sightings.groupBy("table_name", "column_name").agg(
-        F.get(F.lit(list(INFERRED_TYPES)), F.coalesce(F.max(width), F.lit(3))).alias("column_type"),
-        F.min(F.struct(*ARRIVAL_ORDER, "place")).alias("first_seen"),
+        narrowest.alias("column_type"), F.min(F.struct(*ARRIVAL_ORDER, "place")).alias("first_seen")
     )
     return _with_stamps(columns)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,11 +23,6 @@ FIRST_FORECAST_MONTH = date(2023, 10, 1)
 logger = logging.getLogger(__name__)
 
 
-def _output_folder(spark: SparkSession, root: str | None, name: str) -> Folder:
-    """A new folder for each training run, named for its time, so that earlier models stay usable."""
-    return Folder(spark, Warehouse(spark, root).path("derived", name, f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"))
-
-
 def _report(folder: Folder, quality: dict) -> None:
     folder.write_text("quality.json", json.dumps(quality))
     logger.info("Held-out quality of the model in %s: %s", folder.path, quality)
@@ -37,7 +32,7 @@ def deal_win_model(
     spark: SparkSession, data_dir: str, root: str | None = None, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """Learn from the deals won or lost before ``cutoff`` the chance that each other deal is won."""
-    folder = _output_folder(spark, root, "deal_win_model")
+    folder = Folder(spark, Warehouse(spark, root).new_output("deal_win_model"))
     deals = materialize(described_deals(read_replicas(spark, data_dir)))
     win.train(deals.where(win.is_training_deal(cutoff)), folder.path_of("model"))
     scored = materialize(win.score(deals.where(~win.is_training_deal(cutoff)), folder.path_of("model")))
@@ -49,7 +44,7 @@ def deal_value_model(
     spark: SparkSession, data_dir: str, root: str | None = None, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """Learn from the deals won before ``cutoff`` what each later or open deal would be worth if won."""
-    folder = _output_folder(spark, root, "deal_value_model")
+    folder = Folder(spark, Warehouse(spark, root).new_output("deal_value_model"))
     deals = materialize(described_deals(read_replicas(spark, data_dir)))
     value.train(deals.where(value.is_training_deal(cutoff)), folder.path_of("model"))
     scored = materialize(value.score(deals.where(~closed_before(cutoff)), folder.path_of("model")))
@@ -65,5 +60,5 @@ def revenue_forecast(spark: SparkSession, data_dir: str, first_month: date = FIR
 def account_segments(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Put each account in one of five segments by age, turnover and headcount, and store their centres and sizes."""
     segmented = segment_accounts(read_table(spark, data_dir, "accounts"))
-    describe_segments(segmented).write.parquet(_output_folder(spark, root, "account_segments").path)
+    describe_segments(segmented).write.parquet(Warehouse(spark, root).new_output("account_segments"))
     return segmented.select("id", "segment")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dealwake.catalog import ACCOUNTS, PRODUCTS, SALES_TEAMS
-from dealwake.jobs.publishing import check_models, publish_views, summarize_views
+from dealwake.jobs.publishing import LiveViews, check_models, summarize_views
 from dealwake.operators import star
 from dealwake.sources.tables import read_replicas, read_table
+from dealwake.stores.warehouse import Warehouse
 
 
 def dim_account(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +56,12 @@ def closed_deals_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.wide_closed_deals(read_replicas(spark, data_dir))
 
 
-def star_schema_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the dimensions, the fact and the revenue reports as views, and return each one's size and total."""
-    publish_views(read_replicas(spark, data_dir))
+def star_schema_publish(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the dimensions, the fact and the revenue reports as views, and return each one's size and total.
+
+    The views show the latest version of the replicas under ``root``, which start from those in ``data_dir``.
+    """
+    LiveViews(Warehouse(spark, root).adopt_replicas(data_dir)).refresh()
     return summarize_views(spark)
 
 

@@ -3,7 +3,7 @@
 A table is a list of Parquet folders, its *parts*. A write adds one part and then publishes a small
 manifest that lists them all, so readers see all of a write or none of it, and a micro-batch costs what its
 own rows cost however large the table is. Rows that share a key are combined on reading by the table's
-``merge``, an ordinary ``groupBy``. Nothing is ever overwritten or deleted.
+``merge``, an ordinary aggregate or window. No part is ever changed or deleted.
 
 Like a streaming checkpoint, this needs a file system that renames folders atomically.
 """
@@ -34,7 +34,7 @@ Merge = Callable[[DataFrame], DataFrame]
 _MANIFEST = "manifest.json"
 
 # The keys of recent parts are broadcast only while those parts, with all their columns, stay under this size.
-_MAX_BROADCAST_BYTES = 64 << 20
+_MAX_BROADCAST_BYTES = 32 << 20
 
 logger = logging.getLogger(__name__)
 
@@ -45,7 +45,11 @@ class CommitConflict(RuntimeError):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One version of a table. ``marks`` are named numbers that never fall, committed along with the rows."""
+    """One version of a table.
+
+    ``marks`` are named numbers that never fall, committed along with the rows. ``appended`` lists the parts
+    with which this version brought new rows, as opposed to rewriting old ones.
+    """
 
     version: int
     columns: dict[str, str]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +46,10 @@ class Warehouse:
     def path(self, *names: str) -> str:
         return "/".join((self.root, *names))
 
+    def new_output(self, name: str) -> str:
+        """A path for one run's output, named for its time, so that those of earlier runs stay usable."""
+        return self.path("derived", name, f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+
     @cached_property
     def source_tables(self) -> dict[str, StoredTable]:
         """Each loaded row remembers the ``export`` and ``line_no`` that it came from."""
