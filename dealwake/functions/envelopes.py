@@ -16,52 +16,49 @@ DELETE = "d"
 TRUNCATE = "t"
 UPSERT_OPS = (CREATE, UPDATE, SNAPSHOT_READ)
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "mismatch",
-}
+_STRICT_JSON = """
+    map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'mismatch')"""
 
 
-def parse_json(text: Column, value_type: str) -> Column:
-    """Parse JSON into a struct of ``value``, ``complete`` and ``mismatch``.
-
-    ``complete`` is true if the text is exactly one JSON value, and null otherwise. On its own,
-    ``from_json`` ignores whatever follows the first value and reports cut-off text just like a field of
-    the wrong type. So the text is parsed inside an object whose last field is only reached when the text
-    is whole. For complete text, ``mismatch`` is non-null if some field does not hold its declared type.
-    """
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    return F.from_json(wrapped, f"value {value_type}, complete boolean, mismatch string", _STRICT_JSON)
+def parse_json(text: str, value_type: str) -> Column:
+    """Parse the column ``text`` into a struct of ``value`` and ``mismatch``; null unless it is complete JSON.
 
+    ``mismatch`` is non-null if some field does not hold its declared type.
 
-def complete_value(parsed: Column) -> Column:
-    """The value from :func:`parse_json`, or null unless the text was complete. The text is parsed only once."""
-    return F.get(F.filter(F.array(parsed), lambda result: result["complete"]), 0)["value"]
+    On its own, ``from_json`` ignores whatever follows the first value, so the text is parsed inside an object
+    whose last field must be reached. It also carries on after an error, and reports broken syntax just like
+    a field of the wrong type. So the few texts with an error go through the strict parser as well.
+    """
+    wrapped = f"""'{{"value":' || {text} || ',"reached_end":true}}'"""
+    schema = literal(f"value {value_type}, reached_end boolean, mismatch string")
+    return F.expr(f"""
+        get(filter(array(from_json({wrapped}, {schema}, {_STRICT_JSON})),
+                   json -> json.reached_end AND (json.mismatch IS NULL OR try_parse_json(json.mismatch) IS NOT NULL)),
+            0)""")
 
 
-def key_id(text: Column) -> Column:
-    """The ``id`` in a message key. Keys in the usual compact form do not need the JSON parser."""
-    digits = F.substring_index(F.substring_index(text, ":", -1), "}", 1).try_cast("bigint")
-    is_compact = F.concat(F.lit('{"id":'), digits, F.lit("}")) == text
-    return F.when(is_compact, digits).otherwise(complete_value(parse_json(text, "struct<id: bigint>"))["id"])
+def key_id(text: str) -> Column:
+    """The ``id`` in a column of message keys. Keys in the usual compact form do not need the JSON parser."""
+    digits = f"try_cast(substring_index(substring_index({text}, ':', -1), '}}', 1) AS bigint)"
+    compact = F.expr(f"""if('{{"id":' || {digits} || '}}' = {text}, {digits}, NULL)""")
+    return F.coalesce(compact, parse_json(text, "struct<id: bigint>")["value"]["id"])
 
 
-def parse_envelope(text: Column, image_type: str, images: Sequence[str] = ("after",)) -> Column:
+def parse_envelope(text: str, image_type: str, images: Sequence[str] = ("after",)) -> Column:
     """Parse an envelope as :func:`parse_json` does. Images that are not asked for are skipped."""
     return parse_json(text, struct_type({"op": "string", "ts_ms": "bigint"} | dict.fromkeys(images, image_type)))
 
 
-def judge_envelope(parsed: str, images: Sequence[str] = ("after",)) -> Column:
+def check_envelope(parsed: str, images: Sequence[str] = ("after",)) -> Column:
     """Turn the column named ``parsed`` into a struct of ``op``, ``ts_ms``, the images and ``fault``.
 
     ``fault`` says why the envelope cannot be applied to a table, and is null if it can. The other fields
     are null unless the text was complete JSON.
     """
-    fields = (f"if({parsed}.complete, {parsed}.value.{name}, NULL) AS {name}" for name in ("op", "ts_ms", *images))
+    fields = (f"{parsed}.value.{name} AS {name}" for name in ("op", "ts_ms", *images))
     return F.expr(f"""
         struct({", ".join(fields)},
-               CASE WHEN {parsed}.complete IS NULL THEN 'incomplete_json'
+               CASE WHEN {parsed} IS NULL THEN 'incomplete_json'
                     WHEN {parsed}.value.ts_ms IS NULL THEN 'missing_stamp'
                     WHEN {parsed}.value.op IS NULL THEN 'missing_op'
                     WHEN {parsed}.value.op = '{DELETE}' THEN NULL

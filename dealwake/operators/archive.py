@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dealwake.catalog import TableSpec
 from dealwake.functions.arrays import once
-from dealwake.functions.envelopes import DELETE, complete_value, judge_envelope, parse_envelope, parse_json
+from dealwake.functions.envelopes import DELETE, check_envelope, parse_envelope, parse_json
 from dealwake.functions.keys import (
     MARK_KEY,
     batch_time,
@@ -84,7 +84,7 @@ def history_entries(objects: DataFrame, tables: Sequence[TableSpec]) -> DataFram
     history = F.col("_history")
     return (
         regular_objects(objects, tables)
-        .withColumn("_history", once(complete_value(parse_json(F.col("body"), "map<string, string>"))))
+        .withColumn("_history", once(parse_json("body", "map<string, string>")["value"]))
         .where(history.isNull() | (F.size(history) > 0))
         .withColumn("readable", history.isNotNull())
         .select("object_path", "batch", *ROW_KEY, "readable", F.explode_outer(history).alias("ts_ms", "envelope"))
@@ -92,8 +92,8 @@ def history_entries(objects: DataFrame, tables: Sequence[TableSpec]) -> DataFram
 
 
 def _with_parsed(entries: DataFrame, image_type: str) -> DataFrame:
-    raw = entries.withColumn("_raw", parse_envelope(F.col("envelope"), image_type))
-    return raw.withColumn("_parsed", once(judge_envelope("_raw"))).drop("_raw")
+    raw = entries.withColumn("_raw", parse_envelope("envelope", image_type))
+    return raw.withColumn("_parsed", once(check_envelope("_raw"))).drop("_raw")
 
 
 def inspect_envelopes(entries: DataFrame) -> DataFrame:

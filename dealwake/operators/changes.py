@@ -17,8 +17,8 @@ from dealwake.functions.dates import calendar_dates
 from dealwake.functions.envelopes import (
     DELETE,
     UPSERT_OPS,
+    check_envelope,
     envelope_json,
-    judge_envelope,
     key_id,
     key_json,
     parse_envelope,
@@ -57,14 +57,13 @@ def route_messages(
     * ``ignored``: a readable event of another kind, such as a truncate.
     * ``rejected``: anything else. ``reason`` says what is wrong with it.
     """
-    value = F.col("msg_value")
     images = ("after", "before") if before else ("after",)
     slots = {f"_envelope_{place}": table for place, table in enumerate(tables)}
-    parsed, judged = {"_id": key_id(F.col("msg_key")), "_is_tombstone": F.isnull(value)}, {}
+    parsed, judged = {"_id": key_id("msg_key"), "_is_tombstone": F.isnull("msg_value")}, {}
     for slot, table in slots.items():
         is_own = F.expr(f"topic = {literal(table.topic)}")
-        parsed[slot] = F.when(is_own, parse_envelope(value, image_type or table.image_type, images))
-        judged[slot] = F.when(is_own, judge_envelope(slot, images))
+        parsed[slot] = F.when(is_own, parse_envelope("msg_value", image_type or table.image_type, images))
+        judged[slot] = F.when(is_own, check_envelope(slot, images))
     header = {f"_{name}": F.coalesce(*(f"{slot}.{name}" for slot in slots)) for name in ("op", "ts_ms", "fault")}
 
     # The results come out of a generator, so that filters on them do not each get a copy of the parsing.

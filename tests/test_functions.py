@@ -2,9 +2,11 @@
 
 import csv
 import io
+import json
 import unicodedata
 from datetime import UTC, date, datetime, timedelta, timezone
 from decimal import Decimal
+from itertools import permutations
 from random import Random
 
 import pytest
@@ -14,7 +16,7 @@ from dealwake.catalog import DEALS, literal
 from dealwake.functions.arrays import count_below
 from dealwake.functions.cells import cell_text, split_cells, typed_cell
 from dealwake.functions.dates import DAY_MS, calendar_parts, hour_start, period_number
-from dealwake.functions.envelopes import judge_envelope, key_id, parse_envelope
+from dealwake.functions.envelopes import check_envelope, key_id, parse_envelope
 from dealwake.functions.keys import batch_label, batch_time
 from dealwake.functions.text import fold_case_and_accents
 
@@ -75,7 +77,7 @@ def test_cells_are_typed_strictly(evaluate, kind, valid, invalid):
 def test_a_key_must_be_complete_json_with_an_id(evaluate):
     expected = {'{"id":17}': 17, '{"id":-3}': -3, ' { "b": 2, "id": 9007199254740993 } ': 9007199254740993}
     expected |= dict.fromkeys([None, "", "17", '{"id":17', '{"id":17}}', '{"id":017}', "{'id':17}", '{"id":null}'])
-    assert evaluate(expected, key_id(F.col("x"))) == expected
+    assert evaluate(expected, key_id("x")) == expected
 
 
 def test_each_fault_of_an_envelope_is_named(evaluate):
@@ -91,7 +93,15 @@ def test_each_fault_of_an_envelope_is_named(evaluate):
         '{"op":"u","ts_ms":1,"after":null}': "missing_image",
         '{"op":"u","ts_ms":1,"after":{"close_date":"soon"}}': "wrong_type",
     }
-    assert evaluate(expected, parse_envelope(F.col("x"), DEALS.image_type), judge_envelope("x")["fault"]) == expected
+    assert evaluate(expected, parse_envelope("x", DEALS.image_type), check_envelope("x")["fault"]) == expected
+
+
+def test_no_cut_leaves_an_envelope_complete_whatever_the_order_of_its_fields(evaluate):
+    image = {"account": 'a"}', "product": None, "close_date": -1, "close_value": None, "flag": True, "rating": 1e-9}
+    fields = {"op": "d", "ts_ms": 10, "before": image, "after": None}
+    whole = {json.dumps(dict(order)) for order in permutations(fields.items())}
+    expected = {text[:end]: text[:end] in whole for text in whole for end in range(len(text) + 1)}
+    assert evaluate(expected, F.isnotnull(parse_envelope("x", DEALS.image_type, ("before", "after")))) == expected
 
 
 def test_batch_labels_are_in_utc_whatever_the_zone(evaluate, configure):
