@@ -100,8 +100,8 @@ def inspect_envelopes(entries: DataFrame) -> DataFrame:
     """Add ``fault``, why an entry's envelope cannot be applied, and for the others ``op`` and ``stamp``."""
     parsed = _with_parsed(entries, "struct<id: bigint>")
     usable = F.when(F.col("_parsed.fault").isNull(), F.col("_parsed"))
-    judged = {"fault": F.col("_parsed.fault"), "op": usable["op"], "stamp": usable["ts_ms"]}
-    return parsed.withColumns(judged).drop("_parsed")
+    findings = {"fault": F.col("_parsed.fault"), "op": usable["op"], "stamp": usable["ts_ms"]}
+    return parsed.withColumns(findings).drop("_parsed")
 
 
 def open_objects(objects: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:

@@ -59,11 +59,11 @@ def route_messages(
     """
     images = ("after", "before") if before else ("after",)
     slots = {f"_envelope_{place}": table for place, table in enumerate(tables)}
-    parsed, judged = {"_id": key_id("msg_key"), "_is_tombstone": F.isnull("msg_value")}, {}
+    parsed, checked = {"_id": key_id("msg_key"), "_is_tombstone": F.isnull("msg_value")}, {}
     for slot, table in slots.items():
         is_own = F.expr(f"topic = {literal(table.topic)}")
         parsed[slot] = F.when(is_own, parse_envelope("msg_value", image_type or table.image_type, images))
-        judged[slot] = F.when(is_own, check_envelope(slot, images))
+        checked[slot] = F.when(is_own, check_envelope(slot, images))
     header = {f"_{name}": F.coalesce(*(f"{slot}.{name}" for slot in slots)) for name in ("op", "ts_ms", "fault")}
 
     # The results come out of a generator, so that filters on them do not each get a copy of the parsing.
@@ -79,7 +79,7 @@ def route_messages(
             coalesce(_fault, if(_id IS NULL, 'missing_key', NULL)) AS reason)))"""
     return (
         messages.withColumns(parsed)
-        .withColumns(judged)
+        .withColumns(checked)
         .withColumns(header)
         .selectExpr(*messages.columns, "substring_index(topic, '.', -1) AS table_name", decision)
     )

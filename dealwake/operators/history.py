@@ -103,7 +103,7 @@ def chain_gaps(changes: DataFrame) -> DataFrame:
         .when(edits_row & (F.col("last.op") == DELETE), "missing_row")
         .when(edits_row & (F.col("before") != F.col("last.after")), "mismatch")
     )
-    judged = linked.select(
+    compared = linked.select(
         "msg_partition",
         "msg_offset",
         "id",
@@ -111,7 +111,7 @@ def chain_gaps(changes: DataFrame) -> DataFrame:
         kind.alias("kind"),
         F.col("last.msg_offset").alias("previous_offset"),
     )
-    return judged.where(F.col("kind").isNotNull())
+    return compared.where(F.col("kind").isNotNull())
 
 
 def late_changes(headers: DataFrame) -> DataFrame:

@@ -133,7 +133,7 @@ def type_images(changes: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         is_lost = f"image.{quoted(name)} IS NULL AND {variant} IS NOT NULL AND NOT is_variant_null({variant})"
         misfits.append(f"if({is_lost}, {literal(name)}, NULL)")
     # Spark generates no code for a lambda, which for a wide table would be more than the JVM compiles.
-    judged = f"""
+    typing = f"""
         inline(transform(array(struct({", ".join(values)})),
                          image -> struct(image AS after, coalesce({", ".join(misfits)}) AS mistyped)))"""
-    return changes.selectExpr("* EXCEPT (after)", judged)
+    return changes.selectExpr("* EXCEPT (after)", typing)

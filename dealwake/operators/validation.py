@@ -73,13 +73,13 @@ def check_lines(
     uniqueness among them depends on which are valid otherwise. The result is cheap to read again.
     """
     parsed = repair_values(parse_lines(lines, table), repairs or {})
-    screened = _with_verdict(materialize(_screen(parsed, table, loaded)))
+    screened = _with_acceptance(materialize(_screen(parsed, table, loaded)))
     if table.natural_key is None:
         return screened
-    return _with_verdict(_flag_repeats(screened, loaded[table.name], table.natural_key))
+    return _with_acceptance(_flag_repeats(screened, loaded[table.name], table.natural_key))
 
 
-def _with_verdict(lines: DataFrame) -> DataFrame:
+def _with_acceptance(lines: DataFrame) -> DataFrame:
     return lines.withColumn("accepted", F.expr("well_formed AND coalesce(broken.*) IS NULL"))
 
 
@@ -119,8 +119,8 @@ def _flag_repeats(screened: DataFrame, existing: DataFrame, key: str) -> DataFra
         .drop("_last")
     )
     rule = F.expr(f"coalesce(broken.{quoted(key)}, if(line_no > _winner, 'unique', NULL))")
-    judged = lookup(screened, materialize(contested), key, "left")
-    return judged.withColumn("broken", F.col("broken").withField(quoted(key), rule)).drop("_winner")
+    matched = lookup(screened, materialize(contested), key, "left")
+    return matched.withColumn("broken", F.col("broken").withField(quoted(key), rule)).drop("_winner")
 
 
 def list_breaches(checked: DataFrame, table: TableSpec) -> DataFrame:

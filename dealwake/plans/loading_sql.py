@@ -57,9 +57,9 @@ def _checked(table: TableSpec, *, repaired: bool = False, parent_prefix: str = "
     SELECT * REPLACE (if(well_formed AND {key} IS NOT NULL AND line_no > first_line,
                          list_prepend({{column_name: '{key}', rule: 'unique'}}, breaches), breaches) AS breaches)
     FROM (SELECT *, min(line_no) FILTER (len(breaches) = 0) OVER (PARTITION BY {key}) AS first_line
-          FROM (SELECT *, if(well_formed, list_filter(verdicts, lambda v: v.rule IS NOT NULL),
+          FROM (SELECT *, if(well_formed, list_filter(findings, lambda v: v.rule IS NOT NULL),
                              [{{column_name: NULL, rule: 'malformed'}}]) AS breaches
-                FROM (SELECT *, [{", ".join(map(breach, table.columns))}] AS verdicts
+                FROM (SELECT *, [{", ".join(map(breach, table.columns))}] AS findings
                       FROM ({_cells(table, repaired=repaired)}))))"""
 
 

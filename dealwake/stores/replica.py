@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from dealwake.operators.replication import (
     merge_records,
     records_worth_keeping,
 )
-from dealwake.stores.table import Snapshot, StoredTable
+from dealwake.stores.table import CommitConflict, Snapshot, StoredTable
 from dealwake.workspace import materialize
 
 # Marks: the greatest stamp of any change applied, and that of the last truncate.
@@ -61,6 +62,19 @@ class Replica(StoredTable):
         """Write back edited records, one per id. Changes streamed since they were read still win."""
         self.commit(self.stage(correction_records(records)))
 
+    def compact(self) -> None:
+        """Rewrite the present parts as one, even if the stream merges some of them meanwhile.
+
+        Their records are then held twice, which changes no row.
+        """
+        snapshot = self.snapshot()
+        if len(snapshot.parts) < 2:
+            return
+        staged = self.stage(self.read(snapshot), snapshot.columns)
+        while left := {path: size for path, size in self.snapshot().parts.items() if path in snapshot.parts}:
+            with suppress(CommitConflict):
+                self.commit(staged, replacing=left)
+
     def changed_rows(self, since: int, until: Snapshot) -> tuple[DataFrame, DataFrame]:
         """The rows written after version ``since``: as they were then, and as they are in ``until``."""
         written = self.scan(self.appended_since(since, until), until.columns)

@@ -139,9 +139,9 @@ class BurstMonitor(Consumer):
 class LatenessMonitor(Consumer):
     """Flags changes that arrive after a newer change to the same row, and so overwrite it with older data.
 
-    A batch that continues a row's arrivals is judged from that row's peak stamp alone. Only if it reaches
+    A batch that continues a row's arrivals is compared with that row's peak stamp alone. Only if it reaches
     back before something already seen, as a copy or a lagging partition does, is the row's history read
-    and judged again. That can only find more lateness, so findings merge by their maximum.
+    and checked again. That can only find more lateness, so findings merge by their maximum.
     """
 
     name = "lateness"

@@ -13,6 +13,7 @@ from dealwake.operators.joins import stack
 from dealwake.operators.replication import change_records, live_rows, merge_few_records, merge_records
 from dealwake.sources.tables import stream_table
 from dealwake.sources.topics import from_kafka_records
+from dealwake.stores.table import StoredTable
 from dealwake.stores.warehouse import Warehouse
 from dealwake.streaming.consumer import await_all, running
 from dealwake.streaming.replication import (
@@ -76,6 +77,27 @@ def test_any_split_into_batches_with_any_copies_gives_the_same_replica(spark, ev
     assert_same_rows(live_rows(merge_few_records(stack(reduced))), [state for state in expected.values() if state])
 
 
+def test_a_compaction_counts_even_if_the_stream_merges_parts_meanwhile(spark, inputs, warehouse, monkeypatch):
+    compacting = warehouse.adopt_replicas(inputs.path).replicas["deals"]
+    streaming = Warehouse(spark, warehouse.root)
+    streaming.replicas["deals"].max_parts = 2
+    inputs.send(*(change(row_id, row_id, "c", 10, account=str(row_id)) for row_id in range(1, 2001)))
+    ReplicaConsumer(streaming).catch_up(inputs.stream())
+    earlier_parts = compacting.snapshot().parts
+
+    def stage_then_stream(rows, columns):
+        staged = StoredTable.stage(compacting, rows, columns)
+        inputs.send(change(3000, 1, "d", 20))
+        ReplicaConsumer(streaming).catch_up(inputs.stream())
+        assert len(earlier_parts.keys() & compacting.snapshot().parts.keys()) == 1
+        return staged
+
+    monkeypatch.setattr(compacting, "stage", stage_then_stream)
+    compacting.compact()
+    assert earlier_parts.keys().isdisjoint(compacting.snapshot().parts)
+    assert_same_rows(deals(warehouse), [(row_id, str(row_id), 10, None) for row_id in range(2, 2001)])
+
+
 def test_unreadable_messages_are_set_aside_unchanged(inputs, warehouse):
     cut_off, keyless = message(1, 1, '{"op":"c"'), message(2, None, envelope("d", 5))
     imageless = message(3, 3, envelope("u", 7))
