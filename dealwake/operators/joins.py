@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from dealwake.catalog import literal, quoted
 from dealwake.functions.arrays import count_below
 from dealwake.operators.timeline import Timeline, previous
+from dealwake.session import shuffle_partitions
 from dealwake.workspace import materialize
 
 # The most moments that latest_before searches in place; at about 50 bytes each they fit in a plan.
@@ -65,6 +66,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     return joined.drop("_hash")
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: str | Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Like :func:`lookup`, but a hot key is always split, even where its rows compress too well to be noticed.
+
+    ``rows`` are salted by their column ``spread_by`` and are read twice. A row of ``table`` is copied only to
+    the salts under which its key occurs, so rare keys cost no copies.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
+    copies = salted.select(*keys, "_salt").distinct().join(table, keys)
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def narrow_to(rows: DataFrame, wanted: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Drop the rows whose key is not in ``wanted`` while they are scanned, if the keys are few enough to broadcast.
 
