@@ -9,17 +9,13 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from dealwake.sources.tables import INPUT_TABLES
-
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with each input table of a folder as a view."""
     connection = duckdb.connect()
-    for name in INPUT_TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection
 
 
