@@ -9,19 +9,20 @@ from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from dealwake.llm.arrays import IntTable, bounds_of, ranges, span_hashes
 from dealwake.llm.frames import share
-from dealwake.llm.texts import decoded, map_texts
+from dealwake.llm.texts import blocks, decoded, text_bytes
 from dealwake.llm.transducer import byte_symbols
 
 ID_BYTES = 4
 
-# A worker remembers at most so many words and so many of their ids, about 130 MB in all.
-_MAX_WORDS = 2_000_000
-_MAX_IDS = 1 << 24
+# A worker remembers at most so many words and so many of their ids, about 60 MB in all.
+_MAX_WORDS = 950_000
+_MAX_IDS = 6_000_000
 
 # Letters of Latin-1 in UTF-8, perhaps after a space. The tokenizer leaves such a word in one piece.
 _PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
@@ -32,10 +33,17 @@ def tokenize(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFram
     encoder = share(documents.sparkSession, WordEncoder(tokenizer_path))
     ending = end_id.to_bytes(ID_BYTES, "little")
 
-    def encode_texts(texts: list[bytes]) -> list[bytes]:
-        return [ids.tobytes() + ending for ids in encoder.value.encode(texts)]
-
-    return documents.select("doc_id", map_texts(encode_texts, "binary").alias("ids"))
+    def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Ids take more room than their text, so each block is passed on as soon as it is done."""
+        for batch in batches:
+            done = 0
+            for texts in blocks(batch["ids"]):
+                ids = pa.array([own.tobytes() + ending for own in encoder.value.encode(texts)], pa.binary())
+                yield pa.record_batch({"doc_id": batch["doc_id"][done : done + len(ids)], "ids": ids})
+                done += len(ids)
+
+    texts = documents.select("doc_id", text_bytes().alias("ids"))
+    return texts.mapInArrow(encode_texts, texts.schema)
 
 
 class WordEncoder:
