@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from dealwake.catalog import literal, quoted
 from dealwake.functions.arrays import count_below
 from dealwake.operators.timeline import Timeline, previous
-from dealwake.session import shuffle_partitions
+from dealwake.session import max_broadcast_bytes, shuffle_partitions
 from dealwake.workspace import materialize
 
 # The most moments that latest_before searches in place; at about 50 bytes each they fit in a plan.
 MAX_INLINE_MOMENTS = 20_000
 
-# The most keys that narrow_to broadcasts; short ones take about 300 MB in a hash table.
-MAX_BROADCAST_KEYS = 3_000_000
+# What a row takes in a broadcast hash table besides its own values.
+_ROW_OVERHEAD_BYTES = 32
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -80,14 +80,12 @@ def salted_lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def narrow_to(rows: DataFrame, wanted: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """Drop the rows whose key is not in ``wanted`` while they are scanned, if the keys are few enough to broadcast.
-
-    Otherwise all rows stay. This only spares work, so the caller still has to join on the key.
-    """
+def narrow_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose key is in ``wanted``. The keys are broadcast if their measured size allows, else shuffled."""
     wanted = materialize(wanted)
-    if wanted.count() > max_keys:
-        return rows
+    size = wanted.agg(F.sum(F.octet_length(F.concat_ws("", *wanted.columns)) + _ROW_OVERHEAD_BYTES)).first()[0]
+    if (size or 0) > max_broadcast_bytes(rows.sparkSession):
+        return lookup(rows, wanted, wanted.columns, "left_semi")
     return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
 
 

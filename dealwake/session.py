@@ -15,6 +15,9 @@ _MAX_CONCURRENT_JOBS = 8
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+MAX_BROADCAST_SETTING = "spark.dealwake.maxBroadcastBytes"
+MAX_BATCH_SETTING = "spark.dealwake.maxBytesPerBatch"
+
 _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -43,6 +46,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    """The size up to which a measured table is broadcast rather than shuffled."""
+    return int(spark.conf.get(MAX_BROADCAST_SETTING, str(32 << 20)))
+
+
+def max_batch_bytes(spark: SparkSession) -> int:
+    """How much of a backlog of files one micro-batch takes. The rest follows in further batches."""
+    return int(spark.conf.get(MAX_BATCH_SETTING, str(8 << 30)))
+
+
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A new session of the same application that shuffles like this one and has none of its views."""
+    sibling = spark.newSession()
+    sibling.conf.set(_SHUFFLE_PARTITIONS, shuffle_partitions(spark))
+    return sibling
+
+
 def run_together(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that a small table does not leave the cluster idle.
 

@@ -4,11 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def arrow_address(path: str) -> str:
+    """A Hadoop path as the address under which tasks can open it with Arrow's file systems."""
+    return path if path.startswith("/") else quote(path.replace("s3a://", "s3://", 1), ":/@")
+
+
 class Folder:
     """A folder on a Hadoop file system. Methods take names relative to it."""
 

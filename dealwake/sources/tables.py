@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from dealwake.catalog import CRM_TABLES, STAMP_COLUMNS, quoted, schema_ddl
+from dealwake.session import max_batch_bytes
 from dealwake.sources.files import Folder
 
 MESSAGE_COLUMNS = {
@@ -71,12 +72,14 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a table as a stream. Files added to it later arrive as further micro-batches."""
+    """Read a table as a stream of bounded micro-batches. Files added to it later arrive as further ones."""
     if not Folder(spark, table_path(data_dir, name)).exists():
         raise FileNotFoundError(table_path(data_dir, name))
     reader = spark.readStream.schema(schema_ddl(INPUT_TABLES[name]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_batch_bytes(spark))
     # The file source refuses the path of a single file, but takes a pattern that matches only that file.
     return reader.parquet(table_path(data_dir, "{" + name + "}"))
 

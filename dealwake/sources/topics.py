@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealwake.catalog import TableSpec, schema_ddl
+from dealwake.catalog import TOPIC_PREFIX, TableSpec, schema_ddl
+from dealwake.session import max_batch_bytes
 from dealwake.sources.files import Folder
 from dealwake.sources.tables import MESSAGE_COLUMNS
 
 # monotonically_increasing_id counts the rows of a partition in this many low bits.
 _ROW_BITS = 33
 
+# Kafka bounds a batch by messages. An envelope takes about this many bytes.
+_MESSAGE_BYTES = 512
+
 
 def from_kafka_records(records: DataFrame, payload_type: str = "string") -> DataFrame:
     """Give Kafka's columns the names that the consumers expect. Avro topics need ``binary`` payloads."""
@@ -28,18 +33,20 @@ def from_kafka_records(records: DataFrame, payload_type: str = "string") -> Data
 
 
 def stream_kafka(
-    spark: SparkSession, servers: str, tables: Sequence[TableSpec], payload_type: str = "string", **options: str
+    spark: SparkSession, servers: str, tables: Sequence[TableSpec] | None, payload_type: str = "string", **options: str
 ) -> DataFrame:
     """Subscribe to the tables' topics, from the earliest offset unless the consumer has stored one.
 
-    Needs the ``spark-sql-kafka`` package on the cluster.
+    Without ``tables``, all topics of the source are read, later ones too. Needs the ``spark-sql-kafka`` package.
     """
+    topics = "|".join(re.escape(table.topic) for table in tables) if tables else re.escape(TOPIC_PREFIX) + ".*"
     subscription = {
         "kafka.bootstrap.servers": servers,
-        "subscribe": ",".join(table.topic for table in tables),
+        "subscribePattern": topics,
         "startingOffsets": "earliest",
         # A hot key fills one partition of its topic; this lets Spark read that with several tasks.
         "minPartitions": str(spark.sparkContext.defaultParallelism),
+        "maxOffsetsPerTrigger": str(max_batch_bytes(spark) // _MESSAGE_BYTES + 1),
     }
     return from_kafka_records(spark.readStream.format("kafka").options(**subscription | options).load(), payload_type)
 
@@ -80,7 +87,7 @@ class FileTopics:
 
     def stream(self) -> DataFrame:
         """The messages of all topics, and those of every later publication."""
-        return self._load(self._spark.readStream)
+        return self._load(self._spark.readStream.option("maxBytesPerTrigger", max_batch_bytes(self._spark)))
 
     def _load(self, reader) -> DataFrame:
         self._folder.create()

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealwake.catalog import UNDECIDED, quoted, schema_ddl
+from dealwake.session import max_broadcast_bytes
 from dealwake.sources.files import Folder
 from dealwake.sources.tables import empty_table
 
@@ -33,9 +34,6 @@ Merge = Callable[[DataFrame], DataFrame]
 
 _MANIFEST = "manifest.json"
 
-# The keys of recent parts are broadcast only while those parts, with all their columns, stay under this size.
-_MAX_BROADCAST_BYTES = 32 << 20
-
 logger = logging.getLogger(__name__)
 
 
@@ -101,8 +99,7 @@ class StoredTable:
 
     def scan(self, parts: Parts, columns: Mapping[str, str] | None = None) -> DataFrame:
         """The rows of some parts, unmerged. Columns that a part lacks are null."""
-        columns = columns or self.snapshot().columns
-        readable = {name: "string" if kind == UNDECIDED else kind for name, kind in columns.items()}
+        readable = readable_columns(columns or self.snapshot().columns)
         if not parts:
             return empty_table(self.spark, readable)
         return self.spark.read.schema(schema_ddl(readable)).parquet(*parts)
@@ -116,7 +113,7 @@ class StoredTable:
 
         largest = max(parts, key=parts.get)
         others = {path: size for path, size in parts.items() if path != largest}
-        if sum(others.values()) > min(_MAX_BROADCAST_BYTES, parts[largest] // 8):
+        if sum(others.values()) > min(max_broadcast_bytes(self.spark), parts[largest] // 8):
             return self._merge(self.scan(parts, columns))
         bulk, recent = self.scan({largest: parts[largest]}, columns), self.scan(others, columns)
         key = F.struct(*self._key)
@@ -235,6 +232,10 @@ def distinct(rows: DataFrame) -> DataFrame:
     return rows.distinct()
 
 
+def readable_columns(columns: Mapping[str, str]) -> dict[str, str]:
+    return {name: "string" if kind == UNDECIDED else kind for name, kind in columns.items()}
+
+
 def _conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Those of the table's columns that ``rows`` has, in the table's types."""
     given = set(rows.columns)
