@@ -16,7 +16,6 @@ import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +30,7 @@ from pyspark.sql import functions as F
 from dealwake.llm import golomb
 from dealwake.llm.texts import blocks, text_bytes
 from dealwake.session import shuffle_partitions
+from dealwake.sources.files import Folder, arrow_address
 from dealwake.workspace import materialize, scratch_path
 
 # An owner holds about this many fingerprints at most, whatever the size of the corpus.
@@ -78,11 +78,12 @@ def screen(documents: DataFrame, false_alarms: float = 0.001) -> Column:
     """Run the exchange. Returns a struct of each text's ``digest`` and, for a ``suspect``, its normalised bytes."""
     spark, total = documents.sparkSession, documents.count()
     owners = max(spark.sparkContext.defaultParallelism, total // _OWNER_FINGERPRINTS + 1)
-    exchange = _Exchange(owners, int(total / false_alarms) // owners + 1, scratch_path(spark, "fingerprints"))
+    mailboxes = Folder(spark, scratch_path(spark, "fingerprints")).qualified()
+    exchange = _Exchange(owners, int(total / false_alarms) // owners + 1, arrow_address(mailboxes))
     message = "sender int, owner int, count int, code binary"
     sent = documents.select(text_bytes()).mapInArrow(exchange.send, message)
     answers = sent.groupBy("owner").applyInArrow(lambda inbox: exchange.answer(inbox), f"{message}, repeated binary")
-    answers.repartition("sender").write.partitionBy("sender").parquet(exchange.mailboxes)
+    answers.repartition("sender").write.partitionBy("sender").parquet(mailboxes)
 
     def screen_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         cleared = pa.array(exchange.receive())
@@ -151,9 +152,8 @@ class _Exchange:
         return [golomb.decode(code, count, self.span) for code, count in zip(codes, counts, strict=True)]
 
     def _read_mailbox(self, sender: int) -> pa.Table | None:
-        address = self.mailboxes.replace("s3a://", "s3://", 1)
         try:
-            system, root = fs.FileSystem.from_uri(address if address.startswith("/") else quote(address, ":/@"))
+            system, root = fs.FileSystem.from_uri(self.mailboxes)
         except (pa.ArrowException, OSError) as error:
             logger.warning("Arrow cannot open %s, so every text is compared in full: %s", self.mailboxes, error)
             return None

@@ -16,11 +16,9 @@ from pyspark.sql.types import DataType
 
 from dealwake.llm.texts import text_bytes
 from dealwake.operators.joins import salted_lookup
+from dealwake.session import max_broadcast_bytes
 from dealwake.workspace import materialize
 
-MAX_BROADCAST_SETTING = "spark.dealwake.maxBroadcastBytes"
-_DEFAULT_MAX_BROADCAST_BYTES = 32 << 20
-
 
 class Lookup:
     """A table with few rows per key, written once and measured, for joining to larger ones.
@@ -34,8 +32,7 @@ class Lookup:
         self._keys = [keys] if isinstance(keys, str) else list(keys)
         row_bytes = F.lit(8 * (len(table.columns) + 2)) + extra_bytes
         self.count, size = self.rows.agg(F.count("*"), F.sum(row_bytes)).first()
-        limit = int(table.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(_DEFAULT_MAX_BROADCAST_BYTES)))
-        self._fits = (size or 0) <= limit
+        self._fits = (size or 0) <= max_broadcast_bytes(table.sparkSession)
 
     def join_to(self, rows: DataFrame, how: str = "inner", spread_by: str | None = None) -> DataFrame:
         """Join ``rows`` to the table. If one key may be hot among them, ``spread_by`` names a column to salt by."""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from dealwake.llm.frames import MAX_BROADCAST_SETTING
+from dealwake.session import MAX_BROADCAST_SETTING
 
 
 @pytest.fixture

@@ -8,8 +8,9 @@ from hypothesis import strategies as st
 
 from dealwake.llm.arrays import IntTable, least_reachable, span_hashes
 from dealwake.llm.components import connected_components
-from dealwake.llm.frames import MAX_BROADCAST_SETTING, Lookup
+from dealwake.llm.frames import Lookup
 from dealwake.llm.texts import Words
+from dealwake.session import MAX_BROADCAST_SETTING
 from tests.llm.corpora import least_connected, physical_plan, table
 
 
