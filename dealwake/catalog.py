@@ -45,7 +45,8 @@ class Choice:
 class TableSpec:
     """A source table. Its primary key is always a bigint called ``id`` and is not listed in ``columns``.
 
-    ``parents`` maps a column to the table whose natural key it names.
+    ``parents`` maps a column to the table whose natural key it names. ``is_partial`` marks a table that is
+    cut down to some of the source's columns.
     """
 
     name: str
@@ -55,6 +56,7 @@ class TableSpec:
     choices: Mapping[str, Choice] = field(default_factory=dict)
     parents: Mapping[str, TableSpec] = field(default_factory=dict)
     topic_prefix: str = TOPIC_PREFIX
+    is_partial: bool = False
 
     @property
     def topic(self) -> str:
@@ -81,7 +83,7 @@ class TableSpec:
     def only(self, *names: str) -> TableSpec:
         """The same table cut down to some columns, so that the JSON parser skips the others."""
         columns = {name: self.columns[name] for name in names}
-        return TableSpec(self.name, columns, topic_prefix=self.topic_prefix)
+        return TableSpec(self.name, columns, topic_prefix=self.topic_prefix, is_partial=True)
 
 
 OPEN_STAGES = ("Prospecting", "Engaging")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,29 +47,42 @@ DATA_TESTS = (
 )
 
 
-def publish_views(replicas: Replicas) -> None:
-    """Create or replace one view per model in the replicas' session. Nothing is computed or copied.
+def publish_views(replicas: Replicas, *, shared: bool = False) -> None:
+    """Create or replace one view per model. Nothing is computed or copied.
 
-    A view shows the version of the replicas that it was published from, so all views agree with each
-    other. :class:`LiveViews` moves them on to later versions.
+    The views belong to the replicas' session. If ``shared``, they outlive it, and every session of the
+    application finds them in the database ``global_temp``. A view shows the version of the replicas that it
+    was published from, so all views agree with each other. :class:`LiveViews` moves them on.
     """
     for name, build in MODELS.items():
-        build(replicas).createOrReplaceTempView(name)
+        if shared:
+            build(replicas).createOrReplaceGlobalTempView(name)
+        else:
+            build(replicas).createOrReplaceTempView(name)
 
 
 class LiveViews:
-    """The views over a warehouse's replicas. Give :meth:`refresh` to the replica consumer to have them follow it."""
+    """The views over a warehouse's replicas. ``shared`` is as in :func:`publish_views`."""
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        self._replicas = warehouse.replicas
+    def __init__(self, warehouse: Warehouse, *, shared: bool = False) -> None:
+        self._warehouse = warehouse
+        self._shared = shared
         self._published: dict[str, Snapshot] = {}
+        self._turn = Lock()
+
+    def publish(self) -> None:
+        """Publish the views, and have them follow every job of this application that writes the replicas."""
+        self._warehouse.follow(("views", None if self._shared else self._warehouse.spark), self.refresh)
+        self.refresh()
 
     def refresh(self) -> None:
         """Publish the views again if any replica has a version that they do not show yet."""
-        latest = {name: replica.snapshot() for name, replica in self._replicas.items()}
-        if latest != self._published:
-            publish_views({name: replica.rows(latest[name]) for name, replica in self._replicas.items()})
-            self._published = latest
+        replicas = self._warehouse.replicas
+        with self._turn:
+            latest = {name: replica.snapshot() for name, replica in replicas.items()}
+            if latest != self._published:
+                publish_views({name: replicas[name].rows(latest[name]) for name in replicas}, shared=self._shared)
+                self._published = latest
 
 
 def publish_stores(warehouse: Warehouse) -> None:
@@ -84,13 +98,14 @@ def publish_stores(warehouse: Warehouse) -> None:
         rows.createOrReplaceTempView(name)
 
 
-def summarize_views(spark: SparkSession) -> DataFrame:
+def summarize_views(spark: SparkSession, *, shared: bool = False) -> DataFrame:
     """Each published view's row count, and the total of its measure if it has one."""
 
     def summary(name: str) -> str:
-        measure = next((column for column in spark.table(name).columns if column in _MEASURES), "NULL")
+        view = f"global_temp.{name}" if shared else name
+        measure = next((column for column in spark.table(view).columns if column in _MEASURES), "NULL")
         total = f"CAST(sum({measure}) AS decimal(38,2))"
-        return f"SELECT '{name}' AS model, count(*) AS row_count, {total} AS total FROM {name}"
+        return f"SELECT '{name}' AS model, count(*) AS row_count, {total} AS total FROM {view}"
 
     return spark.sql(" UNION ALL ".join(map(summary, MODELS)))
 

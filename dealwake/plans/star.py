@@ -59,9 +59,9 @@ def closed_deals_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_schema_publish(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the dimensions, the fact and the revenue reports as views, and return each one's size and total.
 
-    The views show the latest version of the replicas under ``root``, which start from those in ``data_dir``.
+    The views follow the replicas under ``root``, which start from those in ``data_dir``.
     """
-    LiveViews(Warehouse(spark, root).adopt_replicas(data_dir)).refresh()
+    LiveViews(Warehouse(spark, root).adopt_replicas(data_dir)).publish()
     return summarize_views(spark)
 
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
+from collections.abc import Callable, Mapping
 from contextlib import suppress
 from dataclasses import replace
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealwake.catalog import STAMP_COLUMNS, UNDECIDED, TableSpec, quoted
+from dealwake.catalog import STAMP_COLUMNS, UNDECIDED, TableSpec, literal, quoted, schema_ddl
 from dealwake.operators.replication import (
     BOOKKEEPING_COLUMNS,
     change_records,
@@ -18,7 +22,8 @@ from dealwake.operators.replication import (
     merge_records,
     records_worth_keeping,
 )
-from dealwake.stores.table import CommitConflict, Snapshot, StoredTable
+from dealwake.session import max_broadcast_bytes
+from dealwake.stores.table import CommitConflict, Parts, Snapshot, StoredTable, readable_columns
 from dealwake.workspace import materialize
 
 # Marks: the greatest stamp of any change applied, and that of the last truncate.
@@ -27,6 +32,8 @@ LAST_TRUNCATE = "last_truncate"
 
 RESERVED_COLUMNS = ("id", *STAMP_COLUMNS, *BOOKKEEPING_COLUMNS)
 
+_BUCKET_BYTES = 128 << 20
+
 
 def _record_columns(table: TableSpec) -> dict[str, str]:
     return {"id": "bigint", **table.wire_columns, **STAMP_COLUMNS, **BOOKKEEPING_COLUMNS}
@@ -37,12 +44,49 @@ def data_columns(snapshot: Snapshot) -> dict[str, str]:
     return {name: kind for name, kind in snapshot.columns.items() if name not in RESERVED_COLUMNS}
 
 
+def _buckets(path: str) -> int:
+    """Into how many buckets a part is divided, as its folder's name says; zero for a plain part."""
+    named = re.search(r"-(\d+)-buckets$", path)
+    return int(named[1]) if named else 0
+
+
+def _base_and_recent(parts: Parts) -> tuple[str, Parts]:
+    base = max(parts, key=lambda path: (_buckets(path) > 0, parts[path]))
+    return base, {path: size for path, size in parts.items() if path != base}
+
+
 class Replica(StoredTable):
-    """The current state of a source table. The stream and the daily job may write it at the same time."""
+    """The current state of a source table. The stream and the daily job may write it at the same time.
 
-    def __init__(self, spark: SparkSession, path: str, table: TableSpec) -> None:
+    It is read as a large *base* overlaid by the recent changes, and the base is never shuffled. While the changes
+    are few their ids are broadcast. Once they are not, the base is rewritten in Spark's buckets by id.
+    ``on_change`` is called after every commit.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, table: TableSpec, on_change: Callable[[], None] = lambda: None
+    ) -> None:
         super().__init__(spark, path, _record_columns(table), ["id"], merge_few_records)
         self.table = table
+        self._on_change = on_change
+
+    def read(self, snapshot: Snapshot | None = None) -> DataFrame:
+        """The merged records. Filters on them reach the scan of the base's untouched rows."""
+        snapshot = snapshot or self.snapshot()
+        if len(snapshot.parts) < 2 or self._needs_buckets(snapshot.parts):
+            return super().read(snapshot)
+        path, parts = _base_and_recent(snapshot.parts)
+        recent = self.scan(parts, snapshot.columns)
+        if self._are_few(parts):
+            base, touched = self.scan({path: 0}, snapshot.columns), F.broadcast(recent.select("id"))
+        else:
+            base, touched = self.spark.table(self._bucketed_table(path, snapshot.columns)), recent.select("id")
+        overlaid = base.join(touched, "id", "left_semi").unionByName(recent)
+        return base.join(touched, "id", "left_anti").unionByName(merge_few_records(overlaid))
+
+    def commit(self, staged: Parts, **options) -> None:
+        super().commit(staged, **options)
+        self._on_change()
 
     def stored_spec(self, snapshot: Snapshot) -> TableSpec:
         """The table with the typed columns that it has by now, added ones included."""
@@ -60,28 +104,66 @@ class Replica(StoredTable):
 
     def correct(self, records: DataFrame) -> None:
         """Write back edited records, one per id. Changes streamed since they were read still win."""
-        self.commit(self.stage(correction_records(records)))
+        self.append(correction_records(records))
+
+    def retype(self, columns: Mapping[str, str]) -> None:
+        """Rewrite the table if ``columns`` gives a wider type to a column that already has one."""
+        snapshot = self.snapshot()
+        if any(snapshot.columns.get(name, kind) not in (kind, UNDECIDED) for name, kind in columns.items()):
+            staged = self.stage(self.read(snapshot), snapshot.columns | columns)
+            self.commit(staged, replacing=snapshot.parts, columns=columns, only_after=snapshot)
+
+    def merge_small_parts(self) -> None:
+        super().merge_small_parts()
+        if self._needs_buckets(self.snapshot().parts):
+            self.compact()
 
     def compact(self) -> None:
-        """Rewrite the present parts as one, even if the stream merges some of them meanwhile.
+        """Fold the present parts into a bucketed base, even if the stream merges some of them meanwhile.
 
         Their records are then held twice, which changes no row.
         """
         snapshot = self.snapshot()
         if len(snapshot.parts) < 2:
             return
-        staged = self.stage(self.read(snapshot), snapshot.columns)
+        staged = self.stage_base(snapshot)
         while left := {path: size for path, size in self.snapshot().parts.items() if path in snapshot.parts}:
             with suppress(CommitConflict):
                 self.commit(staged, replacing=left)
 
+    def stage_base(self, snapshot: Snapshot) -> Parts:
+        """Write a version's merged records as one part in buckets by id, which no reader sees yet."""
+        most = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        buckets = min(sum(snapshot.parts.values()) // _BUCKET_BYTES + 2, most)
+        name = f"{uuid4().hex}-{buckets}-buckets"
+        path = self._data.path_of(name)
+        self._data.create(name)
+        self.read(snapshot).repartition(buckets, "id").write.insertInto(self._bucketed_table(path, snapshot.columns))
+        return {path: self._data.size(name)}
+
     def changed_rows(self, since: int, until: Snapshot) -> tuple[DataFrame, DataFrame]:
-        """The rows written after version ``since``: as they were then, and as they are in ``until``."""
-        written = self.scan(self.appended_since(since, until), until.columns)
-        earlier = self.scan(self.snapshot(since).parts, until.columns)
-        before = materialize(merge_records(earlier.join(written.select("id"), "id", "left_semi")))
+        """The declared columns of the rows written after version ``since``: as they were then, and in ``until``."""
+        columns = _record_columns(self.table)
+        written = self.scan(self.appended_since(since, until), columns)
+        earlier = self.read(replace(self.snapshot(since), columns=columns))
+        before = materialize(earlier.join(written.select("id"), "id", "left_semi"))
         return live_rows(before), live_rows(merge_records(before.unionByName(written)))
 
+    def _are_few(self, parts: Parts) -> bool:
+        return sum(parts.values()) <= max_broadcast_bytes(self.spark)
+
+    def _needs_buckets(self, parts: Parts) -> bool:
+        base, recent = _base_and_recent(parts)
+        return not _buckets(base) and not self._are_few(recent)
+
+    def _bucketed_table(self, path: str, columns: Mapping[str, str]) -> str:
+        """Spark learns of buckets only through its catalog, so the folder is entered there as an external table."""
+        definition = f"""({schema_ddl(readable_columns(columns))}) USING parquet
+            CLUSTERED BY (id) SORTED BY (id) INTO {_buckets(path)} BUCKETS LOCATION {literal(path)}"""
+        name = f"dealwake_base_{hashlib.sha256(definition.encode()).hexdigest()[:24]}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")
+        return name
+
 
 class TruncatableReplica(StoredTable):
     """A replica in which a truncate voids everything stamped before it, whenever that arrives."""

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import cached_property
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,10 @@ from dealwake.stores.replica import Replica
 from dealwake.stores.table import StoredTable, distinct
 from dealwake.workspace import scratch_path
 
+# For each Spark application, its followers by name, each with the root that it follows. Jobs open warehouses
+# of their own, so a follower cannot be kept in one of those objects.
+_FOLLOWERS: WeakKeyDictionary = WeakKeyDictionary()
+
 
 class Warehouse:
     """The stores under ``root``. Each comes into being when it is first written.
@@ -40,8 +46,43 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None, tables: Sequence[TableSpec] = CRM_TABLES) -> None:
         """Without a ``root``, this is a new, empty warehouse under ``spark.checkpoint.dir``."""
         self.spark = spark
-        self.root = Folder(spark, root).qualified() if root else scratch_path(spark, "warehouse")
+        self.root = Folder(spark, root or scratch_path(spark, "warehouse")).qualified()
         self.tables = tuple(tables)
+        self._is_private = False
+        self._open_writes: list[None] = []
+
+    def private(self, name: str, tables: Sequence[TableSpec] | None = None) -> Warehouse:
+        """A warehouse of one job's own inside this one, with its own replicas, buffer and positions.
+
+        It is the place for replicas that others must not take for the source's: those with fewer columns, with
+        another source's ids, or without the adopted rows.
+        """
+        inner = Warehouse(self.spark, self.path("derived", name), tables or self.tables)
+        inner._is_private = True
+        return inner
+
+    def follow(self, name: Hashable, refresh: Callable[[], None]) -> None:
+        """Call ``refresh`` whenever a job of this application has written a replica. A name has one follower."""
+        _FOLLOWERS.setdefault(self.spark.sparkContext, {})[name] = (self.root, refresh)
+
+    @contextmanager
+    def writing(self) -> Iterator[None]:
+        """Hold the followers back until the block ends, so that they see its writes to several replicas together."""
+        self._open_writes.append(None)
+        try:
+            yield
+        finally:
+            self._open_writes.pop()
+        self._call_followers()
+
+    def _on_replica_change(self) -> None:
+        if not self._open_writes:
+            self._call_followers()
+
+    def _call_followers(self) -> None:
+        for root, refresh in list(_FOLLOWERS.get(self.spark.sparkContext, {}).values()):
+            if root == self.root:
+                refresh()
 
     def path(self, *names: str) -> str:
         return "/".join((self.root, *names))
@@ -52,10 +93,11 @@ class Warehouse:
 
     @cached_property
     def source_tables(self) -> dict[str, StoredTable]:
-        """Each loaded row remembers the ``export`` and ``line_no`` that it came from."""
+        """Each loaded row remembers the ``export`` that it came from, and its line's number and digest."""
 
         def stored(table: TableSpec) -> StoredTable:
-            columns = {"id": "bigint", **table.wire_columns, "export": "string", "line_no": "bigint"}
+            origin = {"export": "string", "line_no": "bigint", "line_digest": "bigint"}
+            columns = {"id": "bigint", **table.wire_columns, **origin}
             return StoredTable(self.spark, self.path("source", table.name), columns)
 
         return {table.name: stored(table) for table in self.tables}
@@ -66,7 +108,12 @@ class Warehouse:
 
     @cached_property
     def replicas(self) -> dict[str, Replica]:
-        return {table.name: Replica(self.spark, self.path("replicas", table.name), table) for table in self.tables}
+        if not self._is_private and any(table.is_partial for table in self.tables):
+            raise ValueError("Shared replicas take whole rows. Keep cut-down ones in Warehouse.private")
+        return {
+            table.name: Replica(self.spark, self.path("replicas", table.name), table, self._on_replica_change)
+            for table in self.tables
+        }
 
     @cached_property
     def buffer(self) -> ChangeBuffer:
@@ -93,6 +140,11 @@ class Warehouse:
         """The messages that a consumer could not use."""
         return self._quarantine(f"messages/{consumer}", MESSAGE_COLUMNS, MESSAGE_ID)
 
+    def dead_frames(self, consumer: str) -> StoredTable:
+        """The binary messages that a consumer could not use, with the ``id`` in the key if that is readable."""
+        columns = {**MESSAGE_COLUMNS, "msg_key": "binary", "msg_value": "binary", "id": "bigint"}
+        return self._quarantine(f"frames/{consumer}", columns, MESSAGE_ID)
+
     def all_dead_letters(self) -> DataFrame:
         """The dead letters of every consumer, each with that ``consumer``'s name."""
         consumers = Folder(self.spark, self.path("quarantine", "messages")).children()
