@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import partial
 from graphlib import TopologicalSorter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealwake.catalog import KNOWN_REPAIRS, TableSpec
@@ -19,7 +19,7 @@ from dealwake.session import run_together
 from dealwake.sources.exports import write_csv
 from dealwake.stores.table import Parts, Snapshot
 from dealwake.stores.warehouse import Warehouse
-from dealwake.workspace import scratch_scope
+from dealwake.workspace import materialize, scratch_scope
 
 
 class RejectedLinesError(ValueError):
@@ -31,11 +31,11 @@ class _CheckedFile:
     table: TableSpec
     checked_against: Snapshot
     lines: DataFrame
-    last_line: int
 
     @property
     def accepted(self) -> DataFrame:
-        return self.lines.where("accepted").select("line_no", *self.table.columns).withColumns(day_numbers(self.table))
+        accepted = self.lines.where("accepted").select("line_no", _line_digest(), *self.table.columns)
+        return accepted.withColumns(day_numbers(self.table))
 
     @property
     def rejected(self) -> DataFrame:
@@ -54,23 +54,23 @@ def load_export(
     """Append the valid lines of an export's files to their tables, and quarantine the others.
 
     Parents go first, so a row may name one from the same export. Accepted lines get consecutive ids in
-    file order. Each table takes its rows in one commit, which also records how far the file of this
-    ``export`` has been read: running again loads only lines added since. With ``strict``, any rejected
-    line raises :class:`RejectedLinesError` before a single table is written.
+    file order. Each table takes its rows in one commit. Running again skips exactly the lines that this
+    ``export`` has loaded or quarantined under the same number and with the same text, so its files may grow
+    or be replaced. With ``strict``, any rejected line raises :class:`RejectedLinesError` before a single table
+    is written.
     """
     spark, tables = warehouse.spark, tables or warehouse.tables
     snapshots = {name: source.snapshot() for name, source in warehouse.source_tables.items()}
     loaded = {name: source.read(snapshots[name]) for name, source in warehouse.source_tables.items()}
-    last_lines = _last_lines(lines, tables)
 
     def check(table: TableSpec) -> _CheckedFile | None:
         """Validate the lines of a table's file that no earlier run has read; None if there are none."""
-        snapshot, last_line = snapshots[table.name], last_lines.get(table.file_name)
-        read_so_far = snapshot.marks.get(_progress_mark(export))
-        if last_line is None or (read_so_far is not None and last_line <= read_so_far):
+        snapshot, unread = snapshots[table.name], lines.where(F.col("file_name") == table.file_name)
+        if _seen_mark(export) in snapshot.marks:
+            unread = materialize(_unread(unread, export, loaded[table.name], warehouse.rejected_lines(table).read()))
+        if unread.isEmpty():
             return None
-        unread = lines if read_so_far is None else lines.where(F.col("line_no") > read_so_far)
-        return _CheckedFile(table, snapshot, check_lines(unread, table, loaded, repairs.get(table.name)), last_line)
+        return _CheckedFile(table, snapshot, check_lines(unread, table, loaded, repairs.get(table.name)))
 
     with scratch_scope(spark):
         generations: list[list[_CheckedFile]] = []
@@ -97,14 +97,19 @@ def _parents_first(tables: Sequence[TableSpec]) -> Iterator[list[TableSpec]]:
         order.done(*ready)
 
 
-def _last_lines(lines: DataFrame, tables: Sequence[TableSpec]) -> dict[str, int]:
-    """The greatest line number of each table's file."""
-    own = lines.where(F.col("file_name").isin([table.file_name for table in tables]))
-    return dict(own.groupBy("file_name").max("line_no").collect())
+def _line_digest() -> Column:
+    return F.xxhash64("line_text").alias("line_digest")
 
 
-def _progress_mark(export: str) -> str:
-    return f"last_line:{export}"
+def _unread(lines: DataFrame, export: str, loaded: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The lines that are not, with their number and text, among an export's loaded or rejected ones."""
+    settled = stack([loaded, rejected.select("export", "line_no", _line_digest())]).where(F.col("export") == export)
+    return lines.select("*", _line_digest()).join(settled, ["line_no", "line_digest"], "left_anti").drop("line_digest")
+
+
+def _seen_mark(export: str) -> str:
+    """Set once a table has taken lines of an export. It spares a first load the search for them."""
+    return f"seen:{export}"
 
 
 def _store_file(warehouse: Warehouse, export: str, file: _CheckedFile) -> None:
@@ -118,7 +123,7 @@ def _store_file(warehouse: Warehouse, export: str, file: _CheckedFile) -> None:
 
     set_aside = partial(quarantine.upsert, file.rejected.withColumn("export", F.lit(export)))
     staged, _ = run_together(warehouse.spark, [stage_accepted, set_aside])
-    source.commit(staged, marks={_progress_mark(export): file.last_line}, only_after=file.checked_against)
+    source.commit(staged, marks={_seen_mark(export): 1}, only_after=file.checked_against)
 
 
 def loaded_rows(warehouse: Warehouse, table: TableSpec, export: str) -> DataFrame:
