@@ -37,12 +37,13 @@ def archive_due_entries(warehouse: Warehouse, run_time: datetime, pinned: Snapsh
     if not archive.has_batch(label):
         pinned = pinned or buffer.snapshot()
         due, remaining = cut_at_mark(buffer.read(pinned), warehouse.tables, buffer.mark(pinned))
-        archive.write(inspect_envelopes(due).withColumn("batch", F.lit(label)))
+        is_new = archive.write(inspect_envelopes(due).withColumn("batch", F.lit(label)))
         logger.info("Archived the events up to %s as batch %s", buffer.mark(pinned), label)
-        # If the stream has merged the pinned files meanwhile, purge the way a rerun does.
-        with suppress(CommitConflict):
-            buffer.keep_only(remaining, of=pinned)
-            return label
+        # If another run took the label first, or the stream merged the pinned files, purge the way a rerun does.
+        if is_new:
+            with suppress(CommitConflict):
+                buffer.keep_only(remaining, of=pinned)
+                return label
     purge_buffer(warehouse, archive.entries(label))
     return label
 

@@ -13,13 +13,13 @@ from dealwake.catalog import STAMP_COLUMNS
 from dealwake.functions.keys import batch_label
 from dealwake.jobs.archiving import archive_due_entries
 from dealwake.operators.archive import (
-    ROW_KEY,
     buffered_events,
-    drop_superseded,
     faulty_entries,
+    latest_events,
     latest_states,
     open_objects,
     sound_events,
+    typed_events,
 )
 from dealwake.operators.joins import narrow_to, stack, stack_tables
 from dealwake.operators.reconcile import corrected_records, dirty_rows, reconcile_rows, repair_records
@@ -73,16 +73,16 @@ def reconcile(
     waiting = {
         name: dirty_rows(replica.read(snapshots[name]).where(is_live())) for name, replica in warehouse.replicas.items()
     }
-    with scratch_scope(warehouse.spark):
-        sources = [partial(_stored_events, warehouse, in_range, waiting)]
+    with warehouse.writing(), scratch_scope(warehouse.spark):
+        events = warehouse.archive.events().where(in_range)
         if objects is not None:
-            sources.append(partial(_object_events, warehouse, in_range, objects))
-        events = stack(run_together(warehouse.spark, sources))
+            events = stack([events, _object_events(warehouse, in_range, objects)])
+        latest = materialize(latest_events_of(waiting, events))
 
         def reconcile_table(name: str) -> None:
             replica = warehouse.replicas[name]
             table = replica.stored_spec(snapshots[name])
-            decided = materialize(reconcile_rows(waiting[name], latest_states(events, table), table))
+            decided = materialize(reconcile_rows(waiting[name], typed_events(latest, table), table))
             writes = [
                 partial(replica.correct, corrected_records(decided, remove_deleted=remove_deleted)),
                 partial(outcomes(warehouse, name).overwrite, decided),
@@ -92,19 +92,16 @@ def reconcile(
         run_together(warehouse.spark, [partial(reconcile_table, name) for name in waiting])
 
 
-def _stored_events(warehouse: Warehouse, in_range: Column, waiting: Mapping[str, DataFrame]) -> DataFrame:
-    """The archive holds all history while few rows are dirty, so the events of other rows are dropped early."""
-    events = warehouse.archive.events().where(in_range)
-    if warehouse.archive.is_empty():
-        return events
-    return narrow_to(events, stack_tables({name: rows.select("id") for name, rows in waiting.items()}))
+def latest_events_of(tables: Mapping[str, DataFrame], events: DataFrame) -> DataFrame:
+    """The latest event of each row in ``tables``. The events of all other rows are dropped before the aggregate."""
+    return latest_events(narrow_to(events, stack_tables({name: rows.select("id") for name, rows in tables.items()})))
 
 
 def _object_events(warehouse: Warehouse, in_range: Column, objects: DataFrame) -> DataFrame:
-    """Open the histories once, quarantine what is unreadable, and return each row's latest event."""
-    digest = materialize(drop_superseded(open_objects(objects, warehouse.tables).where(in_range)))
-    warehouse.unreadable_objects.append(faulty_entries(digest))
-    return sound_events(digest)
+    """Open the histories once, quarantine what is unreadable, and return the events."""
+    opened = materialize(open_objects(objects, warehouse.tables).where(in_range))
+    warehouse.unreadable_objects.append(faulty_entries(opened))
+    return sound_events(opened)
 
 
 def _batches_between(since: datetime | None, before: datetime | None) -> Column:
@@ -129,8 +126,9 @@ def outcome_counts(warehouse: Warehouse) -> DataFrame:
 
 def reconciled_rows(warehouse: Warehouse) -> DataFrame:
     """All rows of all replicas, each with its outcome in the latest reconciliation."""
-    rows = stack_tables(warehouse.replica_rows(), last=STAMP_COLUMNS)
-    return rows.join(_all_outcomes(warehouse), list(ROW_KEY), "left").fillna({"outcome": "clean"})
+    rows = warehouse.replica_rows()
+    judged = {name: rows[name].join(outcomes(warehouse, name).read(), "id", "left") for name in rows}
+    return stack_tables(judged, last=[*STAMP_COLUMNS, "outcome"]).fillna({"outcome": "clean"})
 
 
 def recorded_events(warehouse: Warehouse) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealwake.catalog import TableSpec
@@ -139,10 +139,9 @@ def buffered_events(buffer: DataFrame, tables: Sequence[TableSpec]) -> DataFrame
     return sound_events(inspect_envelopes(entries))
 
 
-def drop_superseded(opened: DataFrame) -> DataFrame:
-    """Keep each row's latest event and every fault, so that a single pass over the objects yields both."""
-    own_group = F.when(F.col("fault").isNotNull(), F.struct("object_path", "ts_ms"))
-    return last_per_key(opened.withColumn("_own", own_group), [*ROW_KEY, "_own"], _RECENCY).drop("_own")
+def latest_events(events: DataFrame) -> DataFrame:
+    """Each row's latest event, for all tables in one aggregate."""
+    return last_per_key(events, ROW_KEY, _RECENCY)
 
 
 def _with_image(events: DataFrame, table: TableSpec) -> DataFrame:
@@ -152,10 +151,14 @@ def _with_image(events: DataFrame, table: TableSpec) -> DataFrame:
     return usable.withColumn("after", after).drop("_parsed", "envelope")
 
 
+def typed_events(events: DataFrame, table: TableSpec) -> DataFrame:
+    """A table's events as ``id``, ``batch``, ``ts_ms``, ``op`` and ``after``."""
+    return _with_image(events.where(F.col("table_name") == table.name).drop("table_name"), table)
+
+
 def latest_states(events: DataFrame, table: TableSpec) -> DataFrame:
-    """Each id's latest event: ``id``, ``batch``, ``ts_ms``, ``op`` and ``after``. Only these are typed."""
-    own = events.where(F.col("table_name") == table.name).drop("table_name")
-    return _with_image(last_per_key(own, ["id"], _RECENCY), table)
+    """Each id's latest event. Only these are typed."""
+    return typed_events(latest_events(events), table)
 
 
 def last_known_rows(events: DataFrame, table: TableSpec) -> DataFrame:
@@ -184,17 +187,22 @@ def number_histories(entries: DataFrame) -> DataFrame:
     )
 
 
-def history_bodies(entries: DataFrame, entries_per_page: int = 1000) -> DataFrame:
-    """Pack archived entries into JSON histories, from stamp to envelope, for export to an object store.
+def history_fragments(entries: DataFrame, entries_per_fragment: int = 1000) -> DataFrame:
+    """Spell each history as one JSON object from stamp to envelope, in pieces that no row outgrows.
 
-    A long history continues on further pages under the same path, so that no body outgrows a task.
+    A path's ``fragment`` texts, joined in the order of ``place``, are its whole body.
     """
-    page = F.ceil(F.col("position") / entries_per_page).alias("page")
-    in_order = F.sort_array(F.collect_list(F.struct("ts_ms", "envelope")))
+    member = F.expr("to_json(map(ts_ms, envelope))")
+    text = F.concat(
+        F.expr("if(position = 1, '{', ',')"),
+        member.substr(F.lit(2), F.length(member) - 2),
+        F.expr("if(position = history_length, '}', '')"),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("position", text.alias("text"))))["text"]
     return (
         number_histories(entries)
-        .groupBy("object_path", page)
-        .agg(F.count("*").alias("entry_count"), F.to_json(F.map_from_entries(in_order)).alias("body"))
+        .groupBy("object_path", F.ceil(F.col("position") / entries_per_fragment).alias("place"))
+        .agg(F.count("*").alias("entry_count"), F.array_join(in_order, "").alias("fragment"))
     )
 
 

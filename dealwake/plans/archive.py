@@ -8,27 +8,31 @@ from dealwake.catalog import CRM_TABLES, DEALS
 from dealwake.jobs.archiving import archive_due_entries, import_objects, purge_buffer
 from dealwake.operators import archive
 from dealwake.plans.run_time import RUN_TIME
+from dealwake.sources.objects import write_objects
 from dealwake.sources.tables import read_for_parsing, read_table
 from dealwake.stores.warehouse import Warehouse
+from dealwake.workspace import materialize
 
 
 def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_for_parsing(spark, data_dir, "archive_objects")
 
 
-def _new_batch(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    warehouse = Warehouse(spark, root).adopt_buffer(data_dir)
-    return warehouse.archive.entries(archive_due_entries(warehouse, RUN_TIME))
+def _new_batch(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    return warehouse.archive.entries(archive_due_entries(warehouse.adopt_buffer(data_dir), RUN_TIME))
 
 
 def archive_buffer(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Archive and purge the buffer up to its mark, and return each archived entry with its place in its history."""
-    return archive.number_histories(_new_batch(spark, data_dir, root))
+    return archive.number_histories(_new_batch(Warehouse(spark, root), data_dir))
 
 
 def key_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Archive the buffer, and pack the new batch into per-row JSON histories for readers of the object layout."""
-    return archive.history_bodies(_new_batch(spark, data_dir, root))
+    """Archive the buffer, write the new batch as one JSON history file per row, and return the files' fragments."""
+    warehouse = Warehouse(spark, root)
+    fragments = materialize(archive.history_fragments(_new_batch(warehouse, data_dir)))
+    write_objects(fragments, warehouse.new_output("histories"))
+    return fragments
 
 
 def purge_archived(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import groupby
+from uuid import uuid4
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealwake.sources.files import arrow_address
+
 
 def read_objects(spark: SparkSession, folder: str) -> DataFrame:
     """The files at ``BATCH/TABLE/NAME`` under a folder: that ``object_path``, and the whole ``body``."""
@@ -12,3 +20,27 @@ def read_objects(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(
         F.substring_index("_metadata.file_path", "/", -3).alias("object_path"), F.col("value").alias("body")
     )
+
+
+def write_objects(fragments: DataFrame, folder: str) -> None:
+    """Write the ``fragment`` texts of each ``object_path``, in the order of ``place``, as one file under a folder.
+
+    A file is streamed, however long it is, and takes its name only when it is whole.
+    """
+    address = arrow_address(folder)
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = fs.FileSystem.from_uri(address)
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for path, own in groupby(rows, lambda row: row["object_path"]):
+            parent = f"{root}/{path.rpartition('/')[0]}"
+            unfinished = f"{parent}/_{uuid4().hex}"
+            system.create_dir(parent)
+            with system.open_output_stream(unfinished) as stream:
+                for row in own:
+                    stream.write(row["fragment"].encode())
+            system.move(unfinished, f"{root}/{path}")
+        return iter(())
+
+    in_order = fragments.repartition("object_path").sortWithinPartitions("object_path", "place")
+    in_order.mapInArrow(write_files, "object_path string").collect()

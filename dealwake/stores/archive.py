@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,12 +21,13 @@ _COLUMNS = {
     "envelope": "string",
 }
 _PARTITIONS = ("batch", "table_name")
+_ENTRY_KEY = [*_PARTITIONS, "id", "ts_ms"]
 
 
 class ChangeArchive:
     """Every entry ever archived. ``op`` is null where the envelope cannot be applied to a table.
 
-    A batch appears all at once and is never written again.
+    A new batch appears all at once. Entries may be added to it later, but none is ever changed.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -36,25 +40,44 @@ class ChangeArchive:
     def has_batch(self, label: str) -> bool:
         return self._folder.exists(f"batch={label}")
 
-    def write(self, entries: DataFrame) -> None:
-        """Store the batches in ``entries``, but for those that the archive has already.
+    def write(self, entries: DataFrame) -> bool:
+        """Store those of ``entries`` that the archive lacks. Returns whether all their batches were new.
 
         Each task writes one file per batch and table that it holds, so many batches should come clustered.
         """
-        in_order = entries.select(*_COLUMNS).sortWithinPartitions(*_PARTITIONS, "id")
-        with self._folder.staging() as staged:
-            in_order.write.partitionBy(*_PARTITIONS).parquet(self._folder.path_of(staged), mode="append")
-            for batch in self._folder.children(staged):
-                self._folder.publish(f"{staged}/{batch}", batch)
+        folder = self._folder
+        with self._staged(entries) as staged:
+            known = [batch for batch in folder.children(staged) if not folder.publish(f"{staged}/{batch}", batch)]
+            if left := folder.children(staged):
+                self._add(self._read(staged, left).join(self._read("", left), _ENTRY_KEY, "left_anti"))
+        return not known
 
     def entries(self, batch: str | None = None) -> DataFrame:
         """All entries, or those of one batch, for which no other folder is even listed."""
         folder = f"batch={batch}" if batch else ""
-        if not self._folder.children(folder):
-            return empty_table(self._spark, _COLUMNS)
-        reader = self._spark.read.schema(schema_ddl(_COLUMNS)).option("basePath", self._folder.path)
-        return reader.parquet(self._folder.path_of(folder)).select(*_COLUMNS)
+        return self._read("", [folder]) if self._folder.children(folder) else empty_table(self._spark, _COLUMNS)
 
     def events(self) -> DataFrame:
         """The entries whose envelopes can be applied."""
         return self.entries().where(F.col("op").isNotNull())
+
+    def _add(self, entries: DataFrame) -> None:
+        """Add entries to batches that exist, a whole file at a time."""
+        with self._staged(entries) as staged:
+            for batch in self._folder.children(staged):
+                for table in self._folder.children(f"{staged}/{batch}"):
+                    self._folder.create(f"{batch}/{table}")
+                    for file in self._folder.children(f"{staged}/{batch}/{table}"):
+                        self._folder.publish(f"{staged}/{batch}/{table}/{file}", f"{batch}/{table}/{file}")
+
+    @contextmanager
+    def _staged(self, entries: DataFrame) -> Iterator[str]:
+        in_order = entries.select(*_COLUMNS).sortWithinPartitions(*_PARTITIONS, "id")
+        with self._folder.staging() as staged:
+            in_order.write.partitionBy(*_PARTITIONS).parquet(self._folder.path_of(staged), mode="append")
+            yield staged
+
+    def _read(self, parent: str, folders: list[str]) -> DataFrame:
+        base = self._folder.path_of(parent)
+        reader = self._spark.read.schema(schema_ddl(_COLUMNS)).option("basePath", base)
+        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(*_COLUMNS)

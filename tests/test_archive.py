@@ -7,9 +7,9 @@ import pytest
 
 from dealwake.catalog import CRM_TABLES
 from dealwake.jobs.archiving import archive_due_entries, import_objects, purge_buffer
-from dealwake.operators.archive import history_bodies, history_entries
+from dealwake.operators.archive import history_entries, history_fragments
 from dealwake.plans.archive import archive_buffer, key_history
-from dealwake.sources.objects import read_objects
+from dealwake.sources.objects import read_objects, write_objects
 from dealwake.streaming.replication import BufferConsumer
 from tests.builders import buffered, change, envelope, history, mark
 from tests.comparison import assert_same_rows, rows_of
@@ -97,14 +97,28 @@ def test_an_object_store_is_imported_once_and_its_faults_quarantined(spark, ware
     assert_same_rows(faults, [(10, "incomplete_json"), (None, "unreadable_body")])
 
 
-def test_packed_histories_hold_exactly_the_archived_entries(spark, awkward_dir):
-    pages = key_history(spark, awkward_dir).collect()
-    unpacked = [(page.object_path, int(stamp), text) for page in pages for stamp, text in json.loads(page.body).items()]
-    assert sum(page.entry_count for page in pages) == len(unpacked) > 0
+def test_history_files_hold_exactly_the_archived_entries(spark, awkward_dir, tmp_path):
+    fragments = key_history(spark, awkward_dir, str(tmp_path)).collect()
+    objects = read_objects(spark, f"{tmp_path}/derived/histories/*").collect()
+    unpacked = [(path, int(stamp), text) for path, body in objects for stamp, text in json.loads(body).items()]
+    assert sum(fragment.entry_count for fragment in fragments) == len(unpacked) > 0
     assert_same_rows(archive_buffer(spark, awkward_dir).select("object_path", "ts_ms", "envelope"), unpacked)
 
 
-def test_a_long_history_continues_on_further_pages_in_numeric_order(spark):
-    entries = spark.range(8, 13).selectExpr("'b' batch", "'deals' table_name", "1 id", "id ts_ms", "'e' envelope")
-    pages = history_bodies(entries, entries_per_page=3).orderBy("page").collect()
-    assert [list(json.loads(page.body)) for page in pages] == [["8", "9", "10"], ["11", "12"]]
+def test_a_long_history_is_written_as_one_object_in_numeric_order(spark, tmp_path):
+    entries = spark.range(2501).selectExpr("'b' batch", "'deals' table_name", "1 id", "id ts_ms", "'e' envelope")
+    fragments = history_fragments(entries)
+    write_objects(fragments, str(tmp_path))
+    [(path, body)] = read_objects(spark, str(tmp_path)).collect()
+    assert (path, list(json.loads(body))) == ("b/deals/1.json", list(map(str, range(2501))))
+    assert max(fragment.entry_count for fragment in fragments.collect()) == 1000
+
+
+def test_a_batch_imported_in_two_steps_is_complete(inputs, warehouse):
+    inputs.add("archive_objects", [history(MONDAY_BATCH, 1, {10: envelope("d", 10)})])
+    import_objects(warehouse, inputs.read("archive_objects"))
+    later = [history(MONDAY_BATCH, 2, {20: envelope("d", 20)}, table) for table in ("deals", "products")]
+    inputs.add("archive_objects", later)
+    import_objects(warehouse, inputs.read("archive_objects"))
+    expected = [("deals", 1, 10), ("deals", 2, 20), ("products", 2, 20)]
+    assert_same_rows(warehouse.archive.events().select("table_name", "id", "ts_ms"), expected)
