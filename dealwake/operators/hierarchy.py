@@ -2,7 +2,8 @@
 
 Both algorithms double a pointer: after pass *k*, a node knows its ancestor 2^k links up. They take
 about log2(depth) passes over a shrinking set of nodes and never list ancestor-descendant pairs, whose
-number is quadratic on a long chain. Every pass is materialized, which keeps the plans flat.
+number is quadratic on a long chain. Every pass is materialized, which keeps the plans flat. Pointers
+converge on a few ancestors, so every join on a pointer is salted.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealwake.functions.money import TOTAL_TYPE, money_sum, or_zero
-from dealwake.operators.joins import by_name, lookup, stack
+from dealwake.operators.joins import by_name, salted_lookup, stack
 from dealwake.operators.star import closed
 from dealwake.workspace import materialize
 
@@ -20,7 +21,7 @@ def ownership_links(accounts: DataFrame) -> DataFrame:
     """One node per account name, with ``subsidiary_of`` and ``parent``, the same name if it is a node too."""
     nodes = by_name(accounts, "account", "subsidiary_of")
     parents = by_name(accounts, "account").selectExpr("account AS subsidiary_of", "account AS parent")
-    return lookup(nodes, parents, "subsidiary_of", "left")
+    return salted_lookup(nodes, parents, "subsidiary_of", "account", "left")
 
 
 def ultimate_parents(accounts: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def ultimate_parents(accounts: DataFrame) -> DataFrame:
         climbing_before = climbing_now
 
         ancestors = stack([*settled, climbing]).toDF("ultimate_parent", "beyond", "further", "status")
-        jumped = lookup(climbing.drop("status"), ancestors, "ultimate_parent")
+        jumped = salted_lookup(climbing.drop("status"), ancestors, "ultimate_parent", "account")
         pointers = materialize(
             jumped.select(
                 "account",
@@ -105,7 +106,7 @@ def subtree_totals(nodes: DataFrame) -> DataFrame:
 def _cycle_totals(circling: DataFrame) -> DataFrame:
     """On a cycle the totals have gone around many times, so count afresh: all that leads to it reaches each node."""
     per_cycle = circling.groupBy("cycle").agg(F.count("*").alias("members"), F.sum("own").alias("amount"))
-    return lookup(circling.where("handed").select("node", "own", "cycle"), per_cycle, "cycle")
+    return salted_lookup(circling.where("handed").select("node", "own", "cycle"), per_cycle, "cycle", "node")
 
 
 def _hand_up(shares: DataFrame) -> DataFrame:
@@ -118,7 +119,7 @@ def _hand_up(shares: DataFrame) -> DataFrame:
     """
     above = shares.select("node", "ancestor", "least").toDF("ancestor", "beyond", "cycle")
     pointer = "struct(beyond AS ancestor, least(least, cycle) AS least, cycle) AS pointer"
-    jumped = lookup(shares.drop("cycle"), above, "ancestor", "left")
+    jumped = salted_lookup(shares.drop("cycle"), above, "ancestor", "node", "left")
     kept = jumped.selectExpr("node", "own", pointer, "members", "amount")
     handed = shares.selectExpr("ancestor AS node", "members", "amount")
     figures = (

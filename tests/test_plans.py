@@ -1,14 +1,21 @@
 """The physical plans have the shapes that large and skewed tables need."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from dealwake.catalog import CRM_TABLES, DEALS
+from dealwake.jobs.reconciliation import latest_events_of
 from dealwake.operators.archive import archived_events
 from dealwake.operators.changes import table_changes
-from dealwake.operators.joins import by_name, lookup, narrow_to
+from dealwake.operators.joins import by_name, lookup, narrow_to, salted_lookup
 from dealwake.operators.revenue import grand_total
 from dealwake.plans import analytics, archive, revenue
+from dealwake.session import MAX_BROADCAST_SETTING
 from dealwake.sources.tables import read_table
+from dealwake.streaming.replication import ReplicaConsumer
+from tests.builders import change, row
 from tests.builders import change
 
 
@@ -43,11 +50,44 @@ def test_a_report_over_an_uncompacted_replica_still_skips_other_columns(inputs,
     assert "opportunity_id" not in plan
 
 
-@pytest.mark.parametrize(("max_keys", "kept"), [(3, 3), (2, 10)])
-def test_keys_are_broadcast_only_while_they_are_few(spark, max_keys, kept):
-    narrowed = narrow_to(spark.range(10), spark.range(3), max_keys)
-    assert narrowed.count() == kept
-    assert ("Broadcast" in plan_of(narrowed)) == (kept < 10)
+@pytest.mark.parametrize("limit", [50, 500])
+def test_narrowing_always_filters_and_broadcasts_only_few_keys(spark, configure, limit):
+    configure(MAX_BROADCAST_SETTING, limit)
+    narrowed = narrow_to(spark.range(10), spark.range(3))
+    assert narrowed.count() == 3
+    assert ("Broadcast" in plan_of(narrowed)) == (limit == 500)
+
+
+def test_reconciliation_drops_clean_rows_below_a_single_aggregate(spark, configure):
+    configure(MAX_BROADCAST_SETTING, 0)
+    events = spark.range(10).selectExpr("'b' AS batch", "'deals' AS table_name", "id", "id AS ts_ms", "'e' AS envelope")
+    latest = latest_events_of({"deals": spark.range(3)}, events)
+    plan = latest._jdf.queryExecution().optimizedPlan().toString()
+    assert latest.count() == 3 and plan.count("Aggregate") == 1 and plan.index("Aggregate") < plan.index("LeftSemi")
+
+
+@pytest.mark.parametrize("limit", [0, 1 << 30])
+def test_the_base_of_a_live_replica_is_filtered_at_the_scan_and_never_shuffled(inputs, warehouse, configure, limit):
+    configure(MAX_BROADCAST_SETTING, limit)
+    inputs.add("deals", [row(row_id, close_date=1) for row_id in range(5000)])
+    consumer = ReplicaConsumer(warehouse.adopt_replicas(inputs.path))
+    for first in (50, 90):
+        inputs.send(*(change(first * 100 + n, n, "u", 20, close_date=first) for n in range(first, first + 50)))
+        consumer.catch_up(inputs.stream())
+    closed = warehouse.replicas["deals"].rows().where("close_date IS NOT NULL")
+    assert dict(closed.groupBy("close_date").count().collect()) == {1: 4910, 50: 40, 90: 50}
+
+    lines = [line for line in plan_of(closed).splitlines() if not re.search("- (Filter|Project) ", line)]
+    scans = [place for place, line in enumerate(lines) if re.search("FileScan.*(deals.parquet|-buckets)", line)]
+    assert len(scans) == 2 and "IsNotNull(close_date)" in lines[scans[0]]
+    assert not any("Exchange" in lines[place - 1] for place in scans)
+
+
+def test_a_salted_lookup_spreads_one_owner_of_everything(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    pointers, owners = spark.range(8000).selectExpr("id", "id DIV 7900 AS owner"), spark.range(5).toDF("owner")
+    loads = salted_lookup(pointers, owners, "owner", "id").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(load for _, load in loads) == 8000 and max(load for _, load in loads) < 4000
 
 
 def test_listing_batches_never_reads_the_bodies(spark, sample_dir):
