@@ -25,16 +25,21 @@ def parse_json(text: str, value_type: str) -> Column:
 
     ``mismatch`` is non-null if some field does not hold its declared type.
 
-    On its own, ``from_json`` ignores whatever follows the first value, so the text is parsed inside an object
-    whose last field must be reached. It also carries on after an error, and reports broken syntax just like
-    a field of the wrong type. So the few texts with an error go through the strict parser as well.
+    On its own, ``from_json`` ignores whatever follows the first value, so the text is parsed as the only element
+    of an array, in an object whose last field must be reached. It also carries on after an error, and reports
+    broken syntax just like a field of the wrong type. So the few texts with an error go through the strict parser
+    as well. Those, and any with a bracket that might end the array, must also do as the member of an object.
     """
-    wrapped = f"""'{{"value":' || {text} || ',"reached_end":true}}'"""
-    schema = literal(f"value {value_type}, reached_end boolean, mismatch string")
+    wrapped = f"""'{{"value":[' || {text} || '],"reached_end":true}}'"""
+    schema = literal(f"value array<{value_type}>, reached_end boolean, mismatch string")
+    is_complete = f"""
+        json.reached_end
+        AND if(json.mismatch IS NULL, size(json.value) = 1, try_parse_json(json.mismatch) IS NOT NULL)
+        AND (json.mismatch IS NULL AND NOT contains({text}, ']')
+             OR json_object_keys('{{"value":' || {text} || '}}') IS NOT NULL)"""
     return F.expr(f"""
-        get(filter(array(from_json({wrapped}, {schema}, {_STRICT_JSON})),
-                   json -> json.reached_end AND (json.mismatch IS NULL OR try_parse_json(json.mismatch) IS NOT NULL)),
-            0)""")
+        transform(array(from_json({wrapped}, {schema}, {_STRICT_JSON})),
+                  json -> if({is_complete}, struct(get(json.value, 0) AS value, json.mismatch), NULL))[0]""")
 
 
 def key_id(text: str) -> Column:
