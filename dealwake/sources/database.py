@@ -7,9 +7,10 @@ from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealwake.catalog import quoted
 from dealwake.session import on_one_machine
 from dealwake.sources.files import Folder
 from dealwake.workspace import materialize, scratch_path, scratch_scope
@@ -19,12 +20,15 @@ SETTINGS_PREFIX = "spark.dealwake.jdbc."
 
 _TRANSFER_SIZES = {"batchsize": "10000", "fetchsize": "10000"}
 
+# Ids often rise in steps of a round number. Their remainders by a prime still take all values evenly.
+_SCATTER_PRIME = 1009
+
 
 class Database:
     """A database whose tables have a bigint primary key called ``id``.
 
     ``properties`` holds the credentials and any other connection properties. Spark opens at most
-    ``connections`` at a time, each for its own range or share of the rows.
+    ``connections`` at a time, each for its own share of the rows.
     """
 
     def __init__(
@@ -53,13 +57,11 @@ class Database:
         return cls(spark, f"jdbc:derby:{folder.path_of('reports')};create=true")
 
     def read(self, table: str) -> DataFrame:
-        """Read a table in parallel ranges of its key."""
-        with self._statement() as (statement, key):
-            bounds = statement.executeQuery(f"SELECT MIN({key}), MAX({key}) FROM {table}")
-            bounds.next()
-            lowest, highest = bounds.getLong(1), bounds.getLong(2)
-        properties = _TRANSFER_SIZES | self._properties
-        return self._spark.read.jdbc(self.url, table, "id", lowest, highest, self._connections, properties=properties)
+        """Read a table in parallel. Rows are dealt out by a remainder of their key, so outlying ids do no harm."""
+        with self._statement() as (_, quote):
+            share = f"ABS(MOD(MOD({quote('id')}, {_SCATTER_PRIME}), {self._connections}))"
+        shares = [f"{share} = {number}" for number in range(self._connections)]
+        return self._spark.read.jdbc(self.url, table, predicates=shares, properties=_TRANSFER_SIZES | self._properties)
 
     def write(self, rows: DataFrame, table: str) -> None:
         """Make a table hold exactly ``rows``, creating it if it is absent.
@@ -67,7 +69,7 @@ class Database:
         Spark works out the difference, and only rows that changed are deleted and inserted. So writing
         the same rows again does nothing, and a write that stopped halfway is finished by the next one.
         """
-        if not self._exists(table):
+        if not self.has_table(table):
             self._create(rows, table)
             self._insert(rows, table)
             return
@@ -76,31 +78,55 @@ class Database:
             both = stored.unionByName(rows.withColumn("_surplus", F.lit(-1)))
             balance = both.groupBy(*rows.columns).agg(F.sum("_surplus").alias("_surplus"))
             differences = materialize(balance.where(F.col("_surplus") != 0))
-            self._delete(differences.where(F.col("_surplus") > 0).select("id"), table)
-            self._insert(differences.where(F.col("_surplus") < 0).drop("_surplus"), table)
+            self.replace(table, differences.where("_surplus > 0"), differences.where("_surplus < 0").drop("_surplus"))
+
+    def replace(self, table: str, outdated: DataFrame, rows: DataFrame) -> None:
+        """Remove the ids in ``outdated`` and upsert ``rows`` in one transaction, so that no reader misses a row.
+
+        The executors fill a table of this call's own, and the database applies that. Repeating it changes nothing.
+        """
+        changes = rows.withColumn("_stays", F.lit(1)).unionByName(outdated.select("id"), allowMissingColumns=True)
+        if changes.isEmpty():
+            return
+        own_table = f"changes_{uuid4().hex[:16]}"
+        self._insert(changes, own_table)
+        with self._statement() as (statement, quote):
+            key, columns, connection = quote("id"), ", ".join(map(quote, rows.columns)), statement.getConnection()
+            connection.setAutoCommit(False)
+            try:
+                statement.execute(f"DELETE FROM {table} WHERE {key} IN (SELECT {key} FROM {own_table})")
+                staying = f"SELECT {columns} FROM {own_table} WHERE {quote('_stays')} = 1"
+                statement.execute(f"INSERT INTO {table} ({columns}) {staying}")
+                connection.commit()
+            finally:
+                connection.rollback()
+                statement.execute(f"DROP TABLE {own_table}")
+                connection.commit()
+
+    def refusal(self, table: str) -> Column:
+        """Why a table would refuse a row: a null that it forbids, or a text too long for it. Null if neither."""
+        reasons = [F.lit(None).cast("string")]
+        with self._statement() as (statement, _):
+            described = statement.executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
+            for place in range(1, described.getColumnCount() + 1):
+                name, width = described.getColumnName(place), described.getPrecision(place)
+                if not described.isNullable(place):
+                    reasons.append(F.when(F.isnull(quoted(name)), f"required:{name}"))
+                if described.getColumnClassName(place) == "java.lang.String" and width > 0:
+                    reasons.append(F.when(F.length(quoted(name)) > width, f"too_long:{name}"))
+        return F.coalesce(*reasons)
 
     def _create(self, rows: DataFrame, table: str) -> None:
         """Let Spark choose the dialect's column types; a key that cannot be null becomes ``NOT NULL``."""
         self._insert(rows.withColumn("id", F.coalesce("id", F.lit(0))).where(F.lit(False)), table)
-        with self._statement() as (statement, key):
-            statement.execute(f"ALTER TABLE {table} ADD PRIMARY KEY ({key})")
+        with self._statement() as (statement, quote):
+            statement.execute(f"ALTER TABLE {table} ADD PRIMARY KEY ({quote('id')})")
 
     def _insert(self, rows: DataFrame, table: str) -> None:
         properties = _TRANSFER_SIZES | {"numPartitions": str(self._connections)} | self._properties
         rows.write.jdbc(self.url, table, "append", properties)
 
-    def _delete(self, ids: DataFrame, table: str) -> None:
-        if ids.isEmpty():
-            return
-        own_table = f"outdated_{uuid4().hex[:16]}"
-        self._insert(ids, own_table)
-        with self._statement() as (statement, key):
-            try:
-                statement.execute(f"DELETE FROM {table} WHERE {key} IN (SELECT {key} FROM {own_table})")
-            finally:
-                statement.execute(f"DROP TABLE {own_table}")
-
-    def _exists(self, table: str) -> bool:
+    def has_table(self, table: str) -> bool:
         with self._statement() as (statement, _):
             try:
                 statement.executeQuery(f"SELECT 1 FROM {table} WHERE 1 = 0")
@@ -110,12 +136,12 @@ class Database:
 
     @contextmanager
     def _statement(self) -> Iterator[tuple]:
-        """A statement for what Spark cannot send itself, and the key column as this database quotes it."""
+        """A statement for what Spark cannot send itself, and a function that quotes a column for this database."""
         java = self._spark._jvm.java
         properties = java.util.Properties()
         for name, value in self._properties.items():
             properties.setProperty(name, value)
         with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
-            quote = connection.getMetaData().getIdentifierQuoteString()
+            mark = connection.getMetaData().getIdentifierQuoteString()
             with closing(connection.createStatement()) as statement:
-                yield statement, f"{quote}id{quote}"
+                yield statement, lambda name: mark + name.replace(mark, 2 * mark) + mark
