@@ -6,7 +6,7 @@ use no watermark, and what would otherwise be ever-growing streaming state is ke
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ def _with_offset_bit(messages: DataFrame) -> DataFrame:
     """Add each message's ``block`` and its own ``bit`` in it, so that messages can be counted as set bits.
 
     Setting a bit twice changes nothing, so copies count once whenever they come. Unlike ``dropDuplicates``
-    on a stream, this collapses them before the shuffle and remembers a bit per message instead of a row.
+    on a stream, this collapses them before the shuffle. It saves state only where offsets are dense.
     """
     return messages.selectExpr("*", "shiftright(msg_offset, 6) AS block", "shiftleft(1L, int(msg_offset & 63)) AS bit")
 
@@ -72,7 +72,39 @@ class ProgressMonitor(Consumer):
         return self._partitions.read(snapshot).withColumn("high_water_mark", mark)
 
 
-class ChangeRateMonitor(Consumer):
+class _Tally(Consumer):
+    """Keeps totals per ``key``, whose last column is a period of time, and counts copies once.
+
+    Each of ``counters`` is a bitmap in the prepared stream and a count in the totals. A batch is checked only
+    against the bitmaps of the keys that it touches. Totals only grow, so a replay or a later batch merges by maximum.
+    """
+
+    def __init__(
+        self, warehouse: Warehouse, key: Mapping[str, str], counters: Sequence[str], **extremes: Callable[[str], Column]
+    ) -> None:
+        super().__init__(warehouse)
+        figures, block_key = dict.fromkeys([*extremes, *counters], "bigint"), {**key, **_BLOCK}
+        self._key, self._counters = list(key), counters
+        self._merge_blocks = _fold(block_key, **extremes, **dict.fromkeys(counters, F.bit_or))
+        self._add_up = _fold(key, **extremes, **dict.fromkeys(counters, F.sum))
+        self._blocks = self._table("blocks", block_key | figures, block_key, self._merge_blocks)
+        greatest = _fold(key, **extremes, **dict.fromkeys(counters, F.max))
+        self._totals = self._table("totals", {**key, **figures}, key, greatest)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        earlier, staged = self._blocks.snapshot().parts, self._blocks.stage(self._merge_blocks(batch))
+        blocks, period = self._blocks.scan(staged), F.col(self._key[-1])
+        with scratch_scope(self.spark):
+            if earlier:
+                first, last = (blocks.agg(bound(period)).scalar() for bound in (F.min, F.max))
+                in_period = self._blocks.scan(earlier).where(period.between(first, last))
+                blocks = self._merge_blocks(stack([blocks, narrow_to(in_period, blocks.select(self._key).distinct())]))
+            self._totals.append(self._add_up(blocks.withColumns({name: F.bit_count(name) for name in self._counters})))
+        self._blocks.commit(staged)
+        self._blocks.merge_small_parts()
+
+
+class ChangeRateMonitor(_Tally):
     """Counts each kind of change per table and hour of event time."""
 
     name = "change_rates"
@@ -80,26 +112,20 @@ class ChangeRateMonitor(Consumer):
     _COUNTERS = (("creates", CREATE), ("updates", UPDATE), ("deletes", DELETE), ("snapshot_reads", SNAPSHOT_READ))
 
     def __init__(self, warehouse: Warehouse) -> None:
-        super().__init__(warehouse)
-        key = {"table_name": "string", "window_start": "timestamp", **_BLOCK}
-        bitmaps = {name: "bigint" for name, _ in self._COUNTERS}
-        self._blocks = self._table("blocks", key | bitmaps, key, _fold(key, **dict.fromkeys(bitmaps, F.bit_or)))
+        key = {"table_name": "string", "window_start": "timestamp"}
+        super().__init__(warehouse, key, [name for name, _ in self._COUNTERS])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         changes = _with_offset_bit(change_headers(stream, self.warehouse.tables))
         bitmaps = {name: F.expr(f"if(op = '{op}', bit, 0)") for name, op in self._COUNTERS}
         return changes.withColumns({"window_start": hour_start(F.col("ts_ms")), **bitmaps})
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._blocks.upsert(batch)
-
     def rates(self) -> DataFrame:
-        """One row per table and hour that has had a change. A filter on the hour reaches the stored files."""
-        counts = (F.sum(F.bit_count(name)).alias(name) for name, _ in self._COUNTERS)
-        return self._blocks.read().groupBy("table_name", "window_start").agg(*counts)
+        """One row per table and hour that has had a change."""
+        return self._totals.read()
 
 
-class BurstMonitor(Consumer):
+class BurstMonitor(_Tally):
     """Groups each row's changes into bursts, in which no two neighbours lie more than ``gap_ms`` apart.
 
     The stream gathers changes per row and cell of ``gap_ms``, since those in one cell are surely in one
@@ -108,32 +134,23 @@ class BurstMonitor(Consumer):
     """
 
     def __init__(self, warehouse: Warehouse, table: TableSpec, gap_ms: int = 30 * MINUTE_MS) -> None:
-        super().__init__(warehouse)
         self.name = f"bursts_{table.name}"
-        key = {"id": "bigint", "cell": "bigint", **_BLOCK}
-        figures = {"first_ts": F.min, "last_ts": F.max, "bitmap": F.bit_or}
-        self._cells = self._table("cells", key | dict.fromkeys(figures, "bigint"), key, _fold(key, **figures))
+        super().__init__(warehouse, {"id": "bigint", "cell": "bigint"}, ["change_count"], first_ts=F.min, last_ts=F.max)
         self._spec, self._gap_ms = table, gap_ms
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        stamp = F.col("ts_ms")
-        return _with_offset_bit(change_headers(stream, [self._spec])).withColumns(
-            {"cell": period_number(stamp, self._gap_ms), "first_ts": stamp, "last_ts": stamp, "bitmap": F.col("bit")}
-        )
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._cells.upsert(batch)
+        cell = period_number(F.col("ts_ms"), self._gap_ms)
+        changes = _with_offset_bit(change_headers(stream, [self._spec])).withColumn("cell", cell)
+        return changes.selectExpr("*", "ts_ms AS first_ts", "ts_ms AS last_ts", "bit AS change_count")
 
     def bursts(self, min_changes: int = 2) -> DataFrame:
         """One row per burst: ``id``, its first and last stamp, and its number of changes."""
-        add_up = {"first_ts": F.min, "last_ts": F.max, "change_count": F.sum}
-        cells = _fold(["id", "cell"], **add_up)(self._cells.read().withColumn("change_count", F.bit_count("bitmap")))
-
         in_order = Window.partitionBy("id").orderBy("cell")
         pause = F.col("first_ts") - F.lag("last_ts").over(in_order)
-        marked = cells.withColumn("opens", pause > self._gap_ms)
+        marked = self._totals.read().withColumn("opens", pause > self._gap_ms)
         numbered = marked.withColumn("burst", F.count_if("opens").over(in_order))
-        return _fold(["id", "burst"], **add_up)(numbered).where(F.col("change_count") >= min_changes).drop("burst")
+        join_up = _fold(["id", "burst"], first_ts=F.min, last_ts=F.max, change_count=F.sum)
+        return join_up(numbered).where(F.col("change_count") >= min_changes).drop("burst")
 
 
 class LatenessMonitor(Consumer):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from dealwake.catalog import OPEN_STAGES
 from dealwake.functions.dates import DAY_MS, period_number
 from dealwake.functions.money import TOTAL_TYPE, money_sum
+from dealwake.operators.joins import last_per_key, stack
 from dealwake.operators.star import closed
 from dealwake.stores.replica import LATEST_CHANGE
 from dealwake.stores.table import Snapshot, StoredTable
@@ -20,13 +22,7 @@ from dealwake.workspace import scratch_scope
 _REPLICA_VERSION = "replica_version"
 _CLOCK = "clock"
 
-_STALLED_COLUMNS = {
-    "id": "bigint",
-    "sales_agent": "string",
-    "deal_stage": "string",
-    "stream_ts": "bigint",
-    "idle_days": "bigint",
-}
+_OPEN_DEAL = {"id": "bigint", "sales_agent": "string", "deal_stage": "string", "stream_ts": "bigint"}
 
 
 class LiveRevenue:
@@ -96,28 +92,43 @@ class LiveRevenue:
 
 
 class StalledDeals:
-    """A stored list of the open deals that nobody has touched for more than ``idle_days``.
+    """The open deals that nobody has touched for more than ``idle_days``.
 
-    The clock is the greatest stamp that the replica has seen, never wall time. A refresh withdraws the
-    deals that have changed or gone since the last one, and lists those that the clock has now left behind.
+    A refresh stores only the open deals that have changed, and withdraws those that have closed or gone. The
+    clock is applied when the list is read. It is the greatest stamp that the replica has seen, never wall time.
     """
 
     def __init__(self, warehouse: Warehouse, idle_days: int = 90) -> None:
         self._deals = warehouse.replicas["deals"]
         self._idle_ms = idle_days * DAY_MS
-        self.table = StoredTable(warehouse.spark, warehouse.path("derived", "stalled_deals"), _STALLED_COLUMNS)
+        # A withdrawal has no stage. Within one refresh it gives way to the deal's new state.
+        newest = partial(last_per_key, keys=["id"], order=["version", "deal_stage"])
+        path = warehouse.path("derived", "open_deals")
+        self.table = StoredTable(warehouse.spark, path, _OPEN_DEAL | {"version": "bigint"}, ["id"], newest)
 
     def refresh(self) -> None:
         """Catch up with the replica's latest version, in one commit."""
         stored, deals = self.table.snapshot(), self._deals.snapshot()
-        if stored.marks.get(_REPLICA_VERSION, -1) == deals.version:
+        reached, is_open = stored.marks.get(_REPLICA_VERSION, -1), F.col("deal_stage").isin(*OPEN_STAGES)
+        if reached == deals.version:
             return
-        earlier = stored.marks.get(_CLOCK) if self.table.exists() else self._latest_adopted_stamp()
+        earlier = self._latest_adopted_stamp() if reached < 0 else None
         clock = max((stamp for stamp in (earlier, deals.marks.get(LATEST_CHANGE)) if stamp is not None), default=None)
-        idle = F.lit(clock).cast("bigint") - F.col("stream_ts")
-        stalled = self._deals.rows(deals).where(F.col("deal_stage").isin(*OPEN_STAGES) & (idle > self._idle_ms))
-        listed = stalled.withColumn("idle_days", period_number(idle, DAY_MS))
-        self.table.overwrite(listed, marks={_REPLICA_VERSION: deals.version, _CLOCK: clock})
+        with scratch_scope(self.table.spark):
+            if reached < 0:
+                changed = self._deals.rows(deals).where(is_open)
+            else:
+                before, after = self._deals.changed_rows(reached, deals)
+                changed = stack([before.where(is_open).select("id"), after.where(is_open)])
+            marks = {_REPLICA_VERSION: deals.version, _CLOCK: clock}
+            self.table.upsert(changed.withColumn("version", F.lit(deals.version)), marks=marks)
+
+    def report(self) -> DataFrame:
+        """The stalled deals, each with its ``idle_days``."""
+        snapshot = self.table.snapshot()
+        idle = F.lit(snapshot.marks.get(_CLOCK)).cast("bigint") - F.col("stream_ts")
+        stalled = self.table.read(snapshot).where(idle > self._idle_ms)
+        return stalled.select(*_OPEN_DEAL, period_number(idle, DAY_MS).cast("bigint").alias("idle_days"))
 
     def _latest_adopted_stamp(self) -> int | None:
         return self._deals.scan(self._deals.snapshot(0).parts).agg(F.max("stream_ts")).first()[0]

@@ -47,11 +47,12 @@ def test_deals_join_and_leave_the_stalled_list(inputs, warehouse):
     inputs.add("deals", [row(row_id, stamp, deal_stage="Engaging") for row_id, stamp in stamps.items()])
     stalled = StalledDeals(warehouse.adopt_replicas(inputs.path))
     consumer = ReplicaConsumer(warehouse, [stalled.refresh]).catch_up(inputs.stream())
-    assert_same_rows(stalled.table.read().select("id", "idle_days"), [(1, 90), (2, 90)])
+    assert_same_rows(stalled.report().select("id", "idle_days"), [(1, 90), (2, 90)])
 
     inputs.send(change(1, 1, "u", 50 * DAY_MS, deal_stage="Engaging"), change(2, 2, "d", 92 * DAY_MS))
     consumer.catch_up(inputs.stream())
-    assert_same_rows(stalled.table.read().select("id", "idle_days"), [(3, 91)])
+    assert_same_rows(stalled.report().select("id", "idle_days"), [(3, 91)])
+    assert_same_rows(stalled.table.scan(stalled.table.snapshot().appended).select("id"), [(1,), (2,)])
 
 
 def test_a_late_change_merges_two_bursts(inputs, warehouse):
