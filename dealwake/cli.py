@@ -13,17 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from dealwake.catalog import CRM_TABLES, TableSpec
 from dealwake.functions.dates import epoch_millis
 from dealwake.jobs import archiving, capture, load, maintenance, publishing, reconciliation
+from dealwake.jobs.mirroring import DatabaseMirror
 from dealwake.plans.index import ready_made_queries
 from dealwake.session import build_session
-from dealwake.sources.avro import as_json_messages
 from dealwake.sources.database import Database
 from dealwake.sources.exports import read_export_lines
 from dealwake.sources.objects import read_objects
 from dealwake.sources.tables import stream_table
 from dealwake.sources.topics import stream_kafka
 from dealwake.stores.warehouse import Warehouse
-from dealwake.streaming.consumer import await_all
-from dealwake.streaming.replication import fan_out
+from dealwake.streaming.avro import FromAvro
+from dealwake.streaming.consumer import await_all, running
+from dealwake.streaming.evolution import DiscoveringConsumer
+from dealwake.streaming.replication import BufferConsumer, ReplicaConsumer
 from dealwake.workspace import scratch_scope
 
 _TABLES = {table.name: table for table in CRM_TABLES}
@@ -64,7 +66,9 @@ def _consume(spark: SparkSession, options: Namespace) -> None:
     """Feed the replicas and the buffer from Kafka, from a folder of messages, or from the warehouse's topics."""
     warehouse = Warehouse(spark, options.warehouse)
     if options.kafka:
-        stream = stream_kafka(spark, options.kafka, warehouse.tables, "binary" if options.registry else "string")
+        tables = None if options.discover else warehouse.tables
+        payload_type = "binary" if options.registry else "string"
+        stream = stream_kafka(spark, options.kafka, tables, payload_type, **dict(options.kafka_option))
     elif options.data:
         name = "avro_messages" if options.registry else "change_messages"
         stream = stream_table(spark, options.data, name, options.files_per_batch)
@@ -72,9 +76,13 @@ def _consume(spark: SparkSession, options: Namespace) -> None:
         raise SystemExit("The warehouse's own topics hold JSON; --registry needs --kafka or --data")
     else:
         stream = warehouse.topics.stream()
+    followers = [DatabaseMirror(warehouse, _named_database(spark)).refresh] if options.to_database else []
+    consumers = [ReplicaConsumer(warehouse, followers), BufferConsumer(warehouse)]
+    if options.discover:
+        consumers.append(DiscoveringConsumer(warehouse, skipping=warehouse.tables))
     if options.registry:
-        stream = as_json_messages(stream, spark.read.parquet(options.registry))
-    with fan_out(warehouse, stream, options.every) as queries:
+        consumers = [FromAvro(consumer, lambda: spark.read.parquet(options.registry)) for consumer in consumers]
+    with running(consumers, stream, options.every) as queries:
         await_all(queries.values())
 
 
@@ -84,10 +92,11 @@ def _import_archive(spark: SparkSession, options: Namespace) -> None:
 
 
 def _daily(spark: SparkSession, options: Namespace) -> None:
-    """Archive and purge the buffer, reconcile the replicas, and count the outcomes."""
+    """Archive and purge the buffer, reconcile the replicas, fold in their changes, and count the outcomes."""
     warehouse = Warehouse(spark, options.warehouse)
     run = reconciliation.DailyRun(warehouse, options.run_time)
     run.execute(since=options.since, remove_deleted=options.remove_deleted)
+    maintenance.compact_replicas(warehouse)
     _deliver(reconciliation.outcome_counts(warehouse), options)
 
 
@@ -195,6 +204,9 @@ def _parser() -> ArgumentParser:
     source.add_argument("--data", help="a folder with change_messages.parquet")
     consume.add_argument("--registry", help="for Avro topics, a Parquet table of schema_id and schema_text")
     consume.add_argument("--files-per-batch", type=int, help="with --data, the most files in one micro-batch")
+    consume.add_argument("--kafka-option", type=_setting, action="append", default=[], metavar="KEY=VALUE")
+    consume.add_argument("--discover", action="store_true", help="also replicate the tables that are not declared")
+    consume.add_argument("--to-database", action="store_true", help="keep spark.dealwake.jdbc.url current too")
     consume.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'; without it, stop once caught up")
 
     importing = command("import-archive", _import_archive, warehouse)

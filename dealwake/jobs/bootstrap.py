@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealwake.operators.schema import INFERRED_TYPES, MAX_COLUMNS, infer_columns
+from dealwake.operators.schema import INFERRED_TYPES, MAX_COLUMNS_SETTING, infer_columns, max_columns
 from dealwake.stores.replica import RESERVED_COLUMNS, Replica
 from dealwake.stores.warehouse import Warehouse
 from dealwake.workspace import materialize
@@ -20,9 +20,10 @@ def create_inferred_replicas(warehouse: Warehouse, messages: DataFrame) -> DataF
     """
     inferred = materialize(infer_columns(messages, warehouse.tables))
     data = inferred.where(~F.col("column_name").isin(*RESERVED_COLUMNS))
-    found = sorted(data.where(F.col("position") <= MAX_COLUMNS + 1).collect(), key=lambda column: column.position)
-    if found and found[-1].position > MAX_COLUMNS:
-        raise ValueError(f"The changes of {found[-1].table_name} have more than {MAX_COLUMNS} fields")
+    limit = max_columns(messages)
+    found = sorted(data.where(F.col("position") <= limit + 1).collect(), key=lambda column: column.position)
+    if found and found[-1].position > limit:
+        raise ValueError(f"The changes of {found[-1].table_name} have more fields than {MAX_COLUMNS_SETTING} allows")
 
     for table in warehouse.tables:
         own = (column for column in found if column.table_name == table.name)

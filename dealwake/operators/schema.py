@@ -13,8 +13,8 @@ from dealwake.operators.changes import ARRIVAL_ORDER, affected_image, is_change,
 # An image read without a schema. The map keeps the fields in order, and each variant its JSON type.
 UNTYPED_IMAGE = "map<string, variant>"
 
-# A source with more fields than this uses data as field names, which no table can follow.
-MAX_COLUMNS = 1000
+# A source with more fields than this setting allows, 1000 by default, probably uses data as field names.
+MAX_COLUMNS_SETTING = "spark.dealwake.maxColumns"
 
 # The column types that can be inferred, from narrowest to widest, and how Spark stores each.
 INFERRED_TYPES = {
@@ -32,8 +32,8 @@ _KINDS = {
     "text": "STRING|OBJECT|ARRAY",
 }
 
-# The type that a new column gets from the kind of its first value. Nested values are kept as JSON text.
-_TYPE_OF_KIND = {"integer": "bigint", "fraction": "double", "boolean": "boolean", "text": "string", None: UNDECIDED}
+# Holds every bigint, and fractions without the rounding of a double.
+EXACT_NUMBER = "decimal(38,18)"
 
 # The kinds of value that each column type takes. Decimals travel as quoted text.
 _KINDS_OF_TYPE = {
@@ -42,6 +42,7 @@ _KINDS_OF_TYPE = {
     "double": ("integer", "fraction"),
     "decimal": ("integer", "fraction", "text"),
     "boolean": ("boolean",),
+    "variant": tuple(_KINDS),
 }
 
 
@@ -105,27 +106,57 @@ def _with_stamps(columns: DataFrame) -> DataFrame:
     return placed.select("table_name", F.inline(listed)).withColumn("is_key", F.col("position") == 1)
 
 
-def discover_columns(upserts: DataFrame, known: Sequence[str]) -> dict[str, str]:
-    """The fields of untyped ``after`` images beyond ``known``, in arrival order, typed by their first value."""
-    fields = upserts.select(*ARRIVAL_ORDER, F.posexplode("after").alias("place", "name", "value"))
-    seen = F.struct(*ARRIVAL_ORDER, "place")
-    added = (
+def max_columns(changes: DataFrame) -> int:
+    return int(changes.sparkSession.conf.get(MAX_COLUMNS_SETTING, "1000"))
+
+
+def survey_fields(changes: DataFrame, image: str, known: Sequence[str]) -> dict[str, list[str]]:
+    """The fields of untyped images beyond ``known``, each with the narrowest types of its values, in arrival order.
+
+    Only the first :func:`max_columns` fields are listed, since no table takes more.
+    """
+    fields = changes.select(*ARRIVAL_ORDER, F.posexplode(image).alias("place", "name", "value"))
+    is_number = _is_of_kind("variant_type", "integer", "fraction")
+    narrowest = F.expr(f"""
+        CASE WHEN variant_type IN ('BIGINT', 'BOOLEAN', 'STRING') THEN lower(variant_type)
+             WHEN {is_number} THEN if(try_cast(value AS {EXACT_NUMBER}) IS NULL, 'double', '{EXACT_NUMBER}')
+             WHEN variant_type <> 'VOID' THEN 'variant' END""")
+    found = (
         fields.where(~F.col("name").isin(*known))
         .withColumn("variant_type", F.schema_of_variant("value"))
-        .withColumn("kind", _kind("variant_type"))
+        .groupBy("name", narrowest.alias("kind"))
+        .agg(F.min(F.struct(*ARRIVAL_ORDER, "place")).alias("seen"))
         .groupBy("name")
-        .agg(F.min(seen).alias("seen"), F.min_by("kind", F.when(F.col("kind").isNotNull(), seen)).alias("kind"))
+        .agg(F.min("seen").alias("seen"), F.sort_array(F.collect_list(F.struct("seen", "kind")))["kind"].alias("kinds"))
         .orderBy("seen")
-        .take(MAX_COLUMNS + 1)
+        .take(max_columns(changes))
     )
-    if len(added) > MAX_COLUMNS:
-        raise ValueError(f"The changes add more than {MAX_COLUMNS} columns, among them {added[-1].name!r}")
-    return {field.name: _TYPE_OF_KIND[field.kind] for field in added}
+    return {field.name: list(filter(None, field.kinds)) for field in found}
+
+
+def first_type(stored: str, seen: Sequence[str]) -> str:
+    """The type of an added column that keeps the kind of its first value. Whole numbers widen to fractions."""
+    kinds = [{EXACT_NUMBER: "double", "variant": "string"}.get(kind, kind) for kind in (stored, *seen)]
+    first = next((kind for kind in kinds if kind != UNDECIDED), UNDECIDED)
+    return "double" if first == "bigint" and "double" in kinds else first
+
+
+def common_type(stored: str, seen: Sequence[str]) -> str:
+    """The narrowest type that holds all of a column's values unchanged. Values of mixed kinds need a variant."""
+    kinds = {stored, *seen} - {UNDECIDED} or {UNDECIDED}
+    if kinds == {"bigint", EXACT_NUMBER}:
+        return EXACT_NUMBER
+    return "variant" if len(kinds) > 1 or "double" in kinds else kinds.pop()
+
+
+def homeless_field(image: str, columns: Sequence[str]) -> Column:
+    """The first field of an untyped image that is not among ``columns``; null if there is none."""
+    return F.get(F.array_except(F.map_keys(image), F.lit(list(columns))), 0)
 
 
 def type_images(changes: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Type the untyped ``after`` images, and name in ``mistyped`` the first column that a value does not fit."""
-    values, misfits = [], []
+    values, misfits = [], ["CAST(NULL AS string)"]
     for name, column_type in columns.items():
         variant, target = f"after[{literal(name)}]", "string" if column_type == UNDECIDED else column_type
         fits = _is_of_kind(f"schema_of_variant({variant})", *_KINDS_OF_TYPE.get(target.partition("(")[0], ["text"]))

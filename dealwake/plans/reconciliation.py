@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dealwake.catalog import CRM_TABLES, DEALS, STAMP_COLUMNS
+from dealwake.jobs.publishing import LiveViews, summarize_views
 from dealwake.jobs.reconciliation import DailyRun, reconcile, reconciled_rows, repair_fully
 from dealwake.operators import archive
 from dealwake.operators import reconcile as checks
 from dealwake.operators.joins import stack_tables
 from dealwake.plans.run_time import RUN_TIME
+from dealwake.session import sibling_session
 from dealwake.sources.tables import read_for_parsing, read_replicas, read_table, stream_backlog
 from dealwake.stores.warehouse import Warehouse
 from dealwake.streaming.consumer import await_all
-from dealwake.streaming.replication import fan_out
+from dealwake.streaming.replication import ReplicaConsumer, fan_out
 
 
 def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +91,19 @@ def replica_full_repair(spark: SparkSession, data_dir: str, root: str | None = N
     replica = Warehouse(spark, root, [DEALS]).adopt_replicas(data_dir).replicas[DEALS.name]
     actions = repair_fully(replica, _recorded_deal_events(spark, data_dir))
     return replica.rows().join(actions, "id", "left").fillna({"action": "kept"})
+
+
+def reports_across_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the views once, and have new sessions size them up after the daily job and after the stream."""
+    warehouse = Warehouse(spark).adopt_replicas(data_dir).adopt_buffer(data_dir)
+    LiveViews(Warehouse(sibling_session(spark), warehouse.root), shared=True).publish()
+
+    def sized_up(stage: str) -> DataFrame:
+        path = warehouse.new_output("view_summaries")
+        summarize_views(sibling_session(spark), shared=True).write.parquet(path)
+        return spark.read.parquet(path).selectExpr(f"'{stage}' AS stage", "*")
+
+    DailyRun(warehouse, RUN_TIME).execute(_objects(spark, data_dir))
+    reconciled = sized_up("reconciled")
+    ReplicaConsumer(warehouse).catch_up(stream_backlog(spark, data_dir))
+    return reconciled.union(sized_up("streamed"))

@@ -3,26 +3,26 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealwake.catalog import DEALS, SALES_TEAMS, STAMP_COLUMNS
 from dealwake.jobs.bootstrap import create_inferred_replicas
+from dealwake.jobs.mirroring import DatabaseMirror
+from dealwake.jobs.outbox import write_outbox
 from dealwake.jobs.publishing import LiveViews
 from dealwake.operators.changes import table_changes, unwrap_changes
 from dealwake.operators.joins import by_name, stack, stack_tables
-from dealwake.sources.avro import as_json_messages, decode_topic
+from dealwake.sources.avro import decode_topic
+from dealwake.sources.database import Database
 from dealwake.sources.tables import empty_table, read_for_parsing, read_table, stream_backlog, stream_table, table_path
 from dealwake.stores.warehouse import Warehouse
+from dealwake.streaming.avro import AvroConsumer
 from dealwake.streaming.consumer import await_all
-from dealwake.streaming.replication import (
-    BufferConsumer,
-    ReplicaConsumer,
-    TruncatingConsumer,
-    WideningConsumer,
-    fan_out,
-)
+from dealwake.streaming.evolution import DiscoveringConsumer, WideningConsumer
+from dealwake.streaming.replication import BufferConsumer, ReplicaConsumer, TruncatingConsumer, fan_out
 from dealwake.streaming.reports import LiveRevenue, StalledDeals
 from dealwake.streaming.routing import MessageRouter, OutboxConsumer
 
@@ -45,15 +45,31 @@ def decode_avro_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replicate_avro_topic(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build the branch office's deals replica from its Avro topic, read as a stream, and return its rows."""
-    warehouse = Warehouse(spark, root, [BRANCH_DEALS])
-    frames, registry = stream_table(spark, data_dir, "avro_messages"), read_table(spark, data_dir, "avro_schemas")
-    ReplicaConsumer(warehouse).catch_up(as_json_messages(frames, registry))
-    return warehouse.replicas[BRANCH_DEALS.name].rows()
+    branch = Warehouse(spark, root).private("branch", [BRANCH_DEALS])
+    consumer = AvroConsumer(branch, BRANCH_DEALS, partial(read_table, spark, data_dir, "avro_schemas"))
+    return consumer.catch_up(stream_table(spark, data_dir, "avro_messages")).replica.rows()
+
+
+def replay_dead_letters(
+    spark: SparkSession, data_dir: str, root: str | None = None, late_version: int = 2
+) -> DataFrame:
+    """Consume the Avro topic while one schema version is unregistered, then replay the messages that this parked."""
+    branch = Warehouse(spark, root).private("branch_replay", [BRANCH_DEALS])
+    registry = partial(read_table, spark, data_dir, "avro_schemas")
+    lacking = AvroConsumer(branch, BRANCH_DEALS, lambda: registry().where(F.col("schema_version") != late_version))
+    lacking.catch_up(stream_table(spark, data_dir, "avro_messages"))
+    return AvroConsumer(branch, BRANCH_DEALS, registry).replay().parked_outcomes()
 
 
 def infer_replica_schema(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Create empty replicas from nothing but the change events, and return their columns, types and keys."""
-    return create_inferred_replicas(Warehouse(spark, root), read_for_parsing(spark, data_dir, "change_messages"))
+    warehouse = Warehouse(spark, root).private("inferred")
+    return create_inferred_replicas(warehouse, read_for_parsing(spark, data_dir, "change_messages"))
+
+
+def replicate_undeclared_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Create and fill a replica for every table in the change stream, and return each stored value as a row."""
+    return DiscoveringConsumer(Warehouse(spark, root)).catch_up(stream_backlog(spark, data_dir)).cells()
 
 
 def replicate_change_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -63,14 +79,28 @@ def replicate_change_stream(spark: SparkSession, data_dir: str, root: str | None
     return stack_tables(warehouse.replica_rows(), last=STAMP_COLUMNS)
 
 
+def replicate_to_database(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Apply the change stream to the report database that the session names, and return its rows as read back.
+
+    A local session that names none gets an embedded database.
+    """
+    warehouse = Warehouse(spark, root).adopt_replicas(data_dir)
+    database = Database.from_settings(spark) or Database.embedded(spark)
+    mirror = DatabaseMirror(warehouse, database)
+    mirror.refresh()
+    ReplicaConsumer(warehouse, [mirror.refresh]).catch_up(stream_backlog(spark, data_dir))
+    return stack_tables({name: database.read(name) for name in warehouse.replicas}, last=STAMP_COLUMNS)
+
+
 def dead_letters(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The messages that replication could not apply, unchanged and each with the reason."""
-    return ReplicaConsumer(Warehouse(spark, root)).catch_up(stream_backlog(spark, data_dir)).dead_letters.read()
+    warehouse = Warehouse(spark, root).adopt_replicas(data_dir)
+    return ReplicaConsumer(warehouse).catch_up(stream_backlog(spark, data_dir)).dead_letters.read()
 
 
 def buffer_change_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store every event of the change stream in an empty buffer, and return them with the high-water mark."""
-    warehouse = Warehouse(spark, root)
+    warehouse = Warehouse(spark, root).private("from_empty")
     BufferConsumer(warehouse).catch_up(stream_backlog(spark, data_dir))
     mark = F.lit(warehouse.buffer.mark()).cast("bigint")
     return warehouse.buffer.streamed_events().withColumn("high_water_mark", mark)
@@ -78,7 +108,7 @@ def buffer_change_stream(spark: SparkSession, data_dir: str, root: str | None =
 
 def stream_fan_out(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Feed empty replicas and an empty buffer from the same topics, and count what each holds per table."""
-    warehouse = Warehouse(spark, root)
+    warehouse = Warehouse(spark, root).private("from_empty")
     with fan_out(warehouse, stream_backlog(spark, data_dir)) as queries:
         await_all(queries.values())
 
@@ -95,7 +125,8 @@ def stream_fan_out(spark: SparkSession, data_dir: str, root: str | None = None)
 def changes_to_revenue(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Replicate the change stream, publish the star schema, and report revenue by product and sector."""
     warehouse = Warehouse(spark, root).adopt_replicas(data_dir)
-    ReplicaConsumer(warehouse, [LiveViews(warehouse).refresh]).catch_up(stream_backlog(spark, data_dir))
+    ReplicaConsumer(warehouse).catch_up(stream_backlog(spark, data_dir))
+    LiveViews(warehouse).publish()
     return spark.table("revenue_by_product_and_sector")
 
 
@@ -109,7 +140,7 @@ def replicate_added_columns(spark: SparkSession, data_dir: str, root: str | None
 
     The consumer is told of no such field. Until it has met ``lead_source``, the result shows that as null.
     """
-    warehouse = Warehouse(spark, root, [DEALS]).adopt_replicas(data_dir)
+    warehouse = Warehouse(spark, root).private("widened", [DEALS]).adopt_replicas(data_dir)
     rows = WideningConsumer(warehouse, DEALS).catch_up(stream_backlog(spark, data_dir)).replica.rows()
     return stack([empty_table(spark, {"id": "bigint", **_WIDER_DEAL, **STAMP_COLUMNS}), rows])
 
@@ -126,13 +157,18 @@ def outbox_replay(spark: SparkSession, data_dir: str, root: str | None = None) -
     return OutboxConsumer(Warehouse(spark, root)).catch_up(stream_table(spark, data_dir, "outbox")).aggregates()
 
 
+def topics_to_outbox(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Merge the four topics into one outbox, numbered in the order in which the rows changed."""
+    return write_outbox(Warehouse(spark, root), read_for_parsing(spark, data_dir, "change_messages")).read()
+
+
 def incremental_revenue_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store revenue by account, refresh it from a batch of changes, and set the old figures beside the new."""
     deals = DEALS.only("account", "close_date", "close_value")
-    warehouse = Warehouse(spark, root, [deals]).adopt_replicas(data_dir)
+    warehouse = Warehouse(spark, root).private("account_revenue", [deals]).adopt_replicas(data_dir)
     revenue = LiveRevenue.by_account(warehouse)
     revenue.refresh()
-    old = revenue.report().toDF("account", "old_deals", "old_revenue")
+    old = revenue.report(revenue.table.snapshot(0)).toDF("account", "old_deals", "old_revenue")
 
     warehouse.replicas[deals.name].apply(table_changes(read_for_parsing(spark, data_dir, "change_messages"), deals))
     revenue.refresh()
@@ -146,7 +182,7 @@ def incremental_revenue_refresh(spark: SparkSession, data_dir: str, root: str |
 def stream_revenue_by_month(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep revenue by month of engagement current after every batch of the stream, and return the last report."""
     deals = DEALS.only("engage_date", "close_date", "close_value")
-    warehouse = Warehouse(spark, root, [deals]).adopt_replicas(data_dir)
+    warehouse = Warehouse(spark, root).private("monthly_revenue", [deals]).adopt_replicas(data_dir)
     revenue = LiveRevenue.by_month(warehouse)
     ReplicaConsumer(warehouse, [revenue.refresh]).catch_up(stream_backlog(spark, data_dir))
     return revenue.report()
@@ -155,7 +191,7 @@ def stream_revenue_by_month(spark: SparkSession, data_dir: str, root: str | None
 def stream_stalled_deals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Follow the deals stream, and list the open deals that have gone untouched for over 90 days."""
     deals = DEALS.only("sales_agent", "deal_stage")
-    warehouse = Warehouse(spark, root, [deals]).adopt_replicas(data_dir)
+    warehouse = Warehouse(spark, root).private("stalled_deals", [deals]).adopt_replicas(data_dir)
     stalled = StalledDeals(warehouse)
     ReplicaConsumer(warehouse, [stalled.refresh]).catch_up(stream_backlog(spark, data_dir))
-    return stalled.table.read()
+    return stalled.report()

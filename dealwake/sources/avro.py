@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
 from pyspark.sql.types import DataType
 
 from dealwake.catalog import struct_type
+from dealwake.functions.envelopes import check_envelope
 from dealwake.operators.changes import MESSAGE_ID, affected_image
 from dealwake.sources import avro_records
 
@@ -22,8 +23,7 @@ cloudpickle.register_pickle_by_value(avro_records)
 
 _HEADER_BYTES = 5
 
-# The registry travels to every task, so its size is checked first.
-MAX_SCHEMAS = 10_000
+UNKNOWN_SCHEMA = "unknown_schema"
 
 
 def decode_topic(messages: DataFrame, registry: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -33,7 +33,7 @@ def decode_topic(messages: DataFrame, registry: DataFrame, columns: Mapping[str,
     ``bad_frame``, ``unknown_schema``, ``undecodable`` or ``ok``; a bad message never stops the job. ``id``
     comes from the key whatever the status.
     """
-    schemas = _writer_schemas(registry)
+    schemas = _writer_schemas(registry, messages)
     image = struct_type(columns)
     envelope_type = struct_type({"before": image, "after": image, "op": "string", "ts_ms": "bigint"})
     key, value = F.col("msg_key"), F.col("msg_value")
@@ -58,19 +58,56 @@ def decode_topic(messages: DataFrame, registry: DataFrame, columns: Mapping[str,
     )
 
 
+def decode_changes(messages: DataFrame, registry: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Add to each message its ``id``, ``op``, ``ts_ms``, typed ``after``, and the ``reason`` if it is no change.
+
+    A record with an array, a map or a mixed union is not applied in part: its reason is ``unsupported_type``.
+    """
+    schemas = _writer_schemas(registry, messages)
+    envelopes, value = _having(schemas, "op"), F.col("msg_value")
+    envelope_type = struct_type({"after": struct_type(columns), "op": "string", "ts_ms": "bigint"})
+    envelope = _decode(value, envelopes, envelope_type, lossless=True)
+    decoded = messages.withColumns(
+        {
+            "id": _decode(F.col("msg_key"), _having(schemas, "id"), "struct<id: bigint>")["id"],
+            "_parsed": F.struct(envelope.alias("value"), F.lit(None).alias("mismatch")),
+        }
+    ).withColumn("_checked", check_envelope("_parsed"))
+    is_unread = F.col("_parsed.value").isNull()
+    reason = (
+        F.when(_schema_id(value).isNull(), "bad_frame")
+        .when(~_schema_id(value).isin(list(schemas)), UNKNOWN_SCHEMA)
+        .when(_decode(F.when(is_unread, value), envelopes, "struct<op: string>").isNotNull(), "unsupported_type")
+        .when(is_unread, "undecodable")
+        .otherwise(F.coalesce("_checked.fault", F.when(F.isnull("id"), "missing_key")))
+    )
+    return decoded.select(*messages.columns, "id", "_checked.*", reason.alias("reason")).drop("fault")
+
+
 def as_json_messages(messages: DataFrame, registry: DataFrame) -> DataFrame:
-    """Spell Avro keys and values as JSON, with all their fields, so that any consumer can take the topic.
+    """Spell Avro keys and values as JSON, with all their fields, for consumers that keep text.
 
-    Works on streams too. A frame that cannot be read goes on as ``avro:`` and its bytes in hex, and so ends
-    up whole among the dead letters. The registry is read once: restart a consumer before a new schema is used.
+    A frame that cannot be read in full goes on as ``avro:`` and its bytes in hex, and so ends up whole among
+    the dead letters.
     """
-    schemas = _writer_schemas(registry)
+    schemas = _writer_schemas(registry, messages)
+
+    def as_json(name: str, telling_field: str) -> Column:
+        texts = []
+        for schema_id, schema in _having(schemas, telling_field).items():
+            kind = from_arrow_type(_spellable(avro_records.read_records(pa.array([b""]), schema).type))
+            record = _decode(F.col(name), {schema_id: schema}, kind, lossless=True)
+            texts.append(F.to_json(record, {"ignoreNullFields": "false"}))
+        return F.coalesce(*texts, F.concat(F.lit("avro:"), F.hex(name)))
+
+    return messages.withColumns({"msg_key": as_json("msg_key", "id"), "msg_value": as_json("msg_value", "op")})
 
-    def as_json(name: str) -> Column:
-        text = _decode(F.col(name), schemas, "string", avro_records.read_as_json)
-        return F.coalesce(text, F.concat(F.lit("avro:"), F.hex(name)))
 
-    return messages.withColumns({name: as_json(name) for name in ("msg_key", "msg_value")})
+def _spellable(kind: pa.DataType) -> pa.DataType:
+    """The type with decimals as text, which is how envelopes quote them."""
+    if pa.types.is_struct(kind):
+        return pa.struct({field.name: _spellable(field.type) for field in kind})
+    return pa.string() if pa.types.is_decimal(kind) or pa.types.is_null(kind) else kind
 
 
 def _schema_id(frame: Column) -> Column:
@@ -79,21 +116,16 @@ def _schema_id(frame: Column) -> Column:
     return F.when(is_framed, F.conv(F.hex(F.substring(frame, 2, 4)), 16, 10).cast("bigint"))
 
 
-def _decode(
-    frame: Column,
-    schemas: Mapping[int, dict],
-    result_type: str,
-    read: Callable[[pa.Array, dict], pa.Array] = avro_records.read_records,
-) -> Column:
+def _decode(frame: Column, schemas: Mapping[int, dict], result_type: str | DataType, lossless: bool = False) -> Column:
     """Read each frame under the schema that it names; null if that fails."""
-    spark_type = DataType.fromDDL(result_type)
+    spark_type = DataType.fromDDL(result_type) if isinstance(result_type, str) else result_type
     arrow_type = to_arrow_type(spark_type)
 
     def decode(schema_ids: pa.Array, bodies: pa.Array) -> pa.Array:
         decoded = pa.nulls(len(bodies), arrow_type)
         for schema_id in schemas.keys() & set(schema_ids.unique().to_pylist()):
             is_own = pc.equal(schema_ids, schema_id).fill_null(False)
-            records = read(bodies.filter(is_own), schemas[schema_id]).cast(arrow_type)
+            records = avro_records.read_records(bodies.filter(is_own), schemas[schema_id], lossless).cast(arrow_type)
             places = pc.subtract(pc.cumulative_sum(is_own.cast(pa.int64())), 1)
             decoded = pc.if_else(is_own, records.take(pc.if_else(is_own, places, None)), decoded)
         return decoded
@@ -102,11 +134,11 @@ def _decode(
     return F.arrow_udf(decode, spark_type)(_schema_id(frame), body)
 
 
-def _writer_schemas(registry: DataFrame) -> dict[int, dict]:
-    entries = registry.select("schema_id", "schema_text").take(MAX_SCHEMAS + 1)
-    if len(entries) > MAX_SCHEMAS:
-        raise ValueError(f"The registry holds over {MAX_SCHEMAS} schemas; pass only those of the topic's subjects")
-    return {entry.schema_id: json.loads(entry.schema_text) for entry in entries}
+def _writer_schemas(registry: DataFrame, messages: DataFrame) -> dict[int, dict]:
+    """The schemas that the messages name. Only these travel to the tasks, however large the registry is."""
+    named = F.explode(F.array(_schema_id(F.col("msg_key")), _schema_id(F.col("msg_value"))))
+    used = registry.join(messages.select(named.alias("schema_id")).distinct(), "schema_id", "left_semi")
+    return {schema_id: json.loads(text) for schema_id, text in used.select("schema_id", "schema_text").collect()}
 
 
 def _having(schemas: Mapping[int, dict], field_name: str) -> dict[int, dict]:

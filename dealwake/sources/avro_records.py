@@ -9,8 +9,6 @@ several types are stepped over and read as null.
 
 from __future__ import annotations
 
-import json
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,21 +17,17 @@ _MAX_VARINT_BYTES = 10
 _DECIMAL_BYTES = 16
 
 
-def read_records(bodies: pa.Array, schema: dict) -> pa.StructArray:
-    """Decode each body under ``schema``. A body that is not exactly one valid record gives null."""
+def read_records(bodies: pa.Array, schema: dict, lossless: bool = False) -> pa.StructArray:
+    """Decode each body under ``schema``. A body that is not exactly one valid record gives null.
+
+    If ``lossless``, so does one with a value that had to be stepped over.
+    """
     reader = _Reader(bodies.cast(pa.large_binary()).fill_null(b""))
     records = reader.read(schema, np.ones(len(bodies), bool))
-    whole = reader.sound & (reader.position == reader.end)
+    whole = reader.sound & (reader.position == reader.end) & ~(reader.skipped & lossless)
     return pc.if_else(whole, records, None)
 
 
-def read_as_json(bodies: pa.Array, schema: dict) -> pa.StringArray:
-    """The results of :func:`read_records` as compact JSON, with decimals quoted."""
-    spell = json.JSONEncoder(ensure_ascii=False, separators=(",", ":"), default=str).encode
-    records = read_records(bodies, schema).to_pylist()
-    return pa.array([None if record is None else spell(record) for record in records], pa.string())
-
-
 class _Reader:
     """Each method reads one value from the records marked ``wanted`` and leaves the others where they are."""
 
@@ -43,7 +37,7 @@ class _Reader:
         self._data = np.frombuffer(data or b"\0", np.uint8)
         self._named: dict[str, dict] = {}
         self.position, self.end = borders[:-1].copy(), borders[1:]
-        self.sound = np.ones(len(bodies), bool)
+        self.sound, self.skipped = np.ones(len(bodies), bool), np.zeros(len(bodies), bool)
 
     def read(self, schema: dict | list | str, wanted: np.ndarray) -> pa.Array:
         if isinstance(schema, list):
@@ -88,10 +82,14 @@ class _Reader:
     def _union(self, branches: list, wanted: np.ndarray) -> pa.Array:
         chosen = self._bounded(wanted, 0, len(branches))
         values = [self.read(kind, wanted & (chosen == place)) for place, kind in enumerate(branches) if kind != "null"]
-        return values[0] if len(values) == 1 else pa.nulls(len(wanted))
+        if len(values) == 1:
+            return values[0]
+        self.skipped |= wanted & np.array([kind != "null" for kind in branches])[chosen]
+        return pa.nulls(len(wanted))
 
     def _skip_blocks(self, item_parts: list, wanted: np.ndarray) -> pa.Array:
         """Step over blocks of items up to an empty one. A negative count is followed by the block's size."""
+        self.skipped |= wanted
         items_left = np.zeros(len(wanted), np.int64)
         while True:
             count = self._varint(wanted & (items_left == 0))

@@ -50,7 +50,10 @@ class Inputs:
             columns[column] = pa.array(values, _ARROW_TYPES[kind])
         folder = Path(self.path, f"{name}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(pa.table(columns), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+        # A running stream must not see the file before it is whole.
+        finished = folder / f"part-{len(list(folder.iterdir()))}.parquet"
+        pq.write_table(pa.table(columns), folder / "_unfinished")
+        (folder / "_unfinished").rename(finished)
 
     def send(self, *messages: Mapping) -> None:
         self.add("change_messages", messages)

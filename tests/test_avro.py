@@ -8,10 +8,11 @@ from random import Random
 import pyarrow as pa
 import pytest
 
-from dealwake.plans.replication import BRANCH_DEALS, decode_avro_topic, replicate_avro_topic
-from dealwake.sources.avro import as_json_messages
+from dealwake.catalog import DEALS
+from dealwake.plans.replication import BRANCH_DEALS, decode_avro_topic, replay_dead_letters, replicate_avro_topic
 from dealwake.sources.avro_records import read_records
 from dealwake.sources.tables import read_table
+from dealwake.streaming.avro import AvroConsumer, FromAvro
 from dealwake.streaming.replication import BufferConsumer
 from tests.builders import message
 from tests.comparison import assert_same_rows
@@ -143,8 +144,8 @@ def test_a_consumer_takes_avro_as_json_and_keeps_unreadable_frames_whole(inputs,
     sent = [message(n, None, value, msg_key=frame(1, {"id": 7})) for n, value in enumerate([create, b"\1\xff", None])]
     inputs.add("avro_messages", sent)
     inputs.add("avro_schemas", REGISTRY)
-    stream = as_json_messages(inputs.stream("avro_messages"), inputs.read("avro_schemas"))
-    consumer = BufferConsumer(warehouse).catch_up(stream)
+    consumer = BufferConsumer(warehouse)
+    FromAvro(consumer, lambda: inputs.read("avro_schemas")).catch_up(inputs.stream("avro_messages"))
 
     stored = '{"before":null,"after":{"id":7,"account":null,"close_value":"5.00"},"op":"c","ts_ms":10}'
     assert_same_rows(warehouse.buffer.streamed_events().select("id", "entry_value"), [(7, stored)])
@@ -157,3 +158,52 @@ def test_the_sample_topic_replicates_to_each_rows_last_decoded_change(spark, sam
     columns = ("id", *BRANCH_DEALS.columns, "ts_ms")
     expected = [(*(found[name] for name in columns), None) for found in last.values() if found.op != "d"]
     assert_same_rows(replicate_avro_topic(spark, sample_dir), expected)
+
+
+def framed_change(offset, row_id, schema_id, op, account=None):
+    value = frame(schema_id, {"after": account and {"id": row_id, "account": account}, "op": op, "ts_ms": offset})
+    return message(offset, None, value, msg_key=frame(1, {"id": row_id}))
+
+
+def test_a_late_schema_is_taken_up_and_its_parked_messages_undo_nothing(inputs, warehouse):
+    late = 2**31 + 3
+    parked = [framed_change(n, n, late, "u", "parked") for n in (1, 2, 3)] + [framed_change(4, 4, late, "d")]
+    parked += [framed_change(5, 5, late, "u"), parked[0]]
+    others = [framed_change(0, 4, 2, "c", "doomed"), framed_change(6, 2, 2, "u", "later"), framed_change(7, 3, 2, "d")]
+    inputs.add("avro_messages", parked + others)
+    inputs.add("avro_schemas", REGISTRY[:2])
+    consumer = AvroConsumer(warehouse, DEALS, lambda: inputs.read("avro_schemas"))
+    query = consumer.start(inputs.stream("avro_messages"), every="100 milliseconds")
+    query.processAllAvailable()
+    inputs.add("avro_schemas", REGISTRY[2:])
+    inputs.add("avro_messages", [framed_change(8, 6, late, "c", "live")])
+    query.processAllAvailable()
+    query.stop()
+
+    outcomes = [(1, "upserted", "parked"), (2, "superseded", "later"), (3, "superseded", None), (4, "deleted", None)]
+    found = consumer.replay().parked_outcomes().select("id", "outcome", "account")
+    assert_same_rows(found, [*outcomes, (5, "unusable", None)])
+    assert_same_rows(consumer.replica.rows().select("id", "account"), [(1, "parked"), (2, "later"), (6, "live")])
+    letters = consumer.dead_letters.read().select("msg_value", "reason")
+    assert_same_rows(letters, [(parked[4]["msg_value"], "missing_image")])
+    stored = consumer.replica.snapshot(), consumer.dead_letters.snapshot()
+    assert (consumer.replay().replica.snapshot(), consumer.dead_letters.snapshot()) == stored
+
+
+def test_a_record_with_a_value_that_cannot_be_kept_is_set_aside_whole(inputs, warehouse):
+    schema = envelope_schema(tags={"type": "array", "items": "long"})
+    tagged, untagged = (b"\0\0\0\0\x09" + b"\0\2\2" + tags + b"\2c\2\2" for tags in (b"\2\2\x0e\0", b"\0"))
+    inputs.add("avro_schemas", [*REGISTRY, {"schema_id": 9, "schema_text": json.dumps(schema)}])
+    sent = [message(n, None, value, msg_key=frame(1, {"id": n})) for n, value in enumerate([tagged, untagged])]
+    inputs.add("avro_messages", sent)
+    consumer = AvroConsumer(warehouse, DEALS, lambda: inputs.read("avro_schemas"))
+    consumer.catch_up(inputs.stream("avro_messages"))
+    assert_same_rows(consumer.replica.rows().select("id"), [(1,)])
+    assert_same_rows(consumer.dead_letters.read().select("msg_value", "reason"), [(tagged, "unsupported_type")])
+
+
+def test_a_replay_of_the_sample_ends_in_the_rows_of_an_undisturbed_run(spark, sample_dir):
+    expected = {found.id: found[1:-1] for found in replicate_avro_topic(spark, sample_dir).collect()}
+    replayed = replay_dead_letters(spark, sample_dir).collect()
+    assert {found.outcome for found in replayed} >= {"superseded", "upserted"}
+    assert all(found[5:] == expected.get(found.id, (None,) * 10) for found in replayed)

@@ -8,7 +8,8 @@ from dealwake.catalog import DEALS
 from dealwake.jobs.reconciliation import DailyRun, reconcile, reconciled_rows, recorded_events, repair_fully
 from dealwake.plans.reconciliation import dirty_rows
 from dealwake.stores.warehouse import Warehouse
-from dealwake.streaming.replication import ReplicaConsumer, WideningConsumer
+from dealwake.streaming.evolution import WideningConsumer
+from dealwake.streaming.replication import ReplicaConsumer
 from tests.builders import buffered, change, envelope, history, mark, row
 from tests.comparison import assert_same_rows, rows_of
 

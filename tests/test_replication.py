@@ -16,13 +16,8 @@ from dealwake.sources.topics import from_kafka_records
 from dealwake.stores.table import StoredTable
 from dealwake.stores.warehouse import Warehouse
 from dealwake.streaming.consumer import await_all, running
-from dealwake.streaming.replication import (
-    BufferConsumer,
-    ReplicaConsumer,
-    TruncatingConsumer,
-    WideningConsumer,
-    fan_out,
-)
+from dealwake.streaming.evolution import WideningConsumer
+from dealwake.streaming.replication import BufferConsumer, ReplicaConsumer, TruncatingConsumer, fan_out
 from dealwake.streaming.routing import MessageRouter, OutboxConsumer
 from tests.builders import NEW_YEAR, change, envelope, local_rows, message, row
 from tests.comparison import assert_same_rows
@@ -86,13 +81,13 @@ def test_a_compaction_counts_even_if_the_stream_merges_parts_meanwhile(spark, in
     earlier_parts = compacting.snapshot().parts
 
     def stage_then_stream(rows, columns):
-        staged = StoredTable.stage(compacting, rows, columns)
+        staged = StoredTable.stage_base(compacting, rows, columns)
         inputs.send(change(3000, 1, "d", 20))
         ReplicaConsumer(streaming).catch_up(inputs.stream())
         assert len(earlier_parts.keys() & compacting.snapshot().parts.keys()) == 1
         return staged
 
-    monkeypatch.setattr(compacting, "stage", stage_then_stream)
+    monkeypatch.setattr(compacting, "stage_base", stage_then_stream)
     compacting.compact()
     assert earlier_parts.keys().isdisjoint(compacting.snapshot().parts)
     assert_same_rows(deals(warehouse), [(row_id, str(row_id), 10, None) for row_id in range(2, 2001)])
