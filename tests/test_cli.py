@@ -77,4 +77,4 @@ def test_a_query_keeps_its_state_in_the_given_warehouse(spark, run, inputs, ware
     inputs.send(change(1, 1, "c", 20))
     run("query", "buffer_change_stream", "--data", inputs.path, "--output", tmp_path / "result")
     assert_same_rows(spark.read.parquet(str(tmp_path / "result")).select("entry_key"), [("crm:deals:1:20",)])
-    assert warehouse.buffer.mark() == 20
+    assert warehouse.private("from_empty").buffer.mark() == 20

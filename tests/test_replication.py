@@ -13,7 +13,6 @@ from dealwake.operators.joins import stack
 from dealwake.operators.replication import change_records, live_rows, merge_few_records, merge_records
 from dealwake.sources.tables import stream_table
 from dealwake.sources.topics import from_kafka_records
-from dealwake.stores.table import StoredTable
 from dealwake.stores.warehouse import Warehouse
 from dealwake.streaming.consumer import await_all, running
 from dealwake.streaming.evolution import WideningConsumer
@@ -80,8 +79,8 @@ def test_a_compaction_counts_even_if_the_stream_merges_parts_meanwhile(spark, in
     ReplicaConsumer(streaming).catch_up(inputs.stream())
     earlier_parts = compacting.snapshot().parts
 
-    def stage_then_stream(rows, columns):
-        staged = StoredTable.stage_base(compacting, rows, columns)
+    def stage_then_stream(snapshot):
+        staged = type(compacting).stage_base(compacting, snapshot)
         inputs.send(change(3000, 1, "d", 20))
         ReplicaConsumer(streaming).catch_up(inputs.stream())
         assert len(earlier_parts.keys() & compacting.snapshot().parts.keys()) == 1
