@@ -9,6 +9,7 @@ though no seed looks like it. This follows Snowball (Agichtein and Gravano, 2000
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -45,6 +46,9 @@ _DOUBT = 0.25
 # The filter of patterns worth counting has 2 ** 26 bits at any size of corpus. A false hit only costs work.
 _FILTER_BITS = 26
 
+# A task adds up its counts, and passes them on early once they cover this many patterns.
+_MAX_TALLIED_PATTERNS = 500_000
+
 _MENTIONS = "array<struct<kind: string, start: bigint, end: bigint, instance: bigint, patterns: array<bigint>>>"
 
 
@@ -153,19 +157,30 @@ def _occurrences(documents: DataFrame, candidates: DataFrame, alphabet: np.ndarr
     shared = documents.sparkSession.sparkContext.broadcast(wanted)
 
     def count_patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: Counter = Counter()
         for texts in (block for batch in batches for block in blocks(batch[0])):
             words = Words.folded([decoded(text) for text in texts], alphabet)
             patterns = _patterns(words, slice(None), slice(None)).ravel()
             places = (patterns >> np.uint64(64 - _FILTER_BITS)).view(np.int64)
             hits = (shared.value.take(places >> 3) >> (places & 7).astype(np.uint8)) & 1
             distinct, counts = np.unique(patterns[hits.view(bool)].view(np.int64), return_counts=True)
-            yield pa.record_batch({"pattern": distinct, "occurrences": counts})
+            totals.update(dict(zip(distinct.tolist(), counts.tolist(), strict=True)))
+            if len(totals) > _MAX_TALLIED_PATTERNS:
+                yield _drain(totals)
+        if totals:
+            yield _drain(totals)
 
     texts = documents.select(text_bytes()).where(F.lit(len(cells) > 0))
     partial = texts.mapInArrow(count_patterns, "pattern bigint, occurrences bigint")
     return partial.groupBy("pattern").agg(F.sum("occurrences").alias("occurrences"))
 
 
+def _drain(totals: Counter) -> pa.RecordBatch:
+    batch = pa.record_batch({"pattern": list(totals), "occurrences": list(totals.values())})
+    totals.clear()
+    return batch
+
+
 def _patterns(words: Words, firsts: np.ndarray | slice, lasts: np.ndarray | slice) -> np.ndarray:
     """A row per template: the hash of the context of each stretch of words from ``firsts`` to ``lasts``."""
     hashes = words.hashes()
