@@ -68,7 +68,8 @@ def drop_exact_duplicates(documents: DataFrame, false_alarms: float = 0.001) ->
     Of rows that tie on text and id, exactly one stays.
     """
     suspect = screen(documents, false_alarms)["suspect"]
-    screened = documents.select(F.struct("*").alias("row"), "doc_id", suspect.alias("suspect"))
+    # Which unique texts are suspects depends on the partitioning, so both branches must read the same screening.
+    screened = materialize(documents.select(F.struct("*").alias("row"), "doc_id", suspect.alias("suspect")))
     groups = screened.where("suspect IS NOT NULL").groupBy("suspect")
     winners = groups.agg(F.max_by("row", F.struct("doc_id", "row.text")).alias("row"))
     return screened.where("suspect IS NULL").select("row.*").union(winners.select("row.*"))

@@ -74,5 +74,13 @@ def test_dropping_leaves_one_whole_row_per_text(spark):
     assert Counter(kept.select("doc_id", "suspect").collect()) == Counter((n, "extra") for n in keep_ids().values())
 
 
+def test_no_row_is_lost_when_the_reader_renumbers_the_partitions(spark):
+    frame = documents(spark, [(n, f"text {n % 390}") for n in range(400)])
+    kept = drop_exact_duplicates(frame)
+    assert sorted(row.doc_id for row in kept.coalesce(1).collect()) == list(range(10, 400))
+    assert len(frame.union(kept).collect()) == 400 + 390
+
+
 def test_an_empty_table(spark):
     assert group_exact_duplicates(documents(spark, [])).collect() == []
+    assert drop_exact_duplicates(documents(spark, [])).collect() == []
