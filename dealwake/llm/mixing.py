@@ -85,6 +85,9 @@ def schedule_documents(
     it starts, that block's ``release``, ``deadline`` and ``slot``, and whether it is ``selected``. The mix ends at
     the first slot whose source has run out, so nothing is repeated. ``size`` defaults to :func:`text_size`.
 
+    A weight too slight for ``RESOLUTION`` is raised to one part. Such a source may run out early, which leaves its
+    later slots empty and does not end the mix.
+
     Named sources without documents are passed over. Rows of a source without weight have no slot and are not
     selected. A null or empty text has size 1. Repeated rows and null ids are each scheduled, ties between
     deadlines go to the source that sorts first, and other columns are ignored.
@@ -129,9 +132,10 @@ def _schedule(
     start = F.col("base") + _before("size", ["stream", "stripe"], ["turn", "size"])
     placed = stripes.join_to(rows).withColumn("start", start).withColumn("block", F.expr(f"start DIV {block_size}"))
 
-    shares = _shares([weights.get(name, 0) * (number in supplies) for number, name in enumerate([None, *names])])
+    parts = _parts([weights.get(name, 0) * (number in supplies) for number, name in enumerate([None, *names])])
+    shares = _shares(parts)
     period, slots = max(sum(shares), 1), pfair_period(shares)
-    ends = (divmod(supply, shares[number]) + (number,) for number, supply in supplies.items() if shares[number])
+    ends = (divmod(supply, shares[number]) + (number,) for number, supply in supplies.items() if parts[number] >= 1)
     horizon = min((laps * period + slots[number][beat] for laps, beat, number in ends), default=0)
     timetable = pa.table(
         {
@@ -161,8 +165,15 @@ def _before(value: str, keys: list[str], order: list[str]) -> Column:
     return F.sum(value).over(so_far) - F.col(value)
 
 
-def _shares(weights: list[float]) -> list[int]:
-    """Whole numbers in lowest terms. Rounding down never asks a small source for more than it was meant to give."""
+def _parts(weights: list[float]) -> list[float]:
+    """The weights scaled to add up to ``RESOLUTION``, without the noise of floating point."""
     total = sum(weights) or 1
-    parts = [math.floor(weight / total * RESOLUTION + 1e-6) for weight in weights]
-    return [part // (math.gcd(*parts) or 1) for part in parts]
+    scaled = [weight / total * RESOLUTION for weight in weights]
+    return [round(part, 6) or part for part in scaled]
+
+
+def _shares(parts: list[float]) -> list[int]:
+    """Whole numbers in lowest terms. They are rounded down, so as not to overdraw a source, but never to nothing."""
+    whole = [math.floor(part) or math.ceil(part) for part in parts]
+    divisor = math.gcd(*whole) or 1
+    return [part // divisor for part in whole]

@@ -40,6 +40,12 @@ def test_every_prefix_of_the_mix_has_the_weights(spark, configure, without_broad
     assert mix_documents(frame.repartition(2), weights, size=F.lit(1), block_size=1).collect() == rows
 
 
+def test_a_very_slight_source_is_neither_lost_nor_ends_the_mix(spark):
+    frame = spark.range(350_001).selectExpr("id AS doc_id", "if(id = 0, 'rare', 'web') AS source")
+    scheduled = schedule_documents(frame, {"web": 350_000, "rare": 1}, size=F.lit(1), block_size=1)
+    assert dict(scheduled.where("selected").groupBy("source").count().collect()) == {"web": 350_000, "rare": 1}
+
+
 def test_the_sample(spark, sample_dir):
     rows, by_source = source_schedule(spark, sample_dir).collect(), defaultdict(list)
     for row in sorted(rows, key=lambda row: row.start):
