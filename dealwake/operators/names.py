@@ -4,14 +4,15 @@ Names are cut into eight chunks. Two edits touch at most two of them, so a name
 edits of it agree once the right two chunks are blanked out. Each name is filed under its 28 blankings, and
 a value is compared only with the names filed under one of its own.
 
-Names that differ in little else, such as serial numbers, crowd such a file. Crowded files are not paired
-up but matched on single blanked characters, where a match proves the distance. Their names can then be
-reduced to the first in order before the join, so the work stays linear in names and values.
+Names that differ in little else, such as serial numbers, crowd such a file. A crowded file is not paired up.
+Its two blanked chunks are cut into eight again, and so on down to single characters, where a match proves the
+distance and only the first name need be kept. A text thus multiplies only where many names differ from it, and
+its rows carry an id and a hash instead of the text.
 """
 
 from __future__ import annotations
 
-from itertools import combinations, product
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,14 +24,10 @@ from dealwake.session import shuffle_partitions
 from dealwake.workspace import materialize
 
 MAX_DISTANCE = 2
-_CHUNKS = 8
 _MAX_NAMES_COMPARED = 64
 
-# How much two chunks can grow or shrink between them under two edits.
-_GROWTHS = [pair for pair in product(range(-2, 3), repeat=2) if abs(pair[0]) + abs(pair[1]) <= MAX_DISTANCE]
-
-# An edit to a text: how many characters it takes away, and how many blanks it leaves in their place.
-_KEEP, _INSERT, _DELETE, _SUBSTITUTE = (0, 0), (0, 1), (1, 0), (1, 1)
+# Each of two blanks is cut into this many chunks.
+_CUTS = 4
 
 
 def suggest_repairs(replicas: Replicas, table: TableSpec) -> DataFrame:
@@ -49,21 +46,12 @@ def nearest_names(values: DataFrame, names: DataFrame, max_compared: int = _MAX_
     """Each value's nearest ``name`` of the same scope and its Levenshtein ``distance``, if that is at most 2.
 
     Both inputs hold distinct pairs of ``scope`` and ``text``. Ties go to the first name in code point
-    order. ``max_compared`` only chooses between the two methods; the result does not depend on it.
+    order. ``max_compared`` only says when a file is crowded; the result does not depend on it.
     """
-    filed = _chunk_blankings(names, [(0, 0)]).withColumnRenamed("text", "name")
-    sought = _chunk_blankings(values, _GROWTHS)
-    files = materialize(lookup(filed, sought.select("blanking").distinct(), "blanking", "left_semi").distinct())
-    sizes = files.groupBy("blanking").agg((F.count("*") > max_compared).alias("crowded"))
-    hits = materialize(lookup(sought, sizes, "blanking").distinct())
-
-    candidates = lookup(hits.where(~F.col("crowded")), files, ["scope", "blanking"])
-    crowded_values = hits.where("crowded").select("scope", "text")
-    if not crowded_values.isEmpty():
-        crowded_names = lookup(files, sizes.where("crowded"), "blanking").select("scope", F.col("name").alias("text"))
-        candidates = stack([candidates, _match_on_blanks(crowded_values.distinct(), crowded_names.distinct())])
-
-    measured = candidates.withColumn("distance", F.levenshtein("text", "name", MAX_DISTANCE))
+    misspelt, known = _Texts(values, MAX_DISTANCE), _Texts(names, 0)
+    pairs = _candidates(misspelt, known, max_compared).distinct().join(misspelt.rows, "id")
+    spelled = lookup(pairs, known.rows.selectExpr("id AS name_id", "text AS name"), "name_id")
+    measured = spelled.withColumn("distance", F.levenshtein("text", "name", MAX_DISTANCE))
     nearest = (
         measured.where(F.col("distance") >= 0)
         .groupBy("scope", "text")
@@ -72,79 +60,91 @@ def nearest_names(values: DataFrame, names: DataFrame, max_compared: int = _MAX_
     return nearest.select("scope", "text", "nearest.name", "nearest.distance")
 
 
-def _spread(texts: DataFrame) -> DataFrame:
-    """Use all cores for rows that are about to multiply; adaptive execution sees only their present size."""
-    return texts.repartition(shuffle_partitions(texts.sparkSession), "scope", "text")
-
+def _candidates(values: _Texts, names: _Texts, max_compared: int) -> DataFrame:
+    """Pairs of a value's ``id`` and a ``name_id``, among which is the nearest name of each value."""
+    sought, filed, candidates = values.uncut(), names.uncut(), []
+    while True:
+        sought, filed = materialize(values.cut(sought)), names.cut(filed)
+        files = materialize(lookup(filed, sought.select("blanking").distinct(), "blanking", "left_semi"))
+        sizes = files.groupBy("blanking").agg(F.count("*").alias("names"), F.max(_is_finest()).alias("finest"))
+        crowded = materialize(sizes.where(F.col("names") > max_compared).drop("names"))
+        roomy = lookup(files, crowded, "blanking", "left_anti").selectExpr("blanking", "id AS name_id")
+        candidates.append(lookup(sought, roomy, "blanking"))
+
+        sought, filed = lookup(sought, crowded, "blanking"), lookup(files, crowded, "blanking")
+        any_finest, any_coarse = crowded.selectExpr("any(finest)", "any(NOT finest)").first()
+        if any_finest:
+            patterns = names.patterns(filed.where("finest"))
+            firsts = patterns.groupBy("pattern").agg(F.min_by("id", "text").alias("name_id"))
+            candidates.append(lookup(values.patterns(sought.where("finest")), firsts, "pattern"))
+        if not any_coarse:
+            return stack(pairs.select("id", "name_id") for pairs in candidates)
+        sought, filed = sought.where("NOT finest"), filed.where("NOT finest")
+
+
+class _Texts:
+    """Numbered texts that lie up to ``edits`` from a name, and their blankings.
+
+    A blanking supposes a ``name_length``. The start and end of its two blanks are ``borders`` in such a name, and
+    ``blanks`` in the text itself, where edits may have moved them.
+    """
 
-def _each(pairs: list[tuple[int, int]], *names: str) -> Column:
-    return F.inline(F.array(*(F.struct(*map(F.lit, pair)) for pair in pairs))).alias(*names)
+    def __init__(self, texts: DataFrame, edits: int) -> None:
+        self.rows = materialize(texts.select("scope", "text", F.monotonically_increasing_id().alias("id")))
+        self._edits = edits
+
+    def uncut(self) -> DataFrame:
+        """Each text with both its halves blanked, for every length that its name may have."""
+        sized = self.rows.withColumn("growth", self._growths()).selectExpr("id", "length(text) - growth AS name_length")
+        halves = F.expr("array(0, int(name_length / 2), int(name_length / 2), name_length)")
+        return sized.where("name_length >= 0").withColumn("borders", halves)
+
+    def cut(self, blankings: DataFrame) -> DataFrame:
+        """Cut the blanks into chunks and leave only two of those blank. ``blanking`` hashes the rest of the text."""
+        choices = F.array(*(F.struct(*map(F.lit, pair)) for pair in combinations(range(2 * _CUTS), 2)))
+        borders = F.array(*(_border(chunk, side) for chunk in ("first", "second") for side in (0, 1)))
+        # Use all cores for rows that are about to multiply; adaptive execution sees only their present size.
+        spread = blankings.repartition(shuffle_partitions(blankings.sparkSession), "id")
+        chosen = spread.select("*", F.inline(choices).alias("first", "second"))
+        finer = chosen.select("id", "name_length", borders.alias("borders")).distinct()
+
+        growth, total_growth = F.col("growth"), F.length("text") - F.col("name_length")
+        shifts = (0, growth, growth, total_growth)
+        blanks = [F.col("borders")[place] + shift for place, shift in enumerate(shifts)]
+        rest = (_between(F.lit(0), blanks[0]), _between(blanks[1], blanks[2]), _between(blanks[3], F.length("text")))
+        blanking = F.xxhash64("scope", "name_length", "borders", *rest)
+        return (
+            finer.join(self.rows, "id")
+            .withColumn("growth", self._growths())
+            .where(F.abs(growth) + F.abs(total_growth - growth) <= self._edits)
+            .where((blanks[0] <= blanks[1]) & (blanks[2] <= blanks[3]))
+            .select(*finer.columns, F.array(*blanks).alias("blanks"), blanking.alias("blanking"))
+        )
+
+    def patterns(self, blankings: DataFrame) -> DataFrame:
+        """Hash each blanking with one character of each blank, or with none, which stands for any.
+
+        Where a blank is one character of the name, the distance depends only on whether the value has it there.
+        """
+        rows, blanks = blankings.join(self.rows, "id"), F.col("blanks")
+        for name, start, end in (("first", blanks[0], blanks[1]), ("second", blanks[2], blanks[3])):
+            character = _between(F.col(name), F.least(F.col(name) + 1, end))
+            rows = rows.withColumn(name, F.explode(F.sequence(start, end))).withColumn(name, character)
+        return rows.select("id", "text", F.xxhash64("blanking", "first", "second").alias("pattern"))
+
+    def _growths(self) -> Column:
+        return F.explode(F.sequence(F.lit(-self._edits), F.lit(self._edits)))
+
+
+def _border(chunk: str, side: int) -> Column:
+    """Where a chunk starts (side 0) or ends (side 1). Chunks are numbered through both blanks."""
+    start, end = (f"borders[int({chunk} DIV {_CUTS}) * 2 + {place}]" for place in (0, 1))
+    return F.expr(f"int({start} + ({end} - {start}) * ({chunk} % {_CUTS} + {side}) DIV {_CUTS})")
+
+
+def _is_finest() -> Column:
+    return F.expr("borders[1] - borders[0] <= 1 AND borders[3] - borders[2] <= 1")
 
 
 def _between(start: Column, end: Column) -> Column:
     return F.substring("text", start + 1, end - start)
-
-
-def _chunk_blankings(texts: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
-    """Hash what remains of each text without two chunks, supposing that edits grew those by ``growths``."""
-    first_growth, both_growths = F.col("first_growth"), F.col("first_growth") + F.col("second_growth")
-    name_length = F.col("length") - both_growths
-
-    def border(chunk: Column) -> Column:
-        return F.floor(chunk * name_length / _CHUNKS).cast("int")
-
-    first, second = F.col("first"), F.col("second")
-    blanking = F.xxhash64(
-        "scope",
-        name_length,
-        first,
-        second,
-        _between(F.lit(0), border(first)),
-        _between(border(first + 1) + first_growth, border(second) + first_growth),
-        _between(border(second + 1) + both_growths, F.col("length")),
-    )
-    return (
-        _spread(texts)
-        .withColumn("length", F.length("text"))
-        .select("*", _each(growths, "first_growth", "second_growth"))
-        .select("*", _each(list(combinations(range(_CHUNKS), 2)), "first", "second"))
-        .select("scope", "text", blanking.alias("blanking"))
-    )
-
-
-def _match_on_blanks(values: DataFrame, names: DataFrame) -> DataFrame:
-    """For each way of making up to two edits to a value, the first name that fits with any new characters."""
-    first_names = (
-        _edit_patterns(names, [_KEEP, _SUBSTITUTE]).groupBy("scope", "pattern").agg(F.min("text").alias("name"))
-    )
-    return lookup(_edit_patterns(values, [_KEEP, _INSERT, _DELETE, _SUBSTITUTE]), first_names, ["scope", "pattern"])
-
-
-def _edit_patterns(texts: DataFrame, edits: list[tuple[int, int]]) -> DataFrame:
-    """Hash every result of two of ``edits``, as the characters kept and the places of the blanks."""
-    length, first, second = F.col("length"), F.col("first"), F.col("second")
-    resumed = first + F.col("first_taken")
-
-    def is_placed(at: Column, edit: str, idle_place: Column) -> Column:
-        """An edit must lie within the text, and one that does nothing is tried in a single place."""
-        taken, blanks = F.col(f"{edit}_taken"), F.col(f"{edit}_blanks")
-        return F.when(taken + blanks == 0, at == idle_place).otherwise(at + taken <= length)
-
-    tail = _between(second + F.col("second_taken"), length)
-    kept = F.concat(_between(F.lit(0), first), _between(resumed, second), tail)
-    blanks = F.concat_ws(
-        ",",
-        F.when(F.col("first_blanks") == 1, first),
-        F.when(F.col("second_blanks") == 1, second - F.col("first_taken")),
-    )
-    return (
-        _spread(texts)
-        .withColumn("length", F.length("text"))
-        .select("*", _each(edits, "first_taken", "first_blanks"))
-        .withColumn("first", F.explode(F.sequence(F.lit(0), length)))
-        .where(is_placed(first, "first", F.lit(0)))
-        .select("*", _each(edits, "second_taken", "second_blanks"))
-        .withColumn("second", F.explode(F.sequence(resumed, length)))
-        .where(is_placed(second, "second", length))
-        .select("scope", "text", F.xxhash64(blanks, kept).alias("pattern"))
-    )

@@ -6,6 +6,7 @@ from random import Random
 import pytest
 
 from dealwake.catalog import DEALS
+from dealwake.operators.joins import lookup
 from dealwake.operators.names import nearest_names
 from dealwake.plans.quality import suggest_name_repairs
 from dealwake.sources.tables import read_replicas
@@ -35,21 +36,38 @@ def misspell(random, name):
     return name
 
 
+def in_one_scope(spark, texts):
+    return local_rows(spark, [("x", text) for text in texts], "scope string, text string")
+
+
 @pytest.mark.parametrize("max_compared", [0, 3, 10_000], ids=["blanks", "mixed", "chunks"])
 def test_no_near_name_is_missed(spark, max_compared):
     random = Random(0)
     names = {"".join(random.choices("abÉ ｚ🙂", k=random.randrange(20))) for _ in range(120)}
     names |= {f"Unit {number:03}" for number in range(0, 300, 4)}
     values = {misspell(random, name) for name in sorted(names) for _ in range(2)}
-
-    def frame(texts):
-        return local_rows(spark, [("x", text) for text in texts], "scope string, text string")
-
-    found = nearest_names(frame(values), frame(names), max_compared).drop("scope")
+    found = nearest_names(in_one_scope(spark, values), in_one_scope(spark, names), max_compared).drop("scope")
     expected = [(value, *nearest(value, names)) for value in values]
     assert_same_rows(found, [match for match in expected if match[2] is not None])
 
 
+def test_long_serial_numbers_multiply_by_their_length_and_not_by_its_square(spark, monkeypatch):
+    stem = "".join(Random(0).choices("abcdefgh ", k=252))
+    names = [f"{stem}{number:03}" for number in range(300)]
+    values = {f"{stem}1x7": (f"{stem}107", 1), f"?{stem[1:]}2x5": (f"{stem}205", 2), f"{stem}xx9": (f"{stem}009", 2)}
+    joined_rows = []
+
+    def counting_lookup(rows, table, keys, how="inner"):
+        if how == "inner":
+            joined_rows.append(rows.count())
+        return lookup(rows, table, keys, how)
+
+    monkeypatch.setattr("dealwake.operators.names.lookup", counting_lookup)
+    found = nearest_names(in_one_scope(spark, values), in_one_scope(spark, names)).drop("scope")
+    assert_same_rows(found, [(value, *match) for value, match in values.items()])
+    assert max(joined_rows) < 40 * 255 * len(values)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_suggestions_for_every_unknown_name_in_deals(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
