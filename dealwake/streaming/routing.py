@@ -6,7 +6,7 @@ import hashlib
 import re
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealwake.catalog import TableSpec
@@ -60,31 +60,52 @@ _AGGREGATE_COLUMNS = {
     "payload": "string",
     "deleted": "boolean",
 }
+_AGGREGATE_KEY = ("aggregate_type", "aggregate_id")
+_SHARED_FOLDER = "other_types"
+_DIGEST_CHARS = 32
 
 
 def _fold_events(events: DataFrame) -> DataFrame:
-    folded = events.groupBy("aggregate_id").agg(
-        F.max_by(F.struct("aggregate_type", "last_event_id", "payload", "deleted"), "last_event_id").alias("last"),
+    folded = events.groupBy(*_AGGREGATE_KEY).agg(
+        F.max_by(F.struct("last_event_id", "payload", "deleted"), "last_event_id").alias("last"),
         F.sum("event_count").alias("event_count"),
     )
-    return folded.select("aggregate_id", "last.*", "event_count").select(*_AGGREGATE_COLUMNS)
+    return folded.select(*_AGGREGATE_KEY, "last.*", "event_count").select(*_AGGREGATE_COLUMNS)
+
+
+def _type_digest() -> Column:
+    return F.substring(F.sha2("aggregate_type", 256), 1, _DIGEST_CHARS)
+
+
+def _folder_of(aggregate_type: str) -> str:
+    """Types are free text, so a folder is named by a readable part of the type and a digest of all of it."""
+    readable = re.sub(r"[^A-Za-z0-9]", "", aggregate_type)[:40]
+    return f"{readable}-{hashlib.sha256(aggregate_type.encode()).hexdigest()[:_DIGEST_CHARS]}"
 
 
 class OutboxConsumer(Consumer):
     """Replays an outbox table into one stored table per aggregate type. The greatest event id decides.
 
+    Once ``max_tables`` types have a table, all further ones share one more, so that a source which invents types
+    without end loses no event and starts no job for each. Keep that number the same from run to run.
+
     Event counts add up, so each table commits the batch number along with its rows and skips a replay.
     """
 
     name = "outbox"
 
+    def __init__(self, warehouse: Warehouse, max_tables: int = 100) -> None:
+        super().__init__(warehouse)
+        self._max_tables = max_tables
+        self._root = Folder(self.spark, warehouse.path("derived", self.name))
+
     def table_of(self, aggregate_type: str) -> StoredTable:
-        """Types are free text, so a folder is named by a readable part of the type and a hash of all of it."""
-        readable = re.sub(r"[^A-Za-z0-9]", "", aggregate_type)[:40]
-        return self._stored(f"{readable}-{hashlib.sha256(aggregate_type.encode()).hexdigest()[:32]}")
+        """The table that holds a type's aggregates: its own, or else the shared one."""
+        folder = _folder_of(aggregate_type)
+        return self._stored(folder if self._root.exists(folder) else _SHARED_FOLDER)
 
     def _stored(self, folder: str) -> StoredTable:
-        return self._table(folder, _AGGREGATE_COLUMNS, ["aggregate_id"], _fold_events)
+        return self._table(folder, _AGGREGATE_COLUMNS, _AGGREGATE_KEY, _fold_events)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("event_type").isin("created", "updated", "deleted")).select(
@@ -97,17 +118,28 @@ class OutboxConsumer(Consumer):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        def merge(aggregate_type: str) -> None:
-            table = self.table_of(aggregate_type)
+        def merge(folder: str, belongs: Column) -> None:
+            table = self._stored(folder)
             if batch_id > table.snapshot().marks.get("last_batch", -1):
-                table.upsert(batch.where(F.col("aggregate_type") == aggregate_type), marks={"last_batch": batch_id})
+                table.upsert(batch.where(belongs), marks={"last_batch": batch_id})
 
         with cached(batch):
-            types = batch.select("aggregate_type").distinct().toLocalIterator()
-            run_together(self.spark, [partial(merge, row.aggregate_type) for row in types])
+            run_together(self.spark, [partial(merge, *route) for route in self._routes(batch).items()])
+
+    def _routes(self, batch: DataFrame) -> dict[str, Column]:
+        """Which events go to which folder. New types take the free tables in order, so a replay routes alike."""
+        digests = [name[-_DIGEST_CHARS:] for name in self._root.children() if name != _SHARED_FOLDER]
+        room = max(self._max_tables - len(digests), 0)
+        types = batch.select("aggregate_type").distinct().withColumn("is_new", ~_type_digest().isin(digests))
+        found = types.orderBy("is_new", "aggregate_type").take(len(digests) + room + 1)
+        housed = [row.aggregate_type for row in found[: sum(not row.is_new for row in found) + room]]
+        routes = {_folder_of(name): F.col("aggregate_type") == name for name in housed}
+        if len(found) > len(housed):
+            routes[_SHARED_FOLDER] = ~F.col("aggregate_type").isin(housed)
+        return routes
 
     def aggregates(self) -> DataFrame:
         """Every aggregate whose last event is not a delete."""
-        folders = Folder(self.spark, self.warehouse.path("derived", self.name)).children()
-        stored = stack([empty_table(self.spark, _AGGREGATE_COLUMNS), *(self._stored(name).read() for name in folders)])
+        tables = (self._stored(name).read() for name in self._root.children())
+        stored = stack([empty_table(self.spark, _AGGREGATE_COLUMNS), *tables])
         return stored.where(~F.col("deleted")).drop("deleted")

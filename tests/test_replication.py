@@ -205,6 +205,20 @@ def test_the_outbox_fills_one_table_per_aggregate_type(inputs, warehouse):
     assert_same_rows(consumer.table_of("../deals").read().select("last_event_id"), [(2,)])
 
 
+def test_outbox_types_beyond_the_limit_share_a_table_and_lose_no_event(spark, warehouse):
+    def events(first_id, types):
+        rows = [(first_id + n, kind, "1", "updated", "{}") for n, kind in enumerate(types)]
+        schema = "id bigint, aggregate_type string, aggregate_id string, event_type string, payload string"
+        return consumer.prepare(local_rows(spark, rows, schema))
+
+    consumer = OutboxConsumer(warehouse, max_tables=2)
+    for batch_id, batch in ((0, events(0, "m")), (1, events(10, "xmyz")), *[(2, events(20, "axy"))] * 2):
+        consumer.process(batch, batch_id)
+    found = consumer.aggregates().select("aggregate_type", "last_event_id", "event_count")
+    assert_same_rows(found, [("a", 20, 1), ("m", 11, 2), ("x", 21, 2), ("y", 22, 2), ("z", 13, 1)])
+    assert len({consumer.table_of(kind).path for kind in "amxyz"}) == 3
+
+
 def test_kafka_records_take_the_shape_of_messages(spark, inputs):
     schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     records = from_kafka_records(local_rows(spark, [(b'{"id":1}', None, "t", 2, 3, NEW_YEAR)], schema))
