@@ -201,9 +201,13 @@ class StoredTable:
     def superseded(self) -> list[str]:
         """The table's own folders that earlier versions list and the latest does not. Adopted files never count."""
         latest = self.snapshot()
-        ever_listed = {path for version in range(latest.version) for path in self.snapshot(version).parts}
-        present = map(self._data.path_of, self._data.children())
-        return [path for path in present if path in ever_listed and path not in latest.parts]
+        unused = [path for path in map(self._data.path_of, self._data.children()) if path not in latest.parts]
+        if not unused or latest.version < 1:
+            return []
+        reader = self.spark.read.schema("version bigint, parts map<string, bigint>")
+        manifests = reader.json(self._versions.path, multiLine=True, recursiveFileLookup=True)
+        listed = manifests.where(F.col("version") < latest.version).selectExpr("explode(map_keys(parts)) AS path")
+        return sorted(row.path for row in listed.where(F.col("path").isin(unused)).distinct().collect())
 
     def _has_version(self, version: int) -> bool:
         return self._versions.exists(_version_name(version))
