@@ -6,6 +6,9 @@ rank among the pieces of its length. The token ids need not be shuffled until se
 
 from __future__ import annotations
 
+import math
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -18,6 +21,8 @@ from dealwake.workspace import materialize
 
 WINDOW = 2048
 
+_GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
+
 
 def pack_documents(
     tokenized: DataFrame, window: int = WINDOW, *, depth: int = 3, bins: int = 512, max_padding: float = 0.01
@@ -29,8 +34,11 @@ def pack_documents(
     more than ``max_padding`` empty, so only the last sequence can be. Sequences are numbered from 0, and their
     pieces lie gapless from offset 0. ``depth`` and ``bins`` size the least-squares problem.
 
+    Any stretch of sequence numbers is an even sample of the plan, so it holds long and short documents, and
+    thereby the sources of a mix, in about the proportions of the whole.
+
     Each id lies in exactly one piece. Rows with null or repeated ids are packed like any other, a row without
-    token ids gives no piece, and other columns are ignored. Pieces of equal length are placed in input order.
+    token ids gives no piece, and other columns are ignored. Pieces of equal length enter the plan in input order.
     """
     pieces = _cut(tokenized, window)
     # Within a partition, pieces of one length have consecutive row numbers. A shift turns those into ranks.
@@ -49,16 +57,18 @@ def pack_documents(
 
     fits = f"least(length, {window} - position % {window})"
     halves = f"inline(array(struct(0L AS skip, {fits} AS taken), struct({fits} AS skip, length - {fits} AS taken)))"
+    last = max((run.end(window) - 1 for run in runs), default=0) // window
     return (
         placed.selectExpr("*", halves)
         .where("taken > 0")
+        .withColumn("planned", F.expr(f"(position + skip) DIV {window}"))
         .selectExpr(
             "doc_id",
             "start + skip AS start",
             "taken AS length",
             f"{_slice('skip', 'taken')} AS ids",
             "doc_tokens",
-            f"(position + skip) DIV {window} AS sequence_id",
+            f"{_scattered('planned', last)} AS sequence_id",
             f"(position + skip) % {window} AS offset",
         )
     )
@@ -78,6 +88,14 @@ def assemble_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0)
     return gathered.select("sequence_id", padded.alias("ids"), "tokens", F.col("pieces.offset").alias("offsets"))
 
 
+def _scattered(number: str, last: int) -> str:
+    """SQL that renumbers the windows before ``last``, so that counting up crosses them in golden sections."""
+    if last < 2:
+        return number
+    stride = next(step for step in count(round(last * _GOLDEN_SECTION)) if math.gcd(step, last) == 1)
+    return f"if({number} < {last}, bigint(CAST({number} AS decimal(18)) * {pow(stride, -1, last)} % {last}), {number})"
+
+
 def _slice(start: str, length: str) -> str:
     return f"substring(ids, int({start} * {ID_BYTES} + 1), int({length} * {ID_BYTES}))"
 

@@ -35,6 +35,11 @@ class Run(NamedTuple):
     position: int
     copies: int
 
+    def end(self, window: int) -> int:
+        """The position just after the last piece."""
+        windows, in_row = divmod(self.pieces - 1, self.copies)
+        return self.position + windows * window + (in_row + 1) * self.length
+
 
 def plan_windows(histogram: Mapping[int, int], window: int, depth: int, bins: int) -> list[Batch]:
     """Windows that hold exactly the pieces of the histogram, whose lengths are from 1 to ``window``.

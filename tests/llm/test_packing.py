@@ -121,3 +121,12 @@ def test_odd_rows(spark, library):
         expected[doc_id] += packed([*library.encode(text or "", add_special_tokens=False).ids, 1])
     assert found == expected and max(sequence_lengths(pieces)) == 2048
     assert training_pieces(documents(spark, [])).collect() == []
+
+
+def test_every_stretch_of_sequences_keeps_the_shares_of_long_and_short_sources(spark):
+    # One document in nine fills a window by itself, which gives the long ones half of the tokens.
+    tokenized = spark.range(4500).selectExpr("id AS doc_id", "binary(repeat('abcd', if(id % 9 = 0, 64, 8))) AS ids")
+    pieces = pack_documents(tokenized, 64).select("sequence_id", "length").collect()
+    assert {piece.sequence_id for piece in pieces} == set(range(1000))
+    long_ones = [piece.sequence_id // 50 for piece in pieces if piece.length == 64]
+    assert all(22 <= long_ones.count(stretch) <= 28 for stretch in range(20))
