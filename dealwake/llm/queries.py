@@ -26,7 +26,7 @@ from dealwake.llm.quality import fit_rule_ensemble
 from dealwake.llm.seed_entities import SEED_KINDS
 from dealwake.llm.similar_vectors import group_similar_vectors
 from dealwake.llm.style_tree import extract_main_text
-from dealwake.llm.texts import text_bytes
+from dealwake.llm.texts import text_bytes, use_small_batches
 from dealwake.llm.token_counts import count_tokens
 from dealwake.llm.token_ids import tokenize
 from dealwake.llm.toxicity import TOXIC_SCORE, ToxicityModel, fit_toxicity
@@ -42,6 +42,8 @@ _FOLDS = {"quality": (3, 1), "toxic": (4, 2)}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Open a table, and ready the session for passing its long rows to Python."""
+    use_small_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -111,6 +113,7 @@ def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Documents tokenized and packed for training: each piece with its token ids and their checksum."""
+    use_small_batches(documents.sparkSession)
     tokenized = tokenize(documents, tokenizer_path(TRAINING_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT)
     return pack_documents(tokenized).selectExpr(
         "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"

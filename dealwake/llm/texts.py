@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -18,10 +18,22 @@ from dealwake.llm.arrays import bounds_of, runs, span_hashes
 # Arrays made from this much text stay in the processor's cache.
 BLOCK_BYTES = 1 << 20
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 4 * BLOCK_BYTES
+
 # The last code point of Unicode's basic plane. Those beyond it, such as emoji, count as letters.
 _LAST_BASIC = 0xFFFF
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python a few blocks at a time, unless it has a limit of its own.
+
+    A task holds each batch several times over outside the JVM's heap, and Spark's default lets one reach 64 MB.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 def text_bytes() -> Column:
     """The column ``text`` in UTF-8. A null text is empty."""
     return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
