@@ -42,7 +42,7 @@ _FOLDS = {"quality": (3, 1), "toxic": (4, 2)}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Open a table, and ready the session for passing its long rows to Python."""
+    """Open a table, and ready the session for its long rows."""
     use_small_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 

@@ -21,17 +21,22 @@ BLOCK_BYTES = 1 << 20
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_BYTES = 4 * BLOCK_BYTES
 
+# After how many rows, at the least and at the most, the Parquet writer looks whether its page is full.
+_PAGE_CHECKS = {"parquet.page.size.row.check.min": 10, "parquet.page.size.row.check.max": 100}
+
 # The last code point of Unicode's basic plane. Those beyond it, such as emoji, count as letters.
 _LAST_BASIC = 0xFFFF
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Have the session send texts to Python a few blocks at a time, unless it has a limit of its own.
+    """Have the session pass long rows to Python and to Parquet a few at a time, unless it has limits of its own.
 
-    A task holds each batch several times over outside the JVM's heap, and Spark's default lets one reach 64 MB.
+    A task holds each Arrow batch and each Parquet page several times over outside the JVM's heap. By default a
+    batch may reach 64 MB, and a page that begins with short rows takes up to 10,000 long ones unmeasured.
     """
-    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    for setting, value in {ARROW_BATCH_SETTING: ARROW_BATCH_BYTES, **_PAGE_CHECKS}.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
 
 
 def text_bytes() -> Column:

@@ -1,4 +1,4 @@
-"""Texts reach Python whole, in batches of bounded size."""
+"""Long rows reach Python and Parquet whole, in batches and pages of bounded size."""
 
 import pyarrow as pa
 
@@ -17,6 +17,23 @@ def test_long_texts_arrive_whole_and_a_few_at_a_time(spark):
     assert sum(sizes) == 30_000_000 and max(sizes) <= ARROW_BATCH_BYTES + 100_000
 
 
+def test_pages_stay_small_when_long_rows_follow_short_ones(spark, tmp_path):
+    session = spark.newSession()
+    use_small_batches(session)
+    rows = session.range(0, 3000, 1, 1).selectExpr("concat(id, repeat('x', if(id < 200, 1, 8000))) AS text")
+    rows.write.parquet(str(tmp_path / "rows"), compression="none")
+
+    (file,) = (tmp_path / "rows").glob("*.parquet")
+    apache = spark._jvm.org.apache
+    footer = apache.parquet.hadoop.ParquetFileReader.open(
+        spark._jsc.hadoopConfiguration(), apache.hadoop.fs.Path(str(file))
+    )
+    pages = footer.readOffsetIndex(footer.getRowGroups()[0].getColumns()[0])
+    footer.close()
+    sizes = [pages.getCompressedPageSize(page) for page in range(pages.getPageCount())]
+    assert sum(sizes) > 22_000_000 and max(sizes) < 2_000_000
+
+
 def test_a_limit_of_the_session_stands(spark, configure):
     configure(ARROW_BATCH_SETTING, 12345)
     use_small_batches(spark)
