@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -117,8 +118,9 @@ def _within_budget(sample: DataFrame, bytes_per_class: int) -> list[Row]:
         if size <= room[label]:
             room[label] -= size
             chosen.append(doc_id)
-    wanted = F.broadcast(sample.sparkSession.createDataFrame(zip(chosen), sample.select("doc_id").schema))
-    examples = sample.join(wanted, "doc_id").withColumn("turn", F.xxhash64("doc_id", "label")).collect()
+    # A plain list would start a second pool of Python workers on each executor, which then stays.
+    wanted = sample.sparkSession.createDataFrame(pa.table({"doc_id": chosen}), sample.select("doc_id").schema)
+    examples = sample.join(F.broadcast(wanted), "doc_id").withColumn("turn", F.xxhash64("doc_id", "label")).collect()
     return sorted(examples, key=lambda example: example.turn)
 
 
