@@ -70,7 +70,8 @@ def load_export(
             unread = materialize(_unread(unread, export, loaded[table.name], warehouse.rejected_lines(table).read()))
         if unread.isEmpty():
             return None
-        return _CheckedFile(table, snapshot, check_lines(unread, table, loaded, repairs.get(table.name)))
+        verdicts = check_lines(unread, table, loaded, repairs.get(table.name))
+        return _CheckedFile(table, snapshot, materialize(verdicts))
 
     with scratch_scope(spark):
         generations: list[list[_CheckedFile]] = []

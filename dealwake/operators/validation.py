@@ -70,7 +70,7 @@ def check_lines(
 
     ``broken`` has a field per column with the rule that its cell breaks, if any. ``loaded`` gives the rows
     already in the table and in its parents. The lines are screened once and materialized, because
-    uniqueness among them depends on which are valid otherwise. The result is cheap to read again.
+    uniqueness among them depends on which are valid otherwise. Each read of the result checks uniqueness anew.
     """
     parsed = repair_values(parse_lines(lines, table), repairs or {})
     screened = _with_acceptance(materialize(_screen(parsed, table, loaded)))
@@ -119,7 +119,7 @@ def _flag_repeats(screened: DataFrame, existing: DataFrame, key: str) -> DataFra
         .drop("_last")
     )
     rule = F.expr(f"coalesce(broken.{quoted(key)}, if(line_no > _winner, 'unique', NULL))")
-    matched = lookup(screened, materialize(contested), key, "left")
+    matched = lookup(screened, contested, key, "left")
     return matched.withColumn("broken", F.col("broken").withField(quoted(key), rule)).drop("_winner")
 
 

@@ -22,6 +22,20 @@ def products(warehouse):
     return warehouse.source_tables["products"].read().select("id", "product")
 
 
+def test_a_load_judges_its_lines_once(inputs, warehouse, monkeypatch):
+    plans, number_rows = [], load.number_rows
+
+    def record_plan(accepted, *arguments):
+        plans.append(accepted._jdf.queryExecution().optimizedPlan().toString())
+        return number_rows(accepted, *arguments)
+
+    monkeypatch.setattr(load, "number_rows", record_plan)
+    inputs.add("csv_lines", csv_file("products", "A,,", "B,,", "A,,"))
+    load.load_export(warehouse, inputs.read("csv_lines"), "first", [PRODUCTS])
+    assert_same_rows(products(warehouse), [(1, "A"), (2, "B")])
+    assert plans and not any("Join" in plan for plan in plans)
+
+
 def test_each_cell_is_reported_for_the_first_rule_it_breaks(spark, inputs):
     inputs.add("products", [row(1, product="Pump Pro")])
     inputs.add("deals", [row(1, opportunity_id="Old")])
