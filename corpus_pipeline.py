@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept. Its result is written as Parquet under
-``spark.checkpoint.dir`` and read again, so a lost executor never repeats an earlier stage.
+``spark.checkpoint.dir`` and read again, so a lost executor never repeats an earlier stage. The working files that a
+stage made on the way are removed once its result is written.
 
 All stages but the last return their input's columns, whatever those are called. A null text counts as empty,
 and an empty table gives an empty table.
@@ -15,7 +16,7 @@ from dealwake.llm.exact_duplicates import drop_exact_duplicates
 from dealwake.llm.mixing import even_weights, mix_documents
 from dealwake.llm.near_duplicates import drop_near_duplicates
 from dealwake.llm.queries import read_corpus_table, toxicity_model, training_pieces
-from dealwake.workspace import materialize
+from dealwake.workspace import scratch_path, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,6 +59,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents`` in ``sf_dir``, and return the packed pieces."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        with scratch_scope(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs

@@ -2,10 +2,12 @@
 
 import random
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import corpus_pipeline
 from dealwake.llm.queries import read_corpus_table
-from dealwake.workspace import materialize
+from dealwake.workspace import materialize, scratch_path
 from tests.llm.corpora import documents, edited, insulting, prose, table
 
 
@@ -38,5 +40,17 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     assert all(output.columns == columns for output in outputs[:-1])
 
 
+def test_only_the_results_of_the_stages_stay_in_the_shared_folder(spark, tmp_path):
+    draw = random.Random(2)
+    rows = [(n, prose(draw, 50), "web") for n in range(20)]
+    folder = write_corpus(spark, tmp_path, [*rows, (20, rows[0][1], "web")], [(n, 0) for n in range(20)])
+    shared = Path(urlparse(scratch_path(spark, "unused")).path).parent
+    earlier = set(shared.iterdir())
+
+    assert {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()} == set(range(1, 21))
+    left = [path.name.rpartition("-")[0] for path in set(shared.iterdir()) - earlier]
+    assert sorted(left) == sorted(name for name, _ in corpus_pipeline.STAGES)
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
