@@ -121,8 +121,10 @@ def _schedule(
         row.alias("row"),
         F.coalesce(stream, F.lit(0)).alias("stream"),
         _positive(size).alias("size"),
-        uniform("doc_id", F.lit(seed)).alias("turn"),
+        "doc_id",
     )
+    # Rows without an id are shuffled by their size, or they would all take the same turn.
+    rows = rows.withColumn("turn", uniform("doc_id", F.expr("if(doc_id IS NULL, size, NULL)"), F.lit(seed)))
 
     # A source's running total is taken in stripes of its shuffled order, so that no task gets a whole source.
     rows = rows.withColumn("stripe", F.floor(F.col("turn") * 4 * shuffle_partitions(spark)))

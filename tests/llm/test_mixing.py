@@ -40,6 +40,13 @@ def test_every_prefix_of_the_mix_has_the_weights(spark, configure, without_broad
     assert mix_documents(frame.repartition(2), weights, size=F.lit(1), block_size=1).collect() == rows
 
 
+def test_rows_without_an_id_are_shuffled_among_the_others(spark):
+    frame = spark.range(3000).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id", "'web' AS source", "id AS bytes")
+    rows = schedule_documents(frame, {"web": 1}, size=F.col("bytes")).orderBy("start").collect()
+    by_tenth = Counter(place // 300 for place, row in enumerate(rows) if row.doc_id is None)
+    assert len(by_tenth) == 10 and max(by_tenth.values()) < 150
+
+
 def test_a_very_slight_source_is_neither_lost_nor_ends_the_mix(spark):
     frame = spark.range(350_001).selectExpr("id AS doc_id", "if(id = 0, 'rare', 'web') AS source")
     scheduled = schedule_documents(frame, {"web": 350_000, "rare": 1}, size=F.lit(1), block_size=1)
