@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import heapq
 import math
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -100,8 +101,11 @@ def schedule_documents(
 def mix_documents(
     documents: DataFrame, weights: Weights, *, size: Column | None = None, block_size: int = BLOCK_BYTES, seed: int = 0
 ) -> DataFrame:
-    """The rows that :func:`schedule_documents` selects, with all their columns, in the order of the schedule."""
-    scheduled = _schedule(documents, F.struct("*"), weights, size, block_size, seed)
+    """The rows that :func:`schedule_documents` selects, with all their columns, in the order of the schedule.
+
+    A source's surplus is left behind at the scan, so the shuffles follow the size of the mix, not of the corpus.
+    """
+    scheduled = _schedule(documents, F.struct("*"), weights, size, block_size, seed, skip_surplus=True)
     return scheduled.where("selected").orderBy("slot", "start").select("row.*")
 
 
@@ -110,8 +114,16 @@ def _positive(size: Column | None) -> Column:
 
 
 def _schedule(
-    documents: DataFrame, row: Column, weights: Weights, size: Column | None, block_size: int, seed: int
+    documents: DataFrame,
+    row: Column,
+    weights: Weights,
+    size: Column | None,
+    block_size: int,
+    seed: int,
+    *,
+    skip_surplus: bool = False,
 ) -> DataFrame:
+    """Each ``row`` with its place. ``skip_surplus`` omits the stripes that begin after the mix has ended."""
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("Weights must be finite and not negative")
     spark = documents.sparkSession
@@ -131,14 +143,19 @@ def _schedule(
     totals = rows.groupBy("stream", "stripe").agg(F.sum("size").alias("total"))
     stripes = Lookup(totals.withColumn("base", _before("total", ["stream"], ["stripe"])), ["stream", "stripe"])
     supplies = dict(stripes.rows.groupBy("stream").agg(F.ceil(F.sum("total") / block_size)).collect())
-    start = F.col("base") + _before("size", ["stream", "stripe"], ["turn", "size"])
-    placed = stripes.join_to(rows).withColumn("start", start).withColumn("block", F.expr(f"start DIV {block_size}"))
 
     parts = _parts([weights.get(name, 0) * (number in supplies) for number, name in enumerate([None, *names])])
     shares = _shares(parts)
     period, slots = max(sum(shares), 1), pfair_period(shares)
     ends = (divmod(supply, shares[number]) + (number,) for number, supply in supplies.items() if parts[number] >= 1)
     horizon = min((laps * period + slots[number][beat] for laps, beat, number in ends), default=0)
+
+    placed = stripes.join_to(rows)
+    if skip_surplus:
+        quotas = [horizon // period * len(own) + bisect_left(own, horizon % period) for own in slots]
+        placed = placed.where(F.expr(f"base DIV {block_size}") < F.lit(quotas)[F.col("stream").cast("int")])
+    start = F.col("base") + _before("size", ["stream", "stripe"], ["turn", "size"])
+    placed = placed.withColumn("start", start).withColumn("block", F.expr(f"start DIV {block_size}"))
     timetable = pa.table(
         {
             "stream": np.repeat(np.arange(len(shares)), shares),

@@ -40,6 +40,15 @@ def test_every_prefix_of_the_mix_has_the_weights(spark, configure, without_broad
     assert mix_documents(frame.repartition(2), weights, size=F.lit(1), block_size=1).collect() == rows
 
 
+@pytest.mark.parametrize("block_size", [1, 37, 1000])
+def test_the_mix_holds_exactly_the_selected_rows(spark, block_size):
+    frame = spark.range(4000).selectExpr("id AS doc_id", "if(id < 150, 'books', 'web') AS source")
+    options = {"weights": {"web": 3, "books": 2}, "size": F.col("doc_id") % 90, "block_size": block_size}
+    selected = schedule_documents(frame, **options).where("selected").orderBy("slot", "start")
+    mixed = mix_documents(frame, **options).collect()
+    assert mixed == selected.select(frame.columns).collect() and 150 < len(mixed) < 500
+
+
 def test_rows_without_an_id_are_shuffled_among_the_others(spark):
     frame = spark.range(3000).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id", "'web' AS source", "id AS bytes")
     rows = schedule_documents(frame, {"web": 1}, size=F.col("bytes")).orderBy("start").collect()
