@@ -5,33 +5,36 @@ at slot ``floor(k / w)`` and due before slot ``ceil((k + 1) / w)``, and each slo
 the earliest deadline. No source is then ever a whole block ahead of its share or behind it (Baruah, Cohen,
 Plaxton and Varvel, 1996).
 
-The schedule repeats, so only one period of it is worked out, and each document finds its slot by arithmetic.
+Weights, releases and deadlines stay in DataFrames, so there may be any number of sources and no weight is rounded.
+Only the handing out of slots is sequential: one task streams through a row per block, and sees no document.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import islice
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dealwake.llm.arrays import ranges
 from dealwake.llm.frames import Lookup, uniform
 from dealwake.llm.texts import text_bytes
 from dealwake.session import shuffle_partitions
-
-# Weights are rounded down to so many parts, which bounds the period. Most round fractions come out exactly.
-RESOLUTION = 100_800
+from dealwake.workspace import materialize
 
 BLOCK_BYTES = 16_384
 
-# Weights by source. The key None pools the null source with all that are not named.
-Weights = Mapping[str | None, float]
+# A relative difference this small is the noise of floating point, and must not tip a whole number.
+_NOISE = 1e-14
+
+_BLOCKS_PER_BATCH = 10_000
+
+# Weights by source, as a mapping or as a table with one row of ``source`` and ``weight`` for each.
+# The source None pools the null source with all that are not named.
+Weights = Mapping[str | None, float] | DataFrame
 
 
 def text_size() -> Column:
@@ -39,42 +42,41 @@ def text_size() -> Column:
     return F.length(text_bytes()).cast("bigint") + 1
 
 
-def even_weights(
-    documents: DataFrame, coverage: float = 0.8, *, max_sources: int = 1000, size: Column | None = None
-) -> dict[str | None, float]:
+def even_weights(documents: DataFrame, coverage: float = 0.8, *, size: Column | None = None) -> DataFrame:
     """The most even weights under which a mix holds ``coverage`` of the corpus without repeating a document.
 
-    Small sources are used up and large ones capped alike (Chung and others, 2023). The ``max_sources`` largest
-    get weights of their own, and all others share one.
+    Small sources are used up and large ones capped alike (Chung and others, 2023). Every ``source``, the null
+    one too, gets a row with its own ``weight``.
     """
     sizes = documents.select(F.col("source").cast("string"), _positive(size).alias("size"))
-    totals = sizes.rollup("source").agg(F.sum("size").alias("size"), F.grouping("source").alias("is_total"))
-    ranked = totals.where("is_total = 1 OR source IS NOT NULL").orderBy(F.desc("is_total"), F.desc("size"), "source")
-    largest = {row.source: row["size"] for row in ranked.limit(max_sources + 1).collect()}
-    total = largest.pop(None, 0)
-    if rest := total - sum(largest.values()):
-        largest[None] = rest
-
-    weights, remaining = {}, 1.0
-    for source, own in sorted(largest.items(), key=lambda item: item[1]):
-        weights[source] = min(own / (coverage * total), remaining / (len(largest) - len(weights)))
-        remaining -= weights[source]
-    return weights
-
-
-def pfair_period(shares: Sequence[int]) -> list[list[int]]:
-    """For each share, the slots that earliest-deadline-first gives it among the first ``sum(shares)``."""
-    period = sum(shares)
-    slots: list[list[int]] = [[] for _ in shares]
-    waiting, ready = [(0, stream) for stream, share in enumerate(shares) if share], []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            _, stream = heapq.heappop(waiting)
-            heapq.heappush(ready, (math.ceil((len(slots[stream]) + 1) * period / shares[stream]), stream))
-        _, stream = heapq.heappop(ready)
-        slots[stream].append(slot)
-        heapq.heappush(waiting, (len(slots[stream]) * period // shares[stream], stream))
-    return slots
+    totals = materialize(sizes.groupBy("source").agg(F.sum("size").alias("size")))
+    capped, total = totals.agg(F.count("*"), F.sum("size")).first()
+    budget = coverage * (total or 1)
+
+    # What the sources under the cap cannot supply raises the cap for the others, until no more fall under it.
+    cap, used_up, earlier = 0.0, 0, math.inf
+    while 0 < capped < earlier:
+        cap, earlier = (budget - used_up) / capped, capped
+        capped, held = totals.where(F.col("size") > cap).agg(F.count("*"), F.sum("size")).first()
+        used_up = total - (held or 0)
+    return totals.select("source", (F.least("size", F.lit(cap)) / budget).alias("weight"))
+
+
+def earliest_deadline_first(blocks: Iterable[tuple]) -> Iterator[tuple]:
+    """Turn each ``(release, deadline, *key)``, given in order of release, into ``(*key, slot)``.
+
+    Ties go to the least key. Only blocks that are released and still waiting are held in memory.
+    """
+    blocks, ready, slot = iter(blocks), [], 0
+    upcoming = next(blocks, None)
+    while ready or upcoming:
+        if not ready:
+            slot = max(slot, upcoming[0])
+        while upcoming and upcoming[0] <= slot:
+            heapq.heappush(ready, upcoming[1:])
+            upcoming = next(blocks, None)
+        yield *heapq.heappop(ready)[1:], slot
+        slot += 1
 
 
 def schedule_documents(
@@ -82,16 +84,17 @@ def schedule_documents(
 ) -> DataFrame:
     """Every row's ``doc_id``, ``source`` and ``size``, and its place in the mix.
 
-    That is its source's rounded ``target_weight``, its ``start`` within the shuffled source, the ``block`` in which
-    it starts, that block's ``release``, ``deadline`` and ``slot``, and whether it is ``selected``. The mix ends at
-    the first slot whose source has run out, so nothing is repeated. ``size`` defaults to :func:`text_size`.
+    That is its source's ``target_weight``, its ``start`` within the shuffled source, the ``block`` in which it
+    starts, that block's ``release``, ``deadline`` and ``slot``, and whether it is ``selected``. The mix is the largest
+    that overdraws no source, so nothing is repeated, and holds the rows that start within their source's share of
+    it. ``size`` defaults to :func:`text_size`.
 
-    A weight too slight for ``RESOLUTION`` is raised to one part. Such a source may run out early, which leaves its
-    later slots empty and does not end the mix.
+    Shares go by size, but a source's last block takes a whole slot however short it is. Many sources far smaller
+    than ``block_size`` therefore gather towards the end of the mix; a smaller block spreads them out.
 
     Named sources without documents are passed over. Rows of a source without weight have no slot and are not
-    selected. A null or empty text has size 1. Repeated rows and null ids are each scheduled, ties between
-    deadlines go to the source that sorts first, and other columns are ignored.
+    selected. A null or empty text has size 1. Repeated rows and null ids are each scheduled, sources of equal
+    weight take turns in the order of their names, and other columns are ignored.
     """
     return _schedule(documents, F.struct("doc_id", "source"), weights, size, block_size, seed).selectExpr(
         "row.*", "size", "target_weight", "start", "block", "release", "deadline", "slot", "selected"
@@ -124,75 +127,104 @@ def _schedule(
     skip_surplus: bool = False,
 ) -> DataFrame:
     """Each ``row`` with its place. ``skip_surplus`` omits the stripes that begin after the mix has ended."""
-    if not all(0 <= weight < math.inf for weight in weights.values()):
-        raise ValueError("Weights must be finite and not negative")
     spark = documents.sparkSession
-    names = sorted(name for name in weights if name is not None)
-    stream = F.array_position(F.lit(names).cast("array<string>"), F.col("source").cast("string"))
-    rows = documents.select(
-        row.alias("row"),
-        F.coalesce(stream, F.lit(0)).alias("stream"),
-        _positive(size).alias("size"),
-        "doc_id",
-    )
+    wanted = _weight_table(spark, weights)
+    rows = documents.select(row.alias("row"), _name().alias("name"), _positive(size).alias("size"), "doc_id")
     # Rows without an id are shuffled by their size, or they would all take the same turn.
     rows = rows.withColumn("turn", uniform("doc_id", F.expr("if(doc_id IS NULL, size, NULL)"), F.lit(seed)))
 
     # A source's running total is taken in stripes of its shuffled order, so that no task gets a whole source.
     rows = rows.withColumn("stripe", F.floor(F.col("turn") * 4 * shuffle_partitions(spark)))
-    totals = rows.groupBy("stream", "stripe").agg(F.sum("size").alias("total"))
-    stripes = Lookup(totals.withColumn("base", _before("total", ["stream"], ["stripe"])), ["stream", "stripe"])
-    supplies = dict(stripes.rows.groupBy("stream").agg(F.ceil(F.sum("total") / block_size)).collect())
+    counted = rows.groupBy("name", "stripe").agg(F.sum("size").alias("total"))
+    counted = counted.join(wanted, F.col("name") == F.col("stream"), "left")
+    counted = counted.selectExpr("name", "coalesce(stream, '') AS stream", "stripe", "total")
+    so_far = Window.partitionBy("stream").orderBy("stripe")
+    base = F.sum("total").over(so_far.rangeBetween(Window.unboundedPreceding, -1))
+    counted = counted.withColumns({"base": F.coalesce(base, F.lit(0)), "end": F.sum("total").over(so_far)})
+    stripes = Lookup(counted.drop("total"), ["name", "stripe"], 2 * F.octet_length("name"))
 
-    parts = _parts([weights.get(name, 0) * (number in supplies) for number, name in enumerate([None, *names])])
-    shares = _shares(parts)
-    period, slots = max(sum(shares), 1), pfair_period(shares)
-    ends = (divmod(supply, shares[number]) + (number,) for number, supply in supplies.items() if parts[number] >= 1)
-    horizon = min((laps * period + slots[number][beat] for laps, beat, number in ends), default=0)
+    streams = _streams(stripes.rows, wanted)
+    timetable = _timetable(stripes.rows.drop("name").distinct().join(streams, "stream"), block_size)
 
     placed = stripes.join_to(rows)
     if skip_surplus:
-        quotas = [horizon // period * len(own) + bisect_left(own, horizon % period) for own in slots]
-        placed = placed.where(F.expr(f"base DIV {block_size}") < F.lit(quotas)[F.col("stream").cast("int")])
+        placed = timetable.join_to(placed).where("base < quota").select(placed.columns)
     start = F.col("base") + _before("size", ["stream", "stripe"], ["turn", "size"])
     placed = placed.withColumn("start", start).withColumn("block", F.expr(f"start DIV {block_size}"))
-    timetable = pa.table(
+    return timetable.join_to(placed, "left").withColumns(
         {
-            "stream": np.repeat(np.arange(len(shares)), shares),
-            "beat": ranges(0, np.array(shares)),
-            "first_slot": np.array([slot for own in slots for slot in own], np.int64),
+            "target_weight": F.coalesce("weight", F.lit(0.0)),
+            **_window(F.col("block"), F.col("weight")),
+            "slot": F.expr(f"slots[int(block - base DIV {block_size})]"),
+            "selected": F.expr("(start < quota) IS TRUE"),
         }
     )
-    share = F.nullif(F.lit(shares)[F.col("stream").cast("int")], F.lit(0))
-    timed = placed.withColumn("share", share).withColumn("beat", F.col("block") % F.col("share"))
-    return (
-        timed.join(F.broadcast(spark.createDataFrame(timetable)), ["stream", "beat"], "left")
-        .withColumn("slot", F.expr(f"block DIV share * {period} + first_slot"))
-        .selectExpr(
-            "*",
-            f"coalesce(share / {period}, 0) AS target_weight",
-            f"block * {period} DIV share AS release",
-            f"((block + 1) * {period} + share - 1) DIV share AS deadline",
-            f"(slot < {horizon}) IS TRUE AS selected",
-        )
+
+
+def _name() -> Column:
+    """The column ``source`` as a key to join by. It is empty for the null source, and for no other."""
+    return F.coalesce(F.concat(F.lit(":"), F.col("source").cast("string")), F.lit(""))
+
+
+def _weight_table(spark: SparkSession, weights: Weights) -> DataFrame:
+    """The ``weight`` of each ``stream``, as a share of the greatest."""
+    if isinstance(weights, Mapping):
+        sources, values = pa.array(list(weights), pa.string()), pa.array(map(float, weights.values()), pa.float64())
+        weights = spark.createDataFrame(pa.table({"source": sources, "weight": values}))
+    weight = F.col("weight").cast("double")
+    is_valid = weight.isNotNull() & (weight >= 0) & (weight < math.inf)
+    streams = weights.groupBy(_name().alias("stream")).agg(
+        F.max(weight).alias("weight"), (F.every(is_valid) & (F.count("*") == 1)).alias("is_valid")
     )
+    all_valid, greatest = streams.agg(F.every("is_valid"), F.max("weight")).first()
+    if all_valid is False:
+        raise ValueError("Weights must be finite and not negative, and one to a source")
+    return streams.select("stream", (weight / (greatest or 1)).alias("weight"))
+
+
+def _streams(stripes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each stream with rows and a weight: its share as ``weight``, and the ``quota`` that the mix takes of it.
+
+    ``rank`` is its place among the ``peers`` that have the same weight.
+    """
+    supplies = stripes.groupBy("stream").agg(F.max("end").alias("supply"))
+    streams = materialize(supplies.join(wanted.where("weight > 0"), "stream"))
+    lasts = F.col("supply") / F.col("weight")
+    # Decimals add up to the same in any order.
+    added = F.sum(F.col("weight").cast("decimal(38, 27)")).cast("double")
+    total, shortest, longest = (value or 1.0 for value in streams.agg(added, F.min(lasts), F.max(lasts)).first())
+    if total * longest > 2**62:
+        raise ValueError("Weights are too far apart for the slots to be numbered")
+    alike = Window.partitionBy("weight")
+    return streams.withColumns(
+        {"rank": F.row_number().over(alike.orderBy("stream")) - 1, "peers": F.count("*").over(alike)}
+    ).withColumns({"weight": F.col("weight") / total, "quota": F.col("weight") * shortest * (1 - _NOISE)})
+
+
+def _window(block: Column, weight: Column) -> dict[str, Column]:
+    return {"release": F.floor(block / weight * (1 + _NOISE)), "deadline": F.ceil((block + 1) / weight * (1 - _NOISE))}
+
+
+def _timetable(stripes: DataFrame, block_size: int) -> Lookup:
+    """For each stripe, the ``slots`` of the blocks that it touches, and its stream's ``weight`` and ``quota``."""
+
+    def hand_out_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slots = earliest_deadline_first(row for batch in batches for row in zip(*batch.to_pydict().values()))
+        while some := list(islice(slots, _BLOCKS_PER_BATCH)):
+            yield pa.record_batch(list(map(list, zip(*some))), names=["stream", "block", "slot"])
+
+    touched = stripes.selectExpr("*", f"explode(sequence(base DIV {block_size}, (end - 1) DIV {block_size})) AS block")
+    # Peers divide each of their windows between them, so few blocks wait at once however many peers there are.
+    turns = _window(F.col("block") * F.col("peers") + F.col("rank"), F.col("weight") * F.col("peers"))
+    blocks = touched.where(F.col("block") * block_size >= F.col("base")).withColumns(turns)
+    queue = blocks.select("release", "deadline", "stream", "block").repartition(1).sortWithinPartitions("release")
+    slots = queue.mapInArrow(hand_out_slots, "stream string, block bigint, slot bigint")
+    listed = touched.join(slots, ["stream", "block"]).groupBy("stream", "stripe", "weight", "quota")
+    listed = listed.agg(F.sort_array(F.collect_list("slot")).alias("slots"))
+    return Lookup(listed, ["stream", "stripe"], F.octet_length("stream") + 8 * F.size("slots"))
 
 
 def _before(value: str, keys: list[str], order: list[str]) -> Column:
     """The sum of ``value`` over the earlier rows with the same keys."""
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum(value).over(so_far) - F.col(value)
-
-
-def _parts(weights: list[float]) -> list[float]:
-    """The weights scaled to add up to ``RESOLUTION``, without the noise of floating point."""
-    total = sum(weights) or 1
-    scaled = [weight / total * RESOLUTION for weight in weights]
-    return [round(part, 6) or part for part in scaled]
-
-
-def _shares(parts: list[float]) -> list[int]:
-    """Whole numbers in lowest terms. They are rounded down, so as not to overdraw a source, but never to nothing."""
-    whole = [math.floor(part) or math.ceil(part) for part in parts]
-    divisor = math.gcd(*whole) or 1
-    return [part // divisor for part in whole]

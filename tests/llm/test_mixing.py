@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from dealwake.llm.mixing import BLOCK_BYTES, even_weights, mix_documents, pfair_period, schedule_documents
+from dealwake.llm.mixing import BLOCK_BYTES, earliest_deadline_first, even_weights, mix_documents, schedule_documents
 from dealwake.llm.queries import source_schedule
 from tests.llm.corpora import documents, physical_plan
 
@@ -17,7 +17,11 @@ from tests.llm.corpora import documents, physical_plan
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 40), min_size=1, max_size=12))
 def test_no_stream_is_ever_a_block_from_its_share(shares):
-    period, slots = sum(shares), pfair_period(shares)
+    period, slots = sum(shares), [[] for _ in shares]
+    blocks = ((k, share, stream) for stream, share in enumerate(shares) for k in range(share))
+    windows = sorted((k * period // share, -(-(k + 1) * period // share), stream) for k, share, stream in blocks)
+    for stream, slot in earliest_deadline_first(windows):
+        slots[stream].append(slot)
     assert sorted(slot for own in slots for slot in own) == list(range(period))
     for share, own in zip(shares, slots):
         served = accumulate(slot in own for slot in range(period))
@@ -76,8 +80,21 @@ def test_the_sample(spark, sample_dir):
 def test_even_weights_use_up_small_sources_and_cap_large_ones(spark):
     sizes = {"huge": 700, "large": 200, "small": 60, "tiny": 30, None: 10}
     frame = documents(spark, [(n, "x" * (size - 1), source) for n, (source, size) in enumerate(sizes.items())])
-    expected = {"huge": 0.375, "large": 0.375, "small": 0.15, None: 0.1}
-    assert even_weights(frame, 0.4, max_sources=3) == pytest.approx(expected)
+    expected = {"huge": 0.375, "large": 0.375, "small": 0.15, "tiny": 0.075, None: 0.025}
+    assert dict(even_weights(frame, 0.4).collect()) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("block_size", [100, BLOCK_BYTES])
+def test_each_of_many_small_sources_is_kept_whole_beside_a_hot_one(spark, block_size):
+    frame = spark.range(45_000).selectExpr("id AS doc_id", "if(id < 15000, 'hot', string(id % 10000)) AS source")
+    options = {"weights": even_weights(frame, size=F.lit(100)), "size": F.lit(100), "block_size": block_size}
+    rows = schedule_documents(frame, **options).collect()
+    expected = {"hot": 6000} | {str(n): 3 for n in range(10_000)}
+    assert Counter(row.source for row in rows if row.selected) == expected
+    assert Counter(row.source for row in mix_documents(frame, **options).collect()) == expected
+    assert sorted({row.target_weight for row in rows}) == pytest.approx([1 / 12_000, 1 / 6])
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+    assert len({row.slot for row in rows}) == len({(row.source, row.block) for row in rows})
 
 
 def test_odd_rows(spark):
