@@ -14,7 +14,7 @@ PLAIN, ARTICLE, MAIN, FORM, FURNITURE = range(5)
 
 OUTLINE = """struct<
     nodes: array<struct<path: bigint, parent: int, cue: int, style: bigint, chars: int, link_chars: int,
-                        headline_chars: int, has_twins: boolean>>,
+                        headline_chars: int, is_bare_list: boolean>>,
     blocks: array<struct<node: int, text: string>>>"""
 
 # Elements of HTML by how they bear on the text: never shown as text, without an end tag, within a line, and
@@ -62,12 +62,13 @@ def outline(html: str) -> tuple[list[tuple], list[tuple[int, str]]]:
 
     A node's ``path`` hashes the tags, classes and positions that lead to it, so it is the same on all pages
     of one template. Its ``style`` hashes the sequence of its children. The counts cover its own text only.
+    A node ``is_bare_list`` if it is a ``div`` without a name that holds several such, and nothing else.
     """
     reader = _Reader()
     reader.feed(html)
     reader.close()
     reader.end_block()
-    return [node.summary(reader.nodes) for node in reader.nodes], reader.blocks
+    return [node.summary() for node in reader.nodes], reader.blocks
 
 
 def _hash(text: str, seed: int = 0) -> int:
@@ -86,10 +87,10 @@ class _Node:
     link_chars: int = 0
     headline_chars: int = 0
 
-    def summary(self, nodes: list[_Node]) -> tuple:
-        has_twins = self.label != "div" and nodes[self.parent].labels[self.label] > 1
+    def summary(self) -> tuple:
+        is_bare_list = len(self.children) > 1 and {self.label, *self.children} == {"div"} and not self.chars
         style = _hash(" ".join(self.children))
-        return self.path, self.parent, self.cue, style, self.chars, self.link_chars, self.headline_chars, has_twins
+        return self.path, self.parent, self.cue, style, self.chars, self.link_chars, self.headline_chars, is_bare_list
 
 
 class _Reader(HTMLParser):

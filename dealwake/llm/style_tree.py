@@ -27,15 +27,13 @@ _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]*)
 # Text without importance keeps this much weight, so that a site of identical articles still has articles.
 _BASE_WEIGHT = 0.05
 
-# The share of a page's weight that the article must hold, if it is found from its headline and if it is not.
-_SHARE_WITH_HEADLINE, _SHARE_WITHOUT = 0.25, 0.6
-
 _MAX_LINK_SHARE = 0.6
 
 
 def extract_main_text(pages: DataFrame, min_importance: float = 0.35) -> DataFrame:
     """For every row: ``page_id``, ``url`` and the ``text`` of its article, from the whole ``html``.
 
+    The article may be spread over any containers of its ``article`` or ``main`` element, or else of the page.
     A branch is cut if nothing in it has ``min_importance``, as a share of the article's own importance.
     Character references are decoded, white space is collapsed, and blocks are joined by one space.
 
@@ -118,30 +116,33 @@ class _Page:
         """For each node, whether its own text belongs to the article."""
         places = range(len(self._nodes))
         weights = [self._weight(place, self._prose(place)) for place in places]
-        article = self._article(weights)
-        inside = self._downwards([place == article for place in places])
+        inside = self._article(weights)
         core = max((place for place in places if inside[place]), key=weights.__getitem__)
         floor = min_importance * self._importances[core] - 1e-9
         matters = [not cut and rate >= floor for cut, rate in zip(self._is_furniture, self._importances, strict=True)]
         return [inside[place] and matters[place] for place in places]
 
-    def _article(self, weights: list[float]) -> int:
-        """The smallest branch around the headline, or else the weightiest text, that holds enough of the page."""
+    def _article(self, weights: list[float]) -> list[bool]:
+        """The nodes of the landmark around the headline, or else the weightiest text. Without one, of the page."""
         places = range(len(self._nodes))
         in_landmark = self._downwards([node["cue"] in (ARTICLE, MAIN) for node in self._nodes])
         headlines = [self._weight(place, self._nodes[place]["headline_chars"]) for place in places]
-        pull, share = (headlines, _SHARE_WITH_HEADLINE) if any(headlines) else (weights, _SHARE_WITHOUT)
+        pull = headlines if any(headlines) else weights
         anchor = max(places, key=lambda place: (in_landmark[place] and pull[place] > 0, pull[place]))
 
-        lineage, totals = list(self._lineage(anchor)), self._upwards(weights)
-        articles = (place for place in lineage if self._nodes[place]["cue"] == ARTICLE)
-        large_enough = (
-            place
-            for place in lineage
-            if self._nodes[place]["cue"] == MAIN
-            or (totals[place] >= share * totals[0] and not self._nodes[place]["has_twins"])
-        )
-        return next(articles, None) or next(large_enough)
+        lineage = list(self._lineage(anchor))
+        landmarks = (place for cue in (ARTICLE, MAIN) for place in lineage if self._nodes[place]["cue"] == cue)
+        if landmark := next(landmarks, None):
+            return self._downwards([place == landmark for place in places])
+
+        # A nameless list of nameless entries is taken for comments, if it follows the headline and most of the text.
+        totals = self._upwards(weights)
+        leads = {self._nodes[place]["parent"]: place for place in lineage[:-1] if totals[place] > 0.5 * totals[0]}
+        comments = [
+            headlines[anchor] > 0 and node["is_bare_list"] and place > leads.get(node["parent"], place)
+            for place, node in enumerate(self._nodes)
+        ]
+        return [not is_comment for is_comment in self._downwards(comments)]
 
     def _furniture(self) -> list[bool]:
         """Link lists, and what the markup calls furniture unless it evidently wraps the whole article."""

@@ -4,6 +4,7 @@ import html
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -79,6 +80,30 @@ def test_furniture_that_differs_on_every_page(spark):
     assert dict(extracted(spark, rows)) == expected
 
 
+SPLIT_ARTICLES = [
+    "<div class=intro><h1>{0}</h1><p>{1}</p></div><div class=body><p>{2}</p><p>{3}</p></div>",
+    "<div class=top><div class=intro><h1>{0}</h1>{1}</div><div class=more>{2}</div></div><div class=end>{3}</div>",
+    "<div class=intro><h1>{0}</h1>{1}</div><div><section>{2}</section><section>{3}</section></div>",
+    "<div class=intro><h1>{0}</h1>{1}</div><div class=body><div>{2}</div><div>{3}</div></div>",
+    "<div><h1>{0}</h1>{1}</div><div>{2}</div><div>{3}</div>",
+    "<div class=intro><p>{0}</p><p>{1}</p></div><div class=body><p>{2}</p><p>{3}</p></div>",
+]
+
+
+def test_an_article_split_over_several_containers_is_whole(spark):
+    draw = random.Random(4)
+    rows, expected = [], {}
+    sites = product(SPLIT_ARTICLES, ["{}", "<main>{}</main>"], [(30, 35, 35), (70, 15, 15)], [1, 5])
+    for site, (layout, wrapper, lengths, pages) in enumerate(sites):
+        legal = f"<div class=small>{prose(draw, 10)}</div>" if pages > 1 else ""
+        for _ in range(pages):
+            parts = [prose(draw, words) for words in (4, *lengths)]
+            page = f"{wrapper.format(layout.format(*parts))}<aside>{prose(draw, 20)}</aside>{legal}"
+            expected[len(rows)] = " ".join(parts)
+            rows.append((len(rows), f"http://host{site}.example", page))
+    assert dict(extracted(spark, rows)) == expected
+
+
 def test_odd_rows(spark):
     long = prose(random.Random(3), 200_000)
     cases = [
