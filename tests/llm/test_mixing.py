@@ -97,6 +97,19 @@ def test_each_of_many_small_sources_is_kept_whole_beside_a_hot_one(spark, block_
     assert len({row.slot for row in rows}) == len({(row.source, row.block) for row in rows})
 
 
+def test_the_bound_holds_against_weights_that_are_no_round_fractions(spark):
+    sizes = {"web": 100_003, "code": 59_998, "rare": 3}
+    total, source = sum(sizes.values()), "CASE WHEN id < 3 THEN 'rare' WHEN id < 60001 THEN 'code' ELSE 'web' END"
+    frame = spark.range(total).selectExpr("id AS doc_id", f"{source} AS source")
+    rows = schedule_documents(frame, sizes, size=F.lit(1), block_size=1).where("selected").orderBy("slot").collect()
+    assert Counter(row.source for row in rows) == sizes
+    for name, own in sizes.items():
+        served = accumulate(row.source == name for row in rows)
+        assert all(abs(count * total - own * time) < total for time, count in enumerate(served, 1))
+        windows = [(row.release, row.deadline) for row in rows if row.source == name]
+        assert windows == [(k * total // own, -(-(k + 1) * total // own)) for k in range(own)]
+
+
 def test_odd_rows(spark):
     draw = random.Random(1)
     rows = [(1, None, "a"), (2, "", "a"), (None, "é", "a"), (3, "x" * 500_000, "b"), (4, "xy", "b"), (4, "xy", "b")]
