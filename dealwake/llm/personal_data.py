@@ -63,9 +63,7 @@ class PersonalData:
     patterns: DataFrame
 
 
-def find_personal_data(
-    documents: DataFrame, *, min_confidence: float = 0.5, min_support: int = 3, max_passes: int = 5
-) -> PersonalData:
+def find_personal_data(documents: DataFrame, *, min_confidence: float = 0.5, min_support: int = 3) -> PersonalData:
     """Find seeds and bootstrapped identifiers in every whole ``text``.
 
     Offsets count code points and ends are exclusive. Spans are ordered by start, then as in ``KINDS``. A
@@ -82,7 +80,7 @@ def find_personal_data(
     scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
     fills = scanned.select("row", "doc_id", F.inline("mentions")).withColumn("pattern", F.explode("patterns"))
     graph = _pattern_graph(documents, fills, alphabet, min_confidence, min_support)
-    accepted = _bootstrap(graph, min_confidence, min_support, max_passes)
+    accepted = _bootstrap(graph, min_confidence, min_support)
 
     caught = accepted.join_to(fills.where(F.col("kind") == DISCOVERED), "left_semi", spread_by="row")
     found = Lookup(caught.groupBy("row").agg(F.collect_set(_span()).alias("found")), "row", 64 * F.size("found"))
@@ -124,8 +122,11 @@ def _pattern_graph(
     return materialize(selective.join_to(links, spread_by="instance"))
 
 
-def _bootstrap(graph: DataFrame, min_confidence: float, min_support: int, max_passes: int) -> Lookup:
-    """Pass confidence from instances to patterns and back until no further pattern is accepted."""
+def _bootstrap(graph: DataFrame, min_confidence: float, min_support: int) -> Lookup:
+    """Pass confidence from instances to patterns and back until no further pattern is accepted.
+
+    Trust only grows, so an accepted pattern stays accepted and the passes come to an end.
+    """
 
     def accept(links: DataFrame) -> Lookup:
         trust = F.when(F.col("is_seed"), 1.0).otherwise(F.col("trust"))
@@ -138,9 +139,7 @@ def _bootstrap(graph: DataFrame, min_confidence: float, min_support: int, max_pa
         return Lookup(scored.where(f"confidence >= {min_confidence} AND support >= {min_support}"), "pattern", 24)
 
     accepted, known = accept(graph.withColumn("trust", F.lit(None).cast("double"))), 0
-    for _ in range(max_passes - 1):
-        if accepted.count == known:
-            break
+    while accepted.count > known:
         vouched = accepted.join_to(graph.select("pattern", "instance"), spread_by="instance").groupBy("instance")
         trusted = Lookup(vouched.agg((1 - F.product(1 - F.col("confidence"))).alias("trust")), "instance")
         accepted, known = accept(trusted.join_to(graph, "left", spread_by="pattern")), accepted.count

@@ -72,6 +72,16 @@ def test_patterns_lead_from_seeds_to_unseen_identifiers(spark, without_broadcast
     assert all(row.confidence >= 0.5 for row in found.patterns.collect())
 
 
+def test_a_long_chain_of_patterns_is_followed_to_its_end(spark):
+    # Made-up addresses and handles. Each pattern holds one group and the next, so each takes a pass of its own.
+    groups = [[f"p{n}@mail.example" for n in range(8)], *([f"@user{hop}_{n}" for n in range(8)] for hop in range(8))]
+    links = zip("abcdefgh", groups, groups[1:])
+    texts = [f"{cue}a {cue}b {name} {cue}c {cue}d" for cue, known, new in links for name in known + new]
+    found = find_personal_data(documents(spark, enumerate(texts))).spans.collect()
+    names = {texts[row.doc_id][span.start : span.end] for row in found for span in row.spans if span.kind == DISCOVERED}
+    assert names == {name for group in groups[1:] for name in group}
+
+
 def test_odd_rows(spark):
     long = "a" * 300_000 + " " + "7" * 300_000 + " 😀 x@y.example"
     rows = [(1, None), (2, ""), (None, "10.0.0.1"), (3, long), *[(4, "+1.2.3.4 555 010")] * 2, (5, "7")]
