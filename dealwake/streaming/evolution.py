@@ -21,7 +21,7 @@ from dealwake.stores.table import StoredTable
 from dealwake.stores.warehouse import Warehouse
 from dealwake.streaming.consumer import Consumer
 from dealwake.streaming.replication import is_rejected
-from dealwake.workspace import cached
+from dealwake.workspace import cached, spooled
 
 _CELL_COLUMNS = {
     "table_name": "string",
@@ -122,17 +122,18 @@ class DiscoveringConsumer(Consumer):
         return [self.replica(unquote(name.removeprefix("table-"))) for name in self._folder.children()]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return _untyped(stream.where(~F.col("topic").isin(self._skipped_topics)))
+        return _untyped(stream.where(~F.col("topic").isin(self._skipped_topics))).drop("after")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        def replicate(table_name: str) -> None:
-            changes = batch.where(is_change() & (F.col("table_name") == table_name))
+        def replicate(parsed: DataFrame, table_name: str) -> None:
+            own = parsed.where(is_change() & (F.col("table_name") == table_name))
+            changes = own.withColumn("after", F.when(F.col("action") == "upsert", F.col("image")))
             _widen_and_apply(self.replica(table_name), changes, "image", schema.common_type, self.dead_letters)
 
-        with cached(batch):
-            tables = batch.where(is_change()).select("table_name").distinct().collect()
-            set_aside = partial(self.dead_letters.upsert, batch.where(is_rejected()))
-            run_together(self.spark, [set_aside, *(partial(replicate, table.table_name) for table in tables)])
+        with spooled(batch) as parsed:
+            tables = parsed.where(is_change()).select("table_name").distinct().collect()
+            set_aside = partial(self.dead_letters.upsert, parsed.where(is_rejected()))
+            run_together(self.spark, [set_aside, *(partial(replicate, parsed, table.table_name) for table in tables)])
 
     def cells(self) -> DataFrame:
         """Every stored value of every table as a row, as text or as a number rounded to two places."""

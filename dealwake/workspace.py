@@ -75,3 +75,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def spooled(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep wide ``rows`` in scratch files while the block runs several actions on the DataFrame that it is given.
+
+    A task takes in a cached partition whole, and parsed messages are many times the size of the files they came
+    from. Here it reads a split of at most ``spark.sql.files.maxPartitionBytes``, and only the columns it needs.
+    """
+    with scratch_scope(rows.sparkSession):
+        yield materialize(rows, "zstd")
