@@ -21,7 +21,7 @@ from dealwake.stores.table import StoredTable
 from dealwake.stores.warehouse import Warehouse
 from dealwake.streaming.consumer import Consumer
 from dealwake.streaming.replication import is_rejected
-from dealwake.workspace import cached, spooled
+from dealwake.workspace import spooled
 
 _CELL_COLUMNS = {
     "table_name": "string",
@@ -94,8 +94,8 @@ class WideningConsumer(Consumer):
         return _untyped(on_topics(stream, [self.replica.table])).drop("image")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with self.warehouse.writing(), cached(batch):
-            _widen_and_apply(self.replica, batch, "after", schema.first_type, self.dead_letters)
+        with self.warehouse.writing(), spooled(batch) as parsed:
+            _widen_and_apply(self.replica, parsed, "after", schema.first_type, self.dead_letters)
 
 
 class DiscoveringConsumer(Consumer):

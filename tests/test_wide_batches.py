@@ -6,8 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from dealwake.catalog import DEALS
+from dealwake.stores.buffer import ChangeBuffer
 from dealwake.stores.replica import Replica
-from dealwake.streaming.evolution import DiscoveringConsumer
+from dealwake.streaming.evolution import DiscoveringConsumer, WideningConsumer
+from dealwake.streaming.replication import BufferConsumer
 from dealwake.workspace import scratch_path
 from tests.builders import change
 from tests.comparison import assert_same_rows
@@ -44,3 +47,18 @@ def test_undeclared_tables_are_filled_from_bounded_splits(one_partition, warehou
     consumer = DiscoveringConsumer(warehouse).catch_up(one_partition)
     assert_same_rows(consumer.replica("deals").rows().select("id", "note"), NOTES)
     assert sum(loads) == len(NOTES) and max(loads) <= len(NOTES) // 4
+
+
+def test_added_columns_are_filled_from_bounded_splits(one_partition, warehouse, monkeypatch):
+    loads = watch_task_loads(monkeypatch, Replica, "apply")
+    consumer = WideningConsumer(warehouse, DEALS).catch_up(one_partition)
+    assert_same_rows(consumer.replica.rows().select("id", "note"), NOTES)
+    assert sum(loads) == len(NOTES) and max(loads) <= len(NOTES) // 4
+
+
+def test_the_buffer_is_filled_from_bounded_splits(one_partition, warehouse, monkeypatch):
+    loads = watch_task_loads(monkeypatch, ChangeBuffer, "add")
+    BufferConsumer(warehouse).catch_up(one_partition)
+    events = warehouse.buffer.streamed_events()
+    assert_same_rows(events.select("id", F.get_json_object("entry_value", "$.after.note")), NOTES)
+    assert sum(loads) == len(NOTES) and max(loads) <= len(NOTES) // 4
