@@ -103,6 +103,9 @@ def _on_all_cores(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
 
 
 def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
-    """A table without rows, in a form that lets the optimizer drop joins and unions with it."""
-    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in columns.items())
-    return spark.sql(f"SELECT {nulls} WHERE false")
+    """A table without rows, in a form that lets the optimizer drop joins and unions with it.
+
+    The columns are not constants, which Spark would fold into expressions that refuse a null, such as a map's key.
+    """
+    nulls = ", ".join(f"CAST(NULL AS {kind})" for kind in columns.values())
+    return spark.sql(f"SELECT * FROM VALUES ({nulls}) AS empty({', '.join(map(quoted, columns))}) WHERE false")
