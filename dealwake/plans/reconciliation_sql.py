@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from dealwake.catalog import DEALS, TableSpec
+from collections.abc import Callable
+
+from dealwake.catalog import CRM_TABLES, DEALS, TableSpec
 from dealwake.functions.keys import batch_label
 from dealwake.plans.run_time import RUN_TIME
 from dealwake.plans.shared_sql import (
@@ -17,6 +19,7 @@ from dealwake.plans.shared_sql import (
     replicated,
     stacked,
 )
+from dealwake.plans.star_sql import STAR_SCHEMA_PUBLISH
 
 _RUN_LABEL = batch_label(RUN_TIME)
 
@@ -51,6 +54,13 @@ def _reconciled_then_replicated(table: TableSpec) -> str:
     return replicated(table, start=f"(SELECT * EXCLUDE (outcome) FROM {_reconciled(table)})")
 
 
+def _view_summaries(stage: str, rows: Callable[[TableSpec], str]) -> str:
+    """The size and total of every view when the replicas hold ``rows``."""
+    staged = ", ".join(f"{stage}_{table.name} AS MATERIALIZED {rows(table)}" for table in CRM_TABLES)
+    replicas = ", ".join(f"{table.name} AS (FROM {stage}_{table.name})" for table in CRM_TABLES)
+    return f"(WITH {staged} SELECT '{stage}' AS stage, * FROM (WITH {replicas} {STAR_SCHEMA_PUBLISH}))"
+
+
 _RECONCILED_ROWS = f"""
 SELECT table_name, id, {ALL_DATA_COLUMNS}, stream_ts, batch_ts, outcome
 FROM ({stacked(_reconciled)})"""
@@ -87,6 +97,12 @@ RECONCILE_WHILE_STREAMING = f"""
 WITH {_latest(buffered=_UP_TO_THE_MARK)}, {MESSAGES}
 SELECT table_name, id, {ALL_DATA_COLUMNS}, stream_ts, batch_ts FROM ({stacked(_reconciled_then_replicated)})"""
 
+REPORTS_ACROSS_SESSIONS = f"""
+WITH {_latest(buffered=_UP_TO_THE_MARK)}, {MESSAGES}
+{_view_summaries("reconciled", _reconciled)}
+UNION ALL
+{_view_summaries("streamed", _reconciled_then_replicated)}"""
+
 _DEAL_EVENTS = "(SELECT * FROM latest WHERE table_name = 'deals')"
 
 _DIFFERING_NAMES = ", ".join(
