@@ -38,6 +38,15 @@ def test_the_settings_name_the_database_and_its_properties(spark, database, conf
     assert_same_rows(named.read("ids"), [(0,), (1,), (2,)])
 
 
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_an_embedded_database_lies_in_the_shared_folder_however_that_is_written(spark, monkeypatch, tmp_path, scheme):
+    monkeypatch.setattr("dealwake.workspace._shared_folder", lambda _: f"{scheme}{tmp_path}/shared folder")
+    embedded = Database.embedded(spark)
+    embedded.write(spark.range(3), "ids")
+    assert_same_rows(embedded.read("ids"), [(0,), (1,), (2,)])
+    assert len(list(tmp_path.glob("shared folder/database-*/reports"))) == 1
+
+
 def test_a_snapshot_of_a_database_table_carries_dates_as_day_numbers(spark, database, warehouse):
     visits = TableSpec("visits", {"day": "date"})
     database.write(spark.sql("SELECT 7L AS id, DATE '1970-01-04' AS day"), visits.name)
