@@ -1,5 +1,7 @@
 """Applying changes to an embedded database, and reading it in even shares."""
 
+from contextlib import contextmanager
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
@@ -28,6 +30,32 @@ def test_a_replacement_that_fails_removes_no_row(spark):
     assert database.read("ids").count() == 3
 
 
+@pytest.fixture
+def no_room_to_hash(spark):
+    """Make new Derby databases join small tables the way they join large ones."""
+    spark._jvm.System.setProperty("derby.language.maxMemoryPerTable", "0")
+    yield
+    spark._jvm.System.clearProperty("derby.language.maxMemoryPerTable")
+
+
+def test_a_large_replacement_does_not_scan_the_changes_once_per_stored_row(spark, no_room_to_hash, monkeypatch):
+    database = Database.embedded(spark)
+    database.write(spark.range(500), "ids")
+
+    @contextmanager
+    def recording_plans():
+        with Database._statement(database) as (statement, quote):
+            statement.execute("CALL SYSCS_UTIL.SYSCS_SET_RUNTIMESTATISTICS(1)")
+            statement.execute("CALL SYSCS_UTIL.SYSCS_SET_XPLAIN_SCHEMA('PLANS')")
+            yield statement, quote
+
+    monkeypatch.setattr(database, "_statement", recording_plans)
+    database.replace("ids", spark.range(100), spark.range(400, 600))
+    assert_same_rows(database.read("ids"), list(zip(range(100, 600))))
+    scans = spark.read.jdbc(database.url, "plans.sysxplain_resultsets").where("op_identifier = 'TABLESCAN'")
+    assert scans.agg(F.max("no_opens")).first()[0] == 1
+
+
 def test_the_database_follows_the_stream_and_refused_rows_are_kept(spark, inputs, tmp_path):
     inputs.add("products", [row(row_id, 10, 10, product="old") for row_id in (1, 2, 3)])
     warehouse, database = Warehouse(spark, str(tmp_path), [PRODUCTS]), Database.embedded(spark)
