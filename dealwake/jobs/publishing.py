@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealwake.catalog import ACCOUNTS, PRODUCTS, SALES_TEAMS
+from dealwake.catalog import ACCOUNTS, DEALS, PRODUCTS, SALES_TEAMS, STAMP_COLUMNS
 from dealwake.operators import revenue, star
 from dealwake.operators.quality import DataTest, run_data_tests
 from dealwake.operators.star import Replicas
+from dealwake.session import run_together
 from dealwake.stores.table import Snapshot
 from dealwake.stores.warehouse import Warehouse
 
@@ -37,6 +39,16 @@ MODELS: dict[str, Callable[[Replicas], DataFrame]] = {
     "revenue_by_time": revenue.grand_total,
 }
 
+# The models that tell deals apart only by their stage, their day of engagement and whether they are closed.
+_DAILY_MODELS = (
+    "dim_deal_stage",
+    "dim_engage_date",
+    "revenue_by_day",
+    "revenue_by_month",
+    "revenue_by_quarter",
+    "revenue_by_time",
+)
+
 _MEASURES = ("total_revenue", "close_value")
 
 DATA_TESTS = (
@@ -47,27 +59,39 @@ DATA_TESTS = (
 )
 
 
-def publish_views(replicas: Replicas, *, shared: bool = False) -> None:
+def publish_views(replicas: Replicas, *, shared: bool = False, daily_deals: DataFrame | None = None) -> None:
     """Create or replace one view per model. Nothing is computed or copied.
 
     The views belong to the replicas' session. If ``shared``, they outlive it, and every session of the
     application finds them in the database ``global_temp``. A view shows the version of the replicas that it
     was published from, so all views agree with each other. :class:`LiveViews` moves them on.
+
+    Given the stored result of :func:`revenue.daily_deals`, the models that need no more read that instead of the deals.
     """
+    summed = replicas if daily_deals is None else {**replicas, DEALS.name: daily_deals}
     for name, build in MODELS.items():
+        model = build(summed if name in _DAILY_MODELS else replicas)
         if shared:
-            build(replicas).createOrReplaceGlobalTempView(name)
+            model.createOrReplaceGlobalTempView(name)
         else:
-            build(replicas).createOrReplaceTempView(name)
+            model.createOrReplaceTempView(name)
 
 
 class LiveViews:
-    """The views over a warehouse's replicas. ``shared`` is as in :func:`publish_views`."""
+    """The views over a warehouse's replicas. ``shared`` is as in :func:`publish_views`.
+
+    Each view merges a replica's recent changes with its base whenever it is queried. With ``merge_on_write``, that
+    is done once after each write, and the views read the stored rows and their daily totals. This copies the replica
+    every time, so it suits many queries between few writes, not a stream of small batches.
+    """
 
-    def __init__(self, warehouse: Warehouse, *, shared: bool = False) -> None:
+    def __init__(self, warehouse: Warehouse, *, shared: bool = False, merge_on_write: bool = False) -> None:
         self._warehouse = warehouse
         self._shared = shared
+        self._merge_on_write = merge_on_write
         self._published: dict[str, Snapshot] = {}
+        self._merged: dict[str, DataFrame] = {}
+        self._daily_deals: DataFrame | None = None
         self._turn = Lock()
 
     def publish(self) -> None:
@@ -80,9 +104,27 @@ class LiveViews:
         replicas = self._warehouse.replicas
         with self._turn:
             latest = {name: replica.snapshot() for name, replica in replicas.items()}
-            if latest != self._published:
-                publish_views({name: replicas[name].rows(latest[name]) for name in replicas}, shared=self._shared)
-                self._published = latest
+            if latest == self._published:
+                return
+            if self._merge_on_write:
+                written = [name for name, shown in self._published.items() if shown != latest[name]]
+                run_together(self._warehouse.spark, [partial(self._merge, name, latest[name]) for name in written])
+            unmerged = {name: replicas[name].rows(latest[name]) for name in replicas if name not in self._merged}
+            publish_views(unmerged | self._merged, shared=self._shared, daily_deals=self._daily_deals)
+            self._published = latest
+
+    def _merge(self, name: str, snapshot: Snapshot) -> None:
+        """Store what the views share of a replica. One that is in a single part is read where it is."""
+        rows = self._warehouse.replicas[name].rows(snapshot).drop(*STAMP_COLUMNS)
+        self._merged[name] = self._store(name, rows) if len(snapshot.parts) > 1 else rows
+        if name == DEALS.name:
+            self._daily_deals = self._store("daily_deals", revenue.daily_deals(self._merged[name]))
+
+    def _store(self, name: str, rows: DataFrame) -> DataFrame:
+        """The rows go into the warehouse, since the views outlive the scratch files of the job that wrote."""
+        path = self._warehouse.new_output(f"view_inputs/{name}")
+        rows.write.parquet(path)
+        return self._warehouse.spark.read.schema(rows.schema).parquet(path)
 
 
 def publish_stores(warehouse: Warehouse) -> None:
@@ -99,15 +141,20 @@ def publish_stores(warehouse: Warehouse) -> None:
 
 
 def summarize_views(spark: SparkSession, *, shared: bool = False) -> DataFrame:
-    """Each published view's row count, and the total of its measure if it has one."""
+    """Each published view's row count, and the total of its measure if it has one. All views share one aggregate."""
 
-    def summary(name: str) -> str:
+    def rows_of(name: str) -> str:
         view = f"global_temp.{name}" if shared else name
         measure = next((column for column in spark.table(view).columns if column in _MEASURES), "NULL")
-        total = f"CAST(sum({measure}) AS decimal(38,2))"
-        return f"SELECT '{name}' AS model, count(*) AS row_count, {total} AS total FROM {view}"
+        return f"SELECT '{name}' AS view_name, {measure} AS measure FROM {view}"
+
+    def summary(name: str) -> str:
+        own = f"FILTER (WHERE view_name = '{name}')"
+        return f"'{name}', count(*) {own}, CAST(sum(measure) {own} AS decimal(38,2))"
 
-    return spark.sql(" UNION ALL ".join(map(summary, MODELS)))
+    # Unlike grouping by the name, this keeps the empty views and needs no hash table.
+    summaries = f"stack({len(MODELS)}, {', '.join(map(summary, MODELS))}) AS (model, row_count, total)"
+    return spark.sql(f"SELECT {summaries} FROM ({' UNION ALL '.join(map(rows_of, MODELS))})")
 
 
 def check_models(replicas: Replicas) -> DataFrame:

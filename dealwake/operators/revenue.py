@@ -48,6 +48,16 @@ def _per_name(replicas: Replicas, table: str, name: str, *attributes: str) -> Da
     return _total(_closed_amounts(replicas), name).join(by_name(replicas[table], name, *attributes), name)
 
 
+def daily_deals(deals: DataFrame) -> DataFrame:
+    """Deals summed per stage and day of engagement, the open apart from the closed.
+
+    Each sum has the columns of one deal, so the reports over time give the same rows from these as from the deals.
+    """
+    days = deals.groupBy("deal_stage", "engage_date", F.isnull("close_date").alias("_is_open"))
+    summed = days.agg(F.max("close_date").alias("close_date"), money_sum("close_value").alias("close_value"))
+    return summed.drop("_is_open")
+
+
 def by_account(replicas: Replicas) -> DataFrame:
     """Revenue per known account."""
     return _per_name(replicas, "accounts", "account")

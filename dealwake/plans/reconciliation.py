@@ -96,7 +96,7 @@ def replica_full_repair(spark: SparkSession, data_dir: str, root: str | None = N
 def reports_across_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the views once, and have new sessions size them up after the daily job and after the stream."""
     warehouse = Warehouse(spark).adopt_replicas(data_dir).adopt_buffer(data_dir)
-    LiveViews(Warehouse(sibling_session(spark), warehouse.root), shared=True).publish()
+    LiveViews(Warehouse(sibling_session(spark), warehouse.root), shared=True, merge_on_write=True).publish()
 
     def sized_up(stage: str) -> DataFrame:
         path = warehouse.new_output("view_summaries")
@@ -105,5 +105,6 @@ def reports_across_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     DailyRun(warehouse, RUN_TIME).execute(_objects(spark, data_dir))
     reconciled = sized_up("reconciled")
-    ReplicaConsumer(warehouse).catch_up(stream_backlog(spark, data_dir))
+    with warehouse.catching_up():
+        ReplicaConsumer(warehouse).catch_up(stream_backlog(spark, data_dir))
     return reconciled.union(sized_up("streamed"))

@@ -75,6 +75,17 @@ class Warehouse:
             self._open_writes.pop()
         self._call_followers()
 
+    @contextmanager
+    def catching_up(self) -> Iterator[None]:
+        """Call the followers once when the block ends, instead of after each batch of a backlog."""
+        followers = _FOLLOWERS.get(self.spark.sparkContext, {})
+        held = {name: followers.pop(name) for name, (root, _) in list(followers.items()) if root == self.root}
+        try:
+            yield
+        finally:
+            followers.update(held | followers)
+            self._call_followers()
+
     def _on_replica_change(self) -> None:
         if not self._open_writes:
             self._call_followers()

@@ -11,7 +11,7 @@ from dealwake.operators.archive import archived_events
 from dealwake.operators.changes import table_changes
 from dealwake.operators.joins import by_name, lookup, narrow_to, salted_lookup
 from dealwake.operators.revenue import grand_total
-from dealwake.plans import analytics, archive, revenue
+from dealwake.plans import analytics, archive, revenue, star
 from dealwake.session import MAX_BROADCAST_SETTING
 from dealwake.sources.tables import read_table
 from dealwake.streaming.replication import ReplicaConsumer
@@ -50,6 +50,13 @@ def test_a_report_over_an_uncompacted_replica_still_skips_other_columns(inputs,
     assert "opportunity_id" not in plan
 
 
+def test_all_views_are_sized_up_by_one_aggregate_and_empty_ones_are_kept(spark, inputs):
+    summaries = star.star_schema_publish(spark, inputs.path)
+    grand_totals = plan_of(spark.table("revenue_by_time")).count("SinglePartition")
+    assert plan_of(summaries).count("SinglePartition") == grand_totals + 1
+    assert sorted(summary.row_count for summary in summaries.collect()) == [0] * 18 + [1]
+
+
 @pytest.mark.parametrize("limit", [50, 500])
 def test_narrowing_always_filters_and_broadcasts_only_few_keys(spark, configure, limit):
     configure(MAX_BROADCAST_SETTING, limit)

@@ -1,12 +1,13 @@
 """Jobs that use one warehouse, one after another, neither lose data nor disturb each other."""
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 
 from dealwake.catalog import DEALS
 from dealwake.jobs.load import load_export
-from dealwake.jobs.publishing import LiveViews
+from dealwake.jobs.publishing import MODELS, LiveViews
 from dealwake.jobs.reconciliation import DailyRun, recorded_events, repair_fully
 from dealwake.plans import reconciliation, replication
 from dealwake.plans.run_time import RUN_TIME
@@ -92,3 +93,16 @@ def test_sessions_that_published_nothing_see_each_stage(spark, working_day):
     found = {summary[:2]: summary[2:] for summary in summaries}
     assert len(found) == 38 and found["streamed", "dim_account"] == (0, None)
     assert (found["reconciled", "fact_deals"], found["streamed", "fact_deals"]) == ((1, 10), (2, 1010))
+
+
+def test_the_views_of_a_working_day_share_one_merge_per_stage(spark, working_day, configure):
+    configure(MAX_BATCH_SETTING, 1)
+    working_day.send(change(2, 4, "c", 40, close_value="5"))
+    reconciliation.reports_across_sessions(spark, working_day.path)
+    views = {name: spark.table(f"global_temp.{name}") for name in MODELS}
+    assert views["revenue_by_time"].first()[0] == 1015
+    assert not any("Window" in view._jdf.queryExecution().optimizedPlan().toString() for view in views.values())
+
+    for name, stored in (("dim_close_date", "deals"), ("revenue_by_month", "daily_deals")):
+        (folder,) = {Path(file.removeprefix("file:")).parents[1] for file in views[name].inputFiles()}
+        assert folder.name == stored and len(list(folder.iterdir())) == 2

@@ -2,17 +2,21 @@
 
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
 from dealwake.catalog import DEALS
 from dealwake.functions.dates import day_number
 from dealwake.jobs.publishing import DATA_TESTS, MODELS, LiveViews, check_models
+from dealwake.operators.changes import table_changes
 from dealwake.operators.star import AmbiguousNameError, fact
+from dealwake.session import run_together
 from dealwake.sources.tables import read_replicas
 from dealwake.streaming.replication import ReplicaConsumer
+from dealwake.workspace import scratch_scope
 from tests.builders import change, row
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, rows_of
 
 DECEMBER, JANUARY, FEBRUARY, APRIL = date(2016, 12, 30), date(2017, 1, 2), date(2017, 2, 1), date(2017, 4, 3)
 CLOSED = date(2017, 6, 1)
@@ -105,3 +109,22 @@ def test_views_follow_the_running_stream(spark, crm, warehouse):
     crm.send(change(1, 9, "c", 20, "accounts", account="Ghost", sector="medical"))
     ReplicaConsumer(warehouse, [views.refresh]).start(crm.stream()).awaitTermination()
     assert_same_rows(spark.sql("SELECT * FROM revenue_by_sector"), [("retail", 550), ("medical", 320)])
+
+
+def test_merging_on_write_changes_no_view_even_with_nulls_and_repeated_ids(spark, crm, warehouse):
+    def assert_same_view(name):
+        view, expected = spark.table(name), MODELS[name](replicas)
+        assert view.dtypes == expected.dtypes
+        assert_same_rows(view, rows_of(expected))
+
+    still_open = row(21, deal_stage="Won", engage_date=day_number(DECEMBER), close_value="3", account="")
+    crm.add("deals", [row(20), still_open, still_open])
+    crm.add("accounts", [row(7), row(8, account="Alder"), row(8, account="Alder")])
+    LiveViews(warehouse.adopt_replicas(crm.path), merge_on_write=True).publish()
+
+    crm.send(change(1, 2, "d", 20), change(2, 3, "u", 20, close_date=1), change(1, 9, "c", 20, "accounts", account=""))
+    for replica in (warehouse.replicas["deals"], warehouse.replicas["accounts"]):
+        with scratch_scope(spark):
+            replica.apply(table_changes(crm.read("change_messages"), replica.table))
+    replicas = warehouse.replica_rows()
+    run_together(spark, [partial(assert_same_view, name) for name in MODELS])
