replicate_undeclared_tables: stop rereading the batch for each table

Symptom: 719,347 messages cost 11.5 million rows read, and every further table added three scans of the whole batch.
Evidence: Each table scanned the parsed batch to find its fields, to apply its changes, and to type them again in search of dead letters.
Fix: One pass finds all tables and fields, each table then reads only its scratch folder, and the search runs only where a change might not fit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1350 -> 934 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 6.13 -> 1.44 GB, longest task 28 -> 35 s, peak JVM execution memory of a task 470 -> 168 MB; at 6 GB of input CPU 5481 -> 3672 s, shuffle 2.96 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 34.83 -> 8.97 GB, longest task 51 -> 57 s, peak JVM execution memory of a task 906 -> 369 MB; with hot keys, at 1 GB of input CPU 1267 -> 1006 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 6.12 -> 1.42 GB, longest task 29 -> 39 s, peak JVM execution memory of a task 470 -> 168 MB.

@@ -13,6 +13,9 @@ from dealwake.operators.changes import ARRIVAL_ORDER, affected_image, is_change,
 # An image read without a schema. The map keeps the fields in order, and each variant its JSON type.
 UNTYPED_IMAGE = "map<string, variant>"
 
+# The names of a table's fields, each with the narrowest types of its values. Both are in arrival order.
+Fields = dict[str, list[str]]
+
 # A source with more fields than this setting allows, 1000 by default, probably uses data as field names.
 MAX_COLUMNS_SETTING = "spark.dealwake.maxColumns"
 
@@ -110,28 +113,40 @@ def max_columns(changes: DataFrame) -> int:
     return int(changes.sparkSession.conf.get(MAX_COLUMNS_SETTING, "1000"))
 
 
-def survey_fields(changes: DataFrame, image: str, known: Sequence[str]) -> dict[str, list[str]]:
-    """The fields of untyped images beyond ``known``, each with the narrowest types of its values, in arrival order.
+def survey_fields(changes: DataFrame, image: str, known: Sequence[str]) -> dict[str, Fields]:
+    """For every table in ``changes``, the fields of its untyped images beyond ``known``, all in one pass.
 
-    Only the first :func:`max_columns` fields are listed, since no table takes more.
+    Only a table's first :func:`max_columns` fields are listed, since it takes no more.
     """
-    fields = changes.select(*ARRIVAL_ORDER, F.posexplode(image).alias("place", "name", "value"))
+    fields = changes.select("table_name", *ARRIVAL_ORDER, F.posexplode_outer(image).alias("place", "name", "value"))
+    new_name = F.when(~F.col("name").isin(*known), F.col("name"))
     is_number = _is_of_kind("variant_type", "integer", "fraction")
     narrowest = F.expr(f"""
         CASE WHEN variant_type IN ('BIGINT', 'BOOLEAN', 'STRING') THEN lower(variant_type)
              WHEN {is_number} THEN if(try_cast(value AS {EXACT_NUMBER}) IS NULL, 'double', '{EXACT_NUMBER}')
              WHEN variant_type <> 'VOID' THEN 'variant' END""")
+    # Every change keeps a row, so that a table without new fields is listed too. Only numbers are aggregated per
+    # value, which Spark does by hashing.
+    sightings = (
+        fields.where(new_name.isNotNull() | F.expr("coalesce(place, 0) = 0"))
+        .withColumns({"name": new_name, "variant_type": F.when(new_name.isNotNull(), F.schema_of_variant("value"))})
+        .groupBy("table_name", "name", narrowest.alias("kind"), "msg_partition", "place")
+        .agg(F.min("msg_offset").alias("msg_offset"))
+        .withColumn("seen", F.struct(*ARRIVAL_ORDER, "place"))
+    )
+    kinds = F.array_distinct(F.sort_array(F.collect_list(F.struct("seen", "kind")))["kind"])
     found = (
-        fields.where(~F.col("name").isin(*known))
-        .withColumn("variant_type", F.schema_of_variant("value"))
-        .groupBy("name", narrowest.alias("kind"))
-        .agg(F.min(F.struct(*ARRIVAL_ORDER, "place")).alias("seen"))
-        .groupBy("name")
-        .agg(F.min("seen").alias("seen"), F.sort_array(F.collect_list(F.struct("seen", "kind")))["kind"].alias("kinds"))
-        .orderBy("seen")
-        .take(max_columns(changes))
+        sightings.groupBy("table_name", "name")
+        .agg(F.min("seen").alias("seen"), kinds.alias("kinds"))
+        .withColumn("position", F.row_number().over(Window.partitionBy("table_name").orderBy(F.isnull("name"), "seen")))
+        .where(F.col("position") <= max(max_columns(changes), 1))
     )
-    return {field.name: list(filter(None, field.kinds)) for field in found}
+    tables: dict[str, Fields] = {}
+    for field in sorted(found.drop("seen").collect(), key=lambda field: field.position):
+        own = tables.setdefault(field.table_name, {})
+        if field.name is not None:
+            own[field.name] = list(filter(None, field.kinds))
+    return tables
 
 
 def first_type(stored: str, seen: Sequence[str]) -> str:
@@ -154,12 +169,16 @@ def homeless_field(image: str, columns: Sequence[str]) -> Column:
     return F.get(F.array_except(F.map_keys(image), F.lit(list(columns))), 0)
 
 
-def type_images(changes: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Type the untyped ``after`` images, and name in ``mistyped`` the first column that a value does not fit."""
+def type_images(changes: DataFrame, columns: Mapping[str, str], *, kinds_fit: bool = False) -> DataFrame:
+    """Type the untyped ``after`` images, and name in ``mistyped`` the first column that a value does not fit.
+
+    ``kinds_fit`` says that the types were chosen to hold these very values, whose kinds then need no second look.
+    """
     values, misfits = [], ["CAST(NULL AS string)"]
     for name, column_type in columns.items():
         variant, target = f"after[{literal(name)}]", "string" if column_type == UNDECIDED else column_type
-        fits = _is_of_kind(f"schema_of_variant({variant})", *_KINDS_OF_TYPE.get(target.partition("(")[0], ["text"]))
+        kinds = _KINDS_OF_TYPE.get(target.partition("(")[0], ["text"])
+        fits = f"NOT is_variant_null({variant})" if kinds_fit else _is_of_kind(f"schema_of_variant({variant})", *kinds)
         values.append(f"if({fits}, try_cast({variant} AS {target}), NULL) AS {quoted(name)}")
         is_lost = f"image.{quoted(name)} IS NULL AND {variant} IS NOT NULL AND NOT is_variant_null({variant})"
         misfits.append(f"if({is_lost}, {literal(name)}, NULL)")

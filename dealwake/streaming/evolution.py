@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealwake.catalog import UNDECIDED, TableSpec, literal, quoted
@@ -21,7 +21,7 @@ from dealwake.stores.table import StoredTable
 from dealwake.stores.warehouse import Warehouse
 from dealwake.streaming.consumer import Consumer
 from dealwake.streaming.replication import is_rejected
-from dealwake.workspace import spooled
+from dealwake.workspace import MAX_FOLDERS, spooled
 
 _CELL_COLUMNS = {
     "table_name": "string",
@@ -47,25 +47,37 @@ def _untyped(messages: DataFrame) -> DataFrame:
     )
 
 
+def _scratch_folder(table_name: Column) -> Column:
+    """The folder of a spooled batch that holds a table's changes. One folder is left for the rejected messages."""
+    return F.pmod(F.hash(table_name), F.lit(MAX_FOLDERS - 1))
+
+
 def _widen_and_apply(
     replica: Replica,
     changes: DataFrame,
-    image: str,
+    fields: schema.Fields,
     choose_type: Callable[[str, Sequence[str]], str],
     dead_letters: StoredTable,
+    *,
+    kinds_fit: bool = False,
 ) -> None:
-    """Give the replica a column for each field of ``image``, apply the changes that fit, and set the others aside.
+    """Give the replica a column for each of ``fields``, apply the changes that fit, and set the others aside.
 
     A field gets no column if its name is empty, is taken but for its case, or would make the table too wide.
+    ``kinds_fit`` says that no message is rejected yet and that the chosen types hold every value.
     """
     columns, limit = data_columns(replica.snapshot()), schema.max_columns(changes)
     taken = {"", *(name.lower() for name in (*RESERVED_COLUMNS, *columns))}
-    for name, seen in schema.survey_fields(changes, image, ["id", *replica.table.columns]).items():
+    for name, seen in fields.items():
         if name in columns or (name.lower() not in taken and len(columns) < limit):
             columns[name] = choose_type(columns.get(name, UNDECIDED), seen)
             taken.add(name.lower())
     replica.retype(columns)
 
+    if kinds_fit and fields.keys() <= columns.keys():
+        replica.apply(schema.type_images(changes, columns, kinds_fit=True), columns=columns)
+        return
+
     no_column = F.concat(F.lit("no_column:"), schema.homeless_field("after", ["id", *columns]))
     typed = schema.type_images(changes.withColumn("reason", F.coalesce("reason", no_column)), columns)
     checked = typed.withColumn("reason", F.coalesce("reason", F.concat(F.lit("changed_type:"), "mistyped")))
@@ -95,7 +107,9 @@ class WideningConsumer(Consumer):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with self.warehouse.writing(), spooled(batch) as parsed:
-            _widen_and_apply(self.replica, parsed, "after", schema.first_type, self.dead_letters)
+            tables = schema.survey_fields(parsed, "after", ["id", *self.replica.table.columns])
+            fields = next(iter(tables.values()), {})
+            _widen_and_apply(self.replica, parsed, fields, schema.first_type, self.dead_letters)
 
 
 class DiscoveringConsumer(Consumer):
@@ -125,15 +139,18 @@ class DiscoveringConsumer(Consumer):
         return _untyped(stream.where(~F.col("topic").isin(self._skipped_topics))).drop("after")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        def replicate(parsed: DataFrame, table_name: str) -> None:
-            own = parsed.where(is_change() & (F.col("table_name") == table_name))
+        def replicate(parsed: DataFrame, table_name: str, fields: schema.Fields) -> None:
+            name, replica = F.lit(table_name), self.replica(table_name)
+            own = parsed.where((F.col("folder") == _scratch_folder(name)) & (F.col("table_name") == name))
             changes = own.withColumn("after", F.when(F.col("action") == "upsert", F.col("image")))
-            _widen_and_apply(self.replica(table_name), changes, "image", schema.common_type, self.dead_letters)
-
-        with spooled(batch) as parsed:
-            tables = parsed.where(is_change()).select("table_name").distinct().collect()
-            set_aside = partial(self.dead_letters.upsert, parsed.where(is_rejected()))
-            run_together(self.spark, [set_aside, *(partial(replicate, parsed, table.table_name) for table in tables)])
+            all_listed = len(fields) < schema.max_columns(changes)
+            _widen_and_apply(replica, changes, fields, schema.common_type, self.dead_letters, kinds_fit=all_listed)
+
+        placed = batch.withColumn("folder", F.when(is_change(), _scratch_folder(F.col("table_name"))))
+        with spooled(placed, "folder") as parsed:
+            tables = schema.survey_fields(parsed.where("folder IS NOT NULL"), "image", ["id"])
+            set_aside = partial(self.dead_letters.upsert, parsed.where("folder IS NULL"))
+            run_together(self.spark, [set_aside, *(partial(replicate, parsed, *table) for table in tables.items())])
 
     def cells(self) -> DataFrame:
         """Every stored value of every table as a row, as text or as a number rounded to two places."""

@@ -17,6 +17,12 @@ from dealwake.sources.files import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SCOPE_PROPERTY = "dealwake.scratch.scope"
 
+# Rows can be written into this many folders without being sorted first.
+MAX_FOLDERS = 32
+
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_ROW_GROUP_SETTING = "parquet.block.size"
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -55,18 +61,35 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             context.setLocalProperty(_SCOPE_PROPERTY, outer)
 
 
-def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
     This cuts the lineage in a way that survives lost executors. Unlike a checkpoint, the result has a
-    known size for join planning and lets later scans skip columns.
+    known size for join planning and lets later scans skip columns. Each value of the column ``partition_by``
+    gets a folder, so that a filter on it reads no other rows.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path, compression=compression)
+    if partition_by:
+        _write_folders(rows, path, compression, partition_by)
+    else:
+        rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _write_folders(rows: DataFrame, path: str, compression: str | None, column: str) -> None:
+    """A task keeps a file open per folder instead of sorting its rows. The files share the memory of one row group."""
+    settings = rows.sparkSession.conf
+    row_group_bytes = int(settings.get(_ROW_GROUP_SETTING, str(128 << 20))) // MAX_FOLDERS
+    earlier = settings.get(_OPEN_FILES_SETTING)
+    settings.set(_OPEN_FILES_SETTING, MAX_FOLDERS + 1)
+    try:
+        writer = rows.write.partitionBy(column).option(_ROW_GROUP_SETTING, row_group_bytes)
+        writer.parquet(path, compression=compression)
+    finally:
+        settings.set(_OPEN_FILES_SETTING, earlier)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while the block runs several actions on them."""
@@ -78,11 +101,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def spooled(rows: DataFrame) -> Iterator[DataFrame]:
+def spooled(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
     """Keep wide ``rows`` in scratch files while the block runs several actions on the DataFrame that it is given.
 
     A task takes in a cached partition whole, and parsed messages are many times the size of the files they came
     from. Here it reads a split of at most ``spark.sql.files.maxPartitionBytes``, and only the columns it needs.
+    ``partition_by`` is as in :func:`materialize`.
     """
     with scratch_scope(rows.sparkSession):
-        yield materialize(rows, "zstd")
+        yield materialize(rows, "zstd", partition_by)

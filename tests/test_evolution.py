@@ -1,6 +1,7 @@
 """Fields and tables that nobody declared, and messages that only look complete. The broken texts are made up."""
 
 import json
+import re
 from decimal import ROUND_HALF_UP, Decimal
 
 from dealwake.catalog import CRM_TABLES, DEALS
@@ -8,6 +9,8 @@ from dealwake.operators.changes import route_messages
 from dealwake.operators.schema import MAX_COLUMNS_SETTING
 from dealwake.plans.replication import replicate_undeclared_tables, topics_to_outbox
 from dealwake.sources.tables import read_table
+from dealwake.stores.replica import Replica
+from dealwake.streaming import evolution
 from dealwake.streaming.evolution import DiscoveringConsumer, WideningConsumer
 from tests.builders import change, envelope, message
 from tests.comparison import assert_same_rows
@@ -61,6 +64,44 @@ def test_tables_and_types_are_discovered_midstream(inputs, warehouse):
     assert_same_rows(consumer.cells(), expected)
 
 
+def test_each_discovered_table_reads_only_its_own_changes_and_types_them_once(inputs, warehouse, monkeypatch):
+    scanned, apply = {}, Replica.apply
+
+    def watched(replica, changes, **options):
+        plan = changes._jdf.queryExecution().executedPlan()
+        plan.execute().count()
+        assert not re.search("schemaOfVariant|RLIKE", plan.toString())
+        scanned[replica.table.name] = plan.collectLeaves().head().metrics().apply("numOutputRows").value()
+        apply(replica, changes, **options)
+
+    monkeypatch.setattr(Replica, "apply", watched)
+    inputs.send(*(change(n, n, "c", 10, "notes" if n % 3 else "calls", size=n) for n in range(9)), message(9, 1, ""))
+    consumer = DiscoveringConsumer(warehouse).catch_up(inputs.stream())
+    assert scanned == {"calls": 3, "notes": 6}
+    assert len(consumer.dead_letters.snapshot().parts) == 1
+
+
+def test_odd_messages_of_tables_that_share_a_scratch_folder(inputs, warehouse, configure, monkeypatch):
+    monkeypatch.setattr(evolution, "MAX_FOLDERS", 2)
+    configure(MAX_COLUMNS_SETTING, 3)
+    twice, keyless = change(1, 1, "c", 10, "notes", size=1), message(2, None, envelope("d", 10), "other")
+    inputs.send(twice, twice, keyless, message(3, 1, None, "notes"), change(4, 1, "d", 10, "bare"))
+    DiscoveringConsumer(warehouse).catch_up(inputs.stream())
+    inputs.send(
+        change(5, 2, "c", 20, "notes", a=1, b=1, c=1),
+        change(6, 3, "c", 20, "notes", size="beyond the listed fields"),
+        change(7, 1, "c", 20, "", note=None),
+        change(8, 2, "c", 20, "", Note="x"),
+    )
+    consumer = DiscoveringConsumer(warehouse).catch_up(inputs.stream())
+    assert [replica.table.name for replica in consumer.replicas()] == ["", "bare", "notes"]
+    cells = consumer.cells().select("table_name", "id", "column_name", "number_value")
+    expected = [("notes", 1, "size", 1), ("notes", 1, "a", None), ("notes", 1, "b", None), ("", 1, "note", None)]
+    assert_same_rows(cells, expected)
+    letters = consumer.dead_letters.read().select("msg_offset", "reason")
+    assert_same_rows(letters, [(2, "missing_key"), (5, "no_column:c"), (6, "changed_type:size"), (8, "no_column:Note")])
+
+
 def test_the_undeclared_tables_of_the_sample(spark, sample_dir):
     columns, last = {}, {}
     for sent, row_id, value, image in plain_changes(spark, sample_dir):
