@@ -47,7 +47,9 @@ class MessageRouter(Consumer):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            writes = {self.routes: batch, self.dead_letters: batch.where(is_rejected())}
+            # This fills the cache. Writes that race to fill it parse the same messages on several executors.
+            self.routes.upsert(batch)
+            writes = {self.dead_letters: batch.where(is_rejected())}
             writes |= {self.outputs[table.name]: changes_to(batch, table) for table in self.warehouse.tables}
             run_together(self.spark, [partial(output.upsert, rows) for output, rows in writes.items()])
 

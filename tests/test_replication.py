@@ -13,6 +13,7 @@ from dealwake.operators.joins import stack
 from dealwake.operators.replication import change_records, live_rows, merge_few_records, merge_records
 from dealwake.sources.tables import stream_table
 from dealwake.sources.topics import from_kafka_records
+from dealwake.stores.table import StoredTable
 from dealwake.stores.warehouse import Warehouse
 from dealwake.streaming.consumer import await_all, running
 from dealwake.streaming.evolution import WideningConsumer
@@ -197,6 +198,26 @@ def test_the_router_writes_one_output_per_table(inputs, warehouse):
     assert_same_rows(router.dead_letters.read().select("msg_value", "reason"), [("", "incomplete_json")])
 
 
+def test_one_write_of_the_router_parses_the_batch_and_odd_messages_count_once(spark, inputs, warehouse, monkeypatch):
+    found_parsed, upsert = [], StoredTable.upsert
+
+    def watched(table, rows):
+        cache = spark._jsparkSession.sharedState().cacheManager().lookupCachedData(batch._jdf).get()
+        found_parsed.append(cache.cachedRepresentation().cacheBuilder().isCachedColumnBuffersLoaded())
+        upsert(table, rows)
+
+    monkeypatch.setattr(StoredTable, "upsert", watched)
+    sent = [change(1, 1, "c", 10), message(2, 1, None), message(3, None, ""), message(4, None, None, "other")]
+    inputs.send(*sent, *sent)
+    router = MessageRouter(warehouse)
+    batch = router.prepare(inputs.read("change_messages"))
+    router.process(batch, 0)
+    assert found_parsed == [False] + [True] * 5
+    actions = ["upsert", "tombstone", "rejected", "foreign"]
+    assert_same_rows(router.routes.read().select("msg_offset", "action"), list(enumerate(actions, 1)))
+    assert router.outputs["deals"].read().count() == router.dead_letters.read().count() == 1
+
+
 def test_the_outbox_fills_one_table_per_aggregate_type(inputs, warehouse):
     event = {"aggregate_id": "1", "event_type": "updated", "payload": "{}"}
     inputs.add("outbox", [event | {"id": n, "aggregate_type": kind} for n, kind in ((1, "deals"), (2, "../deals"))])
